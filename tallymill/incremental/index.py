@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.filesystem import PathLike
 from tallymill.functions.text import Tokenizer
-from tallymill.incremental.store import MAX_PENDING_CHANGES, Store, Table
+from tallymill.incremental.store import Store, Table
 from tallymill.operators.words import count_words
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
@@ -74,7 +74,7 @@ def merge_changes(store: Store, changes: DataFrame, stop_words: DataFrame | None
     uploads = deciding.frame.where(F.col("action") == PUT).withColumnRenamed("content", "text")
     store.append(TERMS, count_words(uploads, Tokenizer.ALPHA, stop_words, by=[*FILE, "change_id"]))
     store.upsert(DECISIONS, deciding.frame.select(*FILE, "changed_at", "change_id"), defer=True)
-    if len(store.folders(TERMS)) > MAX_PENDING_CHANGES + 1:
+    if store.is_due_for_merging(TERMS):
         store.replace(TERMS, _current_terms(store))
 
 

@@ -56,6 +56,9 @@ class Store:
         values = {folder.rpartition("=")[2] for folder in self.folders(table)}
         return sorted(date.fromisoformat(value) for value in values if value[0].isdigit())
 
+    def is_due_for_merging(self, table: Table) -> bool:
+        return len(self.folders(table)) > MAX_PENDING_CHANGES
+
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table's rows, or those of some days; no rows before its first write."""
         folders = self.folders(table) if days is None else self._day_folders(table, days)
@@ -80,8 +83,7 @@ class Store:
         With `defer` the rows are only appended until enough changes wait, so that a small
         change does not cost a rewrite of the table. Readers see the merged rows either way.
         """
-        written = len(self.folders(table))
-        if written == 0 or (defer and written <= MAX_PENDING_CHANGES):
+        if not self.folders(table) or (defer and not self.is_due_for_merging(table)):
             self.append(table, rows)
         else:
             self.replace(table, table.fold(self.read(table).unionByName(rows)))

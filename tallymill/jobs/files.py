@@ -14,12 +14,13 @@ from tallymill.sinks.text import write_text_by_key
 from tallymill.sources.trees import list_files, read_whole_files
 
 
-def file_inventory(
-    spark: SparkSession, root: PathLike, output: PathLike | None = None
-) -> DataFrame:
-    """List every file below `root` as `(path, name, length, is_data)`, saving it if asked."""
-    if output is None:
-        return files.file_inventory(list_files(spark, root))
+def file_inventory(spark: SparkSession, root: PathLike) -> DataFrame:
+    """List every file below `root`, hidden and empty ones too: `(path, name, length, is_data)`."""
+    return files.file_inventory(list_files(spark, root))
+
+
+def save_inventory(spark: SparkSession, root: PathLike, output: PathLike) -> DataFrame:
+    """Save the list of every file below `root` as a new table."""
     check_destination(spark, output, [root], overwrite=False)
     return write_table(file_inventory(spark, root), output)
 
@@ -56,3 +57,16 @@ def export_files(
     return per_file.groupBy(key).agg(
         F.sum("_lines").alias("line_count"), F.sum("_bytes").alias("byte_count")
     )
+
+
+def export_table(
+    spark: SparkSession,
+    table: PathLike,
+    key: str,
+    output: PathLike,
+    *,
+    text: str = "text",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Export the texts of a Parquet table as plain files, one folder per value of `key`."""
+    return export_files(spark.read.parquet(str(table)), key, output, text=text, overwrite=overwrite)

@@ -62,6 +62,8 @@ def frequent_words(
             F.count("*").alias("words"),
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
         )
+        # Combining fails on no sketches at all; with a key, no input simply gives no row.
+        .groupBy(F.lit("corpus"))
         .agg(
             F.sum("words").alias("total_words"),
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),

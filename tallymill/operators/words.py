@@ -51,9 +51,9 @@ def count_words(
 ) -> DataFrame:
     """Count words as `(word, *by, count)`, with one shuffle of partial counts.
 
-    The stop list is joined after the aggregate and without a hint. Catalyst moves the join
-    before the aggregate if the list is small enough to broadcast; a larger list meets the
-    counts instead of the occurrences, so no common word can overload a task either way.
+    The stop list is joined to the counts, not the occurrences, and without a hint. Spark
+    broadcasts it only while it is small, and only then may move the join before the aggregate,
+    so no common word can overload a task whatever the list's size.
     """
     counts = tokenize(lines, tokenizer, by).groupBy("word", *by).count()
     return remove_stop_words(counts, stop_words)

@@ -23,7 +23,12 @@ STRICT_RECURSIVE_READ = {
 
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """Spark's text source, with its columns `value` and `_metadata`, over files or globs."""
-    return spark.read.options(**STRICT_RECURSIVE_READ).text(path_list(paths))
+    return without_hidden_files(spark.read.options(**STRICT_RECURSIVE_READ).text(path_list(paths)))
+
+
+def without_hidden_files(scan: DataFrame) -> DataFrame:
+    """Spark skips names that start with `_` or `.` itself, except for those like `_a=b`."""
+    return scan.where(~F.col("_metadata.file_name").startswith("_"))
 
 
 def line_columns() -> list[Column]:

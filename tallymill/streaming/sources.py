@@ -7,7 +7,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.filesystem import PathLike
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text import STRICT_RECURSIVE_READ, as_log_lines, line_columns
+from tallymill.sources.text import (
+    STRICT_RECURSIVE_READ,
+    as_log_lines,
+    line_columns,
+    without_hidden_files,
+)
 
 # Spark's default would silently skip a file whose modification time is over a week behind.
 _MAX_FILE_AGE = "36500d"
@@ -25,7 +30,7 @@ def stream_lines(
 ) -> DataFrame:
     """Text files, as `(path, doc, text)`."""
     reader = _reader(spark, max_batch_bytes).schema("value string")
-    return reader.text(str(folder)).select(*line_columns())
+    return without_hidden_files(reader.text(str(folder))).select(*line_columns())
 
 
 def stream_log_lines(
