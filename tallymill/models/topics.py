@@ -14,6 +14,7 @@ from tallymill.functions.columns import concat_in_order
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import Measured, measure
 from tallymill.plans.ordering import number_rows
+from tallymill.plans.tasks import fan_out
 
 # A longer document is scaled down to this many words, so that it cannot own the topics.
 _HEAVIEST_DOCUMENT = 2000
@@ -43,7 +44,7 @@ def learn_topics(
     *,
     iterations: int = 20,
     leading_words: int = 10,
-    max_vocabulary: int = 50_000,
+    max_vocabulary: int = 20_000,
     seed: int = 0,
 ) -> Topics:
     """Learn `k` topics from term counts, which are scanned several times.
@@ -107,7 +108,7 @@ def _bags_of_words(counts: DataFrame, vocabulary: Measured) -> DataFrame:
     sparse = F.udf(lambda terms, values: SparseVector(size, terms, values), VectorUDT())
     scale = F.least(F.lit(1.0), _HEAVIEST_DOCUMENT / F.col("length"))
     return (
-        lookup_join(counts, vocabulary, "word")
+        fan_out(lookup_join(counts, vocabulary, "word"), "doc")
         .groupBy("doc")
         .agg(
             F.sort_array(F.collect_list(F.struct("term", "count"))).alias("bag"),

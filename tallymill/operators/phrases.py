@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, concat_in_order, floor_div
+from tallymill.functions.columns import ColumnOrName, as_column, concat_in_order, floor_div
 from tallymill.functions.text import word_windows, words_of
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize, measure
@@ -45,20 +45,14 @@ def recurring_phrases(lines: DataFrame, min_docs: int = 5) -> DataFrame:
             break
         starts = advanced.frame.where(F.col("stride") > 0).select(starts.columns)
 
+    phrase = _first_words(_from_word("text", "size", "start"), "length")
     found = (
         reduce(DataFrame.union, settled)
-        .groupBy("key")
-        .agg(F.max(F.struct("doc_count", "stretch_id", "start", "length")).alias("example"))
-        .select("key", "example.*")
         .join(stretches, "stretch_id")
-        .select(
-            "key",
-            _first_words(_from_word("text", "size", "start"), "length").alias("phrase"),
-            F.col("length").alias("word_count"),
-            "doc_count",
-        )
+        .groupBy(phrase.alias("phrase"), F.col("length").alias("word_count"))
+        .agg(F.max("doc_count").alias("doc_count"))
     )
-    return _not_contained(materialize(found)).select("phrase", "word_count", "doc_count")
+    return _not_contained(materialize(found.withColumn("key", _key(F.col("phrase"))))).drop("key")
 
 
 def _first_words(text: ColumnOrName, count: ColumnOrName) -> Column:
@@ -67,8 +61,7 @@ def _first_words(text: ColumnOrName, count: ColumnOrName) -> Column:
 
 def _from_word(text: str, size: str, start: ColumnOrName) -> Column:
     """The space-separated `text` of `size` words, from the 0-based word `start` on."""
-    start = F.col(start) if isinstance(start, str) else start
-    return _first_words(text, start - F.col(size))
+    return _first_words(text, as_column(start) - F.col(size))
 
 
 def _key(phrase: Column) -> Column:
@@ -124,21 +117,18 @@ def _advance(starts: DataFrame, stretches: DataFrame, min_docs: int) -> DataFram
     """
     length, stride, start = F.col("length"), F.col("stride"), F.col("start")
     furthest = length + _PROBES * stride
+    lengths = F.sequence(length, F.least(furthest, F.col("size") - start), stride)
     word_before = _first_words(_from_word("text", "size", start - 1), F.lit(1))
     probes = materialize(
         starts.join(stretches, "stretch_id")
-        .withColumns(
-            {
-                "rest": _from_word("text", "size", start),
-                "word_before": F.when(start > 0, word_before).otherwise(""),
-            }
-        )
-        .withColumn("probe", F.explode(F.sequence(length, F.least(furthest, F.col("size") - start), stride)))
+        .withColumn("rest", _from_word("text", "size", start))
+        .withColumn("context", F.when(start > 0, F.xxhash64(word_before)))
+        .withColumn("probe", F.explode(lengths))
         .select(
             "stretch_id",
             "start",
             "doc",
-            "word_before",
+            "context",
             _key(_first_words("rest", "probe")).alias("key"),
             F.col("probe").alias("length"),
             F.when(F.col("probe") == furthest, stride * _PROBES)
@@ -147,21 +137,17 @@ def _advance(starts: DataFrame, stretches: DataFrame, min_docs: int) -> DataFram
         )
     )
     # What always follows the same word is part of a longer phrase, found from an earlier start.
-    lowest, highest = F.min("word_before"), F.max("word_before")
+    one_context = F.bool_and(start > 0) & (F.min("context") == F.max("context"))
     recurring = (
         probes.groupBy("key")
-        .agg(
-            F.count_distinct("doc").alias("doc_count"),
-            ((lowest == highest) & (lowest != "")).alias("extends_left"),
-        )
+        .agg(F.count_distinct("doc").alias("doc_count"), one_context.alias("extends_left"))
         .where(F.col("doc_count") >= min_docs)
     )
-    longest = F.max(F.struct("length", "stride", "key", "doc_count", "extends_left"))
+    of_longest = (F.max_by(name, length).alias(name) for name in ("stride", *recurring.columns[1:]))
     return (
         lookup_join(probes, recurring, "key")
         .groupBy("stretch_id", "start")
-        .agg(longest.alias("longest"))
-        .select("stretch_id", "start", "longest.*")
+        .agg(F.max(length).alias("length"), *of_longest)
         .where(~F.col("extends_left"))
         .drop("extends_left")
     )

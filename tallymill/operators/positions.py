@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import concat_in_order, evaluated_once, floor_div
@@ -17,67 +19,90 @@ SECTION_LINES = 32_768
 def place_lines(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataFrame:
     """Give each line with words its `words`, the count before them and the word before them.
 
-    Returns `(folder, doc, section, words, words_before, word_before)`. A file is divided by
-    `line_id` into sections of at most `section_lines` lines. Sections are numbered through on
-    their own, and only their totals meet in one task, so a huge file is shared among tasks.
+    A file is divided by `line_id` into sections of at most `section_lines` lines. Sections are
+    numbered through on their own, and only their totals meet in one task, so a huge file is
+    shared among tasks. Returns `(folder, doc, section, is_divided, words, words_before,
+    word_before)`, where `is_divided` tells whether the file has words in another section too.
     """
-    sections = [*FILE, "section"]
-    worded = (
-        lines.select(
-            *FILE,
-            "line_id",
-            floor_div("line_id", section_lines).alias("section"),
-            evaluated_once(words_of("text")).alias("words"),
-        )
-        .withColumns({"length": F.array_size("words"), "last": F.try_element_at("words", F.lit(-1))})
-        .where(F.col("length") > 0)
-    )
-
-    def preceding(per: list[str], order: str) -> tuple:
-        earlier = Window.partitionBy(*per).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        count = F.coalesce(F.sum("length").over(earlier), F.lit(0))
-        return count, F.last("last").over(earlier)
-
-    count, word = preceding(list(FILE), "section")
+    section = [*FILE, "section"]
+    lines = lines.withColumn("section", floor_div("line_id", section_lines))
+    count, word = _preceding(FILE, "section")
     openings = (
-        worded.groupBy(*sections)
+        _with_words(lines)
+        .groupBy(*section)
         .agg(F.sum("length").alias("length"), F.max_by("last", "line_id").alias("last"))
-        .select(*sections, count.alias("opening_count"), word.alias("opening_word"))
-        .where(F.col("opening_count") > 0)
+        .withColumn("sections", F.count("*").over(Window.partitionBy(*FILE)))
+        .where(F.col("sections") > 1)
+        .select(*section, count.alias("opening_count"), word.alias("opening_word"))
     )
-    count, word = preceding(sections, "line_id")
-    return worded.join(openings, sections, "left").select(
-        *sections,
+    opened = (
+        lines.repartition(*section)
+        .join(openings, section, "left")
+        .withColumn("is_divided", F.col("opening_count").isNotNull())
+    )
+    count, word = _preceding([*section, "is_divided"], "line_id")
+    return _with_words(opened).select(
+        *section,
+        "is_divided",
         "words",
         (count + F.coalesce("opening_count", F.lit(0))).alias("words_before"),
         F.coalesce(word, "opening_word").alias("word_before"),
     )
 
 
+def _with_words(lines: DataFrame) -> DataFrame:
+    """The lines that have `words`, with their number (`length`) and the `last` of them."""
+    return (
+        lines.withColumn("words", evaluated_once(words_of("text")))
+        .withColumn("length", F.array_size("words"))
+        .withColumn("last", F.try_element_at("words", F.lit(-1)))
+        .where(F.col("length") > 0)
+    )
+
+
+def _preceding(per: Sequence[str], order: str) -> tuple[Column, Column]:
+    """How many words the earlier rows of a group hold, and the last of those words."""
+    earlier = Window.partitionBy(*per).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("length").over(earlier), F.lit(0)), F.last("last").over(earlier)
+
+
+def word_positions(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataFrame:
+    """One `(folder, doc, section, is_divided, word, position)` row per word of every file.
+
+    Positions count from 1 and run on across line ends.
+    """
+    place = [*FILE, "section", "is_divided"]
+    return (
+        place_lines(lines, section_lines)
+        .select(*place, "words_before", F.posexplode("words").alias("at", "word"))
+        .select(*place, "word", (F.col("words_before") + F.col("at") + 1).alias("position"))
+    )
+
+
 def positional_index(
     lines: DataFrame, stop_words: DataFrame | None = None, *, section_lines: int = SECTION_LINES
 ) -> DataFrame:
     """List each word's positions per file, as `(word, folder, doc, count, positions)`.
 
-    Positions count from 1 across line ends, stop words included. They are sorted and rendered
-    section by section; only finished text is joined per file.
+    Stop words get no rows but use up their positions. Lists are sorted and rendered section by
+    section; only those of divided files are shuffled again, as finished text.
     """
-    tokens = place_lines(lines, section_lines).select(
-        *FILE, "section", "words_before", F.posexplode("words").alias("at", "word")
+    positions = F.sort_array(F.collect_list("position")).cast("array<string>")
+    pieces = remove_stop_words(
+        word_positions(lines, section_lines)
+        .groupBy("word", *FILE, "section", "is_divided")
+        .agg(F.count("*").alias("count"), F.array_join(positions, ",").alias("positions")),
+        stop_words,
     )
-    positions = F.sort_array(F.collect_list(F.col("words_before") + F.col("at") + 1))
-    pieces = tokens.groupBy("word", *FILE, "section").agg(
-        F.count("*").alias("count"),
-        F.array_join(positions.cast("array<string>"), ",").alias("positions"),
-    )
-    return (
-        remove_stop_words(pieces, stop_words)
+    rejoined = (
+        pieces.where("is_divided")
         .groupBy("word", *FILE)
         .agg(
             F.sum("count").alias("count"),
             concat_in_order("positions", "section", separator=",").alias("positions"),
         )
     )
+    return rejoined.union(pieces.where(~F.col("is_divided")).select(rejoined.columns))
 
 
 def phrase_search(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import sum_or_zero
@@ -13,7 +13,7 @@ from tallymill.functions.text import (
     strip_punctuation,
 )
 from tallymill.operators.index import term_counts
-from tallymill.operators.words import merge_stop_words, tokenize_each_way
+from tallymill.operators.words import count_words_each_way, merge_stop_words
 from tallymill.plans.lineage import measure
 from tallymill.plans.ordering import running_totals
 from tallymill.plans.tasks import fan_out
@@ -33,15 +33,21 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
 
 def compare_tokenizers(lines: DataFrame) -> DataFrame:
     """Per document and tokenizer: its words, its distinct words and its longest word's length."""
-    counts = tokenize_each_way(lines, list(Tokenizer), ["doc"]).groupBy("doc", "tokenizer", "word")
-    return (
-        counts.agg(F.count("word").alias("count"))
-        .groupBy("doc", "tokenizer")
-        .agg(
-            F.sum("count").alias("word_count"),
-            F.count("word").alias("distinct_words"),
-            F.coalesce(F.max(F.length("word")), F.lit(0)).alias("longest_word"),
+
+    def figures(tokenizer: Tokenizer) -> Column:
+        count = F.col(tokenizer.value)
+        return F.struct(
+            F.lit(tokenizer.value).alias("tokenizer"),
+            F.sum(count).alias("word_count"),
+            F.count_if(count > 0).alias("distinct_words"),
+            F.max(F.when(count > 0, F.length("word")).otherwise(0)).alias("longest_word"),
         )
+
+    return (
+        count_words_each_way(lines, list(Tokenizer), by=["doc"])
+        .groupBy("doc")
+        .agg(F.array(*map(figures, Tokenizer)).alias("figures"))
+        .select("doc", F.inline("figures"))
     )
 
 

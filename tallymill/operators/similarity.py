@@ -116,6 +116,8 @@ def _cosines(pairs: DataFrame, vectors: UnitVectors, weights: DataFrame) -> Data
         F.least(*ends)["id"].alias("doc_id"), F.greatest(*ends)["id"].alias("other_id")
     ).distinct()
     probes = lookup_join(weights, oriented, "doc_id")
-    cosines = _dot_products(probes.join(_as_other(weights), ["other_id", "word_id"]))
+    cosines = _dot_products(
+        probes.join(_as_other(weights).hint("shuffle_hash"), ["other_id", "word_id"])
+    )
     both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id")
     return cosines.select(both_ways.alias("doc_id", "other_id"), "similarity")

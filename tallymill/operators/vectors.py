@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import Measured, materialize, measure
+from tallymill.plans.tasks import fan_out
+
+_WORDS_PER_PIECE = 10_000
 
 
 def with_tfidf(counts: DataFrame) -> DataFrame:
@@ -54,5 +57,8 @@ def unit_vectors(counts: DataFrame) -> UnitVectors:
         "word_id",
         (F.col("score") / F.col("norm")).alias("weight"),
         (F.col("doc_count") > 1).alias("is_shared"),
+        F.pmod(F.hash("word_id"), F.ceil(F.col("words") / _WORDS_PER_PIECE)).alias("piece"),
     )
-    return UnitVectors(documents, materialize(weights))
+    # With a document's weights side by side, later sums per document finish before a shuffle.
+    together = fan_out(weights, "doc_id", "piece").sortWithinPartitions("doc_id").drop("piece")
+    return UnitVectors(documents, materialize(together))

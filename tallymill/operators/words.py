@@ -18,18 +18,6 @@ def tokenize(lines: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ()) -
     return lines.select(*keep, F.explode(words_of("text", tokenizer)).alias("word"))
 
 
-def tokenize_each_way(
-    lines: DataFrame, tokenizers: Sequence[Tokenizer], keep: Sequence[str] = ()
-) -> DataFrame:
-    """`tokenize` with several tokenizers in one scan, naming each in the column `tokenizer`.
-
-    Where a tokenizer finds no word in a line, it gives one row with a null `word`.
-    """
-    ways = [part for way in tokenizers for part in (F.lit(way.value), words_of("text", way))]
-    stacked = lines.select(*keep, F.stack(F.lit(len(tokenizers)), *ways).alias("tokenizer", "words"))
-    return stacked.select(*keep, "tokenizer", F.explode_outer("words").alias("word"))
-
-
 def merge_stop_words(*lists: DataFrame) -> DataFrame:
     """The distinct entries of several stop lists."""
     return reduce(DataFrame.union, (entries.select("word") for entries in lists)).distinct()
@@ -59,6 +47,26 @@ def count_words(
     return remove_stop_words(counts, stop_words)
 
 
+def count_words_each_way(
+    lines: DataFrame, tokenizers: Sequence[Tokenizer], *, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count with several tokenizers in one scan: `word`, `by` and a count named after each.
+
+    A line in which some tokenizer finds nothing leaves a row with a null `word` and zeros.
+    """
+    ways = [part for n, way in enumerate(tokenizers) for part in (F.lit(n), words_of("text", way))]
+    counts = [
+        F.count(F.when(F.col("way") == n, F.col("word"))).alias(way.value)
+        for n, way in enumerate(tokenizers)
+    ]
+    return (
+        lines.select(*by, F.stack(F.lit(len(tokenizers)), *ways).alias("way", "words"))
+        .select(*by, "way", F.explode_outer("words").alias("word"))
+        .groupBy("word", *by)
+        .agg(*counts)
+    )
+
+
 def count_words_by_collection(lines: DataFrame) -> DataFrame:
     """Count letters-only words per top-level folder, as `(word, collection, count)`."""
     lines = lines.withColumn("collection", collection_of("folder"))

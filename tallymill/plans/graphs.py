@@ -48,7 +48,7 @@ def weighted_page_rank(links: DataFrame, iterations: int, damping: float) -> Dat
         )
     )
     salting = Salting.for_facts(shares, ["id"])
-    placed = fan_out(salting.split(shares), *salting.join_keys).persist()
+    placed = fan_out(salting.split(shares), *salting.join_keys).sortWithinPartitions("id").persist()
     try:
         # Once the cache is filled, the planner knows its partitioning and leaves it in place.
         placed.count()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.plans.lineage import Measured, measure
 from tallymill.plans.tasks import shuffle_partitions
 
+_DEFAULT_LIMIT = "48m"
 _SALT = "_salt"
 _MAX_HOT_KEYS = 2000
 _SKETCH_COUNTERS = 20_000
@@ -20,8 +21,12 @@ _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative where broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """The most bytes that a lookup broadcasts; negative where broadcasts are switched off.
+
+    This is `spark.sql.autoBroadcastJoinThreshold` if the session sets it. Spark's own default
+    is low because it must allow for wrong estimates, which a measured table need not.
+    """
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_LIMIT).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
     return int(number) * _BYTE_UNITS[unit]
 

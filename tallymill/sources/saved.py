@@ -11,12 +11,12 @@ from tallymill.functions.layouts import TAB, after_first, after_last, before_fir
 from tallymill.functions.numbers import parse_long
 from tallymill.operators.saved_counts import parse_term_lines
 from tallymill.operators.validation import keep_good
-from tallymill.sources.text import number_lines, read_lines, scan_text
+from tallymill.sources.text import lines_of_text_scan, number_lines, scan_text
 
 
 def read_word_counts(spark: SparkSession, paths: Paths) -> DataFrame:
     """`(word, count)`. A word may hold tabs, so each line divides at its last one."""
-    return read_lines(spark, paths).select(
+    return _lines(spark, paths).select(
         before_last("text", TAB).alias("word"), _number(after_last("text", TAB)).alias("count")
     )
 
@@ -32,20 +32,20 @@ def read_ranking(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_term_counts(spark: SparkSession, paths: Paths, *, lenient: bool = False) -> DataFrame:
     """`(word, doc, count)`. A bad line fails the job, or is dropped if `lenient`."""
-    lines = read_lines(spark, paths).select(F.col("text").alias("line"))
+    lines = _lines(spark, paths).select(F.col("text").alias("line"))
     return keep_good(parse_term_lines(lines), lenient=lenient).select("word", "doc", "count")
 
 
 def read_index(spark: SparkSession, paths: Paths) -> DataFrame:
     """`(word, postings)`, with the postings as the text that the index holds."""
-    return read_lines(spark, paths).select(
+    return _lines(spark, paths).select(
         before_first("text", TAB).alias("word"), after_first("text", TAB).alias("postings")
     )
 
 
 def read_flow_summary(spark: SparkSession, paths: Paths) -> DataFrame:
     """`(phone, up_flow, down_flow, total_flow)`."""
-    lines = read_lines(spark, paths).select("text", evaluated_once(F.split("text", TAB)).alias("f"))
+    lines = _lines(spark, paths).select("text", evaluated_once(F.split("text", TAB)).alias("f"))
     flows = enumerate(["up_flow", "down_flow", "total_flow"], start=1)
     return lines.select(
         F.get("f", 0).alias("phone"), *(_number(F.get("f", at)).alias(name) for at, name in flows)
@@ -61,6 +61,10 @@ def read_sequence_counts(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.createDataFrame(records, "word string, count bigint", verifySchema=False)
 
 
+def _lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    return lines_of_text_scan(scan_text(spark, paths))
+
+
 def _number(field: Column) -> Column:
     complaint = F.concat(F.lit("bad number in saved line: "), "text")
     return F.coalesce(parse_long(field), F.raise_error(complaint))

@@ -19,11 +19,27 @@ STRICT_RECURSIVE_READ = {
     "ignoreCorruptFiles": "false",
     "ignoreMissingFiles": "false",
 }
+# Spark's text reader takes longer to set up than to read a file below this size, and its tasks
+# queue for that step. Reading such files whole is several times faster.
+_SMALL_FILE_BYTES = 256 << 10
+# The suffixes by which Spark and Hadoop recognize compressed text.
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)$"
+_LINE = r"(?!\z)([^\r\n]*)(?:\r\n?|\n)?"
 
 
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Spark's text source, with its columns `value` and `_metadata`, over files or globs."""
-    return without_hidden_files(spark.read.options(**STRICT_RECURSIVE_READ).text(path_list(paths)))
+    """One row per line of files, folders or globs, with the columns `value` and `_metadata`."""
+    return _scan(spark, paths, "text")
+
+
+def scan_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """One row per non-empty file, with the columns `content` and `_metadata`."""
+    return _scan(spark, paths, "binaryFile")
+
+
+def _scan(spark: SparkSession, paths: Paths, source: str) -> DataFrame:
+    reader = spark.read.options(**STRICT_RECURSIVE_READ)
+    return without_hidden_files(reader.load(path_list(paths), source))
 
 
 def without_hidden_files(scan: DataFrame) -> DataFrame:
@@ -31,12 +47,32 @@ def without_hidden_files(scan: DataFrame) -> DataFrame:
     return scan.where(~F.col("_metadata.file_name").startswith("_"))
 
 
-def line_columns() -> list[Column]:
-    """`path`, `doc` and `text` for a batch or streaming scan of text files."""
+def is_small_plain_file() -> Column:
+    """A filter for either scan, which Spark applies to the listing before opening any file."""
+    is_small = F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
+    return is_small & ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+
+
+def lines_of_text_scan(scan: DataFrame) -> DataFrame:
+    """`(path, doc, text)` from a batch or streaming scan of text files."""
+    return scan.select(*_file_columns(), F.make_valid_utf8("value").alias("text"))
+
+
+def lines_of_file_scan(scan: DataFrame) -> DataFrame:
+    """`(path, doc, line_no, text)` from whole files, split just as Spark's text reader would."""
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\x{FEFF}", "")
+    lines = F.posexplode(F.regexp_extract_all("whole", F.lit(_LINE), 1)).alias("at", "text")
+    return (
+        scan.select(*_file_columns(), text.alias("whole"))
+        .select("path", "doc", lines)
+        .select("path", "doc", (F.col("at") + 1).cast("long").alias("line_no"), "text")
+    )
+
+
+def _file_columns() -> list[Column]:
     return [
         percent_decode("_metadata.file_path").alias("path"),
         percent_decode("_metadata.file_name").alias("doc"),
-        F.make_valid_utf8("value").alias("text"),
     ]
 
 
@@ -46,12 +82,15 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     LF, CR and CRLF end a line. Names starting with `_` or `.` are skipped, compressed files
     are unpacked and invalid UTF-8 becomes U+FFFD. Large files are split among tasks.
     """
-    return scan_text(spark, paths).select(*line_columns())
+    paths = path_list(paths)
+    large = lines_of_text_scan(scan_text(spark, paths).where(~is_small_plain_file()))
+    small = lines_of_file_scan(scan_files(spark, paths).where(is_small_plain_file()))
+    return large.union(small.drop("line_no"))
 
 
 def read_log_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read raw traffic logs as `(log_file, line)`."""
-    return as_log_lines(read_lines(spark, paths))
+    return as_log_lines(lines_of_text_scan(scan_text(spark, paths)))
 
 
 def as_log_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +103,7 @@ def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame | None:
     A missing file raises here and an unreadable one fails the job that uses the list.
     """
     paths = path_list(paths)
-    return read_lines(spark, paths).select(F.col("text").alias("word")) if paths else None
+    return scan_text(spark, paths).select(F.make_valid_utf8("value").alias("word")) if paths else None
 
 
 def number_lines(scan: DataFrame, *, across_files: bool = False) -> DataFrame:

@@ -18,8 +18,7 @@ from tallymill.filesystem import Location, PathLike
 from tallymill.functions.paths import base_name, is_hidden, percent_decode
 from tallymill.plans.lineage import measure
 from tallymill.plans.tasks import fan_out, shuffle_partitions
-from tallymill.sources import storage
-from tallymill.sources.text import STRICT_RECURSIVE_READ, line_columns, number_lines, scan_text
+from tallymill.sources import storage, text
 
 _GLOB_CHARACTER = re.compile(r"(?<!\\)[*?\[{]")
 
@@ -70,8 +69,8 @@ def read_whole_files(spark: SparkSession, root: PathLike) -> DataFrame:
 def read_tree_lines(spark: SparkSession, source: PathLike, *, numbered: bool = True) -> DataFrame:
     """The lines of a file, folder or glob, as `(path, doc, line_no, text)`.
 
-    Paths are relative to the last folder that `source` names without a wildcard. Numbering
-    costs a checkpoint of the text, so pass `numbered=False` where `line_no` is not needed.
+    Paths are relative to the last folder that `source` names without a wildcard. Numbering the
+    lines of large files costs a checkpoint, so pass `numbered=False` where it is not needed.
     """
     root_pattern = f"^(?:[^/]+/+){{{_root_depth(Location(spark, source))}}}"
     uri = F.col("_metadata.file_path")
@@ -79,21 +78,21 @@ def read_tree_lines(spark: SparkSession, source: PathLike, *, numbered: bool = T
     maybe_hidden = uri.contains("/_") | uri.contains("/.")
     visible = ~(maybe_hidden & is_hidden(F.regexp_replace(uri, root_pattern, "")))
     is_gzip = uri.endswith(storage.GZIP_SUFFIX)
-
-    plain = scan_text(spark, source).where(visible & ~is_gzip)
-    plain_lines = number_lines(plain) if numbered else plain.select(*line_columns()).drop("doc")
-    gzip_lines = (
-        spark.read.format("binaryFile")
-        .options(**STRICT_RECURSIVE_READ)
-        .load(str(source))
-        .where(visible & is_gzip)
-        .select(percent_decode(uri).alias("path"), "content")
-        .mapInArrow(storage.unpack_lines, from_arrow_schema(storage.LINE_SCHEMA))
-    )
-    return plain_lines.union(gzip_lines.select(plain_lines.columns)).select(
+    is_small = text.is_small_plain_file()
+
+    files = text.scan_files(spark, source).where(visible)
+    large = text.scan_text(spark, source).where(visible & ~is_gzip & ~is_small)
+    archives = files.where(is_gzip).select(percent_decode(uri).alias("path"), "content")
+    parts = [
+        text.lines_of_file_scan(files.where(is_small)),
+        text.number_lines(large) if numbered else text.lines_of_text_scan(large),
+        archives.mapInArrow(storage.unpack_lines, from_arrow_schema(storage.LINE_SCHEMA)),
+    ]
+    contents = ["line_no", "text"] if numbered else ["text"]
+    return reduce(DataFrame.union, (part.select("path", *contents) for part in parts)).select(
         F.regexp_replace("path", root_pattern, "").alias("path"),
         base_name("path").alias("doc"),
-        *plain_lines.columns[1:],
+        *contents,
     )
 
 

@@ -10,7 +10,7 @@ from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.text import (
     STRICT_RECURSIVE_READ,
     as_log_lines,
-    line_columns,
+    lines_of_text_scan,
     without_hidden_files,
 )
 
@@ -30,7 +30,7 @@ def stream_lines(
 ) -> DataFrame:
     """Text files, as `(path, doc, text)`."""
     reader = _reader(spark, max_batch_bytes).schema("value string")
-    return without_hidden_files(reader.text(str(folder))).select(*line_columns())
+    return lines_of_text_scan(without_hidden_files(reader.text(str(folder))))
 
 
 def stream_log_lines(

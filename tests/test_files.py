@@ -26,7 +26,12 @@ def tree(tmp_path_factory, contents):
     return write_files(tmp_path_factory.mktemp("tree") / "_a root+%20é" / "files", contents)
 
 
-def test_read_lines_handles_every_line_end_and_skips_hidden_files(spark, tmp_path):
+@pytest.fixture(params=[1 << 20, 0], ids=["whole files", "split files"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.text._SMALL_FILE_BYTES", request.param)
+
+
+def test_read_lines_handles_every_line_end_and_skips_hidden_files(spark, tmp_path, either_reader):
     # The invalid byte is made up for the test.
     texts = {"a": b"x\r\ny\rz\n\nw\xff", "b.gz": gzip.compress(b"packed"), "_h": "no", ".h": "no"}
     lines = read_lines(spark, write_files(tmp_path, texts | {"_k=v": "no"})).select("doc", "text")
@@ -42,7 +47,7 @@ def test_stop_entries_are_read_unchanged(spark, tmp_path):
     assert read_stop_words(spark, []) is None
 
 
-def test_tree_lines(spark, tree, contents):
+def test_tree_lines(spark, tree, contents, either_reader):
     expected = expected_lines(contents)
     assert rows(read_tree_lines(spark, tree)) == expected
     unnumbered = sorted((path, doc, text) for path, doc, _, text in expected)
@@ -56,7 +61,7 @@ def test_tree_lines_of_a_file_or_a_glob(spark, tree, contents):
     assert rows(read_tree_lines(spark, tree / "l?b/bom*")) == expected_lines(matched)
 
 
-def test_line_numbers_run_on_through_the_splits_of_a_large_file(spark, tmp_path, as_if_large):
+def test_line_numbers_run_on_through_a_long_file(spark, tmp_path, as_if_large, either_reader):
     # Random bytes, made up for the test, are rich in line ends and invalid UTF-8.
     alphabet = b"ab\r\n\n\xc3\xa9\xe2\x82\xed\xa0\xf0\x9f\xf4\x90\xff"
     contents = {name: bytes(random.Random(name).choices(alphabet, k=30_000)) for name in "ab"}
