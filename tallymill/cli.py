@@ -14,7 +14,7 @@ from dataclasses import fields, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallymill.errors import TallymillError
 from tallymill.jobs import files, index, named, traffic, words
@@ -80,8 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; default: as set by spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:

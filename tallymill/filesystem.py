@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 PathLike = str | os.PathLike
-Paths = PathLike | Iterable[PathLike]
+Paths = PathLike | Sequence[PathLike]
 
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several, as a list of strings."""
     if isinstance(paths, (str, os.PathLike)):
         return [os.fspath(paths)]
+    if not isinstance(paths, Sequence):
+        # An iterator would be used up by a job's checks and leave it nothing to read.
+        raise TypeError("give one path or a list of paths")
     return [os.fspath(path) for path in paths]
 
 
@@ -42,7 +45,8 @@ class Location:
         return self._system.isFile(self._path)
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def matches(self) -> list[str]:
         """The existing paths that this glob stands for, in order."""

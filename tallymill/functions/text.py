@@ -53,9 +53,19 @@ def blank_non_letters(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[^a-z]", " ")
 
 
+def trim_whitespace(text: ColumnOrName) -> Column:
+    """Remove white space from both ends."""
+    return F.btrim(text, F.lit(WHITESPACE))
+
+
 def collapse_spaces(text: ColumnOrName) -> Column:
-    """Remove outer white space and make each inner run of it one space."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    """Make each run of white space one space."""
+    return F.regexp_replace(text, f"[{WHITESPACE}]+", " ")
+
+
+def letters_only(text: ColumnOrName) -> Column:
+    """The runs of a-z in `text`, joined by single spaces."""
+    return trim_whitespace(collapse_spaces(blank_non_letters(text)))
 
 
 def split_nonempty(text: ColumnOrName, separators: str) -> Column:

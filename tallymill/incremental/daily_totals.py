@@ -27,7 +27,7 @@ def add_records(records: DataFrame, root: PathLike, load: str) -> None:
     Records without an event time go to quarantine. A `load` name seen before changes nothing.
     """
     store = Store(records.sparkSession, root)
-    if load in store.loads:
+    if load in store.state.loads:
         return
     is_timed = F.col("event_time").isNotNull()
     as_totals = {

@@ -30,7 +30,7 @@ TOTALS = Table(
 def add_archive(archive: DataFrame, root: PathLike) -> None:
     """Start the totals from earlier `(phone, up_flow, down_flow)` rows; a repeat does nothing."""
     store = Store(archive.sparkSession, root)
-    if _ARCHIVE_LOAD not in store.loads:
+    if _ARCHIVE_LOAD not in store.state.loads:
         _add(store, archive, from_archive=True)
         store.commit(load=_ARCHIVE_LOAD)
 

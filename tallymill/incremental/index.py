@@ -2,11 +2,13 @@
 
 Counts are kept per file and stamped with the change that brought them. A second table holds each
 file's deciding change, deletions included. A change therefore writes only its own rows; those it
-outdates are hidden on reading and dropped when enough changes have gathered.
+outdates are hidden on reading and dropped when their folder is compacted.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tallymill.functions.text import Tokenizer
 from tallymill.incremental.store import Store, Table
 from tallymill.operators.words import count_words
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.lineage import measure
+from tallymill.plans.lineage import materialize
 from tallymill.sources.tables import SCHEMAS
 
 FILE = ["folder", "doc"]
@@ -43,9 +45,9 @@ SET_ASIDE = Table("set_aside", SCHEMAS["corpus_changes"], fold=lambda rows: rows
 def start_index(lines: DataFrame, root: PathLike, stop_words: DataFrame | None = None) -> None:
     """Index a corpus of `(folder, doc, text)` rows; a repeat does nothing."""
     store = Store(lines.sparkSession, root)
-    if _CORPUS_LOAD not in store.loads:
+    if _CORPUS_LOAD not in store.state.loads:
         counts = count_words(lines, Tokenizer.ALPHA, stop_words, by=FILE)
-        store.append(TERMS, counts.withColumn("change_id", F.lit(None).cast("long")))
+        store.append(TERMS, counts.withColumn("change_id", F.lit(None)))
         store.commit(load=_CORPUS_LOAD)
 
 
@@ -61,33 +63,28 @@ def merge_changes(store: Store, changes: DataFrame, stop_words: DataFrame | None
     is_known = F.coalesce(F.col("action").isin(PUT, DELETE), F.lit(False))
     store.upsert(SET_ASIDE, changes.where(~is_known).distinct(), defer=True)
 
+    latest = materialize(_latest_per_file(changes.where(is_known)))
     version = F.struct("changed_at", "change_id")
-    decided = store.read(DECISIONS).select(*FILE, version.alias("decided"))
-    deciding = measure(
-        _latest_per_file(changes.where(is_known))
-        .join(decided, FILE, "left")
-        .where(F.col("decided").isNull() | (version > F.col("decided")))
-        .drop("decided")
+    decided = lookup_join(store.read(DECISIONS), latest.select(FILE), FILE, "left_semi")
+    deciding = latest.join(decided.select(*FILE, version.alias("decided")), FILE, "left").where(
+        F.col("decided").isNull() | (version > F.col("decided"))
     )
-    if not deciding.rows:
-        return
-    uploads = deciding.frame.where(F.col("action") == PUT).withColumnRenamed("content", "text")
+    uploads = deciding.where(F.col("action") == PUT).withColumnRenamed("content", "text")
     store.append(TERMS, count_words(uploads, Tokenizer.ALPHA, stop_words, by=[*FILE, "change_id"]))
-    store.upsert(DECISIONS, deciding.frame.select(*FILE, "changed_at", "change_id"), defer=True)
-    if store.is_due_for_merging(TERMS):
-        store.replace(TERMS, _current_terms(store))
+    store.upsert(DECISIONS, deciding.select(*FILE, "changed_at", "change_id"), defer=True)
+    store.compact(TERMS, partial(_still_current, store))
 
 
-def _current_terms(store: Store) -> DataFrame:
+def _still_current(store: Store, terms: DataFrame) -> DataFrame:
     decided = store.read(DECISIONS).select(*FILE, F.col("change_id").alias("deciding_id"))
-    terms = lookup_join(store.read(TERMS), decided, FILE, "left")
-    current = terms.where(F.col("change_id").eqNullSafe(F.col("deciding_id")))
-    return current.select("word", *FILE, "count", "change_id")
+    is_current = F.col("change_id").eqNullSafe(F.col("deciding_id"))
+    return lookup_join(terms, decided, FILE, "left").where(is_current).select(terms.columns)
 
 
 def read_file_counts(spark: SparkSession, root: PathLike) -> DataFrame:
     """The index per file, as `(word, folder, doc, count, change_id)`."""
-    return _current_terms(Store(spark, root))
+    store = Store(spark, root)
+    return _still_current(store, store.read(TERMS))
 
 
 def read_term_counts(spark: SparkSession, root: PathLike) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 from tallymill.errors import ConcurrentCommitError
 from tallymill.filesystem import Location, PathLike
 
-# How many sets of changes may wait, and be folded by each reader, before they are merged in.
-MAX_PENDING_CHANGES = 16
+# How many folders a table may gather before `Store.compact` rewrites the recent ones.
+MAX_FOLDERS = 16
+
+Rewrite = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -30,110 +32,140 @@ class Table:
     # The date column that divides the table into one folder per day.
     day_column: str | None = None
     # Reduces rows with the same key to one, for `Store.upsert`.
-    fold: Callable[[DataFrame], DataFrame] | None = None
+    fold: Rewrite | None = None
+
+
+@dataclass
+class State:
+    """What a commit records."""
+
+    version: int = 0
+    # Each table's folders, oldest first, relative to the table's own.
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    # The names of the batch loads taken in so far.
+    loads: list[str] = field(default_factory=list)
+    # A stream's last batch, and the writes that were lost to a crash and made again.
+    last_batch: int = -1
+    abandoned: list[str] = field(default_factory=list)
 
 
 class Store:
     """The latest committed state of a folder, plus this writer's changes. One writer at a time."""
 
     def __init__(self, spark: SparkSession, root: PathLike) -> None:
-        self._spark = spark
+        self.spark = spark
         self.root = str(Location(spark, root))
         latest = Location(spark, f"{self.root}/commits/*.json").last_match()
-        state = json.loads(Location(spark, latest).read_text()) if latest else {}
-        self.version: int = state.get("version", 0)
-        # What the commits so far included: the names of batch loads, and a stream's last batch.
-        self.loads: list[str] = state.get("loads", [])
-        self.last_batch: int = state.get("last_batch", -1)
-        self._folders: dict[str, list[str]] = state.get("folders", {})
+        self.state = State(**json.loads(Location(spark, latest).read_text())) if latest else State()
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up `table`, relative to its own."""
-        return self._folders.get(table.name, [])
+    def folders(self, table: Table, days: Iterable[date] | None = None) -> list[str]:
+        """The folders that make up the table, or some of its days."""
+        folders = self.state.folders.get(table.name, [])
+        if days is None:
+            return folders
+        wanted = {day.isoformat() for day in days}
+        return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
     def days(self, table: Table) -> list[date]:
         """The days that a divided table holds, not counting the null day."""
         values = {folder.rpartition("=")[2] for folder in self.folders(table)}
         return sorted(date.fromisoformat(value) for value in values if value[0].isdigit())
 
-    def is_due_for_merging(self, table: Table) -> bool:
-        return len(self.folders(table)) > MAX_PENDING_CHANGES
-
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table's rows, or those of some days; no rows before its first write."""
-        folders = self.folders(table) if days is None else self._day_folders(table, days)
-        base = f"{self.root}/{table.name}"
-        reader = self._spark.read.schema(table.schema)
-        reader = reader.option("basePath", base) if folders else reader
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(_columns(table))
+        folders = self.folders(table, days)
+        rows = self._scan(table, folders)
         return table.fold(rows) if table.fold and len(folders) > 1 else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._folders[table.name] = self.folders(table) + self._write(table, rows)
+        self._exchange(table, [], rows)
 
     def replace(self, table: Table, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Put `rows` in place of the whole table, or of some of its days."""
-        outdated = set(self.folders(table) if days is None else self._day_folders(table, days))
-        kept = [folder for folder in self.folders(table) if folder not in outdated]
-        self._folders[table.name] = kept + self._write(table, rows)
+        self._exchange(table, self.folders(table, days), rows)
 
     def upsert(self, table: Table, rows: DataFrame, *, defer: bool = False) -> None:
         """Merge `rows`, one per key, into the table by its `fold`.
 
-        With `defer` the rows are only appended until enough changes wait, so that a small
-        change does not cost a rewrite of the table. Readers see the merged rows either way.
+        With `defer` the rows are only appended, and folded by readers until the next compaction,
+        so that a small change does not cost a rewrite of the table.
         """
-        if not self.folders(table) or (defer and not self.is_due_for_merging(table)):
+        if defer or not self.folders(table):
             self.append(table, rows)
+            self.compact(table, table.fold)
         else:
             self.replace(table, table.fold(self.read(table).unionByName(rows)))
 
+    def compact(self, table: Table, rewrite: Rewrite) -> None:
+        """Once the table has too many folders, `rewrite` the recent ones as one.
+
+        An old folder is left alone while it outweighs all later ones together, so a row is
+        rewritten only a logarithmic number of times.
+        """
+        folders = self.folders(table)
+        if len(folders) <= MAX_FOLDERS:
+            return
+        sizes = [Location(self.spark, self._path(table, folder)).size() for folder in folders]
+        start = 0
+        while start < len(folders) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        self._exchange(table, folders[start:], rewrite(self._scan(table, folders[start:])))
+
     def commit(self, *, load: str | None = None, batch: int | None = None) -> None:
         """Publish all changes at once, noting the load or stream batch that they came from."""
-        self.version += 1
-        self.loads += [] if load is None else [load]
-        self.last_batch = self.last_batch if batch is None else batch
-        state = {
-            "version": self.version,
-            "loads": self.loads,
-            "last_batch": self.last_batch,
-            "folders": self._folders,
-        }
-        record = Location(self._spark, f"{self.root}/commits/{self.version:012}.json")
-        if not record.publish_text(json.dumps(state)):
+        self.state.version += 1
+        if load is not None:
+            self.state.loads.append(load)
+        if batch is not None:
+            self.state.last_batch = batch
+        record = Location(self.spark, f"{self.root}/commits/{self.state.version:012}.json")
+        if not record.publish_text(json.dumps(asdict(self.state))):
             raise ConcurrentCommitError(f"another writer committed {record} first")
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders that this state does not name, for a retention job to clear.
+        """Folders that this state does not name, for a retention job to clear between loads.
 
         The store itself removes nothing, since a reader may still be using an earlier state.
         """
-        base = f"{self.root}/{table.name}"
-        live = {f"{base}/{folder}" for folder in self.folders(table)}
-        pattern = f"{base}/write=*/{table.day_column}=*" if table.day_column else f"{base}/write=*"
-        return [path for path in Location(self._spark, pattern).matches() if path not in live]
+        live = set(self.folders(table))
+        written = self._leaf_folders(table, "write=*")
+        return [self._path(table, folder) for folder in written if folder not in live]
+
+    def _path(self, table: Table, folder: str = "") -> str:
+        return f"{self.root}/{table.name}/{folder}"
 
-    def _day_folders(self, table: Table, days: Iterable[date]) -> list[str]:
-        names = {f"{table.day_column}={day.isoformat()}" for day in days}
-        return [folder for folder in self.folders(table) if folder.rpartition("/")[2] in names]
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        reader = reader.option("basePath", self._path(table)) if folders else reader
+        return _conform(reader.parquet(*(self._path(table, folder) for folder in folders)), table)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        base, folder = f"{self.root}/{table.name}", f"write=v{self.version + 1}-{uuid.uuid4().hex}"
-        rows = rows.select(_columns(table))
-        if table.day_column is None:
-            rows.write.parquet(f"{base}/{folder}")
-            return [folder]
-        # Rebalancing gives a small day one file and still divides a large day among tasks.
-        by_day = rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column)
-        by_day.parquet(f"{base}/{folder}")
-        days = Location(self._spark, f"{base}/{folder}/{table.day_column}=*").matches()
-        return [path.removeprefix(f"{base}/") for path in days]
+    def _exchange(self, table: Table, outdated: list[str], rows: DataFrame) -> None:
+        """Write `rows` to a new folder, which takes the place of the `outdated` ones."""
+        write, rows = new_write_name(), _conform(rows, table)
+        if table.day_column:
+            # Rebalancing gives a small day one file and still divides a large day among tasks.
+            rows = rows.hint("rebalance", table.day_column)
+        rows.write.parquet(self._path(table, write), partitionBy=table.day_column)
+        dropped = set(outdated)
+        kept = [folder for folder in self.folders(table) if folder not in dropped]
+        self.state.folders[table.name] = kept + self._leaf_folders(table, write)
 
+    def _leaf_folders(self, table: Table, writes: str) -> list[str]:
+        pattern = f"{writes}/{table.day_column}=*" if table.day_column else writes
+        paths = Location(self.spark, self._path(table, pattern)).matches()
+        return [path.removeprefix(self._path(table)) for path in paths]
 
-def _columns(table: Table) -> list[str]:
-    return StructType.fromDDL(table.schema).names
+
+def new_write_name() -> str:
+    """A unique folder name in the form of a partition, so that Spark can scan several at once."""
+    return f"write=w{uuid.uuid4().hex}"
 
 
 def days_in(rows: DataFrame, day_column: str = "day") -> list[date]:
     """The distinct days of `rows`, a list that the calendar keeps short."""
     return sorted(row[0] for row in rows.select(day_column).distinct().collect())
+
+
+def _conform(rows: DataFrame, table: Table) -> DataFrame:
+    fields = StructType.fromDDL(table.schema)
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields))

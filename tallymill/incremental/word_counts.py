@@ -25,9 +25,8 @@ def add_saved_counts(saved: DataFrame, root: PathLike, load: str) -> None:
     A negative count is a 32-bit counter that wrapped, and goes to quarantine.
     """
     store = Store(saved.sparkSession, root)
-    if load in store.loads:
+    if load in store.state.loads:
         return
-    saved = saved.select(F.col("run_id").cast("long"), "word", F.col("count").cast("long"))
     wrapped = F.col("count") < 0
     sound = saved.where(~wrapped).distinct()
     sides = {"saved_count": F.col("count"), "new_count": F.lit(0)}
@@ -39,12 +38,10 @@ def add_saved_counts(saved: DataFrame, root: PathLike, load: str) -> None:
 def add_text(lines: DataFrame, root: PathLike, load: str) -> None:
     """Add the word frequencies of new text; a known `load` does nothing."""
     store = Store(lines.sparkSession, root)
-    if load in store.loads:
+    if load in store.state.loads:
         return
-    counts = word_frequencies(lines).select(
-        "word", F.lit(0).cast("long").alias("saved_count"), F.col("count").alias("new_count")
-    )
-    store.upsert(COUNTS, counts)
+    counts = word_frequencies(lines).withColumnRenamed("count", "new_count")
+    store.upsert(COUNTS, counts.withColumn("saved_count", F.lit(0)))
     store.commit(load=load)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,6 @@ def count_terms(
     ordered: bool = True,
 ) -> None:
     """Write each word's count per document into a new folder."""
-    stop_files = path_list(stop_files)
     check_destination(spark, output, [corpus, stop_files], overwrite=False)
     counts = term_counts(corpus_lines(spark, corpus), read_stop_words(spark, stop_files))
     write_term_counts(counts, output, ordered=ordered)
@@ -52,7 +52,6 @@ def inverted_index(
     counting has succeeded. With `postings_per_line` a long list continues on further lines of
     the same word, which a corpus needs once one word's list nears 2 GB.
     """
-    stop_files = path_list(stop_files)
     check_destination(spark, output, [corpus, stop_files], overwrite=True)
     counts = term_counts(corpus_lines(spark, corpus), read_stop_words(spark, stop_files))
     _replace_index(counts, output, postings_per_line)
@@ -87,7 +86,6 @@ def index_folder(
 
     `work_dir` belongs to one indexing run: give a new one to pick up changes to the tree.
     """
-    stop_files = path_list(stop_files)
     check_destination(spark, output, [root, stop_files, work_dir], overwrite=True)
     counts = count_folder_terms(spark, root, work_dir, stop_files)
     _replace_index(counts, output, postings_per_line)
@@ -98,18 +96,19 @@ def count_folder_terms(
 ) -> DataFrame:
     """The first stage of `index_folder`: reuse the finished counts, or make and save them.
 
-    A stage is named after its inputs and is finished once it holds a marker, written last.
+    A stage is named after its inputs. Each attempt writes to a folder of its own, and a marker,
+    written last, names the one that finished.
     """
-    stop_files = path_list(stop_files)
     check_destination(spark, work_dir, [root, stop_files], overwrite=True)
-    inputs = json.dumps([str(Location(spark, path)) for path in [root, *stop_files]])
+    inputs = json.dumps([str(Location(spark, path)) for path in [root, *path_list(stop_files)]])
     stage = f"{work_dir}/term-counts-{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
     marker = Location(spark, f"{stage}/{FINISHED_MARKER}")
     if not marker.exists():
         lines = read_tree_lines(spark, root, numbered=False)
-        write_table(term_counts(lines, read_stop_words(spark, stop_files)), stage, overwrite=True)
-        marker.publish_text(inputs)
-    return spark.read.schema(_TERM_COUNTS_SCHEMA).parquet(stage)
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        write_table(term_counts(lines, read_stop_words(spark, stop_files)), f"{stage}/{attempt}")
+        marker.publish_text(attempt)
+    return spark.read.schema(_TERM_COUNTS_SCHEMA).parquet(f"{stage}/{marker.read_text()}")
 
 
 def compact_saved_counts(lines: DataFrame, output: PathLike, quarantine: PathLike) -> DataFrame:

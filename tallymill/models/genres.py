@@ -38,10 +38,12 @@ def classify_genres(counts: DataFrame, documents: DataFrame, catalogue: DataFram
     columns = {f"genre_{number}": genre for number, genre in enumerate(sorted(sizes))}
 
     count = F.col("count")
+    uses = [
+        sum_or_zero(F.when(F.col("genre") == genre, count)).alias(column)
+        for column, genre in columns.items()
+    ]
     model = measure(
-        lookup_join(counts, labelled.narrowed_to(training), "doc")
-        .groupBy("word")
-        .agg(*(sum_or_zero(F.when(F.col("genre") == g, count)).alias(c) for c, g in columns.items())),
+        lookup_join(counts, labelled.narrowed_to(training), "doc").groupBy("word").agg(*uses),
         **{column: sum_or_zero(column) for column in columns},
     )
     likelihoods = model.frame.select(

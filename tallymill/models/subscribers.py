@@ -59,16 +59,16 @@ def forecast_usage(records: DataFrame) -> DataFrame:
     """
     today = records.agg(day_of(F.max("received_at"))).scalar()
     weeks_ago = F.col("weeks_ago")
-    weeks = range(_HISTORY_WEEKS + 2)
+    weekly = [
+        sum_or_zero(F.when(weeks_ago == week, value)).alias(f"{figure}_{week}")
+        for figure, value in {"bytes": billable_volume(), "records": F.lit(1)}.items()
+        for week in range(_HISTORY_WEEKS + 2)
+    ]
     phones = measure(
         records.where(F.col("phone").isNotNull())
         .withColumn("weeks_ago", floor_div(F.datediff(today, day_of("received_at")), 7))
         .groupBy("phone")
-        .agg(
-            F.max(weeks_ago).alias("age"),
-            *(sum_or_zero(F.when(weeks_ago == n, billable_volume())).alias(f"bytes_{n}") for n in weeks),
-            *(F.count_if(weeks_ago == n).alias(f"records_{n}") for n in weeks),
-        )
+        .agg(F.max(weeks_ago).alias("age"), *weekly)
         .where(F.col("age") >= 1),
         oldest=F.max("age"),
         trainable=F.count_if(F.col("age") >= 2),

@@ -18,7 +18,7 @@ from tallymill.plans.tasks import fan_out
 
 # A longer document is scaled down to this many words, so that it cannot own the topics.
 _HEAVIEST_DOCUMENT = 2000
-_BATCH_DOCUMENTS = 2000
+_BATCH_DOCUMENTS = 1000
 _SMALLEST_BATCH_SHARE = 0.05
 
 
@@ -44,7 +44,7 @@ def learn_topics(
     *,
     iterations: int = 20,
     leading_words: int = 10,
-    max_vocabulary: int = 20_000,
+    max_vocabulary: int = 10_000,
     seed: int = 0,
 ) -> Topics:
     """Learn `k` topics from term counts, which are scanned several times.
@@ -65,6 +65,7 @@ def learn_topics(
         maxIter=iterations,
         subsamplingRate=min(1.0, max(_SMALLEST_BATCH_SHARE, _BATCH_DOCUMENTS / bags.rows)),
         learningOffset=1.0,
+        docConcentration=[0.5],
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(bags.frame)
@@ -122,12 +123,11 @@ def _bags_of_words(counts: DataFrame, vocabulary: Measured) -> DataFrame:
 
 
 def _leading_words(model: LDAModel, vocabulary: Measured, per_topic: int) -> DataFrame:
-    terms = model.describeTopics(per_topic).select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry")
-    )
-    return lookup_join(terms.withColumn("term", F.col("entry.termIndices")), vocabulary, "term").select(
-        "topic",
-        (F.col("at") + 1).alias("place"),
-        "word",
-        F.col("entry.termWeights").alias("probability"),
+    entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry")
+    terms = (
+        model.describeTopics(per_topic)
+        .select("topic", entries)
+        .select("topic", F.col("at") + 1, "entry.*")
+        .toDF("topic", "place", "term", "probability")
     )
+    return lookup_join(terms, vocabulary, "term").select("topic", "place", "word", "probability")

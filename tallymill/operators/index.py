@@ -23,7 +23,7 @@ def term_counts(lines: DataFrame, stop_words: DataFrame | None = None) -> DataFr
     return count_words(lines, Tokenizer.ALPHA, stop_words, by=["doc"])
 
 
-def build_postings(counts: DataFrame, *, piece_size: int = 100_000) -> DataFrame:
+def build_postings(counts: DataFrame, *, piece_size: int = 50_000) -> DataFrame:
     """Turn term counts into `(word, postings)`, ordered by document and then by count.
 
     Repeated pairs of word and document stay separate postings. A list longer than `piece_size`

@@ -102,6 +102,21 @@ def bad_log_lines(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> Data
     return keep_bad(parse_flows(lines, layout)).select(*lines.columns, "field_count", "reason")
 
 
+def log_file_quality(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Per `log_file`: its lines, the bad ones, and the good ones read from shifted fields."""
+    is_good = F.col("reason").isNull()
+    has_gap = F.array_contains(F.slice(F.split("line", TAB), 1, layout.required_fields), "")
+    return (
+        parse_flows(lines, layout)
+        .groupBy("log_file")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(~is_good).alias("bad_lines"),
+            F.count_if(is_good & has_gap).alias("shifted_lines"),
+        )
+    )
+
+
 def with_total_flow(flows: DataFrame) -> DataFrame:
     return flows.withColumn("total_flow", checked_add("up_flow", "down_flow"))
 

@@ -155,18 +155,16 @@ def _advance(starts: DataFrame, stretches: DataFrame, min_docs: int) -> DataFram
 
 def _not_contained(found: DataFrame) -> DataFrame:
     """Drop phrases inside others, trying at each word only the lengths of those that open so."""
-    minimum = F.lit(MIN_WORDS)
-    openings = found.select(
-        _first_words("phrase", minimum).alias("opening"), F.col("word_count").alias("length")
-    ).distinct()
-    rests = found.withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.col("word_count") - MIN_WORDS))
-    ).withColumn("opening", _first_words(_from_word("phrase", "word_count", "start"), minimum))
-    places = lookup_join(rests.select("key", "word_count", "start", "opening"), openings, "opening")
-    length, size = F.col("length"), F.col("word_count")
+    start, length, size = F.col("start"), F.col("length"), F.col("word_count")
+    rest, minimum = _from_word("phrase", "word_count", start), F.lit(MIN_WORDS)
+    openings = found.select(_first_words("phrase", minimum).alias("opening"), size.alias("length"))
+    places = found.withColumn("start", F.explode(F.sequence(F.lit(0), size - minimum))).select(
+        "key", size, start, _first_words(rest, minimum).alias("opening")
+    )
     inner = (
-        places.where((F.col("start") + length <= size) & (length < size))
+        lookup_join(places, openings.distinct(), "opening")
+        .where((start + length <= size) & (length < size))
         .join(found.select("key", "phrase"), "key")
-        .select(_key(_first_words(_from_word("phrase", "word_count", "start"), length)).alias("key"))
+        .select(_key(_first_words(rest, length)).alias("key"))
     )
     return found.join(inner.distinct(), "key", "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import concat_in_order, evaluated_once, floor_div
 from tallymill.functions.text import words_of
+from tallymill.operators.search import request_words
 from tallymill.operators.words import remove_stop_words
 from tallymill.plans.joins import lookup_join
 
@@ -140,3 +141,36 @@ def phrase_search(
         .groupBy("request_id", *FILE)
         .agg(F.count("*").alias("match_count"), F.min("start").alias("first_position"))
     )
+
+
+def proximity_search(
+    lines: DataFrame, requests: DataFrame, stop_words: DataFrame | None = None, max_span: int = 20
+) -> DataFrame:
+    """Find each file's tightest passage with all of a request's words, in any order.
+
+    Returns `(request_id, folder, doc, span, first_position)` for passages of at most `max_span`
+    words, the earliest on a tie. Requests with fewer than two different kept words give no rows.
+    Hits are compared only within overlapping blocks of `2 * max_span` positions.
+    """
+    wanted = (
+        remove_stop_words(request_words(requests), stop_words)
+        .withColumn("needed", F.count("*").over(Window.partitionBy("request_id")))
+        .where(F.col("needed").between(2, max_span))
+    )
+    position, own_block = F.col("position"), floor_div("position", max_span)
+    hits = lookup_join(word_positions(lines), wanted, "word").withColumn(
+        "block", F.stack(F.lit(2), own_block, own_block - 1)
+    )
+    block = Window.partitionBy("request_id", *FILE, "block").orderBy(position)
+    ahead = F.collect_list(F.struct(position, "word")).over(block.rangeBetween(0, max_span - 1))
+    # A passage ends where the last of the different words first appears.
+    different = F.array_distinct("ahead.word")
+    last_at = F.array_position("ahead.word", F.element_at(different, -1)).cast("int")
+    span = (F.element_at("ahead.position", last_at) - position + 1).cast("int")
+    return (
+        hits.withColumn("ahead", F.sort_array(ahead))
+        .where((F.col("block") == own_block) & (F.size(different) == F.col("needed")))
+        .groupBy("request_id", *FILE)
+        .agg(F.min(F.struct(span.alias("span"), position.alias("first_position"))).alias("best"))
+        .select("request_id", *FILE, "best.*")
+    )

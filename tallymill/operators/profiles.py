@@ -6,12 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import sum_or_zero
-from tallymill.functions.text import (
-    Tokenizer,
-    blank_non_letters,
-    collapse_spaces,
-    strip_punctuation,
-)
+from tallymill.functions.text import Tokenizer, letters_only, strip_punctuation
 from tallymill.operators.index import term_counts
 from tallymill.operators.words import count_words_each_way, merge_stop_words
 from tallymill.plans.lineage import measure
@@ -24,10 +19,7 @@ _RANKS_PER_PIECE = 50_000
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """Add the cleaned forms of `text`: `lowered`, `no_punctuation` and `letters_only`."""
     return lines.withColumn("lowered", F.lower("text")).withColumns(
-        {
-            "no_punctuation": strip_punctuation("lowered"),
-            "letters_only": collapse_spaces(blank_non_letters("lowered")),
-        }
+        {"no_punctuation": strip_punctuation("lowered"), "letters_only": letters_only("lowered")}
     )
 
 

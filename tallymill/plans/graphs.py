@@ -110,7 +110,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _tagged(node: str) -> Column:
-    """Prefix a hash, because a chain whose names ascend would contract slowly."""
+    """Prefix a hash, because a chain whose names ascend would shrink slowly."""
     return F.concat(F.left(F.md5(node), F.lit(_TAG_LENGTH)), node)
 
 

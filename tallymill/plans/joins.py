@@ -62,10 +62,13 @@ class Salting:
         return [*self.keys, _SALT] if self.hot_hashes else list(self.keys)
 
     def split(self, facts: DataFrame) -> DataFrame:
-        """Salt each row of a hot key by its own values, so that a retried task salts alike."""
+        """Salt each row of a hot key by its values and its partition.
+
+        That spreads identical rows too, and unlike a random salt it is the same on a retry.
+        """
         if not self.hot_hashes:
             return facts
-        salt = F.pmod(F.hash(*facts.columns), F.lit(self.salts))
+        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self.salts))
         return facts.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:

@@ -20,6 +20,14 @@ def _request_words(column: str) -> str:
     )
 
 
+_WANTED_WORDS = f"""
+wanted AS (
+    SELECT *, count(*) OVER (PARTITION BY request_id) AS needed
+    FROM ({_request_words("terms")})
+    WHERE word NOT IN {sql.INDEX_STOP_WORD}
+)"""
+
+
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold all of a request's wanted words and none of its excluded ones."""
     return search.boolean_search(
@@ -30,12 +38,7 @@ def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOOLEAN_SEARCH_SQL = f"""
-WITH {sql.TERM_COUNTS},
-wanted AS (
-    SELECT *, count(*) OVER (PARTITION BY request_id) AS needed
-    FROM ({_request_words("terms")})
-    WHERE word NOT IN {sql.INDEX_STOP_WORD}
-),
+WITH {sql.TERM_COUNTS}, {_WANTED_WORDS},
 vetoes AS (
     SELECT request_id, doc FROM ({_request_words("excluded")}) JOIN term_counts USING (word)
 )
@@ -101,6 +104,31 @@ GROUP BY request_id, folder, doc
 """
 
 
+def proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's tightest passage, of at most twenty words, with all of a request's words."""
+    return positions.proximity_search(
+        read_table(spark, data_dir, "corpus_lines"),
+        read_table(spark, data_dir, "search_requests"),
+        read_index_stop_list(spark, data_dir),
+    )
+
+
+PROXIMITY_SEARCH_SQL = f"""
+WITH {sql.POSITIONS}, {_WANTED_WORDS},
+hits AS MATERIALIZED (SELECT * FROM wanted JOIN positions USING (word) WHERE needed >= 2),
+passages AS (
+    SELECT request_id, folder, doc, span::INTEGER AS span, start.position AS first_position
+    FROM (SELECT *, unnest(range(2, 21)) AS span FROM hits) AS start
+    JOIN hits AS inside USING (request_id, folder, doc, needed)
+    WHERE inside.position BETWEEN start.position AND start.position + span - 1
+    GROUP BY request_id, folder, doc, span, start.position, needed
+    HAVING count(DISTINCT inside.word) = needed
+)
+SELECT * FROM passages
+QUALIFY row_number() OVER (PARTITION BY request_id, folder, doc ORDER BY span, first_position) = 1
+"""
+
+
 def keyword_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """A concordance of the words that were requested on their own."""
     return search.keyword_in_context(
@@ -117,9 +145,12 @@ keywords AS (
     FROM (SELECT request_id, {sql.alpha_words("terms")} AS terms FROM search_requests)
     WHERE len(terms) = 1
 ),
-hits AS MATERIALIZED (SELECT request_id, line_id, word_no FROM keywords JOIN kept_tokens USING (word))
+hits AS MATERIALIZED (
+    SELECT request_id, line_id, word_no, greatest(word_no - 5, 1) AS start
+    FROM keywords JOIN kept_tokens USING (word)
+)
 SELECT request_id, line_id, word_no::INTEGER AS word_no, doc,
-       coalesce(array_to_string(words[greatest(word_no - 5, 1):word_no - 1], ' '), '') AS left_words,
+       coalesce(array_to_string(words[start:word_no - 1], ' '), '') AS left_words,
        coalesce(array_to_string(words[word_no + 1:word_no + 5], ' '), '') AS right_words
 FROM hits JOIN line_words USING (line_id)
 """

@@ -29,6 +29,39 @@ WHERE up_flow IS NULL OR down_flow IS NULL
 """
 
 
+def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each log file are bad or silently shifted, to find failing gateways."""
+    return logs.log_file_quality(read_table(spark, data_dir, "flow_log"))
+
+
+LOG_FILE_QUALITY_SQL = f"""
+WITH {sql.LOG_FIELDS},
+judged AS (
+    SELECT log_file, up_flow IS NOT NULL AND down_flow IS NOT NULL AS is_good,
+           list_position(string_split(line, chr(9)), '') BETWEEN 1 AND 9 AS has_gap
+    FROM log_fields JOIN flow_log USING (line_id, log_file)
+)
+SELECT log_file, count(*) AS line_count, count(*) FILTER (NOT is_good) AS bad_lines,
+       count(*) FILTER (is_good AND has_gap) AS shifted_lines
+FROM judged
+GROUP BY log_file
+"""
+
+
+def flow_summary_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's totals from the raw logs, with empty fields kept in their places."""
+    lines = read_table(spark, data_dir, "flow_log")
+    return logs.summarize_log(lines, lenient=True, keep_empty=True)
+
+
+ALIGNED_FLOW_SUMMARY_SQL = f"""
+WITH {sql.ALIGNED_LINES}
+SELECT phone, {sql.FLOW_SUMS}, sum(up_flow + down_flow)::BIGINT AS total_flow
+FROM aligned_lines
+GROUP BY phone
+"""
+
+
 def flow_field_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far empty log fields distort each subscriber's total."""
     return logs.field_shift_audit(read_table(spark, data_dir, "flow_log"))
@@ -187,7 +220,9 @@ steps AS (
     FROM (SELECT DISTINCT month_start FROM totals)
     QUALIFY month_before IS NOT NULL
 ),
-later AS (SELECT month_start, phone, total AS total_flow FROM steps JOIN totals USING (month_start)),
+later AS (
+    SELECT month_start, phone, total AS total_flow FROM steps JOIN totals USING (month_start)
+),
 earlier AS (
     SELECT steps.month_start, phone, total AS previous_total
     FROM steps JOIN totals ON totals.month_start = month_before

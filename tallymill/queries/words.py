@@ -43,7 +43,8 @@ WORD_FREQUENCIES_SQL = f"WITH {sql.FREQUENCIES} SELECT word, count FROM frequenc
 def word_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that earlier runs saved, merged in a stored table with those of the corpus."""
     root = new_work_folder(spark, "word-counts")
-    word_counts.add_saved_counts(read_table(spark, data_dir, "archive_word_counts"), root, "archive")
+    saved = read_table(spark, data_dir, "archive_word_counts")
+    word_counts.add_saved_counts(saved, root, "archive")
     word_counts.add_text(read_table(spark, data_dir, "corpus_lines"), root, "corpus")
     return word_counts.read_counts(spark, root)
 
@@ -205,7 +206,8 @@ compared AS (
     FROM collection_counts
 ),
 scored AS (
-    SELECT *, 2 * (a * ln(a / (c * p)) + CASE WHEN b > 0 THEN b * ln(b / (d * p)) ELSE 0 END) AS score
+    SELECT *,
+           2 * (a * ln(a / (c * p)) + CASE WHEN b > 0 THEN b * ln(b / (d * p)) ELSE 0 END) AS score
     FROM compared
     WHERE a * d > b * c
 )

@@ -23,7 +23,7 @@ def read_word_counts(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_ranking(spark: SparkSession, paths: Paths) -> DataFrame:
     """`(place, count, word)`, where `place` is the line's number in the whole ranking."""
-    return number_lines(scan_text(spark, paths), across_files=True).select(
+    return number_lines(scan_text(spark, paths), per_folder=True).select(
         F.col("line_no").alias("place"),
         _number(before_first("text", TAB)).alias("count"),
         after_first("text", TAB).alias("word"),

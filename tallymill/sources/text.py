@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.filesystem import Paths, path_list
-from tallymill.functions.columns import ColumnOrName
+from tallymill.functions.layouts import before_last
 from tallymill.functions.paths import percent_decode
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize
@@ -82,7 +80,6 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     LF, CR and CRLF end a line. Names starting with `_` or `.` are skipped, compressed files
     are unpacked and invalid UTF-8 becomes U+FFFD. Large files are split among tasks.
     """
-    paths = path_list(paths)
     large = lines_of_text_scan(scan_text(spark, paths).where(~is_small_plain_file()))
     small = lines_of_file_scan(scan_files(spark, paths).where(is_small_plain_file()))
     return large.union(small.drop("line_no"))
@@ -102,14 +99,15 @@ def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame | None:
 
     A missing file raises here and an unreadable one fails the job that uses the list.
     """
-    paths = path_list(paths)
-    return scan_text(spark, paths).select(F.make_valid_utf8("value").alias("word")) if paths else None
+    if not path_list(paths):
+        return None
+    return scan_text(spark, paths).select(F.make_valid_utf8("value").alias("word"))
 
 
-def number_lines(scan: DataFrame, *, across_files: bool = False) -> DataFrame:
+def number_lines(scan: DataFrame, *, per_folder: bool = False) -> DataFrame:
     """Number the lines of `scan_text` from 1 in each file, as `(path, line_no, text)`.
 
-    With `across_files` the numbers run on through the part files of a sorted output.
+    With `per_folder` the numbers run on through the part files of a sorted output.
     Tasks number their own splits; only one row per split is needed to line those numbers up,
     so a huge file is never gathered in one task.
     """
@@ -124,21 +122,15 @@ def number_lines(scan: DataFrame, *, across_files: bool = False) -> DataFrame:
     splits = lines.groupBy("uri", "split").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
-    if across_files:
-        # Part numbers grow a digit at 100,000, so shorter names come first.
-        through_split = _lines_through_split([], [F.length("uri"), "uri", "split"])
-    else:
-        through_split = _lines_through_split(["uri"], ["split"])
+    unit = before_last("uri", "/") if per_folder else "uri"
+    # Part numbers grow a digit at 100,000, so shorter names come first.
+    in_order = Window.partitionBy(unit).orderBy(F.length("uri"), "uri", "split")
     shifts = splits.select(
         "uri",
         "split",
         percent_decode("uri").alias("path"),
-        (through_split - F.col("last_serial")).alias("shift"),
+        (F.sum("lines").over(in_order) - F.col("last_serial")).alias("shift"),
     )
     return lookup_join(lines, shifts, ["uri", "split"]).select(
         "path", (F.col("serial") + F.col("shift")).alias("line_no"), "text"
     )
-
-
-def _lines_through_split(per: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    return F.sum("lines").over(Window.partitionBy(*per).orderBy(*order))

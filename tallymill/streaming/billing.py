@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.filesystem import PathLike
 from tallymill.incremental.store import Store, Table
 from tallymill.operators.quotas import ACCOUNT, account_totals, limits_reached, metered_usage
+from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
 from tallymill.streaming.runner import Journal, start_stream
 
@@ -72,7 +73,8 @@ def start_quota_alerts(
         if not added.rows:
             return
         stored = store.read(MONTHLY_VOLUMES).where(F.col("month_start") >= added.totals.first_month)
-        opening = stored.select(*ACCOUNT, F.col("volume").alias("opening"))
+        active = lookup_join(stored, added, ACCOUNT, "left_semi")
+        opening = active.withColumnRenamed("volume", "opening")
         QUOTA_ALERTS.add(store, batch_id, limits_reached(usage, opening, limits))
         store.upsert(MONTHLY_VOLUMES, added.frame, defer=True)
 

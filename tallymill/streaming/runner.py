@@ -9,10 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.filesystem import Location, PathLike
-from tallymill.incremental.store import Store
+from tallymill.incremental.store import Store, new_write_name
 from tallymill.session import session_settings
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -26,19 +27,28 @@ _ON_DISK_STATE = {
 
 @dataclass(frozen=True)
 class Journal:
-    """A plain Parquet table that only grows, by one folder per batch."""
+    """A table that only grows, by one folder per batch, and is never rewritten.
+
+    Commits do not list these ever more numerous folders, only the few that readers must skip.
+    """
 
     name: str
     schema: str
 
     def add(self, store: Store, batch_id: int, rows: DataFrame) -> None:
-        """Write a batch's rows. A batch that is run again overwrites its own earlier attempt."""
-        rows.write.mode("overwrite").parquet(f"{store.root}/{self.name}/batch={batch_id}")
+        """Write a batch's rows, disowning whatever an earlier attempt at the batch left."""
+        folder = f"{store.root}/{self.name}/batch={batch_id}"
+        earlier = Location(store.spark, f"{folder}/write=*").matches()
+        store.state.abandoned += [path.rpartition("=")[2] for path in earlier]
+        rows.write.parquet(f"{folder}/{new_write_name()}")
 
     def read(self, spark: SparkSession, root: PathLike) -> DataFrame:
-        folder = f"{root}/{self.name}"
+        """The rows of all committed batches."""
+        state, folder = Store(spark, root).state, f"{root}/{self.name}"
         folders = [folder] if Location(spark, folder).exists() else []
-        return spark.read.schema(self.schema).parquet(*folders).drop("batch")
+        rows = spark.read.schema(f"{self.schema}, batch bigint, write string").parquet(*folders)
+        is_committed = (F.col("batch") <= state.last_batch) & ~F.col("write").isin(state.abandoned)
+        return rows.where(is_committed).drop("batch", "write")
 
 
 def start_stream(
@@ -58,7 +68,7 @@ def start_stream(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, root)
-        if batch_id > store.last_batch:
+        if batch_id > store.state.last_batch:
             apply_batch(store, batch, batch_id)
             store.commit(batch=batch_id)
         elif stateful:

@@ -132,7 +132,8 @@ def start_sessions(
         if not spans.rows:
             return
         days = [day for day in store.days(SESSIONS) if day >= spans.totals.first_day]
-        merged = merge_spans(store.read(SESSIONS, days).drop("end_day").unionByName(spans.frame), gap)
+        recent = store.read(SESSIONS, days).drop("end_day")
+        merged = merge_spans(recent.unionByName(spans.frame), gap)
         store.replace(SESSIONS, merged.withColumn("end_day", day_of("session_end")), days)
 
     return start_stream(records, root, add_batch, every)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from tallymill.incremental.index import PUT, merge_changes
 from tallymill.incremental.store import Store, Table, days_in
 from tallymill.operators.keywords import rising_words
 from tallymill.operators.words import count_words
-from tallymill.plans.lineage import materialize
+from tallymill.plans.joins import lookup_join
+from tallymill.plans.lineage import materialize, measure
 from tallymill.streaming.runner import start_stream
 
 
@@ -24,6 +25,7 @@ def _sum_counts(rows: DataFrame) -> DataFrame:
 
 
 FREQUENCIES = Table("frequencies", "word string, count bigint", fold=_sum_counts)
+COUNTED_UPLOADS = Table("counted_uploads", "change_id bigint")
 DAILY_COUNTS = Table("daily_counts", "day date, word string, count bigint", day_column="day")
 TRENDS = Table(
     "trends",
@@ -76,29 +78,45 @@ def start_trending_words(
 ) -> StreamingQuery:
     """Keep each day's most risen words in uploaded text, counting every upload once.
 
-    An upload may be repeated or late by any amount, so its id is remembered without a
-    watermark. A batch recomputes the days that it touches and the day after each.
+    An upload may be repeated or late by any amount. A batch recomputes only the days that it
+    touches and the day after each.
     """
 
     def add_batch(store: Store, batch: DataFrame, _: int) -> None:
-        added = materialize(count_words(batch, Tokenizer.ALPHA, stop_words, by=["day"]))
+        uploads = _claim_new_uploads(store, batch)
+        added = materialize(count_words(uploads, Tokenizer.ALPHA, stop_words, by=["day"]))
         touched = days_in(added)
         merged = _sum_counts(store.read(DAILY_COUNTS, touched).unionByName(added))
         store.replace(DAILY_COUNTS, merged, touched)
 
-        def near_touched(*shifts: int) -> list:
-            return sorted({day + timedelta(shift) for day in touched for shift in shifts})
-
-        affected = near_touched(0, 1)
-        trends = rising_words(store.read(DAILY_COUNTS, near_touched(-1, 0, 1)), per_day)
+        affected, needed = _shifted(touched, 0, 1), _shifted(touched, -1, 0, 1)
+        trends = rising_words(store.read(DAILY_COUNTS, needed), per_day)
         store.replace(TRENDS, trends.where(F.col("day").isin(affected)), affected)
 
-    uploads = (
-        changes.where(F.col("action") == PUT)
-        .select("change_id", day_of("changed_at").alias("day"), F.col("content").alias("text"))
+    return start_stream(changes.where(F.col("action") == PUT), root, add_batch, every)
+
+
+def _claim_new_uploads(store: Store, puts: DataFrame) -> DataFrame:
+    """`(day, text)` once for each upload not counted yet; the next commit records their ids.
+
+    The streaming `dropDuplicates` would send every copy of an upload, text and all, to one task.
+    """
+    change_id = F.col("change_id")
+    offered = measure(puts.select(change_id).distinct(), lowest=F.min(change_id))
+    counted = store.read(COUNTED_UPLOADS).where(change_id >= offered.totals.lowest)
+    repeated = lookup_join(counted, offered, "change_id", "left_semi")
+    new_ids = materialize(offered.frame.join(repeated, "change_id", "left_anti"))
+    store.append(COUNTED_UPLOADS, new_ids)
+    store.compact(COUNTED_UPLOADS, lambda ids: ids.orderBy(change_id))
+    return (
+        lookup_join(puts, offered.narrowed_to(new_ids), "change_id", "left_semi")
         .dropDuplicates(["change_id"])
+        .select(day_of("changed_at").alias("day"), F.col("content").alias("text"))
     )
-    return start_stream(uploads, root, add_batch, every, stateful=True)
+
+
+def _shifted(days: list[date], *shifts: int) -> list[date]:
+    return sorted({day + timedelta(shift) for day in days for shift in shifts})
 
 
 def read_trending_words(spark: SparkSession, root: PathLike) -> DataFrame:

@@ -20,13 +20,14 @@ WORDS = (
     "store atone stane mountainside mountainside mountainsides mountanside river rivers rover "
     "The THE o'er [Exit] well-met 42 3.14 x_y café é 日本 ｚ 🌿 a-->b"
 ).split()
-SEPARATORS = [" "] * 12 + ["  ", ", ", "\t", "\f", "\v", "\xa0", "\N{LINE SEPARATOR}", "! ", "/", "\\"]
+SEPARATORS = [" "] * 12 + ["  ", ", ", *"\t\f\v\xa0\N{LINE SEPARATOR}", "! ", "/", "\\"]
 DOCS = ["a.txt", "A.txt", "b c.txt", "x-y.txt", "p+q %20 é.txt", "old-->new", "ｚ", "🌿", "k=v"]
 FOLDERS = ["lib", "lib/a", "lib/a/b", "Lib/a", "press/x y", "a=b/c", "7/x", "é%/x"]
 STOCK_PHRASE = "to be or not to be that is the question whether tis nobler in the mind to suffer it"
 PHONES = ["099"] * 7 + [f"{n:03}" for n in range(12)] + ["", " 001", "+1", "é", None]
 NUMBERS = ["1", "20", "300", "0", "-1", "+5", "007", "3000000000"] * 4
 BAD_NUMBERS = ["", " 12 ", "1.5", "1e3", "x", "9223372036854775808", "١٢", "+", "12\u0085", "5L"]
+BAD_TIMES = [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 50)]
 # The night on which clocks in New York skip an hour.
 START = datetime(2024, 3, 10)
 
@@ -105,14 +106,16 @@ def _stop_lists(rng):
         "stopword.txt": ["the", "of", "the", "The", "be ", "", None, "o'er"],
         "extra.txt": ["and", "the", "[exit", "é", None],
     }
-    return [(name, n, entry) for name, entries in lists.items() for n, entry in enumerate(entries, 1)]
+    return [(name, n, entry) for name in lists for n, entry in enumerate(lists[name], start=1)]
 
 
 def _search_requests(rng):
     terms = [None, "", "the", "king", "King!", "king king", "the the", "to be", "qq", "x", "stne"]
-    terms += [STOCK_PHRASE, "mountainsid", "mountnside", "omuntainside", "ountainsidess", "mountais"]
+    terms += [STOCK_PHRASE, *"mountainsid mountnside omuntainside ountainsidess mountais".split()]
     terms += [_line(rng, 2) for _ in range(30)]
-    return [(n, text, rng.choice([None, None, "the", "queen", text])) for n, text in enumerate(terms)]
+    return [
+        (n, text, rng.choice([None, None, "the", "queen", text])) for n, text in enumerate(terms)
+    ]
 
 
 def _stored_files(rng):
@@ -176,7 +179,7 @@ def _flow_records(rng):
         return (
             record_id,
             happened + timedelta(seconds=delay),
-            rng.choice([happened] * 30 + [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 50)]),
+            rng.choice([happened] * 30 + BAD_TIMES),
             phone,
             device,
             rng.choice(["c1", "C1", "c2", "", None]),
@@ -201,7 +204,8 @@ def _archive_term_lines(rng):
 
 def _archive_word_counts(rng):
     counts = [0, 1, 1, 2, 7, 2**31 - 1, -(2**31), -3]
-    return [(rng.randrange(3), rng.choice([*WORDS, "", "a\tb"]), rng.choice(counts)) for _ in range(300)]
+    words = [*WORDS, "", "a\tb"]
+    return [(rng.randrange(3), rng.choice(words), rng.choice(counts)) for _ in range(300)]
 
 
 def _archive_flow_totals(rng):

@@ -115,7 +115,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name not in exact:
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9)

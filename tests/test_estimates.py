@@ -57,7 +57,8 @@ def test_frequent_words_among_far_more_words_than_counters(spark, monkeypatch):
 
 def test_word_lookup(spark, folder):
     truth = dict(exact(f"WITH {sql.TOKENS} SELECT word, count(*) FROM tokens GROUP BY 1", folder))
-    asked = exact(f"SELECT DISTINCT unnest({sql.alpha_words('terms')}) FROM search_requests", folder)
+    terms = sql.alpha_words("terms")
+    asked = exact(f"SELECT DISTINCT unnest({terms}) FROM search_requests", folder)
     total = sum(truth.values())
     found = estimates.approx_word_lookup(spark, folder).collect()
     assert sorted((row.word,) for row in found) == sorted(asked)
@@ -67,7 +68,8 @@ def test_word_lookup(spark, folder):
 
 
 def test_the_word_summary_has_a_fixed_size(spark):
-    lines = spark.range(5000).select(F.translate(F.hex("id"), "0123456789", "ghijklmnop").alias("text"))
+    word = F.translate(F.hex("id"), "0123456789", "ghijklmnop")
+    lines = spark.range(5000).select(word.alias("text"))
     assert operators.CountMin(depth=3, width=64).summarize(lines).count() == 3 * 64
 
 
@@ -82,8 +84,8 @@ def test_active_subscribers(spark, folder):
             GROUP BY days.cell, days.day""",
         folder,
     )
-    found = {row[:2]: row[2:] for row in estimates.approx_active_subscribers(spark, folder).collect()}
-    assert found == {
+    found = estimates.approx_active_subscribers(spark, folder).collect()
+    assert {row[:2]: row[2:] for row in found} == {
         (cell, day): (records, *(pytest.approx(n, rel=0.05, abs=3) for n in phones))
         for cell, day, records, *phones in truth
     }

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from datetime import datetime
 from os import utime
 
@@ -72,7 +73,7 @@ def test_line_numbers_run_on_through_a_long_file(spark, tmp_path, as_if_large, e
 
 def test_inventory_lists_empty_and_hidden_files(spark, tree, contents):
     expected = [
-        (path, path.split("/")[-1], len(data), bool(data) and "/_" not in f"/{path}" and "/." not in path)
+        (path, path.split("/")[-1], len(data), bool(data) and not re.search("(^|/)[_.]", path))
         for path, data in contents.items()
     ]
     assert rows(files.file_inventory(spark, tree)) == sorted(expected)
@@ -103,7 +104,8 @@ def test_ingest_twice_gives_the_same_table_and_spares_the_source(spark, tmp_path
 def test_export_writes_one_folder_per_exact_key(tmp_path):
     texts = [("a", 'é "q"'), ("a", ""), ("a", None), ("01", "x"), ("b/%", "y"), ("gone", None)]
     table, output = frame(texts, "kind string, text string"), tmp_path / "out"
-    assert rows(files.export_files(table, "kind", output)) == [("01", 1, 2), ("a", 2, 8), ("b/%", 1, 2)]
+    report = files.export_files(table, "kind", output)
+    assert rows(report) == [("01", 1, 2), ("a", 2, 8), ("b/%", 1, 2)]
     assert sorted(written_lines(output / "kind=a")) == ["", 'é "q"']
 
     with pytest.raises(OutputExistsError):

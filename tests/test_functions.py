@@ -41,11 +41,10 @@ def test_tokenizers(tokenizer, expected):
 @given(st.lists(st.text(ALPHABET, max_size=40), min_size=20, max_size=40))
 def test_each_tokenizer_equals_its_chain_of_cleaning_steps(lines):
     lowered = F.lower("value")
-    letters = text.collapse_spaces(text.blank_non_letters(lowered))
     chains = {
         Tokenizer.RAW: text.split_nonempty("value", " \r\n"),
         Tokenizer.PUNCT: text.split_whitespace(text.strip_punctuation(lowered)),
-        Tokenizer.ALPHA: text.split_nonempty(letters, " "),
+        Tokenizer.ALPHA: text.split_nonempty(text.letters_only(lowered), " "),
     }
     direct = evaluate(F.array(*(words_of("value", way) for way in chains)), *lines)
     assert direct == evaluate(F.array(*chains.values()), *lines)

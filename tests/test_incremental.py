@@ -21,26 +21,32 @@ COUNTS = Table(
 
 @contextmanager
 def stopped_before_commit():
-    with patch.object(Store, "commit", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    crash = patch.object(Store, "commit", side_effect=InterruptedError)
+    with crash, pytest.raises(InterruptedError):
         yield
 
 
 def log(name, *flows):
-    lines = [f"1709251200000\t{phone}\td\tc\th\t1\t1\t{up}\t{down}\t200" for phone, up, down in flows]
+    lines = ["1709251200000\t{}\td\tc\th\t1\t1\t{}\t{}\t200".format(*flow) for flow in flows]
     return frame([(name, line) for line in lines], "log_file string, line string")
 
 
-def test_deferred_changes_are_visible_at_once_and_merged_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 2)
+def test_deferred_changes_show_at_once_and_are_compacted_without_the_large_base(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+    writer = Store(spark, tmp_path)
+    writer.upsert(COUNTS, spark.range(20_000).selectExpr("hex(id) AS word", "1 AS count"))
+    [base] = writer.folders(COUNTS)
     folder_counts = []
-    for total in range(1, 6):
-        writer = Store(spark, tmp_path)
-        writer.upsert(COUNTS, frame([("a", 1)], COUNTS.schema), defer=True)
+    for total in range(2, 7):
+        writer.upsert(COUNTS, frame([("A", 1)], COUNTS.schema), defer=True)
         writer.commit()
-        assert rows(Store(spark, tmp_path).read(COUNTS)) == [("a", total)]
+        assert rows(Store(spark, tmp_path).read(COUNTS).where("word = 'A'")) == [("A", total)]
         folder_counts.append(len(writer.folders(COUNTS)))
-    assert folder_counts == [1, 2, 3, 1, 2]
-    assert len(Store(spark, tmp_path).unused_folders(COUNTS)) == 3
+    assert folder_counts == [2, 3, 2, 3, 2]
+    assert writer.folders(COUNTS)[0] == base
+    assert len(writer.unused_folders(COUNTS)) == 6
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
@@ -54,7 +60,8 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 def test_lifetime_totals_count_each_file_once_and_survive_a_stop(spark, tmp_path):
-    archive = frame([("1", 10, 10), ("1", 1, 1), ("2", 5, 0)], "phone string, up_flow long, down_flow long")
+    months = [("1", 10, 10), ("1", 1, 1), ("2", 5, 0)]
+    archive = frame(months, "phone string, up_flow bigint, down_flow bigint")
     monday, tuesday = log("mon", ("1", 1, 2), ("1", 1, 2), ("9", "x", 1)), log("tue", ("3", -1, 4))
     for _ in range(2):
         flow_totals.add_archive(archive, tmp_path)
@@ -80,8 +87,9 @@ def test_every_log_line_is_loaded_or_quarantined_once(spark, tmp_path):
     for _ in range(2):
         flow_table.load_logs(frame(lines, "flow_log"), tmp_path)
 
+    time = datetime(2024, 3, 1, microsecond=1000)
     assert rows(flow_table.read_records(spark, tmp_path).drop("log_file")) == [
-        (1, datetime(2024, 3, 1, 0, 0, 0, 1000), "007", "d", None, "h", 5, 6, 404, date(2024, 3, 1)),
+        (1, time, "007", "d", None, "h", 5, 6, 404, time.date()),
         (2, None, "007", None, "c", None, 1, 2, None, None),
     ]
     assert rows(flow_table.read_quarantine(spark, tmp_path)) == [
@@ -95,7 +103,8 @@ def test_a_late_record_rewrites_only_its_own_day(spark, tmp_path):
         return day and datetime(2024, 3, day)
 
     def load(received, *events):
-        records = [(1, march(received), march(day), phone, *"dch", 2, None, 200) for day, phone in events]
+        rest = ("device", "cell", "host", 2, None, 200)
+        records = [(1, march(received), march(day), phone, *rest) for day, phone in events]
         return frame(records, "flow_records")
 
     daily_totals.add_records(load(2, (1, "1"), (2, "1"), (2, None)), tmp_path, "first")
@@ -118,7 +127,8 @@ def test_a_late_record_rewrites_only_its_own_day(spark, tmp_path):
 
 def test_word_counts_merge_in_any_order_and_only_once(spark, tmp_path):
     top = 2**31 - 1
-    saved = frame([(1, "a", top), (1, "a", top), (2, "a", top), (2, "b", -5)], "archive_word_counts")
+    runs = [(1, "a", top), (1, "a", top), (2, "a", top), (2, "b", -5)]
+    saved = frame(runs, "archive_word_counts")
     for _ in range(2):
         word_counts.add_text(corpus({"f/d": "A, c"}), tmp_path, "text")
         word_counts.add_saved_counts(saved, tmp_path, "runs")
@@ -128,7 +138,7 @@ def test_word_counts_merge_in_any_order_and_only_once(spark, tmp_path):
 
 
 def test_index_follows_changes_whatever_their_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 1)
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
 
     def change(change_id, day, action, path, content=None):
         return (change_id, datetime(2024, 3, day), action, *path.split("/"), content)

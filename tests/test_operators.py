@@ -62,7 +62,8 @@ def test_top_hosts_scans_the_records_once(spark, as_if_large):
 def test_long_postings_lists_are_built_in_pieces(lines, as_if_large):
     counts = index.term_counts(lines)
     repeated = counts.union(counts.where(F.col("word") == "the"))
-    assert rows(index.build_postings(repeated, piece_size=7)) == rows(index.build_postings(repeated))
+    in_pieces = index.build_postings(repeated, piece_size=7)
+    assert rows(in_pieces) == rows(index.build_postings(repeated))
 
 
 def test_blocks_hold_exactly_the_term_counts(lines):

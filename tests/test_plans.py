@@ -23,7 +23,7 @@ THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 def skewed(spark):
     """30,000 rows, half of them with the key 0, and some with none."""
     key = F.when(F.col("id") < 15_000, 0).when(F.col("id") > 15_100, F.col("id"))
-    return spark.range(30_000).withColumn("key", key)
+    return spark.range(30_000, numPartitions=64).withColumn("key", key)
 
 
 def test_work_folders_lie_in_the_configured_folder(spark):
@@ -64,9 +64,11 @@ def test_salted_lookup_equals_a_plain_join(skewed, as_if_large, how):
     assert rows(lookup_join(skewed, table, "key", how)) == rows(skewed.join(table, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large):
-    assert len(Salting.for_facts(skewed, ["key"]).hot_hashes) == 1
-    joined = lookup_join(skewed, spark.range(30_000).select(F.col("id").alias("key")), "key")
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "copies"])
+def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large, columns):
+    facts = skewed.select(columns)
+    assert len(Salting.for_facts(facts, ["key"]).hot_hashes) == 1
+    joined = lookup_join(facts, spark.range(30_000).select(F.col("id").alias("key")), "key")
     per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(per_task.values()) < 0.3 * per_task.total()
 

@@ -37,9 +37,12 @@ STATEMENTS = {
     search.boolean_search: search.BOOLEAN_SEARCH_SQL,
     search.bm25_search: search.BM25_SEARCH_SQL,
     search.phrase_search: search.PHRASE_SEARCH_SQL,
+    search.proximity_search: search.PROXIMITY_SEARCH_SQL,
     search.keyword_in_context: search.KEYWORD_IN_CONTEXT_SQL,
     search.spelling_suggestions: search.SPELLING_SUGGESTIONS_SQL,
     traffic.flow_log_validation: traffic.BAD_LOG_LINES_SQL,
+    traffic.log_file_quality: traffic.LOG_FILE_QUALITY_SQL,
+    traffic.flow_summary_aligned: traffic.ALIGNED_FLOW_SUMMARY_SQL,
     traffic.flow_field_shift_audit: traffic.FIELD_SHIFT_AUDIT_SQL,
     traffic.subscriber_ranking: traffic.SUBSCRIBER_RANKING_SQL,
     traffic.subscriber_daily_usage: traffic.DAILY_USAGE_SQL,

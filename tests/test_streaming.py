@@ -20,6 +20,7 @@ from tallymill.streaming import billing, sources, traffic, words
 from tests.support import arrow_table, in_order, rows, word_list, write_files
 
 MAX_DELAY = timedelta(hours=2)
+SESSION_GAP = timedelta(minutes=30)
 
 
 @pytest.fixture
@@ -43,8 +44,9 @@ def replay(spark, tmp_path):
             else:
                 write_files(inbox, {f"{part}.txt": "".join(f"{line or ''}\n" for line in chunk)})
             if after_commit is not None:
+                failing = partial(crash, after_commit)
                 with (
-                    patch.object(Store, "commit", autospec=True, side_effect=partial(crash, after_commit)),
+                    patch.object(Store, "commit", autospec=True, side_effect=failing),
                     pytest.raises(StreamingQueryException, match="InterruptedError"),
                 ):
                     start(open_stream(spark, inbox), root).awaitTermination()
@@ -110,7 +112,7 @@ def test_sessions(spark, records, replay, shuffled):
     for record in sorted(used, key=lambda record: (record.phone, record.event_time)):
         phone, time = record.phone, record.event_time
         start, count, volume = time, 0, 0
-        if sessions and sessions[-1][0] == phone and time - sessions[-1][2] <= timedelta(minutes=30):
+        if sessions and sessions[-1][0] == phone and time - sessions[-1][2] <= SESSION_GAP:
             _, start, _, count, volume = sessions.pop()
         volume += (record.up_flow or 0) + (record.down_flow or 0)
         sessions.append((phone, start, time, count + 1, volume))
@@ -175,7 +177,8 @@ def test_trending_words(spark, changes, replay):
     for day, counts in daily.items():
         before = daily.get(day - timedelta(1), Counter())
         risen = sorted((counts - before).items(), key=lambda rise: (-rise[1], rise[0]))[:10]
-        expected += [(day, n, word, counts[word], before[word]) for n, (word, _) in enumerate(risen, 1)]
+        for place, (word, _) in enumerate(risen, start=1):
+            expected.append((day, place, word, counts[word], before[word]))
     start = partial(words.start_trending_words, stop_words=word_list("the"))
     root = replay(start, changes, table="corpus_changes")
     assert rows(words.read_trending_words(spark, root)) == sorted(expected)

@@ -75,7 +75,9 @@ def test_a_missing_input_fails_the_job(spark, tmp_path, output):
     assert not output.exists()
 
 
-def test_ranking_replaces_a_stopped_run_with_one_file(spark, texts, stop_files, output, as_if_large):
+def test_ranking_replaces_a_stopped_run_with_one_file(
+    spark, texts, stop_files, output, as_if_large
+):
     write_files(output, {"part-9": "stale\n", "_temporary/0/part-1": "half"})
     words.rank_words(spark, texts, output, stop_files)
     assert written_lines(output) == RANKING
@@ -164,8 +166,8 @@ def test_index_can_continue_long_lists_on_further_lines(spark, texts, stop_files
 
 
 def test_saved_counts_keep_repeats_and_are_validated(spark, tmp_path, output):
-    lines = "red-->b.txt\t1\nred-->a.txt\t+10\nred-->a.txt\t\t02\tmore\nblue-->x-y-->z\t-4\nbroken\n"
-    counts = write_files(tmp_path / "counts", {"run": lines})
+    lines = ["red-->b.txt\t1", "red-->a.txt\t+10", "red-->a.txt\t\t02\tmore", "blue-->x-y-->z\t-4"]
+    counts = write_files(tmp_path / "counts", {"run": "\n".join([*lines, "broken"])})
     expected = ["blue\tx-y-->z-->-4 ", "red\ta.txt-->2 a.txt-->10 b.txt-->1 "]
 
     index.index_saved_counts(spark, counts, output, lenient=True)
@@ -187,7 +189,7 @@ def test_folder_index_reuses_a_finished_stage_and_redoes_a_half_written_one(
     [stage] = work.iterdir()
     (stage / index.FINISHED_MARKER).unlink()
     # What a stopped write might leave behind, made up for the test.
-    write_files(stage, {"part-99999.parquet": b"PAR1 cut short"})
+    write_files(next(stage.glob("attempt-*")), {"part-99999.parquet": b"PAR1 cut short"})
     index.index_folder(spark, texts, output, work, stop_files)
     assert written_lines(output) == [*INDEX, "zebra\tlater.txt-->1 "]
 
@@ -203,7 +205,8 @@ def test_folder_index_does_not_reuse_a_stage_of_other_inputs(
 def test_compaction_quarantines_bad_lines_unchanged(spark, tmp_path, output):
     lines = [(1, 1, "a-->d\t2"), (2, 1, "a-->d\t2"), (3, 2, "a-->d\t-1"), (4, 2, "a-->d\t 1")]
     table = frame([*lines, (5, 2, None)], "archive_term_lines")
-    assert rows(index.compact_saved_counts(table, output, tmp_path / "bad")) == [("a", "d", 3, 3, 2)]
+    compacted = index.compact_saved_counts(table, output, tmp_path / "bad")
+    assert rows(compacted) == [("a", "d", 3, 3, 2)]
     assert rows(spark.read.parquet(str(tmp_path / "bad"))) == [
         (4, 2, "a-->d\t 1", "bad_count"),
         (5, 2, None, "blank"),
