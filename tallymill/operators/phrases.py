@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column, concat_in_order, floor_div
+from tallymill.functions.columns import floor_div
 from tallymill.functions.text import word_windows, words_of
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize, measure
+from tallymill.plans.tasks import fan_out
 
 MIN_WORDS = 3
 # How many longer lengths a starting point tries in one pass.
@@ -28,50 +29,40 @@ def recurring_phrases(lines: DataFrame, min_docs: int = 5) -> DataFrame:
        shrink sixteenfold, so the passes are logarithmic in the length of the longest phrase.
     3. Drop the phrases that another one contains.
     """
-    stretches = _stretches(lines, min_docs)
+    stretches = materialize(_stretches(lines, min_docs))
     starts = stretches.select(
         "stretch_id",
-        F.explode(F.sequence(F.lit(0), F.col("size") - MIN_WORDS)).alias("start"),
+        F.explode(F.sequence(F.lit(0), F.size("from_bytes") - 1)).alias("start"),
         F.lit(MIN_WORDS).alias("length"),
         F.lit(1).alias("stride"),
     )
-    settled = []
+    searching, settled = F.col("stride") > 0, []
     while True:
-        advanced = measure(
-            _advance(starts, stretches, min_docs), searching=F.count_if(F.col("stride") > 0)
-        )
-        settled.append(advanced.frame.where(F.col("stride") == 0))
+        advanced = measure(_advance(starts, stretches, min_docs), searching=F.count_if(searching))
+        settled.append(advanced.frame.where(~searching))
         if not advanced.totals.searching:
             break
-        starts = advanced.frame.where(F.col("stride") > 0).select(starts.columns)
-
-    phrase = _first_words(_from_word("text", "size", "start"), "length")
-    found = (
-        reduce(DataFrame.union, settled)
-        .join(stretches, "stretch_id")
-        .groupBy(phrase.alias("phrase"), F.col("length").alias("word_count"))
-        .agg(F.max("doc_count").alias("doc_count"))
+        starts = advanced.frame.where(searching).select(starts.columns)
+
+    phrase = _phrase(F.col("start"), F.col("length"))
+    found = materialize(
+        _with_text(reduce(DataFrame.union, settled), stretches)
+        .groupBy(_key(phrase).alias("key"))
+        .agg(F.max(F.struct("doc_count", "stretch_id", "start", "length")).alias("example"))
+        .select("key", "example.*")
+    )
+    outermost = found.join(_inner_keys(found, stretches), "key", "left_anti")
+    return _with_text(outermost, stretches).select(
+        phrase.cast("string").alias("phrase"), F.col("length").alias("word_count"), "doc_count"
     )
-    return _not_contained(materialize(found.withColumn("key", _key(F.col("phrase"))))).drop("key")
-
-
-def _first_words(text: ColumnOrName, count: ColumnOrName) -> Column:
-    return F.call_function("substring_index", text, F.lit(" "), count)
-
-
-def _from_word(text: str, size: str, start: ColumnOrName) -> Column:
-    """The space-separated `text` of `size` words, from the 0-based word `start` on."""
-    return _first_words(text, as_column(start) - F.col(size))
-
-
-def _key(phrase: Column) -> Column:
-    """A short phrase itself, or a long one's digest, so that shuffled rows stay small."""
-    is_short = F.octet_length(phrase) <= _LONGEST_PLAIN_KEY
-    return F.when(is_short, phrase).otherwise(F.sha2(phrase, 256))
 
 
 def _stretches(lines: DataFrame, min_docs: int) -> DataFrame:
-    """`(doc, text, size, stretch_id)` for each distinct run of recurring three-word windows."""
+    """One row for each run of recurring three-word windows.
+
+    `text` is the run as bytes. `from_bytes` and `to_bytes` say where each window lies, so that a
+    phrase can be cut out without scanning for its words.
+    """
     windows = (
         lines.select("line_id", "doc", words_of("text").alias("words"))
         .select("line_id", "doc", F.posexplode(word_windows("words", MIN_WORDS)).alias("at", "w"))
@@ -86,28 +77,47 @@ def _stretches(lines: DataFrame, min_docs: int) -> DataFrame:
         .where(F.col("doc_count") >= min_docs)
         .select("hash")
     )
+
     in_line = Window.partitionBy("line_id").orderBy("at")
+    whole, step = F.concat_ws(" ", *words), F.length(words[0]) + 1
     continues = F.lag("at").over(in_line) == F.col("at") - 1
-    return materialize(
-        lookup_join(windows, recurring, "hash", "left_semi")
+    offset = (F.sum(step).over(in_line) - step).cast("int")
+    piece = F.struct(
+        offset.alias("from"),
+        (offset + F.length(whole)).alias("to"),
+        F.when(continues, F.col(words[-1])).otherwise(whole).alias("new_words"),
+    )
+    return (
+        fan_out(lookup_join(windows, recurring, "hash", "left_semi"), "line_id")
+        .withColumns({"run": F.col("at") - F.row_number().over(in_line), "piece": piece})
+        .groupBy("line_id", "doc", "run")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
         .select(
-            "line_id",
+            F.monotonically_increasing_id().alias("stretch_id"),
             "doc",
-            "at",
-            (F.col("at") - F.row_number().over(in_line)).alias("run"),
-            F.when(continues, F.col(words[-1])).otherwise(F.concat_ws(" ", *words)).alias("new"),
-        )
-        .groupBy("line_id", "doc", "run")
-        .agg(
-            concat_in_order("new", "at", separator=" ").alias("text"),
-            (F.count("*") + MIN_WORDS - 1).cast("int").alias("size"),
+            F.array_join("pieces.new_words", " ").cast("binary").alias("text"),
+            F.col("pieces.from").alias("from_bytes"),
+            F.col("pieces.to").alias("to_bytes"),
         )
-        .select("doc", "text", "size")
-        .distinct()
-        .withColumn("stretch_id", F.monotonically_increasing_id())
     )
 
 
+def _with_text(places: DataFrame, stretches: DataFrame) -> DataFrame:
+    return fan_out(places, "stretch_id").join(stretches, "stretch_id")
+
+
+def _phrase(start: Column, length: Column | int) -> Column:
+    """`length` words of a stretch, from its 0-based word `start` on."""
+    first, end = F.get("from_bytes", start), F.get("to_bytes", start + length - MIN_WORDS)
+    return F.substr("text", first - F.get("from_bytes", 0) + 1, end - first)
+
+
+def _key(phrase: Column) -> Column:
+    """A short phrase itself, or a long one's digest, so that shuffled rows stay small."""
+    is_short = F.octet_length(phrase) <= _LONGEST_PLAIN_KEY
+    return F.when(is_short, phrase.cast("string")).otherwise(F.sha2(phrase, 256))
+
+
 def _advance(starts: DataFrame, stretches: DataFrame, min_docs: int) -> DataFrame:
     """Move each starting point to the longest recurring length among its next probes.
 
@@ -115,25 +125,21 @@ def _advance(starts: DataFrame, stretches: DataFrame, min_docs: int) -> DataFram
     extended make the same moves, so its `doc_count` is exact; a search that settles too early
     yields a phrase that another contains.
     """
-    length, stride, start = F.col("length"), F.col("stride"), F.col("start")
+    start, length, stride, probe = map(F.col, ("start", "length", "stride", "probe"))
     furthest = length + _PROBES * stride
-    lengths = F.sequence(length, F.least(furthest, F.col("size") - start), stride)
-    word_before = _first_words(_from_word("text", "size", start - 1), F.lit(1))
+    words_left = F.size("from_bytes") + MIN_WORDS - 1 - start
+    next_stride = F.when(probe == furthest, stride * _PROBES).otherwise(floor_div(stride, _PROBES))
     probes = materialize(
-        starts.join(stretches, "stretch_id")
-        .withColumn("rest", _from_word("text", "size", start))
-        .withColumn("context", F.when(start > 0, F.xxhash64(word_before)))
-        .withColumn("probe", F.explode(lengths))
+        _with_text(starts, stretches)
+        .withColumn("probe", F.explode(F.sequence(length, F.least(furthest, words_left), stride)))
         .select(
             "stretch_id",
             "start",
             "doc",
-            "context",
-            _key(_first_words("rest", "probe")).alias("key"),
-            F.col("probe").alias("length"),
-            F.when(F.col("probe") == furthest, stride * _PROBES)
-            .otherwise(floor_div(stride, _PROBES).cast("int"))
-            .alias("stride"),
+            F.when(start > 0, F.xxhash64(_phrase(start - 1, MIN_WORDS))).alias("context"),
+            _key(_phrase(start, probe)).alias("key"),
+            probe.alias("length"),
+            next_stride.cast("int").alias("stride"),
         )
     )
     # What always follows the same word is part of a longer phrase, found from an earlier start.
@@ -143,28 +149,25 @@ def _advance(starts: DataFrame, stretches: DataFrame, min_docs: int) -> DataFram
         .agg(F.count_distinct("doc").alias("doc_count"), one_context.alias("extends_left"))
         .where(F.col("doc_count") >= min_docs)
     )
-    of_longest = (F.max_by(name, length).alias(name) for name in ("stride", *recurring.columns[1:]))
+    carried = ("stride", "doc_count", "extends_left")
     return (
         lookup_join(probes, recurring, "key")
         .groupBy("stretch_id", "start")
-        .agg(F.max(length).alias("length"), *of_longest)
+        .agg(F.max(length).alias("length"), *(F.max_by(c, length).alias(c) for c in carried))
         .where(~F.col("extends_left"))
         .drop("extends_left")
     )
 
 
-def _not_contained(found: DataFrame) -> DataFrame:
-    """Drop phrases inside others, trying at each word only the lengths of those that open so."""
-    start, length, size = F.col("start"), F.col("length"), F.col("word_count")
-    rest, minimum = _from_word("phrase", "word_count", start), F.lit(MIN_WORDS)
-    openings = found.select(_first_words("phrase", minimum).alias("opening"), size.alias("length"))
-    places = found.withColumn("start", F.explode(F.sequence(F.lit(0), size - minimum))).select(
-        "key", size, start, _first_words(rest, minimum).alias("opening")
-    )
-    inner = (
-        lookup_join(places, openings.distinct(), "opening")
-        .where((start + length <= size) & (length < size))
-        .join(found.select("key", "phrase"), "key")
-        .select(_key(_first_words(rest, length)).alias("key"))
+def _inner_keys(found: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Keys of parts of the found phrases: at each word, the lengths of those that open so."""
+    start, length, inner = F.col("start"), F.col("length"), F.col("inner")
+    at, end = F.col("at"), start + length
+    places = materialize(
+        _with_text(found, stretches)
+        .withColumn("at", F.explode(F.sequence(start, end - MIN_WORDS)))
+        .select("stretch_id", start, length, at, _phrase(at, MIN_WORDS).alias("opening"))
     )
-    return found.join(inner.distinct(), "key", "left_anti")
+    openings = places.where(at == start).select("opening", length.alias("inner")).distinct()
+    parts = lookup_join(places, openings, "opening").where((at + inner <= end) & (inner < length))
+    return _with_text(parts, stretches).select(_key(_phrase(at, inner)).alias("key")).distinct()

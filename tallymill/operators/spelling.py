@@ -13,8 +13,10 @@ from tallymill.plans.ordering import top_k
 from tallymill.plans.tasks import fan_out
 
 MAX_DISTANCE = 2
-# Longer words are keyed by segments, since their deletions grow with the square of the length.
+# A word's deletions and wildcard patterns grow with the square of its length, so words beyond
+# these lengths are keyed by their segments instead.
 _SHORT_WORD = 8
+_LONGEST_PATTERN = 48
 _SEGMENTS = MAX_DISTANCE + 1
 
 
@@ -120,24 +122,28 @@ def fold_variants(word_counts: DataFrame, min_length: int = 5, min_ratio: int =
 
 
 def _parents(words: DataFrame, min_ratio: int) -> DataFrame:
-    """`(node, parent)` rows. Each pattern offers only its best word, so no pairs are listed."""
-    # Patterns cost the square of a word's length. Long junk has no plausible partner of about
-    # its own length, and is ruled out by that before any pattern is made.
-    nearby = (
-        words.select(_numbers(F.length("word") - 1, F.length("word") + 1).alias("length"), "count")
-        .groupBy("length")
-        .agg(F.min("count").alias("lowest"), F.max("count").alias("highest"))
-    )
-    sized = lookup_join(words.withColumn("length", F.length("word")), nearby, "length")
-    count = F.col("count")
-    children = _wildcard_patterns(sized.where(count * min_ratio <= F.col("highest")))
-    offers = (
-        _wildcard_patterns(sized.where(count >= F.col("lowest") * min_ratio))
+    """`(node, parent)` rows. A pattern offers only its best word, so it lists no pairs."""
+    count, length = F.col("count"), F.length("word")
+    offer = F.struct((-count).alias("rank"), "word")
+    common = words.where(count >= min_ratio)
+
+    best_per_pattern = (
+        _wildcard_patterns(common.where(length <= _LONGEST_PATTERN + 1))
         .groupBy("pattern")
-        .agg(F.min(F.struct((-count).alias("rank"), "word")).alias("offer"))
+        .agg(F.min(offer).alias("offer"))
+    )
+    short = _wildcard_patterns(words.where(length <= _LONGEST_PATTERN)).join(
+        best_per_pattern, "pattern"
+    )
+    long_offers = _segment_keys(common.where(length >= _LONGEST_PATTERN), slack=1)
+    long = (
+        _segment_keys(words.where(length > _LONGEST_PATTERN), slack=0)
+        .join(long_offers.select("key", offer.alias("offer")), "key")
+        .where(F.levenshtein("word", "offer.word", 1) == 1)
     )
     return (
-        children.join(offers, "pattern")
+        short.drop("pattern")
+        .unionByName(long.drop("key"))
         .where(-F.col("offer.rank") >= count * min_ratio)
         .groupBy(F.col("word").alias("node"))
         .agg(F.min("offer")["word"].alias("parent"))

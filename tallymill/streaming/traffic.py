@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.filesystem import PathLike
 from tallymill.functions.times import day_of, interval, period_start
 from tallymill.functions.traffic import flow_sums, record_volume
-from tallymill.incremental.store import Store, Table, days_in
+from tallymill.incremental.store import Store, Table
 from tallymill.operators.logs import STANDARD_LAYOUT, LogLayout, parse_flows, with_total_flow
 from tallymill.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from tallymill.operators.validation import keep_bad, keep_good
-from tallymill.plans.lineage import materialize, measure
+from tallymill.plans.lineage import measure
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming.runner import Journal, start_stream
 
@@ -32,7 +32,7 @@ def _per_phone(rows: DataFrame) -> DataFrame:
 
 def _per_hour_and_cell(rows: DataFrame) -> DataFrame:
     totals = F.sum("record_count").alias("record_count"), *flow_sums()
-    return rows.groupBy("day", "hour_start", "cell").agg(*totals)
+    return rows.groupBy("hour_start", "cell").agg(*totals)
 
 
 SUMMARY = Table(
@@ -40,9 +40,8 @@ SUMMARY = Table(
 )
 HOURLY = Table(
     "hourly",
-    "hour_start timestamp_ntz, cell string, record_count bigint, up_flow bigint, "
-    "down_flow bigint, day date",
-    day_column="day",
+    "hour_start timestamp_ntz, cell string, record_count bigint, up_flow bigint, down_flow bigint",
+    fold=_per_hour_and_cell,
 )
 SESSIONS = Table(
     "sessions",
@@ -94,20 +93,15 @@ def start_hourly_traffic(
     def add_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
         on_time = _is_on_time(max_delay)
         LATE_RECORDS.add(store, batch_id, batch.where(~on_time))
-        as_totals = {
-            "day": day_of("event_time"),
-            "hour_start": period_start("event_time", timedelta(hours=1)),
-            "record_count": F.lit(1),
-        }
-        added = materialize(_per_hour_and_cell(batch.where(on_time).withColumns(as_totals)))
-        days = days_in(added)
-        store.replace(HOURLY, _per_hour_and_cell(store.read(HOURLY, days).unionByName(added)), days)
+        hour = period_start("event_time", timedelta(hours=1))
+        counted = batch.where(on_time).withColumns({"hour_start": hour, "record_count": F.lit(1)})
+        store.upsert(HOURLY, _per_hour_and_cell(counted), defer=True)
 
     return start_stream(records, root, add_batch, every)
 
 
 def read_hourly_traffic(spark: SparkSession, root: PathLike) -> DataFrame:
-    return Store(spark, root).read(HOURLY).drop("day")
+    return Store(spark, root).read(HOURLY)
 
 
 def start_sessions(

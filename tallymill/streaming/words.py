@@ -27,11 +27,7 @@ def _sum_counts(rows: DataFrame) -> DataFrame:
 FREQUENCIES = Table("frequencies", "word string, count bigint", fold=_sum_counts)
 COUNTED_UPLOADS = Table("counted_uploads", "change_id bigint")
 DAILY_COUNTS = Table("daily_counts", "day date, word string, count bigint", day_column="day")
-TRENDS = Table(
-    "trends",
-    "day date, place int, word string, count bigint, previous_count bigint",
-    day_column="day",
-)
+TRENDS = Table("trends", "day date, place int, word string, count bigint, previous_count bigint")
 
 
 def start_word_frequency(
@@ -89,9 +85,10 @@ def start_trending_words(
         merged = _sum_counts(store.read(DAILY_COUNTS, touched).unionByName(added))
         store.replace(DAILY_COUNTS, merged, touched)
 
-        affected, needed = _shifted(touched, 0, 1), _shifted(touched, -1, 0, 1)
-        trends = rising_words(store.read(DAILY_COUNTS, needed), per_day)
-        store.replace(TRENDS, trends.where(F.col("day").isin(affected)), affected)
+        is_affected = F.col("day").isin(_shifted(touched, 0, 1))
+        renewed = rising_words(store.read(DAILY_COUNTS, _shifted(touched, -1, 0, 1)), per_day)
+        unchanged = store.read(TRENDS).where(~is_affected)
+        store.replace(TRENDS, unchanged.union(renewed.where(is_affected)))
 
     return start_stream(changes.where(F.col("action") == PUT), root, add_batch, every)
 

@@ -132,6 +132,16 @@ def test_variants_fold_along_chains():
     ]
 
 
+@pytest.mark.parametrize("length", [48, 49, 5000])
+def test_long_words_fold_too(length):
+    word = "".join(random.Random(length).choices("abc", k=length))
+    middle = length // 2
+    variants = [word[1:], word + "x", word[:middle] + "x" + word[middle + 1 :]]
+    counts = [(word, 5), *((variant, 1) for variant in variants), (f"x{word}x", 1)]
+    folded = spelling.fold_variants(frame(counts, "word string, count bigint"))
+    assert {row.word for row in folded.collect() if row.root == word} == {word, *variants}
+
+
 def brute_force_phrases(texts, min_docs):
     holders = {}
     for doc, text in texts.items():
