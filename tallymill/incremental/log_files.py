@@ -5,15 +5,30 @@ A file is known by its name, so offer only complete files and never reuse a name
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.filesystem import PathLike, Paths
+from tallymill.functions.paths import percent_decode
 from tallymill.incremental.store import Store, Table
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
+from tallymill.sources.text import read_log_lines, scan_files
 
 LOG_FILES = Table("log_files", "log_file string")
 
 
+def read_new_logs(spark: SparkSession, logs: Paths, root: PathLike) -> DataFrame:
+    """`read_log_lines`, but without opening the files that the store at `root` has taken in.
+
+    Only the new files' names are fetched, which Spark's own listing holds already.
+    """
+    names = scan_files(spark, logs).select(percent_decode("_metadata.file_name").alias("log_file"))
+    new_files = names.join(Store(spark, root).read(LOG_FILES), "log_file", "left_anti")
+    is_new = F.col("log_file").isin([row.log_file for row in new_files.collect()])
+    return read_log_lines(spark, logs).where(is_new)
+
+
 def claim_new_lines(store: Store, lines: DataFrame) -> DataFrame | None:
     """The lines of files not taken in yet, or None; the next commit records those files."""
     offered = lines.select("log_file").distinct()

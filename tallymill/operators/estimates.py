@@ -31,7 +31,7 @@ def _merge_group() -> Column:
 def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     """Exact word counts and estimated distinct words per collection; null is the whole corpus."""
     lines = lines.withColumns({"collection": collection_of("folder"), "group": _merge_group()})
-    sketches = (
+    sketches = materialize(
         tokenize(lines, Tokenizer.RAW, ["collection", "group"])
         .groupBy("collection", "group")
         .agg(F.count("*").alias("words"), F.hll_sketch_agg("word", HLL_BITS).alias("sketch"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.joins import Salting, lookup_join
 from tallymill.plans.lineage import materialize, measure
-from tallymill.plans.tasks import fan_out, ship_with_tasks
+from tallymill.plans.tasks import SHUFFLE_PARTITIONS, fan_out, ship_with_tasks, task_count
+from tallymill.session import session_settings
 
 ship_with_tasks(__name__)
 
@@ -47,24 +48,33 @@ def weighted_page_rank(links: DataFrame, iterations: int, damping: float) -> Dat
             "id", "target_id", (F.col("weight") / F.col("strength")).alias("share")
         )
     )
+    scores = nodes.frame.select("id", F.lit(1.0).alias("score"))
+    # With equal partition counts, one iteration's sums already lie beside the next one's edges.
+    spark = links.sparkSession
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        scores = _propagate(scores, shares, iterations, damping)
+    return nodes.frame.join(scores, "id").select("node", "strength", "score")
+
+
+def _propagate(scores: DataFrame, shares: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Pass `(id, score)` along the `(id, target_id, share)` edges, which are cached meanwhile."""
     salting = Salting.for_facts(shares, ["id"])
     placed = fan_out(salting.split(shares), *salting.join_keys).sortWithinPartitions("id").persist()
+    received = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     try:
         # Once the cache is filled, the planner knows its partitioning and leaves it in place.
         placed.count()
-        scores = nodes.frame.select("id", F.lit(1.0).alias("score"))
         for step in range(1, iterations + 1):
-            received = F.sum(F.col("score") * F.col("share"))
             scores = (
                 placed.join(salting.replicate(scores).hint("shuffle_hash"), salting.join_keys)
                 .groupBy(F.col("target_id").alias("id"))
-                .agg((1 - damping + damping * received).alias("score"))
+                .agg(received)
             )
             if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 scores = materialize(scores)
     finally:
         placed.unpersist()
-    return nodes.frame.join(scores, "id").select("node", "strength", "score")
+    return scores
 
 
 def connected_components(links: DataFrame) -> DataFrame:

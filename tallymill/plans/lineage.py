@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.errors import MissingSharedFolderError
+from tallymill.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FIELD_BYTES = 8
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise MissingSharedFolderError(
             f"set {CHECKPOINT_SETTING} to a folder that every executor can reach"
         )

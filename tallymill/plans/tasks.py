@@ -8,18 +8,28 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import ColumnOrName
+from tallymill.session import is_local
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The shuffle partitions, except that one machine gains nothing from far more than cores."""
+    if is_local(spark):
+        return min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)
 
 
 def fan_out(frame: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Spread rows over all shuffle partitions before a step that multiplies them.
+    """Spread rows over `task_count` tasks before a step that multiplies them.
 
     Adaptive execution sizes tasks by the bytes going in, and would give such a step too few.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def ship_with_tasks(module_name: str) -> None:

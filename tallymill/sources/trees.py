@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallymill.filesystem import Location, PathLike
 from tallymill.functions.paths import base_name, is_hidden, percent_decode
 from tallymill.plans.lineage import measure
-from tallymill.plans.tasks import fan_out, shuffle_partitions
+from tallymill.plans.tasks import fan_out, task_count
 from tallymill.sources import storage, text
 
 _GLOB_CHARACTER = re.compile(r"(?<!\\)[*?\[{]")
@@ -42,7 +42,7 @@ def list_entries(spark: SparkSession, root: PathLike, *, folders_per_step: int =
         steps.append(step.frame)
         if not step.totals.unlisted:
             break
-        tasks = min(step.totals.unlisted, shuffle_partitions(spark))
+        tasks = min(step.totals.unlisted, task_count(spark))
         folders = step.frame.where("unlisted").select("path").repartition(tasks, "path")
     return reduce(DataFrame.union, steps).select(
         "path", base_name("path").alias("name"), "length", "modified_at", "is_folder"

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.filesystem import Location, PathLike
 from tallymill.incremental.store import Store, new_write_name
+from tallymill.plans.tasks import SHUFFLE_PARTITIONS, task_count
 from tallymill.session import session_settings
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -83,6 +84,11 @@ def start_stream(
         .trigger(**trigger)
     )
     spark = stream.sparkSession
-    choose_provider = stateful and spark.conf.get(_STATE_PROVIDER, None) is None
-    with session_settings(spark, _ON_DISK_STATE if choose_provider else {}):
+    with session_settings(spark, _state_settings(spark) if stateful else {}):
         return writer.start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a new stream keeps its state. A provider that the session names is respected."""
+    provider = _ON_DISK_STATE if spark.conf.get(_STATE_PROVIDER, None) is None else {}
+    return {SHUFFLE_PARTITIONS: str(task_count(spark)), **provider}

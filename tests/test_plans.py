@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import MissingSharedFolderError
 from tallymill.plans.graphs import connected_components, follow_to_roots, weighted_page_rank
 from tallymill.plans.joins import Salting, broadcast_limit, lookup_join
-from tallymill.plans.lineage import measure, new_work_folder, shared_folder
+from tallymill.plans.lineage import materialize, measure, new_work_folder, shared_folder
 from tallymill.plans.ordering import number_rows, running_totals, top_k
 from tallymill.session import session_settings
 from tests.support import frame, in_order, plan_of, rows
@@ -38,6 +39,16 @@ def test_a_cluster_session_must_name_a_shared_folder():
         shared_folder(session)
 
 
+def test_a_materialized_table_needs_only_the_shared_folder(spark, tmp_path):
+    source = tmp_path / "source.txt"
+    source.write_text("kept\n")
+    saved_before = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+    table = materialize(spark.read.text(str(source)))
+    source.unlink()
+    assert rows(table) == [("kept",)]
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*")) - saved_before
+
+
 def test_measure_counts_the_bytes_of_strings_and_arrays():
     table = frame([("é" * 500, [1.0] * 100), (None, None)], "text string, vector array<double>")
     measured = measure(table, texts=F.count("text"))

@@ -1,9 +1,12 @@
 """The jobs on raw traffic logs. All log lines are made up for the tests."""
 
+import gzip
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tallymill.errors import OutputExistsError
+from tallymill.incremental.flow_table import read_records
 from tallymill.jobs import traffic
 from tallymill.operators.logs import LogLayout, summarize_log
 from tallymill.sources.saved import read_flow_summary
@@ -70,6 +73,15 @@ def test_lenient_mode_drops_exactly_the_quarantined_lines(spark, tmp_path):
     assert dict(rows(quarantined.select("line", "reason"))) == BAD
 
 
+def test_a_load_does_not_open_files_that_it_already_took_in(spark, tmp_path):
+    logs = write_files(tmp_path / "logs", {"old log.gz": gzip.compress(GOOD[0].encode())})
+    traffic.load_logs(spark, logs, tmp_path / "root")
+    write_files(logs, {"old log.gz": "no longer readable", "new": GOOD[1]})
+    traffic.load_logs(spark, logs, tmp_path / "root")
+    loaded = read_records(spark, tmp_path / "root").select("log_file", "up_flow")
+    assert rows(loaded) == [("new", 5), ("old log.gz", 10)]
+
+
 @pytest.mark.parametrize("flows", [[(2**62, 0), (2**62, 0)], [(2**62, 2**62)]])
 def test_a_sum_beyond_64_bits_fails_the_job(flows):
     lines = [(f"t\t900\ta\tb\tc\td\t1\t{up}\t{down}",) for up, down in flows]
