@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.filesystem import Paths, path_list
+from tallymill.filesystem import Location, Paths, path_list
 from tallymill.functions.layouts import before_last
 from tallymill.functions.paths import percent_decode
 from tallymill.plans.joins import lookup_join
@@ -36,6 +36,9 @@ def scan_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _scan(spark: SparkSession, paths: Paths, source: str) -> DataFrame:
+    for path in path_list(paths):
+        if path.rpartition("/")[2].startswith(("_", ".")) and Location(spark, path).is_file():
+            raise ValueError(f"Spark would silently skip the hidden file {path}; rename it")
     reader = spark.read.options(**STRICT_RECURSIVE_READ)
     return without_hidden_files(reader.load(path_list(paths), source))
 

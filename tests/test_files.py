@@ -48,6 +48,12 @@ def test_stop_entries_are_read_unchanged(spark, tmp_path):
     assert read_stop_words(spark, []) is None
 
 
+def test_a_hidden_file_that_is_asked_for_by_name_is_not_skipped_silently(spark, tmp_path):
+    write_files(tmp_path, {".stopwords": "the"})
+    with pytest.raises(ValueError, match="hidden"):
+        read_stop_words(spark, tmp_path / ".stopwords")
+
+
 def test_tree_lines(spark, tree, contents, either_reader):
     expected = expected_lines(contents)
     assert rows(read_tree_lines(spark, tree)) == expected
