@@ -46,8 +46,9 @@ def segment_subscribers(records: DataFrame, k: int = 5, seed: int = 0) -> DataFr
         for value, mean, deviation in zip(logs, phones.totals.means, phones.totals.deviations)
     ]
     points = phones.frame.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # MLlib's block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def forecast_usage(records: DataFrame) -> DataFrame:

@@ -174,6 +174,11 @@ def test_identical_subscribers_share_a_segment():
     assert len({row.segment for row in subscribers.segment_subscribers(records).collect()}) == 1
 
 
+def test_fewer_subscribers_than_segments():
+    records = frame([record("a", 0, 5), record("b", 0, 500)], "flow_records")
+    assert {row.segment for row in subscribers.segment_subscribers(records).collect()} == {0, 1}
+
+
 def test_forecast_beats_repeating_last_week_without_seeing_the_test_week(spark):
     records = read_table(spark, data_dir("sf0.1"), "flow_records")
     forecasts = subscribers.forecast_usage(records)
