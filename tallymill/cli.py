@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tallymill.errors import TallymillError
-from tallymill.jobs import files, index, named, traffic, words
+from tallymill.jobs import files, index, named, stores, traffic, words
 from tallymill.operators.logs import STANDARD_LAYOUT, LogLayout
 from tallymill.session import build_session
 
@@ -32,13 +32,18 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "index-folder": index.index_folder,
     "flow-summary": traffic.flow_summary,
     "validate-logs": traffic.validate_logs,
-    "load-logs": traffic.load_logs,
-    "add-logs-to-totals": traffic.add_logs_to_totals,
+    "load-logs": stores.load_logs,
+    "add-logs-to-totals": stores.add_logs_to_totals,
+    "add-daily-records": stores.add_daily_records,
+    "add-word-counts": stores.add_word_counts,
+    "start-index": stores.start_index,
+    "apply-index-changes": stores.apply_index_changes,
     "file-inventory": files.save_inventory,
     "ingest-files": files.ingest_files,
     "export-table": files.export_table,
     "query": named.run_query,
     "stream": named.run_stream,
+    "snapshot": named.save_snapshot,
 }
 
 

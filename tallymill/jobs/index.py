@@ -13,7 +13,7 @@ from tallymill.jobs.inputs import Corpus, corpus_lines
 from tallymill.operators.index import build_postings, posting_blocks, term_counts
 from tallymill.operators.saved_counts import compact_term_counts, parse_term_lines
 from tallymill.operators.validation import keep_bad, keep_good
-from tallymill.sinks.destinations import check_destination
+from tallymill.sinks.destinations import check_destination, refuse_overlap
 from tallymill.sinks.tables import write_table
 from tallymill.sinks.text import write_index, write_term_counts
 from tallymill.sources.saved import read_term_counts
@@ -99,7 +99,7 @@ def count_folder_terms(
     A stage is named after its inputs. Each attempt writes to a folder of its own, and a marker,
     written last, names the one that finished.
     """
-    check_destination(spark, work_dir, [root, stop_files], overwrite=True)
+    refuse_overlap(spark, work_dir, [root, stop_files])
     inputs = json.dumps([str(Location(spark, path)) for path in [root, *path_list(stop_files)]])
     stage = f"{work_dir}/term-counts-{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
     marker = Location(spark, f"{stage}/{FINISHED_MARKER}")

@@ -1,4 +1,4 @@
-"""Jobs that run one of the library's queries or streams by name."""
+"""Jobs that run one of the library's queries or streams, or save a stored result, by name."""
 
 from __future__ import annotations
 
@@ -11,8 +11,11 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.filesystem import PathLike, Paths
+from tallymill.incremental import daily_totals, flow_table, flow_totals, word_counts
+from tallymill.incremental import index as stored_index
+from tallymill.incremental.store import Store
 from tallymill.queries import estimates, files, index, models, phrases, search, traffic, words
-from tallymill.sinks.destinations import check_destination
+from tallymill.sinks.destinations import check_destination, refuse_overlap
 from tallymill.sinks.tables import write_table
 from tallymill.sources.text import read_stop_words
 from tallymill.streaming import billing
@@ -48,6 +51,22 @@ STREAMS = {
     "first_deliveries": (_records, billing.start_first_deliveries),
     "quota_alerts": (_records, billing.start_quota_alerts),
 }
+# How to read what the loads and the streams keep.
+STORED_RESULTS = {
+    "log_records": flow_table.read_records,
+    "lifetime_totals": flow_totals.read_totals,
+    "daily_totals": daily_totals.read_totals,
+    "word_counts": word_counts.read_counts,
+    "index": stored_index.read_term_counts,
+    "word_frequency": live_words.read_word_frequency,
+    "index_updates": stored_index.read_file_counts,
+    "trending_words": live_words.read_trending_words,
+    "flow_summary": live_traffic.read_flow_summary,
+    "hourly_traffic": live_traffic.read_hourly_traffic,
+    "sessions": live_traffic.read_sessions,
+    "first_deliveries": billing.FIRST_DELIVERIES.read,
+    "quota_alerts": billing.QUOTA_ALERTS.read,
+}
 
 
 def run_query(spark: SparkSession, name: str, data_dir: PathLike, output: PathLike) -> DataFrame:
@@ -69,7 +88,7 @@ def run_stream(
 ) -> None:
     """Run a named stream on the files that arrive in `inbox`, keeping its results in `root`."""
     open_source, start = _choose(STREAMS, name)
-    check_destination(spark, root, [inbox], overwrite=True)
+    refuse_overlap(spark, root, [inbox, stop_files])
     stop_words = read_stop_words(spark, stop_files)
     if stop_words is not None:
         if "stop_words" not in inspect.signature(start).parameters:
@@ -79,6 +98,15 @@ def run_stream(
     start(stream, root, every=every).awaitTermination()
 
 
+def save_snapshot(spark: SparkSession, name: str, root: PathLike, output: PathLike) -> DataFrame:
+    """Save the current state of a named stored result as a plain Parquet table."""
+    read = _choose(STORED_RESULTS, name)
+    check_destination(spark, output, [root], overwrite=False)
+    if not Store(spark, root).state.version:
+        raise FileNotFoundError(f"nothing is stored in {root}")
+    return write_table(read(spark, root), output)
+
+
 def _choose(choices: Mapping[str, Choice], name: str) -> Choice:
     if name not in choices:
         raise ValueError(f"unknown name {name!r}; choose from {', '.join(sorted(choices))}")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.filesystem import PathLike, Paths
-from tallymill.incremental import flow_table, flow_totals
-from tallymill.incremental.log_files import read_new_logs
 from tallymill.operators.logs import STANDARD_LAYOUT, LogLayout, bad_log_lines, summarize_log
 from tallymill.sinks.destinations import check_destination
 from tallymill.sinks.tables import write_table
@@ -44,21 +42,5 @@ def validate_logs(
     return write_table(bad_log_lines(_log_lines(spark, logs), layout), quarantine)
 
 
-def load_logs(
-    spark: SparkSession, logs: Paths, root: PathLike, layout: LogLayout = STANDARD_LAYOUT
-) -> None:
-    """Load new log files into the typed table, divided by day, that `root` holds."""
-    check_destination(spark, root, [logs], overwrite=True)
-    flow_table.load_logs(read_new_logs(spark, logs, root), root, layout)
-
-
-def add_logs_to_totals(
-    spark: SparkSession, logs: Paths, root: PathLike, layout: LogLayout = STANDARD_LAYOUT
-) -> None:
-    """Add new log files to the lifetime totals per subscriber that `root` holds."""
-    check_destination(spark, root, [logs], overwrite=True)
-    flow_totals.add_logs(read_new_logs(spark, logs, root), root, layout)
-
-
 def _log_lines(spark: SparkSession, logs: Logs) -> DataFrame:
     return logs if isinstance(logs, DataFrame) else read_log_lines(spark, logs)

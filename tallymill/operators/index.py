@@ -34,18 +34,19 @@ def build_postings(counts: DataFrame, *, piece_size: int = 50_000) -> DataFrame:
     lengths = counts.groupBy("word").agg(F.count("*").alias("postings"))
     long_lists = measure(lengths.where(F.col("postings") > piece_size).select("word"))
 
-    short = lookup_join(counts, long_lists, "word", "left_anti") if long_lists.rows else counts
+    pieces = counts.withColumn("rendered", F.lit(None).cast("string"))
+    if long_lists.rows:
+        blocks = posting_blocks(lookup_join(counts, long_lists, "word", "left_semi"), piece_size)
+        # A block sorts like a posting whose count is the block's number.
+        pieces = lookup_join(pieces, long_lists, "word", "left_anti").union(
+            blocks.select("word", "first_doc", "block_no", "postings")
+        )
+    text = F.coalesce("rendered", posting_text())
     # Partitioning by range costs the same shuffle as by hash, and spares the sink its own.
-    postings = (
-        short.repartitionByRange("word")
+    return (
+        pieces.repartitionByRange("word")
         .groupBy("word")
-        .agg(concat_in_order(posting_text(), "doc", "count").alias("postings"))
-    )
-    if not long_lists.rows:
-        return postings
-    pieces = posting_blocks(lookup_join(counts, long_lists, "word", "left_semi"), piece_size)
-    return postings.union(
-        pieces.groupBy("word").agg(concat_in_order("postings", "block_no").alias("postings"))
+        .agg(concat_in_order(text, "doc", "count").alias("postings"))
     )
 
 

@@ -11,37 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.errors import OutputExistsError, OverlappingPathsError
 from tallymill.filesystem import Location, PathLike, Paths, path_list
 
+# Paths, globs and DataFrames, which stand for the files that they scan.
+Inputs = Iterable[Paths | DataFrame]
+
 
 def save_mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
 
 def check_destination(
-    spark: SparkSession,
-    destination: PathLike,
-    inputs: Iterable[Paths | DataFrame | None],
-    *,
-    overwrite: bool,
+    spark: SparkSession, destination: PathLike, inputs: Inputs, *, overwrite: bool
 ) -> None:
-    """Refuse a destination that holds an input, lies inside one, or exists unasked.
+    """Refuse a destination that overlaps an input, or that exists and may not be replaced."""
+    refuse_overlap(spark, destination, inputs)
+    if not overwrite and Location(spark, destination).exists():
+        raise OutputExistsError(f"the output {destination} already exists")
+
+
+def refuse_overlap(spark: SparkSession, destination: PathLike, inputs: Inputs) -> None:
+    """Refuse a destination that holds an input or lies inside one.
 
-    Spark would empty such a folder while it is still being read. `inputs` may be paths, globs
-    or DataFrames, which stand for the files that they scan.
+    Spark would empty the first while it is still being read; a rerun would read the second.
     """
-    target = Location(spark, destination)
-    target_spellings = _spellings(str(target))
+    target = str(Location(spark, destination))
+    target_spellings = _spellings(target)
     for path in _input_paths(spark, inputs):
         if any(_nested(ours, theirs) for ours in target_spellings for theirs in _spellings(path)):
             raise OverlappingPathsError(f"the output {target} overlaps the input {path}")
-    if not overwrite and target.exists():
-        raise OutputExistsError(f"the output {target} already exists")
 
 
-def _input_paths(spark: SparkSession, inputs: Iterable[Paths | DataFrame | None]) -> Iterable[str]:
+def _input_paths(spark: SparkSession, inputs: Inputs) -> Iterable[str]:
     for source in inputs:
         if isinstance(source, DataFrame):
             yield from map(unquote, source.inputFiles())
-        elif source is not None:
+        else:
             for location in (Location(spark, pattern) for pattern in path_list(source)):
                 yield str(location)
                 yield from location.matches()

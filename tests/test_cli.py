@@ -1,11 +1,13 @@
 """The command line."""
 
+from datetime import datetime
+
 import pytest
 
 from tallymill.cli import COMMANDS, main
 from tallymill.incremental import flow_totals
 from tallymill.streaming.words import read_word_frequency
-from tests.support import data_dir, rows, write_files, written_lines
+from tests.support import data_dir, frame, rows, write_files, written_lines
 
 
 def run(*arguments):
@@ -43,6 +45,33 @@ def test_log_layout_option(spark, tmp_path):
     assert rows(flow_totals.read_totals(spark, tmp_path / "root")) == [("555", 1, 2, 3, "inserted")]
 
 
+def snapshot(spark, name, root):
+    assert run("snapshot", name, root, f"{root}-snapshot") == 0
+    return spark.read.parquet(f"{root}-snapshot")
+
+
+def test_a_stored_index_follows_its_feed(spark, tmp_path):
+    tree, root = write_files(tmp_path / "tree", {"a/x": "old", "b/x": "kept"}), tmp_path / "root"
+    feed = frame([(1, datetime(2024, 3, 1), "put", "a", "x", "New")], "corpus_changes")
+    feed.write.parquet(str(tmp_path / "feed"))
+    assert run("snapshot", "index", root, tmp_path / "too-early") == 1
+    assert run("start-index", tree, root) == 0
+    assert run("apply-index-changes", tmp_path / "feed", root) == 0
+    assert rows(snapshot(spark, "index", root)) == [("kept", "x", 1), ("new", "x", 1)]
+
+
+def test_named_loads_count_once(spark, tmp_path, awkward_dir):
+    records = f"{awkward_dir}/flow_records.parquet"
+    write_files(tmp_path, {"text": "a A"})
+    for _ in range(2):
+        assert run("add-word-counts", tmp_path / "text", tmp_path / "words", "monday") == 0
+        assert run("add-daily-records", records, tmp_path / "days", "monday") == 0
+    assert rows(snapshot(spark, "word_counts", tmp_path / "words")) == [("a", 0, 2, 2)]
+    totals = snapshot(spark, "daily_totals", tmp_path / "days").collect()
+    timed = spark.read.parquet(records).dropna(subset="event_time")
+    assert sum(row.record_count for row in totals) == timed.count()
+
+
 def test_named_query(spark, tmp_path):
     assert run("query", "folder_usage", data_dir("sf0.001"), tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0

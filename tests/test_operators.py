@@ -66,6 +66,10 @@ def test_long_postings_lists_are_built_in_pieces(lines, as_if_large):
     assert rows(in_pieces) == rows(index.build_postings(repeated))
 
 
+def test_the_sorted_index_takes_one_shuffle_after_counting(lines):
+    assert shuffles(plan_of(index.build_postings(index.term_counts(lines)).orderBy("word"))) == 1
+
+
 def test_blocks_hold_exactly_the_term_counts(lines):
     counts = index.term_counts(lines)
     blocks = index.posting_blocks(counts, 5)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tallymill.errors import OutputExistsError
 from tallymill.incremental.flow_table import read_records
-from tallymill.jobs import traffic
+from tallymill.jobs import stores, traffic
 from tallymill.operators.logs import LogLayout, summarize_log
 from tallymill.sources.saved import read_flow_summary
 from tests.support import frame, rows, write_files, written_lines
@@ -75,9 +75,9 @@ def test_lenient_mode_drops_exactly_the_quarantined_lines(spark, tmp_path):
 
 def test_a_load_does_not_open_files_that_it_already_took_in(spark, tmp_path):
     logs = write_files(tmp_path / "logs", {"old log.gz": gzip.compress(GOOD[0].encode())})
-    traffic.load_logs(spark, logs, tmp_path / "root")
+    stores.load_logs(spark, logs, tmp_path / "root")
     write_files(logs, {"old log.gz": "no longer readable", "new": GOOD[1]})
-    traffic.load_logs(spark, logs, tmp_path / "root")
+    stores.load_logs(spark, logs, tmp_path / "root")
     loaded = read_records(spark, tmp_path / "root").select("log_file", "up_flow")
     assert rows(loaded) == [("new", 5), ("old log.gz", 10)]
 
