@@ -6,8 +6,9 @@ import os
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PathLike = str | os.PathLike
 Paths = PathLike | Sequence[PathLike]
@@ -23,6 +24,12 @@ def path_list(paths: Paths) -> list[str]:
     return [os.fspath(path) for path in paths]
 
 
+def scanned_files(frame: DataFrame) -> list[str]:
+    """`inputFiles`, percent-decoded and fetched in one call rather than one per file."""
+    join = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
+    return [unquote(uri) for uri in join("\n", frame._jdf.inputFiles()).split("\n") if uri]
+
+
 class Location:
     """A path or glob on local disk, HDFS or an object store."""
 

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallymill.errors import OutputExistsError, OverlappingPathsError
-from tallymill.filesystem import Location, PathLike, Paths, path_list
+from tallymill.filesystem import Location, PathLike, Paths, path_list, scanned_files
 
 # Paths, globs and DataFrames, which stand for the files that they scan.
 Inputs = Iterable[Paths | DataFrame]
 
 
-def save_mode(overwrite: bool) -> str:
-    return "overwrite" if overwrite else "errorifexists"
+def guarded_writer(rows: DataFrame, path: PathLike, *, overwrite: bool) -> DataFrameWriter:
+    """A writer that fails on an existing `path`, or replaces it unless `rows` are read from it."""
+    if not overwrite:
+        return rows.write.mode("errorifexists")
+    refuse_overlap(rows.sparkSession, path, [rows])
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def check_destination(
@@ -43,7 +46,7 @@ def refuse_overlap(spark: SparkSession, destination: PathLike, inputs: Inputs) -
 def _input_paths(spark: SparkSession, inputs: Inputs) -> Iterable[str]:
     for source in inputs:
         if isinstance(source, DataFrame):
-            yield from map(unquote, source.inputFiles())
+            yield from scanned_files(source)
         else:
             for location in (Location(spark, pattern) for pattern in path_list(source)):
                 yield str(location)

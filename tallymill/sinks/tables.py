@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.filesystem import PathLike
-from tallymill.sinks.destinations import save_mode
+from tallymill.sinks.destinations import guarded_writer
 
 
 def write_table(rows: DataFrame, path: PathLike, *, overwrite: bool = False) -> DataFrame:
     """Write a Parquet table and return a scan of what was written."""
-    rows.write.mode(save_mode(overwrite)).parquet(str(path))
+    guarded_writer(rows, path, overwrite=overwrite).parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from tallymill.filesystem import PathLike
 from tallymill.functions.layouts import tab_separated, term_key
 from tallymill.operators.words import rank_order, sort_by_frequency
-from tallymill.sinks.destinations import save_mode
+from tallymill.sinks.destinations import guarded_writer
 
 
 def write_lines(rows: DataFrame, line: Column, path: PathLike, *, overwrite: bool = False) -> None:
     """Write one uncompressed line per row, in the rows' order."""
-    writer = rows.select(line).write.mode(save_mode(overwrite))
-    writer.text(str(path), compression="none")
+    guarded_writer(rows.select(line), path, overwrite=overwrite).text(str(path), compression="none")
 
 
 def write_word_counts(counts: DataFrame, path: PathLike, *, overwrite: bool = False) -> None:
@@ -73,5 +72,5 @@ def write_text_by_key(
     Spark gives null and empty keys one common folder.
     """
     lines = table.where(F.col(text).isNotNull()).select(key, text)
-    writer = lines.write.mode(save_mode(overwrite)).option("partitionOverwriteMode", "static")
+    writer = guarded_writer(lines, path, overwrite=overwrite)
     writer.partitionBy(key).text(str(path), compression="none")

@@ -8,8 +8,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from tallymill.errors import CountOverflowError, OutputExistsError, OverlappingPathsError
 from tallymill.jobs import index, words
 from tallymill.operators.index import explode_postings
+from tallymill.operators.words import count_words
 from tallymill.sinks.sequence import write_sequence_counts
+from tallymill.sinks.text import write_word_counts
 from tallymill.sources import saved
+from tallymill.sources.text import read_lines
 from tests.support import frame, rows, write_files, written_lines
 
 RANKING = ["5\tbe", "4\tto"] + [f"1\t{w}" for w in "42 [exit café er king met o well x_y".split()]
@@ -135,6 +138,12 @@ def test_an_output_that_holds_an_input_is_refused(spark, tmp_path, texts, stop_f
     assert (texts / "a.txt").exists() and stop_files[0].exists()
 
 
+def test_a_writer_used_on_its_own_refuses_to_replace_its_input(spark, texts):
+    with pytest.raises(OverlappingPathsError):
+        write_word_counts(count_words(read_lines(spark, texts)), texts, overwrite=True)
+    assert (texts / "a.txt").exists()
+
+
 def test_a_sibling_with_a_longer_name_is_no_clash(spark, texts):
     words.rank_words(spark, texts, f"{texts}2")
 
