@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import estimates
 from tallymill.operators.search import requested_vocabulary
-from tallymill.plans.lineage import new_work_folder
 from tallymill.queries import sql
-from tallymill.sinks.tables import write_table
+from tallymill.sinks.tables import write_work_table
 from tallymill.sources.tables import read_stop_list, read_table
 
 
@@ -27,7 +26,7 @@ def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how often each requested word occurs, from a saved summary of fixed size."""
     sketch = estimates.CountMin()
     summary = sketch.summarize(read_table(spark, data_dir, "corpus_lines"))
-    saved = write_table(summary, new_work_folder(spark, "word-sketch"))
+    saved = write_work_table(summary, "word-sketch")
     requests = read_table(spark, data_dir, "search_requests")
     return sketch.look_up(saved, requested_vocabulary(requests))
 
@@ -35,7 +34,7 @@ def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many phones each cell saw per day and per week, from saved daily summaries."""
     sketches = estimates.daily_phone_sketches(read_table(spark, data_dir, "flow_records"))
-    saved = write_table(sketches, new_work_folder(spark, "phone-sketches"))
+    saved = write_work_table(sketches, "phone-sketches")
     return estimates.active_subscribers(saved)
 
 

@@ -9,9 +9,9 @@ from tallymill.incremental import index as stored_index
 from tallymill.jobs.index import compact_saved_counts, count_terms
 from tallymill.operators import index, keywords, positions, similarity
 from tallymill.operators.words import count_words
-from tallymill.plans.lineage import materialize, new_work_folder
+from tallymill.plans.lineage import new_work_folder
 from tallymill.queries import sql
-from tallymill.sinks.tables import write_table
+from tallymill.sinks.tables import write_work_table
 from tallymill.sources.saved import read_term_counts
 from tallymill.sources.tables import read_index_stop_list, read_table
 
@@ -93,7 +93,7 @@ GROUP BY word
 def blocked_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index in blocks of 128 documents, saved as a table."""
     blocks = index.posting_blocks(index_term_counts(spark, data_dir))
-    return write_table(blocks, new_work_folder(spark, "posting-blocks"))
+    return write_work_table(blocks, "posting-blocks")
 
 
 BLOCKED_POSTINGS_SQL = f"""
@@ -110,7 +110,7 @@ def positional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each indexed word stands in each file, saved as a table."""
     lines = read_table(spark, data_dir, "corpus_lines")
     placed = positions.positional_index(lines, read_index_stop_list(spark, data_dir))
-    return write_table(placed, new_work_folder(spark, "positional-index"))
+    return write_work_table(placed, "positional-index")
 
 
 POSITIONAL_INDEX_SQL = f"""
@@ -145,7 +145,8 @@ QUALIFY place <= 5
 
 def tfidf_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that best characterize each document."""
-    return keywords.tfidf_keywords(materialize(index_term_counts(spark, data_dir)))
+    counts = write_work_table(index_term_counts(spark, data_dir), "term-counts")
+    return keywords.tfidf_keywords(counts)
 
 
 TFIDF_KEYWORDS_SQL = f"""
@@ -165,4 +166,5 @@ QUALIFY place <= 10
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, five others with very similar word use, and their exact cosines."""
-    return similarity.related_documents(materialize(index_term_counts(spark, data_dir)))
+    counts = write_work_table(index_term_counts(spark, data_dir), "term-counts")
+    return similarity.related_documents(counts)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.text import Tokenizer
 from tallymill.operators import positions, search, spelling
 from tallymill.operators.words import count_words
-from tallymill.plans.lineage import materialize
 from tallymill.queries import sql
 from tallymill.queries.index import index_term_counts
+from tallymill.sinks.tables import write_work_table
 from tallymill.sources.tables import read_index_stop_list, read_table
 
 
@@ -51,7 +51,7 @@ HAVING count(*) = needed
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant documents for each request."""
-    counts = materialize(index_term_counts(spark, data_dir))
+    counts = write_work_table(index_term_counts(spark, data_dir), "term-counts")
     return search.bm25_search(counts, read_table(spark, data_dir, "search_requests"))
 
 

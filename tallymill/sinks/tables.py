@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.filesystem import PathLike
+from tallymill.plans.lineage import new_work_folder
 from tallymill.sinks.destinations import guarded_writer
 
 
@@ -12,3 +13,11 @@ def write_table(rows: DataFrame, path: PathLike, *, overwrite: bool = False) ->
     """Write a Parquet table and return a scan of what was written."""
     guarded_writer(rows, path, overwrite=overwrite).parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+
+
+def write_work_table(rows: DataFrame, name: str) -> DataFrame:
+    """Save rows in a new shared work folder and return a scan of them.
+
+    For a large table that is scanned several times this beats a checkpoint, being columnar.
+    """
+    return write_table(rows, new_work_folder(rows.sparkSession, name))
