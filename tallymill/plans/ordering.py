@@ -17,9 +17,7 @@ _INDEX = "_index"
 _INDEX_MASK = (1 << 33) - 1
 
 
-def top_k(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int
-) -> DataFrame:
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in a new column `place`.
 
     Spark applies the limit before the shuffle too, so a hot group sends `k` rows per task.

@@ -131,6 +131,44 @@ def test_topics_recover_planted_themes(themed_lines):
     assert all(doc.startswith(dict(leading)[topic]) for doc, topic in themed.idxmax(axis=1).items())
 
 
+def test_topics_predict_held_out_genres(spark):
+    mixtures = models.document_topics(spark, data_dir("sf0.1")).toPandas()
+    catalogue = read_table(spark, data_dir("sf0.1"), "doc_genres").toPandas().dropna()
+    main_topics = mixtures.loc[mixtures.groupby("doc").weight.idxmax()].merge(catalogue, on="doc")
+    training, held_out = main_topics[~main_topics.holdout], main_topics[main_topics.holdout]
+    usual_genre = training.groupby("topic").genre.agg(lambda labels: labels.mode()[0])
+    accuracy = (held_out.topic.map(usual_genre) == held_out.genre).mean()
+    assert accuracy >= held_out.genre.value_counts(normalize=True).max() + 0.25
+
+
+def test_every_awkward_document_gets_a_whole_mixture(spark, awkward_dir, as_if_large):
+    mixtures = models.document_topics(spark, awkward_dir).toPandas()
+    docs = {row.doc for row in index.index_term_counts(spark, awkward_dir).collect()}
+    assert Counter(mixtures.doc) == dict.fromkeys(docs, 10)
+    np.testing.assert_allclose(mixtures.groupby("doc").weight.sum(), 1)
+    assert all(len(words.split()) == 10 for words in mixtures.top_words)
+
+
+def test_word_vectors_converge_to_an_exact_decomposition(themed_lines, as_if_large):
+    words = sorted(word for theme in THEMES.values() for word in theme)
+    pairs = np.zeros((len(words), len(words)))
+    for row in themed_lines.collect():
+        line = [words.index(word) for word in (row.text or "").split() if word in words]
+        for at, word in enumerate(line):
+            np.add.at(pairs[word], line[at + 1 : at + 4], 1)
+    np.fill_diagonal(pairs, 0)
+    pairs += pairs.T
+    lift = pairs * pairs.sum() / np.outer(pairs.sum(axis=0), pairs.sum(axis=0))
+    left, strengths, _ = np.linalg.svd(np.log(np.maximum(lift, 1)))
+    exact = left[:, :3] * strengths[:3]
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+
+    learned = dict(rows(embeddings.learn_word_vectors(themed_lines, dimensions=3, iterations=5)))
+    assert list(learned) == words
+    vectors = np.array(list(learned.values()))
+    np.testing.assert_allclose(vectors @ vectors.T, exact @ exact.T, atol=0.01)
+
+
 def test_nearest_words_share_a_theme(themed_lines):
     vectors = embeddings.learn_word_vectors(themed_lines, dimensions=8)
     nearest = embeddings.nearest_words(vectors, k=5).collect()
