@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import floor_div
-from tallymill.functions.times import from_micros, interval, micros_in, period_number, to_micros
+from tallymill.functions.times import interval, period_number
 from tallymill.functions.traffic import flow_sums, record_volume
 from tallymill.operators.usage import attributed
+from tallymill.plans.ordering import running_totals
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -59,46 +59,28 @@ def sessionize(records: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def peak_windows(records: DataFrame, length: timedelta = timedelta(hours=1)) -> DataFrame:
     """Each phone's heaviest sliding window, as `(phone, peak_end, peak_volume, record_count)`.
 
-    Spark re-adds a sliding frame for every row, which is quadratic for a busy phone. Instead,
-    time is cut into periods of `length`. The window ending at some offset into a period holds
-    that period's records up to the offset and the previous period's after it. Both are running
-    sums, and a task needs only two periods of one phone, already totalled per instant.
+    Spark re-adds a sliding frame for every row, which is quadratic for a busy phone. Instead a
+    record is added at its own time and taken away `length` later. A phone's entries then cancel
+    out, so one running total over all phones gives every window, and the range sort behind it
+    divides even a single phone's burst among tasks.
     """
-    period_micros = micros_in(length)
-    lookback = F.col("lookback")
+    time, sign = F.col("event_time"), F.col("sign")
+    entries = F.stack(F.lit(2), time, F.lit(1), time + interval(length), F.lit(-1))
     instants = (
         attributed(records)
-        .select("phone", to_micros("event_time").alias("time"), record_volume().alias("volume"))
-        .withColumn("lookback", F.stack(F.lit(2), F.lit(0), F.lit(1)))
-        .groupBy(
-            "phone",
-            (floor_div("time", period_micros) + lookback).alias("period"),
-            F.pmod("time", F.lit(period_micros)).alias("offset"),
-        )
+        .select("phone", record_volume().alias("volume"), entries.alias("peak_end", "sign"))
+        .groupBy("phone", "peak_end")
         .agg(
-            F.sum((1 - lookback) * F.col("volume")).alias("own_volume"),
-            F.sum(1 - lookback).alias("own_records"),
-            F.sum(lookback * F.col("volume")).alias("earlier_volume"),
-            F.sum(lookback).alias("earlier_records"),
+            F.sum(sign * F.col("volume")).alias("volume_change"),
+            F.sum(sign).alias("count_change"),
+            F.bool_or(sign > 0).alias("has_record"),
         )
     )
-    so_far = Window.partitionBy("phone", "period").orderBy("offset")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_window = {
-        figure: F.sum(F.col(f"own_{figure}") - F.col(f"earlier_{figure}")).over(so_far)
-        + F.sum(f"earlier_{figure}").over(whole)
-        for figure in ("volume", "records")
-    }
-    end = (F.col("period") * period_micros + F.col("offset")).alias("end")
-    return (
-        instants.withColumns(in_window)
-        .where(F.col("own_records") > 0)
-        .groupBy("phone")
-        .agg(F.min(F.struct((-F.col("volume")).alias("rank"), end, "records")).alias("peak"))
-        .select(
-            "phone",
-            from_micros("peak.end").alias("peak_end"),
-            (-F.col("peak.rank")).alias("peak_volume"),
-            F.col("peak.records").alias("record_count"),
-        )
+    windows = running_totals(
+        instants,
+        ["phone", "peak_end"],
+        {"peak_volume": F.col("volume_change"), "record_count": F.col("count_change")},
     )
+    window = F.struct("peak_end", "peak_volume", "record_count")
+    heaviest = F.min_by(window, F.struct(-F.col("peak_volume"), "peak_end")).alias("peak")
+    return windows.where("has_record").groupBy("phone").agg(heaviest).select("phone", "peak.*")

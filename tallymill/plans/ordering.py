@@ -29,8 +29,8 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k:
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, using a parallel range sort."""
     sliced = _sorted_slices(rows, order)
-    earlier = _totals_of_earlier_slices(sliced, {name: F.lit(1)})
-    return sliced.withColumn(name, earlier[name] + F.col(_INDEX) + 1).drop(_SLICE, _INDEX)
+    offsets = _slice_offsets(sliced, {name: F.lit(1)})[name]
+    return sliced.withColumn(name, _own_offset(offsets) + F.col(_INDEX) + 1).drop(_SLICE, _INDEX)
 
 
 def running_totals(
@@ -38,14 +38,15 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each integer expression in `totals`, its sum from the first row through each."""
     sliced = _sorted_slices(rows, order)
-    earlier = _totals_of_earlier_slices(sliced, totals)
+    offsets = _slice_offsets(sliced, totals)
     so_far = Window.partitionBy(_SLICE).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.withColumns(
-        {
-            name: earlier[name] + F.sum(F.coalesce(value, F.lit(0))).over(so_far)
-            for name, value in totals.items()
-        }
-    ).drop(_SLICE, _INDEX)
+    sums = {
+        name: _own_offset(offsets[name]) + F.sum(F.coalesce(value, F.lit(0))).over(so_far)
+        for name, value in totals.items()
+    }
+    # Hashing the slice numbers would put several slices in some tasks and none in others.
+    one_per_task = sliced.repartitionById(max(map(len, offsets.values())), _SLICE)
+    return one_per_task.withColumns(sums).drop(_SLICE, _INDEX)
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -56,14 +57,17 @@ def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     )
 
 
-def _totals_of_earlier_slices(sliced: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:
-    """What each total has reached before a row's slice. Fetches one row per partition."""
+def _slice_offsets(sliced: DataFrame, totals: Mapping[str, Column]) -> dict[str, list[int]]:
+    """What each total has reached before each slice. Fetches one row per partition."""
     sums = [sum_or_zero(value).alias(name) for name, value in totals.items()]
-    by_slice = {row[_SLICE]: row for row in sliced.groupBy(_SLICE).agg(*sums).collect()}
-    slices = range(max(by_slice, default=0))
+    found = {row[_SLICE]: row.asDict() for row in sliced.groupBy(_SLICE).agg(*sums).collect()}
+    before_last = [found.get(number, {}) for number in range(max(found, default=0))]
+    return {
+        name: list(accumulate((row.get(name, 0) for row in before_last), initial=0))
+        for name in totals
+    }
 
-    def before_slice(name: str) -> Column:
-        offsets = accumulate((by_slice[n][name] if n in by_slice else 0 for n in slices), initial=0)
-        return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), _SLICE)
 
-    return {name: before_slice(name) for name in totals}
+def _own_offset(offsets: list[int]) -> Column:
+    # One SQL literal, since `F.lit` would call into the JVM once per element.
+    return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), _SLICE)

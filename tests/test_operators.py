@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import datetime, timedelta
 from functools import cache
 from itertools import product
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.operators import cooccurrence, index, positions, spelling, stop_words, words
 from tallymill.operators.logs import summarize_log
 from tallymill.operators.phrases import recurring_phrases
+from tallymill.operators.sessions import peak_windows, sessionize
 from tallymill.operators.usage import top_hosts
 from tallymill.sources.tables import read_table
 from tests.support import corpus, data_dir, frame, plan_of, rows, word_list
@@ -96,6 +98,24 @@ def test_a_long_stop_list_gives_the_same_collocations(lines, monkeypatch):
     assert rows(cooccurrence.collocations(lines, stop)) == inline
 
 
+def timed_records(*offsets_and_volumes):
+    start = datetime(2024, 3, 1)
+    usage = [("1", start + offset, volume, None) for offset, volume in offsets_and_volumes]
+    return frame(usage, "phone string, event_time timestamp_ntz, up_flow bigint, down_flow bigint")
+
+
+def test_a_pause_of_exactly_the_gap_continues_a_session():
+    offsets = [timedelta(0), timedelta(minutes=30), timedelta(minutes=60, microseconds=1)]
+    found = sessionize(timed_records(*((offset, 1) for offset in offsets)))
+    assert [row[3] for row in rows(found)] == [2, 1]
+
+
+def test_a_peak_window_excludes_its_start_and_prefers_the_earliest_end(as_if_large):
+    minutes = [(0, 5), (0, 2), (60, 7), (200, 9), (200, -4), (259, 2)]
+    records = timed_records(*((timedelta(minutes=at), volume) for at, volume in minutes))
+    assert rows(peak_windows(records)) == [("1", datetime(2024, 3, 1), 7, 2)]
+
+
 @cache
 def edit_distance(first, second):
     if not first or not second:

@@ -99,6 +99,7 @@ def test_numbers_and_running_totals_run_on_across_tasks(as_if_large):
     totals = running_totals(table, [F.desc("value")], {"total": F.col("value")})
     assert rows(totals) == sorted(zip(falling, accumulate(falling)))
     assert "SinglePartition" not in plan_of(numbered) + plan_of(totals)
+    assert plan_of(totals).count("Exchange") == 1
 
 
 def test_top_k_limits_before_the_shuffle(skewed):
