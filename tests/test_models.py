@@ -176,6 +176,16 @@ def test_nearest_words_share_a_theme(themed_lines):
     assert all(row.word[:3] == row.neighbour[:3] and row.word != row.neighbour for row in nearest)
 
 
+def test_awkward_words_get_ten_different_neighbours_in_order(spark, awkward_dir):
+    nearest = models.word_embeddings(spark, awkward_dir).toPandas().sort_values(["word", "place"])
+    assert "king" in set(nearest.word) and "the" not in set(nearest.word)
+    assert nearest.similarity.abs().max() <= 1 + 1e-9
+    for word, found in nearest.groupby("word"):
+        assert list(found.place) == list(range(1, 11))
+        assert found.similarity.is_monotonic_decreasing
+        assert found.neighbour.is_unique and word not in set(found.neighbour)
+
+
 def test_search_in_blocks_finds_most_true_neighbours(as_if_large):
     points = np.random.default_rng(1).standard_normal((400, 6))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
