@@ -21,5 +21,9 @@ class ConcurrentCommitError(TallymillError):
     """Another writer changed a store after this one opened it."""
 
 
+class ForeignStoreError(TallymillError):
+    """A store was filled by a stream with another checkpoint, whose batch numbers differ."""
+
+
 class MissingSharedFolderError(TallymillError):
     """A cluster session names no folder that all executors can reach."""

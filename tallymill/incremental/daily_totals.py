@@ -18,7 +18,7 @@ TOTALS = Table(
     "last_received timestamp_ntz",
     day_column="day",
 )
-QUARANTINE = Table("quarantine", SCHEMAS["flow_records"])
+QUARANTINE = Table("timeless_records", SCHEMAS["flow_records"])
 
 
 def add_records(records: DataFrame, root: PathLike, load: str) -> None:
@@ -27,7 +27,7 @@ def add_records(records: DataFrame, root: PathLike, load: str) -> None:
     Records without an event time go to quarantine. A `load` name seen before changes nothing.
     """
     store = Store(records.sparkSession, root)
-    if load in store.state.loads:
+    if not store.claim_load(TOTALS, load):
         return
     is_timed = F.col("event_time").isNotNull()
     as_totals = {
@@ -39,7 +39,7 @@ def add_records(records: DataFrame, root: PathLike, load: str) -> None:
     days = days_in(added)
     store.replace(TOTALS, _per_day_and_phone(store.read(TOTALS, days).unionByName(added)), days)
     store.append(QUARANTINE, records.where(~is_timed))
-    store.commit(load=load)
+    store.commit()
 
 
 def _per_day_and_phone(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ RECORDS = Table(
     "host string, up_flow bigint, down_flow bigint, status int, log_file string, day date",
     day_column="day",
 )
-QUARANTINE = Table("quarantine", "log_file string, line_id bigint, line string, reason string")
+QUARANTINE = Table("rejected_lines", "log_file string, line_id bigint, line string, reason string")
 
 
 def load_logs(lines: DataFrame, root: PathLike, layout: LogLayout = STANDARD_LAYOUT) -> None:
@@ -26,7 +26,7 @@ def load_logs(lines: DataFrame, root: PathLike, layout: LogLayout = STANDARD_LAY
     Empty fields keep their places. Rows without a readable time are kept under a null day.
     """
     store = Store(lines.sparkSession, root)
-    new_lines = claim_new_lines(store, lines)
+    new_lines = claim_new_lines(store, RECORDS, lines)
     if new_lines is None:
         return
     parsed = parse_records(new_lines, layout)

@@ -12,8 +12,6 @@ from tallymill.incremental.store import Store, Table
 from tallymill.operators.logs import STANDARD_LAYOUT, LogLayout, parse_flows, with_total_flow
 from tallymill.operators.validation import keep_good
 
-_ARCHIVE_LOAD = "archive"
-
 
 def _per_phone(rows: DataFrame) -> DataFrame:
     origins = (F.bool_or(origin).alias(origin) for origin in ("in_archive", "in_logs"))
@@ -30,15 +28,15 @@ TOTALS = Table(
 def add_archive(archive: DataFrame, root: PathLike) -> None:
     """Start the totals from earlier `(phone, up_flow, down_flow)` rows; a repeat does nothing."""
     store = Store(archive.sparkSession, root)
-    if _ARCHIVE_LOAD not in store.state.loads:
+    if store.claim_load(TOTALS, "archive"):
         _add(store, archive, from_archive=True)
-        store.commit(load=_ARCHIVE_LOAD)
+        store.commit()
 
 
 def add_logs(lines: DataFrame, root: PathLike, layout: LogLayout = STANDARD_LAYOUT) -> None:
     """Add the good `(log_file, line)` rows of files that were not added before."""
     store = Store(lines.sparkSession, root)
-    new_lines = claim_new_lines(store, lines)
+    new_lines = claim_new_lines(store, TOTALS, lines)
     if new_lines is not None:
         _add(store, keep_good(parse_flows(new_lines, layout), lenient=True), from_archive=False)
         store.commit()

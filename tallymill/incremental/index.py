@@ -22,7 +22,6 @@ from tallymill.sources.tables import SCHEMAS
 
 FILE = ["folder", "doc"]
 PUT, DELETE = "put", "delete"
-_CORPUS_LOAD = "corpus"
 
 
 def _latest_per_file(changes: DataFrame) -> DataFrame:
@@ -45,10 +44,10 @@ SET_ASIDE = Table("set_aside", SCHEMAS["corpus_changes"], fold=lambda rows: rows
 def start_index(lines: DataFrame, root: PathLike, stop_words: DataFrame | None = None) -> None:
     """Index a corpus of `(folder, doc, text)` rows; a repeat does nothing."""
     store = Store(lines.sparkSession, root)
-    if _CORPUS_LOAD not in store.state.loads:
+    if store.claim_load(TERMS, "corpus"):
         counts = count_words(lines, Tokenizer.ALPHA, stop_words, by=FILE)
         store.append(TERMS, counts.withColumn("change_id", F.lit(None)))
-        store.commit(load=_CORPUS_LOAD)
+        store.commit()
 
 
 def apply_changes(changes: DataFrame, root: PathLike, stop_words: DataFrame | None = None) -> None:

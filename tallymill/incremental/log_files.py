@@ -1,4 +1,4 @@
-"""The record of log files that a store has taken in, which makes each one count once.
+"""The record of log files that a table has taken in, which makes each one count once.
 
 A file is known by its name, so offer only complete files and never reuse a name.
 """
@@ -15,25 +15,27 @@ from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
 from tallymill.sources.text import read_log_lines, scan_files
 
-LOG_FILES = Table("log_files", "log_file string")
 
+def _files_of(table: Table) -> Table:
+    return Table(f"{table.name}_log_files", "log_file string")
 
-def read_new_logs(spark: SparkSession, logs: Paths, root: PathLike) -> DataFrame:
-    """`read_log_lines`, but without opening the files that the store at `root` has taken in.
+
+def read_new_logs(spark: SparkSession, logs: Paths, root: PathLike, table: Table) -> DataFrame:
+    """`read_log_lines`, but without opening the files that a stored table has taken in.
 
     Only the new files' names are fetched, which Spark's own listing holds already.
     """
     names = scan_files(spark, logs).select(percent_decode("_metadata.file_name").alias("log_file"))
-    new_files = names.join(Store(spark, root).read(LOG_FILES), "log_file", "left_anti")
+    new_files = names.join(Store(spark, root).read(_files_of(table)), "log_file", "left_anti")
     is_new = F.col("log_file").isin([row.log_file for row in new_files.collect()])
     return read_log_lines(spark, logs).where(is_new)
 
 
-def claim_new_lines(store: Store, lines: DataFrame) -> DataFrame | None:
+def claim_new_lines(store: Store, table: Table, lines: DataFrame) -> DataFrame | None:
     """The lines of files not taken in yet, or None; the next commit records those files."""
     offered = lines.select("log_file").distinct()
-    new_files = measure(offered.join(store.read(LOG_FILES), "log_file", "left_anti"))
+    new_files = measure(offered.join(store.read(_files_of(table)), "log_file", "left_anti"))
     if not new_files.rows:
         return None
-    store.append(LOG_FILES, new_files.frame)
+    store.append(_files_of(table), new_files.frame)
     return lookup_join(lines, new_files, "log_file", "left_semi")

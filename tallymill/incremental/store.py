@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.errors import ConcurrentCommitError
+from tallymill.errors import ConcurrentCommitError, ForeignStoreError
 from tallymill.filesystem import Location, PathLike
 
 # How many folders a table may gather before `Store.compact` rewrites the recent ones.
@@ -42,9 +42,10 @@ class State:
     version: int = 0
     # Each table's folders, oldest first, relative to the table's own.
     folders: dict[str, list[str]] = field(default_factory=dict)
-    # The names of the batch loads taken in so far.
-    loads: list[str] = field(default_factory=list)
-    # A stream's last batch, and the writes that were lost to a crash and made again.
+    # The names of the batch loads that each table has taken in.
+    loads: dict[str, list[str]] = field(default_factory=dict)
+    # The stream that writes here, its last batch, and its writes that a crash made void.
+    stream_id: str | None = None
     last_batch: int = -1
     abandoned: list[str] = field(default_factory=list)
 
@@ -111,13 +112,26 @@ class Store:
             start += 1
         self._exchange(table, folders[start:], rewrite(self._scan(table, folders[start:])))
 
-    def commit(self, *, load: str | None = None, batch: int | None = None) -> None:
-        """Publish all changes at once, noting the load or stream batch that they came from."""
+    def claim_load(self, table: Table, load: str) -> bool:
+        """Whether `load` is new to the table; if so, the next commit records it as taken in."""
+        known = self.state.loads.setdefault(table.name, [])
+        if load in known:
+            return False
+        known.append(load)
+        return True
+
+    def claim_batch(self, stream_id: str, batch_id: int) -> bool:
+        """Whether a stream's batch is new; if so, the next commit records it as taken in."""
+        if self.state.stream_id not in (None, stream_id):
+            raise ForeignStoreError(f"{self.root} was filled by a stream with another checkpoint")
+        if batch_id <= self.state.last_batch:
+            return False
+        self.state.stream_id, self.state.last_batch = stream_id, batch_id
+        return True
+
+    def commit(self) -> None:
+        """Publish all changes and claims at once."""
         self.state.version += 1
-        if load is not None:
-            self.state.loads.append(load)
-        if batch is not None:
-            self.state.last_batch = batch
         record = Location(self.spark, f"{self.root}/commits/{self.state.version:012}.json")
         if not record.publish_text(json.dumps(asdict(self.state))):
             raise ConcurrentCommitError(f"another writer committed {record} first")

@@ -16,7 +16,7 @@ def _per_word(rows: DataFrame) -> DataFrame:
 
 
 COUNTS = Table("word_counts", "word string, saved_count bigint, new_count bigint", fold=_per_word)
-QUARANTINE = Table("quarantine", "run_id bigint, word string, count bigint")
+QUARANTINE = Table("wrapped_counts", "run_id bigint, word string, count bigint")
 
 
 def add_saved_counts(saved: DataFrame, root: PathLike, load: str) -> None:
@@ -25,24 +25,24 @@ def add_saved_counts(saved: DataFrame, root: PathLike, load: str) -> None:
     A negative count is a 32-bit counter that wrapped, and goes to quarantine.
     """
     store = Store(saved.sparkSession, root)
-    if load in store.state.loads:
+    if not store.claim_load(COUNTS, load):
         return
     wrapped = F.col("count") < 0
     sound = saved.where(~wrapped).distinct()
     sides = {"saved_count": F.col("count"), "new_count": F.lit(0)}
     store.upsert(COUNTS, _per_word(sound.withColumns(sides)))
     store.append(QUARANTINE, saved.where(wrapped))
-    store.commit(load=load)
+    store.commit()
 
 
 def add_text(lines: DataFrame, root: PathLike, load: str) -> None:
     """Add the word frequencies of new text; a known `load` does nothing."""
     store = Store(lines.sparkSession, root)
-    if load in store.state.loads:
+    if not store.claim_load(COUNTS, load):
         return
     counts = word_frequencies(lines).withColumnRenamed("count", "new_count")
     store.upsert(COUNTS, counts.withColumn("saved_count", F.lit(0)))
-    store.commit(load=load)
+    store.commit()
 
 
 def read_counts(spark: SparkSession, root: PathLike) -> DataFrame:

@@ -20,7 +20,7 @@ def load_logs(
 ) -> None:
     """Load new log files into a typed table that is divided by day."""
     refuse_overlap(spark, root, [logs])
-    flow_table.load_logs(read_new_logs(spark, logs, root), root, layout)
+    flow_table.load_logs(read_new_logs(spark, logs, root, flow_table.RECORDS), root, layout)
 
 
 def add_logs_to_totals(
@@ -28,7 +28,7 @@ def add_logs_to_totals(
 ) -> None:
     """Add new log files to the lifetime totals per subscriber."""
     refuse_overlap(spark, root, [logs])
-    flow_totals.add_logs(read_new_logs(spark, logs, root), root, layout)
+    flow_totals.add_logs(read_new_logs(spark, logs, root, flow_totals.TOTALS), root, layout)
 
 
 def add_daily_records(spark: SparkSession, records: Paths, root: PathLike, load: str) -> None:

@@ -1,4 +1,7 @@
-"""Where words stand in their files. Input rows are `(line_id, folder, doc, text)`."""
+"""Where words stand in their files.
+
+Input rows are `(line_id, folder, doc, text)`, with unique ids; only `text` may be null.
+"""
 
 from __future__ import annotations
 
@@ -27,27 +30,27 @@ def place_lines(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataFra
     """
     section = [*FILE, "section"]
     lines = lines.withColumn("section", floor_div("line_id", section_lines))
-    count, word = _preceding(FILE, "section")
+    in_file, last_in_file = _preceding(FILE, "section")
     openings = (
         _with_words(lines)
         .groupBy(*section)
         .agg(F.sum("length").alias("length"), F.max_by("last", "line_id").alias("last"))
         .withColumn("sections", F.count("*").over(Window.partitionBy(*FILE)))
         .where(F.col("sections") > 1)
-        .select(*section, count.alias("opening_count"), word.alias("opening_word"))
+        .select(*section, in_file.alias("opening_count"), last_in_file.alias("opening_word"))
     )
     opened = (
         lines.repartition(*section)
         .join(openings, section, "left")
         .withColumn("is_divided", F.col("opening_count").isNotNull())
     )
-    count, word = _preceding([*section, "is_divided"], "line_id")
+    in_section, last_in_section = _preceding([*section, "is_divided"], "line_id")
     return _with_words(opened).select(
         *section,
         "is_divided",
         "words",
-        (count + F.coalesce("opening_count", F.lit(0))).alias("words_before"),
-        F.coalesce(word, "opening_word").alias("word_before"),
+        (in_section + F.coalesce("opening_count", F.lit(0))).alias("words_before"),
+        F.coalesce(last_in_section, "opening_word").alias("word_before"),
     )
 
 

@@ -69,9 +69,10 @@ def start_stream(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, root)
-        if batch_id > store.state.last_batch:
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.claim_batch(stream_id, batch_id):
             apply_batch(store, batch, batch_id)
-            store.commit(batch=batch_id)
+            store.commit()
         elif stateful:
             # Spark saves its own state only for a batch that is computed to the end.
             batch.write.format("noop").mode("append").save()

@@ -75,6 +75,13 @@ def test_lifetime_totals_count_each_file_once_and_survive_a_stop(spark, tmp_path
     assert rows(flow_totals.read_totals(spark, tmp_path)) == [*earlier, ("3", -1, 4, 3, "inserted")]
 
 
+def test_results_that_share_a_folder_each_take_in_the_same_file(spark, tmp_path):
+    flow_table.load_logs(log("mon", ("1", 1, 2)), tmp_path)
+    flow_totals.add_logs(log("mon", ("1", 1, 2)), tmp_path)
+    assert flow_table.read_records(spark, tmp_path).count() == 1
+    assert rows(flow_totals.read_totals(spark, tmp_path)) == [("1", 1, 2, 3, "inserted")]
+
+
 def test_every_log_line_is_loaded_or_quarantined_once(spark, tmp_path):
     lines = [
         (1, "gw", "1709251200001\t007\td\t\th\t1\t1\t+5\t6\t404"),

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
+from shutil import copytree, ignore_patterns
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -30,9 +31,9 @@ def replay(spark, tmp_path):
     inbox.mkdir()
     commit = Store.commit
 
-    def crash(after_commit, store, **progress):
+    def crash(after_commit, store):
         if after_commit:
-            commit(store, **progress)
+            commit(store)
         raise InterruptedError
 
     def run(start, table_rows, *, table=None, open_stream=None):
@@ -196,3 +197,12 @@ def test_a_running_stream_shows_new_files_without_a_restart(spark, tmp_path):
         assert rows(words.read_word_frequency(spark, root)) == [("blue", 1), ("red", 2)]
     finally:
         query.stop()
+
+
+def test_a_stream_with_a_new_checkpoint_may_not_continue_an_old_store(spark, tmp_path):
+    lines = sources.stream_lines(spark, write_files(tmp_path / "inbox", {"1.txt": "red"}))
+    words.start_word_frequency(lines, tmp_path / "root").awaitTermination()
+    copy = copytree(tmp_path / "root", tmp_path / "copy", ignore=ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match=r"errors\.ForeignStoreError: "):
+        words.start_word_frequency(lines, copy).awaitTermination()
+    assert rows(words.read_word_frequency(spark, copy)) == [("red", 1)]
