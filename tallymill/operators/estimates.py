@@ -17,20 +17,15 @@ from tallymill.operators.usage import attributed
 from tallymill.operators.words import merge_stop_words, tokenize
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize
+from tallymill.plans.tasks import merge_group
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
-_TASKS_PER_MERGE = 512
-
-
-def _merge_group() -> Column:
-    """A key that merges the tasks' sketches in two levels, so that no task receives them all."""
-    return floor_div(F.spark_partition_id(), _TASKS_PER_MERGE)
 
 
 def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     """Exact word counts and estimated distinct words per collection; null is the whole corpus."""
-    lines = lines.withColumns({"collection": collection_of("folder"), "group": _merge_group()})
+    lines = lines.withColumns({"collection": collection_of("folder"), "group": merge_group()})
     sketches = materialize(
         tokenize(lines, Tokenizer.RAW, ["collection", "group"])
         .groupBy("collection", "group")
@@ -52,7 +47,7 @@ def frequent_words(
     Tasks keep a frequent-items sketch whose error is below a tenth of the threshold, so no word
     with less than four fifths of it is reported.
     """
-    tokens = tokenize(lines.withColumn("group", _merge_group()), Tokenizer.PUNCT, ["group"])
+    tokens = tokenize(lines.withColumn("group", merge_group()), Tokenizer.PUNCT, ["group"])
     if stop_words is not None:
         tokens = lookup_join(tokens, merge_stop_words(stop_words), "word", "left_anti")
     reported, counters = math.ceil(1.25 / min_share), math.ceil(40 / min_share)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.lineage import Measured, measure
-from tallymill.plans.tasks import shuffle_partitions
+from tallymill.plans.tasks import merge_group, shuffle_partitions
 
 _DEFAULT_LIMIT = "48m"
 _SALT = "_salt"
@@ -47,13 +47,23 @@ class Salting:
     def for_facts(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the keys with more than one partition's share of `facts`, in a single scan.
 
-        The scan keeps a sketch of fixed size. A wrong guess affects balance, never results.
+        Each task keeps a sketch of fixed size. These merge in groups, and the groups' counts
+        are then added up by key. A wrong guess affects balance, never results.
         """
-        sketch = f"approx_top_k(key_hash, {_MAX_HOT_KEYS}, {_SKETCH_COUNTERS})"
-        hashes = facts.select(F.xxhash64(*keys).alias("key_hash"))
-        rows, frequent = hashes.agg(F.count("*"), F.expr(sketch)).first()
-        fair_share = max(rows / shuffle_partitions(facts.sparkSession), 1)
-        hot = {key_hash: count for key_hash, count in frequent if count > fair_share}
+        sketch = F.expr(f"approx_top_k(key_hash, {_MAX_HOT_KEYS}, {_SKETCH_COUNTERS})")
+        all_rows = F.struct(F.lit(None).cast("long").alias("item"), F.count("*").alias("count"))
+        frequent = dict(
+            facts.select(F.xxhash64(*keys).alias("key_hash"), merge_group().alias("group"))
+            .groupBy("group")
+            .agg(F.array_append(sketch, all_rows).alias("counts"))
+            .select(F.inline("counts"))
+            .groupBy("item")
+            .agg(F.sum("count").alias("count"))
+            .orderBy(F.desc("count"), "item")
+            .take(_MAX_HOT_KEYS)
+        )
+        fair_share = max(frequent.pop(None, 0) / shuffle_partitions(facts.sparkSession), 1)
+        hot = {key_hash: count for key_hash, count in frequent.items() if count > fair_share}
         salts = math.ceil(4 * max(hot.values(), default=0) / fair_share)
         return cls(tuple(keys), tuple(hot), salts)
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName
+from tallymill.functions.columns import ColumnOrName, floor_div
 from tallymill.session import is_local
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_TASKS_PER_MERGE = 512
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -32,6 +34,11 @@ def fan_out(frame: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def merge_group() -> Column:
+    """A key that merges the tasks' sketches in two levels, so that no task receives them all."""
+    return floor_div(F.spark_partition_id(), _TASKS_PER_MERGE)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that call them.
 
