@@ -1,4 +1,4 @@
-"""Metadata calls on whichever file system the session's Hadoop configuration resolves."""
+"""Metadata calls on whichever file system the session resolves a path to."""
 
 from __future__ import annotations
 
@@ -35,9 +35,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: PathLike) -> None:
         self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        given = self._hadoop.Path(os.fspath(path))
+        given = self._new_path(os.fspath(path))
         self._system = given.getFileSystem(self._settings)
         self._path = self._system.makeQualified(given)
 
@@ -71,6 +71,10 @@ class Location:
         with closing(parquet.ParquetFileReader.open(file)) as reader:
             return reader.getRowGroups().size()
 
+    def remove(self) -> None:
+        """Delete a file or a whole folder. Only for paths that the running job made up itself."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path)) as stream:
@@ -80,7 +84,7 @@ class Location:
         """Create a small file that appears whole or not at all; False if it exists already."""
         if self.exists():
             return False
-        draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         return self._system.rename(draft, self._path)
