@@ -36,8 +36,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process, without separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
