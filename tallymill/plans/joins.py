@@ -110,4 +110,5 @@ def lookup_join(
     table = table if isinstance(table, Measured) else measure(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), keys, how)
-    return Salting.for_facts(facts, keys).join(facts, table.frame, how)
+    # A checkpoint keeps the estimate of the plan behind it, which may be far too small.
+    return Salting.for_facts(facts, keys).join(facts, table.frame.hint("merge"), how)
