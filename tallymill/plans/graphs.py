@@ -133,14 +133,20 @@ def _roots_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for batch in batches:
         nodes = pc.unique(pa.concat_arrays([batch["source"], batch["target"]])).sort()
         sources, targets = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
-        roots = np.arange(len(nodes))
-        while not np.array_equal(left := roots[sources], right := roots[targets]):
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(jumped := roots[roots], roots):
-                roots = jumped
+        roots = least_connected(sources, targets, len(nodes))
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
+def least_connected(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for each node from 0, the least node that these edges connect it to."""
+    roots = np.arange(nodes)
+    while not np.array_equal(left := roots[sources], right := roots[targets]):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
 def follow_to_roots(parents: DataFrame) -> DataFrame:
     """Resolve a forest of `(node, parent)` rows to `(node, root, hops)`; roots get no row.
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import gzip
 import io
+import posixpath
+import uuid
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -36,6 +38,7 @@ LINE_SCHEMA = pa.schema({"path": pa.string(), "line_no": pa.int64(), "text": pa.
 _BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BATCH_ROWS = 10_000
+_BUFFER_BYTES = 1 << 20
 _BATCH_CHARACTERS = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,6 +55,24 @@ def open_storage(root: str) -> tuple[fs.FileSystem, str]:
     return system, folder.rstrip("/") + "/"
 
 
+def read_file(root: str, path: str) -> bytes:
+    system, prefix = open_storage(root)
+    with system.open_input_stream(prefix + path, compression=None) as stream:
+        return stream.read()
+
+
+def publish_file(root: str, path: str, pieces: Iterable[bytes]) -> None:
+    """Write a file that appears only when it is whole, replacing that of an earlier attempt."""
+    system, prefix = open_storage(root)
+    folder = posixpath.dirname(prefix + path)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        for piece in pieces:
+            stream.write(piece)
+    system.move(draft, prefix + path)
+
+
 def walk_folders(root: str, budget: int, folders: Batches) -> Batches:
     """List up to `budget` folders from each given one down; mark the rest as `unlisted`."""
     system, prefix = open_storage(root)
