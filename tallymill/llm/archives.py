@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import gzip
 import io
-import posixpath
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -28,7 +26,7 @@ from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize
 from tallymill.plans.tasks import fan_out
 from tallymill.sinks.destinations import check_destination
-from tallymill.sources.storage import open_storage
+from tallymill.sources.storage import open_storage, publish_file
 from tallymill.sources.trees import list_files
 
 _ARC_NAME = r"(?i)\.arc(\.gz)?$"
@@ -118,14 +116,8 @@ def read_warc(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 def write_members(root: str, path: str, records: Iterable[bytes]) -> None:
     """From a task, write each record as a gzip member of a file that appears only when whole."""
-    system, prefix = open_storage(root)
-    folder = posixpath.dirname(prefix + path)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        for record in records:
-            stream.write(zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP_FRAMING))
-    system.move(draft, prefix + path)
+    members = (zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP_FRAMING) for record in records)
+    publish_file(root, path, members)
 
 
 def _files(spark: SparkSession, folder: PathLike, pattern: str) -> DataFrame:
