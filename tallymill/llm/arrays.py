@@ -36,3 +36,11 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
         return np.zeros((*values.shape[:-1], len(wanted)), values.dtype)
     places = np.searchsorted(keys[:-1], wanted)
     return values.take(places, axis=-1) * (keys[places] == wanted)
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of small integers. Sorting them with their indexes attached is faster."""
+    bits = len(keys).bit_length()
+    tagged = (keys.astype(np.int64) << bits) | np.arange(len(keys))
+    tagged.sort()
+    return tagged & ((1 << bits) - 1)
