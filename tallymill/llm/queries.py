@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tallymill.llm.frames import read_table
 from tallymill.llm.language import identify_languages, train_languages
 from tallymill.llm.mixing import count_repeats, word_count
+from tallymill.llm.near_duplicates import similarity_join
 from tallymill.llm.neighbours import nearest_neighbours
 from tallymill.llm.packing import pack_sequences
+from tallymill.llm.quality import classify_quality
+from tallymill.llm.repeats import find_repeats
 from tallymill.llm.sharding import assign_shards, line_size
 from tallymill.llm.tokens import token_count
 from tallymill.plans.ordering import number_rows
@@ -34,6 +37,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether to keep it."""
+    documents = read_table(spark, data_dir, "documents")
+    return classify_quality(documents, trusted_documents(spark, data_dir)).drop("checksum")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of equal bytes, with a checksum of what lies there."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -48,6 +57,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes is removed."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.octet_length(_text_or_empty()).cast("long")
+    return find_repeats(documents).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix under `rotating_weights` takes from each document."""
     documents = read_table(spark, data_dir, "documents")
@@ -63,11 +85,22 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents are 80% like it."""
+    return similarity_join(read_table(spark, data_dir, "documents")).drop("digest")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences of 512 to 8,192 tokens."""
     return pack_sequences(read_table(spark, data_dir, "documents"), token_count("text"))
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the table `labels` marks as of good quality, unless it marks them as toxic."""
+    is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return read_table(spark, data_dir, "labels").where(is_trusted).select("doc_id")
+
+
 def rotating_weights(documents: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in order of their names, null last."""
     sources = documents.select("source").distinct()
