@@ -1,25 +1,35 @@
-"""Topics of a corpus, learned with MLlib's online latent Dirichlet allocation."""
+"""Topics of a corpus: latent Dirichlet allocation, fitted by expectation maximization.
+
+The model is a table with one row per word, so no process holds the vocabulary. Every iteration
+joins it to all term counts, divides each count among the topics, and adds the shares up by word
+(Asuncion et al., "On Smoothing and Inference for Topic Models", 2009).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import concat_in_order
+from tallymill.functions.columns import concat_in_order, sum_or_zero
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.lineage import Measured, measure
-from tallymill.plans.ordering import number_rows
-from tallymill.plans.tasks import fan_out
+from tallymill.plans.lineage import Measured, materialize, measure
+from tallymill.plans.ordering import top_k
+from tallymill.plans.tasks import fan_out, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# The pseudo-count of every topic in a document, and of every word in a topic.
+_PRIOR = 0.1
+# A document with more distinct words is dealt into several bags, whose shares add up again.
+_WORDS_PER_BAG = 50_000
+_MIXTURE_STEPS = 10
 
-# A longer document is scaled down to this many words, so that it cannot own the topics.
-_HEAVIEST_DOCUMENT = 2000
-_BATCH_DOCUMENTS = 1000
-_SMALLEST_BATCH_SHARE = 0.05
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -39,95 +49,73 @@ class Topics:
 
 
 def learn_topics(
-    counts: DataFrame,
-    k: int = 10,
-    *,
-    iterations: int = 20,
-    leading_words: int = 10,
-    max_vocabulary: int = 10_000,
-    seed: int = 0,
+    counts: DataFrame, k: int = 10, *, iterations: int = 10, leading_words: int = 10, seed: int = 0
 ) -> Topics:
-    """Learn `k` topics from term counts, which are scanned several times.
-
-    The model holds `k * max_vocabulary` numbers whatever the corpus. Every document gets a
-    mixture; one with no word in the vocabulary gets equal weights.
-    """
-    vocabulary = _vocabulary(counts, max_vocabulary)
-    spark = counts.sparkSession
-    if not vocabulary.rows:
-        return Topics(
-            spark.createDataFrame([], "topic int, place int, word string, probability double"),
-            spark.createDataFrame([], "doc string, topic int, weight double"),
-        )
-    bags = measure(_bags_of_words(counts, vocabulary))
-    model = LDA(
-        k=k,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(_SMALLEST_BATCH_SHARE, _BATCH_DOCUMENTS / bags.rows)),
-        learningOffset=1.0,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(bags.frame)
-
-    learned = model.transform(bags.frame).select(
-        "doc", vector_to_array(F.col("topicDistribution")).alias("weights")
-    )
-    weights = F.coalesce("weights", F.array_repeat(F.lit(1 / k), k))
-    mixtures = (
-        counts.select("doc")
-        .distinct()
-        .join(learned, "doc", "left")
-        .select("doc", F.posexplode(weights).alias("topic", "weight"))
-    )
-    return Topics(_leading_words(model, vocabulary, leading_words), mixtures)
-
-
-def _vocabulary(counts: DataFrame, max_size: int) -> Measured:
-    """`(word, term)` for the most widespread words that can tell documents apart.
-
-    Words in only one document, or in more than a quarter of many, are used only if no others
-    exist.
-    """
-    documents = counts.agg(F.count_distinct("doc")).scalar()
-    doc_count = F.col("doc_count")
-    words = measure(
-        counts.groupBy("word")
-        .agg(F.count("*").alias("doc_count"))
-        .withColumn("is_telling", doc_count.between(2, F.greatest(documents / 4, F.lit(50)))),
-        telling=F.count_if("is_telling"),
-    )
-    usable = words.frame.where("is_telling") if words.totals.telling else words.frame
-    chosen = usable.orderBy(doc_count.desc(), "word").limit(max_size)
-    numbered = number_rows(chosen, ["word"], "number")
-    return measure(numbered.select("word", (F.col("number") - 1).cast("int").alias("term")))
-
-
-def _bags_of_words(counts: DataFrame, vocabulary: Measured) -> DataFrame:
-    """`(doc, features)`; a document's list is bounded by the size of the vocabulary."""
-    size = vocabulary.rows
-    sparse = F.udf(lambda terms, values: SparseVector(size, terms, values), VectorUDT())
-    scale = F.least(F.lit(1.0), _HEAVIEST_DOCUMENT / F.col("length"))
-    return (
-        fan_out(lookup_join(counts, vocabulary, "word"), "doc")
-        .groupBy("doc")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("term", "count"))).alias("bag"),
-            F.sum("count").alias("length"),
-        )
-        .select(
-            "doc",
-            sparse("bag.term", F.transform("bag.count", lambda n: n * scale)).alias("features"),
-        )
-    )
-
-
-def _leading_words(model: LDAModel, vocabulary: Measured, per_topic: int) -> DataFrame:
-    entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry")
-    terms = (
-        model.describeTopics(per_topic)
-        .select("topic", entries)
-        .select("topic", F.col("at") + 1, "entry.*")
-        .toDF("topic", "place", "term", "probability")
-    )
-    return lookup_join(terms, vocabulary, "term").select("topic", "place", "word", "probability")
+    """Learn `k` topics from all words of all documents. Scans the term counts several times."""
+    topics = [f"topic_{number}" for number in range(k)]
+    sums = [F.sum(topic).alias(topic) for topic in topics]
+    bags = measure(counts.groupBy("doc").agg(F.ceil(F.count("*") / _WORDS_PER_BAG).alias("bags")))
+    term = F.xxhash64("word").alias("term")
+    bag = F.xxhash64("doc", F.pmod(F.xxhash64("word"), "bags")).alias("bag")
+    entries = materialize(lookup_join(counts, bags, "doc").select(bag, term, "count"))
+
+    def at_random(topic: str) -> Column:
+        return (1 + F.xxhash64(F.lit(seed), F.lit(topic), "term") / 2.0**63) / k
+
+    first_shares = ((F.sum("count") * at_random(topic)).alias(topic) for topic in topics)
+    model = _word_probabilities(entries.groupBy("term").agg(*first_shares), topics)
+    for _ in range(iterations):
+        model = _word_probabilities(_shares(entries, model).groupBy("term").agg(*sums), topics)
+
+    parts = bags.frame.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("bags") - 1)))
+    owners = parts.select("doc", F.xxhash64("doc", "part").alias("bag"))
+    by_bag = _shares(entries, model).groupBy("bag").agg(*sums)
+    by_doc = by_bag.join(owners, "bag").groupBy("doc").agg(*sums)
+    length = sum(map(F.col, topics)) + k * _PRIOR
+    weights = F.array(*((F.col(topic) + _PRIOR) / length for topic in topics))
+    mixtures = by_doc.select("doc", F.posexplode(weights).alias("topic", "weight"))
+
+    named = lookup_join(counts.select("word", term).distinct(), model, "term")
+    per_topic = named.select("word", F.posexplode(F.array(*topics)).alias("topic", "probability"))
+    leading = top_k(per_topic, ["topic"], [F.desc("probability"), "word"], leading_words)
+    return Topics(leading.select("topic", "place", "word", "probability"), mixtures)
+
+
+def _word_probabilities(shares: DataFrame, topics: Sequence[str]) -> Measured:
+    """Smooth each word's counts per topic, and scale every topic's to add up to 1."""
+    model = measure(shares, **{topic: sum_or_zero(topic) for topic in topics})
+    sizes = {topic: model.totals[topic] + _PRIOR * model.rows for topic in topics}
+    smoothed = {topic: (F.col(topic) + _PRIOR) / size for topic, size in sizes.items()}
+    return model.narrowed_to(model.frame.withColumns(smoothed))
+
+
+def _shares(entries: DataFrame, model: Measured) -> DataFrame:
+    """Each `(bag, term, count)` with the part of that count which each topic explains."""
+    joined = lookup_join(entries, model, "term").select("bag", "count", *model.frame.columns)
+    return fan_out(joined, "bag").sortWithinPartitions("bag").mapInArrow(_divide, joined.schema)
+
+
+def _divide(batches: Batches) -> Batches:
+    for batch in _whole_bags(batches):
+        bags, counts, _, *probabilities = (column.to_numpy() for column in batch.columns)
+        starts = np.flatnonzero(np.append(True, bags[1:] != bags[:-1]))
+        sizes = np.diff(starts, append=len(bags))
+        probabilities, mixtures = np.array(probabilities), np.ones((1, len(starts)))
+        for _ in range(_MIXTURE_STEPS):
+            shares = probabilities * np.repeat(mixtures, sizes, axis=1)
+            shares *= counts / shares.sum(axis=0)
+            mixtures = np.add.reduceat(shares, starts, axis=1) + _PRIOR
+        yield pa.record_batch([*batch.columns[:3], *shares], batch.schema)
+
+
+def _whole_bags(batches: Batches) -> Batches:
+    """Move each batch's last bag on to the next batch, which may hold more of it."""
+    held = []
+    for batch in batches:
+        bags = batch["bag"].to_numpy()
+        if last_start := int(np.searchsorted(bags, bags[-1])):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
