@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import mul
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from tallymill.functions.traffic import billable, billable_volume
 from tallymill.plans.lineage import measure
 
 _SEGMENT_FIGURES = ("up_flow", "down_flow", "record_count")
-_HISTORY_WEEKS = 4
-_MIN_TRAINING_PHONES = 50
+_FORECAST_FIGURES = ("bytes", "records")
+_RIDGE = 10.0
 # ln(1 + x) of the largest 64-bit volume.
 _MAX_LOG_VOLUME = 43.7
 
@@ -52,57 +53,61 @@ def segment_subscribers(records: DataFrame, k: int = 5, seed: int = 0) -> DataFr
 
 
 def forecast_usage(records: DataFrame) -> DataFrame:
-    """Forecast each phone's volume in the latest seven days from the weeks before them.
+    """Forecast each phone's volume in the latest seven days from all weeks before them.
 
     Returns `(phone, last_week, actual, forecast)`. A ridge regression on logarithms learns to
-    predict the week before the latest from still earlier ones, and is then moved a week on. With
-    too little history to learn from, the forecast is the geometric mean of the recent weeks.
+    predict the week before the latest from still earlier ones, and is then moved a week on. It
+    is pulled towards the geometric mean of those weeks, so any number of phones can fit it.
     """
     today = records.agg(day_of(F.max("received_at"))).scalar()
     weeks_ago = F.col("weeks_ago")
-    weekly = [
-        sum_or_zero(F.when(weeks_ago == week, value)).alias(f"{figure}_{week}")
-        for figure, value in {"bytes": billable_volume(), "records": F.lit(1)}.items()
-        for week in range(_HISTORY_WEEKS + 2)
+    histories = [
+        sum_or_zero(F.when(weeks, F.log1p(figure))).alias(f"{figure}_{span}_{week}")
+        for figure in _FORECAST_FIGURES
+        for week in (1, 2)
+        for span, weeks in {"in": weeks_ago == week, "through": weeks_ago >= week}.items()
     ]
+    volumes = {"actual": 0, "last_week": 1}
     phones = measure(
         records.where(F.col("phone").isNotNull())
         .withColumn("weeks_ago", floor_div(F.datediff(today, day_of("received_at")), 7))
+        .groupBy("phone", "weeks_ago")
+        .agg(F.sum(billable_volume()).alias("bytes"), F.count("*").alias("records"))
         .groupBy("phone")
-        .agg(F.max(weeks_ago).alias("age"), *weekly)
+        .agg(
+            F.max(weeks_ago).alias("age"),
+            *(_in_week(week, "bytes").alias(name) for name, week in volumes.items()),
+            *histories,
+        )
         .where(F.col("age") >= 1),
         oldest=F.max("age"),
-        trainable=F.count_if(F.col("age") >= 2),
     )
     oldest = phones.totals.oldest or 1
-    features = _history_features(0, oldest)
-    log_forecast = features[0]
-    if phones.totals.trainable >= _MIN_TRAINING_PHONES:
-        examples = phones.frame.where(F.col("age") >= 2).select(
-            array_to_vector(F.array(*_history_features(1, oldest))).alias("features"),
-            F.log1p("bytes_1").alias("label"),
-        )
-        model = LinearRegression(regParam=0.05, solver="normal").fit(examples)
-        terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-        log_forecast = sum(terms, F.lit(model.intercept))
+    examples = phones.frame.where(F.col("age") >= 2)
+    weights = _ridge_weights(examples, _history_features(2, oldest), F.log1p("last_week"))
+    log_forecast = sum(map(mul, _history_features(1, oldest), weights))
     bounded = F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(_MAX_LOG_VOLUME))
-    return phones.frame.select(
-        "phone",
-        F.col("bytes_1").alias("last_week"),
-        F.col("bytes_0").alias("actual"),
-        F.expm1(bounded).alias("forecast"),
-    )
+    return phones.frame.select("phone", "last_week", "actual", F.expm1(bounded).alias("forecast"))
 
 
-def _history_features(week: int, oldest: int) -> list[Column]:
-    """What was known before `week`: mean and latest log volume, and the same of the records."""
-    history = range(week + 1, min(week + _HISTORY_WEEKS, oldest) + 1)
+def _in_week(week: int, figure: str) -> Column:
+    return sum_or_zero(F.when(F.col("weeks_ago") == week, F.col(figure)))
 
-    def mean_log(figure: str, weeks: Sequence[int]) -> Column:
-        return sum(F.log1p(f"{figure}_{n}") for n in weeks) / len(weeks)
 
-    spans = (history, history[:1])
-    return [mean_log(figure, span) for figure in ("bytes", "records") for span in spans]
+def _history_features(week: int, oldest: int) -> list[Column]:
+    """What was known after `week`: mean and latest log volume, the same of the records, and 1."""
+    weeks = max(oldest - week + 1, 1)
+    means = [F.col(f"{figure}_through_{week}") / weeks for figure in _FORECAST_FIGURES]
+    return [*means, *(F.col(f"{figure}_in_{week}") for figure in _FORECAST_FIGURES), F.lit(1.0)]
+
+
+def _ridge_weights(examples: DataFrame, features: Sequence[Column], label: Column) -> list[float]:
+    """Least squares, shrunk towards repeating the first feature. Fetches one row of sums."""
+    columns = [*features, label - features[0]]
+    sums = examples.agg(*(sum_or_zero(row * column) for row in features for column in columns))
+    moments = np.reshape(sums.first(), (len(features), len(columns)))
+    prior = np.eye(len(features))
+    return (prior[0] + np.linalg.solve(moments[:, :-1] + _RIDGE * prior, moments[:, -1])).tolist()
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
