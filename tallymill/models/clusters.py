@@ -2,120 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import sum_or_zero
 from tallymill.operators.vectors import UnitVectors, unit_vectors
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.lineage import materialize, measure
-from tallymill.plans.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# Words are hashed to this many features while searching, which fixes the size of the centres.
-FEATURES = 1 << 16
-
-Batches = Iterator[pa.RecordBatch]
+from tallymill.plans.lineage import Measured, measure
 
 
 def cluster_documents(counts: DataFrame, k: int = 12, epochs: int = 4, seed: int = 0) -> DataFrame:
     """Give each document with a non-zero TF-IDF vector a cluster: `(doc, cluster, similarity)`.
 
-    `similarity` is the exact cosine to the mean of the cluster's full, unhashed vectors.
+    `similarity` is the exact cosine to the mean of the cluster's vectors. The centres are a table
+    with a row per word and a column per cluster, so they grow with the vocabulary.
 
     Plain k-means stalls on sparse text: a document is held in its cluster by its own weight in
     the centre, and large clusters attract everything through common words. So the documents are
     halved, each half is assigned by the centres of the other, and the direction that all
-    centres share is removed from them. A step scans the vectors and shuffles only sums.
+    centres share is removed from them.
     """
-    vectors = unit_vectors(counts)
-    packed = materialize(_hashed_vectors(vectors.weights))
-    context = counts.sparkSession.sparkContext
-
-    directions = np.random.default_rng(seed).standard_normal((k, FEATURES), np.float32)
-    by_half = {}
+    vectors, names = unit_vectors(counts), [f"cluster_{number}" for number in range(k)]
+    halves = [vectors.weights.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == n) for n in (0, 1)]
+    at_random = {name: F.xxhash64(F.lit(seed), F.lit(name), "word_id") / 2.0**63 for name in names}
+    assigned = {0: _nearest(halves[0].withColumns(at_random), names)}
     for step in range(2 * epochs):
-        half = step % 2
-        by_half[half] = context.broadcast(directions)
-        members = packed.where(F.col("half") == half)
-        directions = _distinctive_directions(_cluster_sums(members, by_half[half]))
-    by_half[0] = context.broadcast(directions)
-
-    first, second = (
-        packed.where(F.col("half") == half).mapInArrow(
-            partial(_assign_batches, shared), "doc_id bigint, cluster int"
-        )
-        for half, shared in by_half.items()
-    )
-    return _with_similarity(first.union(second), vectors, k)
+        known, other = step % 2, 1 - step % 2
+        directions = _directions(lookup_join(halves[known], assigned[known], "doc_id"), names)
+        assigned[other] = _nearest(lookup_join(halves[other], directions, "word_id", "left"), names)
+    return _with_similarity(assigned[0].frame.union(assigned[1].frame), vectors, k)
 
 
-def _hashed_vectors(weights: DataFrame) -> DataFrame:
-    """One row per document with at most `FEATURES` entries. Unshared words link nothing."""
-    is_shared = F.col("is_shared")
-    feature = F.when(is_shared, F.pmod(F.hash("word_id"), F.lit(FEATURES))).otherwise(0)
-    return (
-        weights.groupBy("doc_id", feature.alias("feature"))
-        .agg(F.sum(F.when(is_shared, F.col("weight")).otherwise(0)).cast("float").alias("weight"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
-        .withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
-    )
+def _nearest(weights: DataFrame, directions: list[str]) -> Measured:
+    """`(doc_id, cluster)` from weights beside their words' directions. Unshared words link none."""
+    weight = F.when(F.col("is_shared"), F.col("weight"))
+    scores = F.array(*(sum_or_zero(weight * F.col(name)) for name in directions))
+    cluster = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+    return measure(weights.groupBy("doc_id").agg(cluster.alias("cluster")))
 
 
-def _cluster_sums(packed: DataFrame, directions: Broadcast) -> np.ndarray:
-    cells = (
-        packed.mapInArrow(partial(_sum_batches, directions), "cell bigint, weight double")
-        .groupBy("cell")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
+def _directions(members: DataFrame, names: list[str]) -> Measured:
+    """Each cluster's centre at length 1, less its part along the sum of all centres."""
+    weight, common = F.col("weight"), F.col("common")
+    sums = (sum_or_zero(F.when(F.col("cluster") == n, weight)) for n in range(len(names)))
+    centres = measure(
+        members.where("is_shared")
+        .groupBy("word_id")
+        .agg(F.sum(weight).alias("common"), *(it.alias(name) for it, name in zip(sums, names))),
+        **{f"{name}_squared": sum_or_zero(F.col(name) ** 2) for name in ["common", *names]},
+        **{f"{name}_along": sum_or_zero(F.col(name) * common) for name in names},
     )
-    sums = np.zeros(directions.value.shape)
-    sums.flat[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
-    return sums
-
-
-def _distinctive_directions(sums: np.ndarray) -> np.ndarray:
-    def unit(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
-
-    centres, common = unit(sums), unit(sums.sum(axis=0))
-    return (centres - np.outer(centres @ common, common)).astype(np.float32)
-
-
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and weight of every entry in a batch of documents."""
-    features, weights = pc.list_flatten(batch["entries"]).flatten()
-    rows = pc.list_parent_indices(batch["entries"])
-    return rows.to_numpy(), features.to_numpy(), weights.to_numpy()
-
-
-def _nearest(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
-    rows, features, weights = _entries(batch)
-    scores = [np.bincount(rows, weights * one[features], len(batch)) for one in directions]
-    return np.argmax(scores, axis=0).astype(np.int32)
-
-
-def _sum_batches(directions: Broadcast, batches: Batches) -> Batches:
-    sums = np.zeros(directions.value.size)
-    for batch in batches:
-        rows, features, weights = _entries(batch)
-        np.add.at(sums, _nearest(batch, directions.value)[rows] * FEATURES + features, weights)
-    cells = np.flatnonzero(sums)
-    yield pa.record_batch({"cell": cells, "weight": sums[cells]})
 
+    def direction(name: str) -> Column:
+        along = centres.totals[f"{name}_along"] / (centres.totals.common_squared or 1)
+        return (F.col(name) - along * common) / (centres.totals[f"{name}_squared"] or 1) ** 0.5
 
-def _assign_batches(directions: Broadcast, batches: Batches) -> Batches:
-    for batch in batches:
-        clusters = _nearest(batch, directions.value)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "cluster": clusters})
+    directions = centres.frame.select("word_id", *(direction(name).alias(name) for name in names))
+    return centres.narrowed_to(directions)
 
 
 def _with_similarity(assignments: DataFrame, vectors: UnitVectors, k: int) -> DataFrame:

@@ -1,69 +1,74 @@
 """Assigning genres to documents with multinomial naive Bayes.
 
-The model is a table with one row per word, so the vocabulary needs no limit and no hashing.
+The model is a table with one row per word and genre that uses it, so neither needs a limit.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import sum_or_zero
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
 
-# The model has a column per genre; more than this means that `genre` is not a label.
-MAX_GENRES = 1000
-
 
 def classify_genres(counts: DataFrame, documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Predict a genre for each distinct `doc` of `documents`: `(doc, trained, predicted_genre)`.
 
     Learns, with add-one smoothing, from the documents whose `(doc, genre, holdout)` catalogue
-    row has a genre and is not held out. The term counts are scanned twice.
+    row has a genre and is not held out. The term counts are scanned several times.
     """
     labels = catalogue.where(~F.col("holdout")).select("doc", "genre")
     labelled = measure(documents.join(labels, "doc", "left"))
     training = labelled.frame.where(F.col("genre").isNotNull())
     trained = F.col("genre").isNotNull().alias("trained")
 
-    sizes = dict(training.groupBy("genre").count().take(MAX_GENRES + 1))
-    if len(sizes) > MAX_GENRES:
-        raise ValueError(f"the catalogue has more than {MAX_GENRES} genres")
-    if not sizes:
-        unknown = F.lit(None).cast("string").alias("predicted_genre")
-        return labelled.frame.select("doc", trained, unknown)
-    columns = {f"genre_{number}": genre for number, genre in enumerate(sorted(sizes))}
-
-    count = F.col("count")
-    uses = [
-        sum_or_zero(F.when(F.col("genre") == genre, count)).alias(column)
-        for column, genre in columns.items()
-    ]
     model = measure(
-        lookup_join(counts, labelled.narrowed_to(training), "doc").groupBy("word").agg(*uses),
-        **{column: sum_or_zero(column) for column in columns},
+        lookup_join(counts, labelled.narrowed_to(training), "doc")
+        .groupBy("word", "genre")
+        .agg(F.sum("count").alias("uses")),
+        words=F.count_distinct("word"),
     )
-    likelihoods = model.frame.select(
-        "word", *(F.ln((F.col(c) + 1) / (model.totals[c] + model.rows)).alias(c) for c in columns)
+    # Every known word costs a genre the same, less what the genre's own uses of it give back.
+    word_cost = F.ln(F.coalesce("uses", F.lit(0)) + max(model.totals.words, 1)).alias("word_cost")
+    genres = measure(
+        training.groupBy("genre")
+        .agg(F.ln(F.count("*")).alias("prior"))
+        .join(model.frame.groupBy("genre").agg(F.sum("uses").alias("uses")), "genre", "left")
+        .select("genre", F.struct(word_cost, "prior", "genre").alias("terms"))
     )
+    known = lookup_join(counts, model, "word", "left_semi").groupBy("doc")
+    lengths = measure(known.agg(F.sum("count").alias("length")))
     evidence = (
-        lookup_join(counts, model.narrowed_to(likelihoods), "word")
-        .groupBy("doc")
-        .agg(*(F.sum(count * F.col(column)).alias(column) for column in columns))
+        lookup_join(counts, model, "word")
+        .groupBy("doc", "genre")
+        .agg(F.sum(F.col("count") * F.log1p("uses")).alias("evidence"))
     )
-    posteriors = [
-        F.struct(
-            (F.coalesce(column, F.lit(0.0)) + math.log(sizes[genre])).alias("score"),
-            F.lit(genre).alias("genre"),
-        )
-        for column, genre in columns.items()
-    ]
-    return labelled.frame.join(evidence, "doc", "left").select(
-        "doc", trained, F.array_max(F.array(*posteriors))["genre"].alias("predicted_genre")
+    matched = (
+        lookup_join(lookup_join(evidence, genres, "genre"), lengths, "doc")
+        .groupBy("doc", "length")
+        .agg(F.max(_posterior(F.col("terms"), F.col("evidence"))).alias("matched"))
     )
+    unmatched = F.array_max(F.transform("contenders", lambda terms: _posterior(terms, 0)))
+    return (
+        labelled.frame.join(matched, "doc", "left")
+        .withColumn("contenders", _contenders(genres.frame))
+        .select("doc", trained, F.greatest("matched", unmatched)["genre"].alias("predicted_genre"))
+    )
+
+
+def _posterior(terms: Column, evidence: Column | int) -> Column:
+    score = terms["prior"] - F.coalesce("length", F.lit(0)) * terms["word_cost"] + evidence
+    return F.struct(score.alias("score"), terms["genre"].alias("genre"))
+
+
+def _contenders(genres: DataFrame) -> Column:
+    """The genres that can win without sharing a word: the cheapest of each number of documents.
+
+    `n` documents allow fewer than `sqrt(2 * n)` different numbers, which bounds this array.
+    """
+    cheapest = genres.groupBy("terms.prior").agg(F.min("terms").alias("terms"))
+    return cheapest.agg(F.collect_list("terms")).scalar()
 
 
 def holdout_accuracy(predictions: DataFrame, catalogue: DataFrame) -> DataFrame:
