@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import sum_or_zero
 from tallymill.operators.vectors import UnitVectors, unit_vectors
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize, measure
@@ -15,12 +15,15 @@ from tallymill.plans.ordering import top_k
 
 logger = logging.getLogger(__name__)
 
-_AUDITED_DOCUMENTS = 64
+_FIRST_AUDIT = 64
+_STANDARD_ERRORS = 3
+# An estimate this far above the bound is worth a larger audit rather than a wider search.
+_PROMISING = 0.02
 _CENTRAL_DOCUMENTS = 6
 
 
 def related_documents(
-    counts: DataFrame, k: int = 5, *, min_share: float = 0.89, breadth: int = 16
+    counts: DataFrame, k: int = 5, *, min_share: float = 0.85, breadth: int = 16
 ) -> DataFrame:
     """For each document, `k` others with similar word use: `(doc, place, other_doc, similarity)`.
 
@@ -28,34 +31,70 @@ def related_documents(
     approximate. Candidates are the heaviest users of a document's own best words, `breadth` of
     each, and the few documents that resemble the whole corpus.
 
-    The result is audited against an exact search for a fixed number of documents. Until their
-    neighbours reach `min_share` of the best possible summed similarity, `breadth` is doubled,
-    which in the limit is the exact search.
+    An exact search for a sample of the documents audits the result. Until it shows, by three
+    standard errors, that the neighbours reach `min_share` of the best possible summed similarity,
+    `breadth` is doubled, which in the limit is the exact search. No pair is scored twice, and a
+    document is searched again only while what it has not seen could still change its best `k`.
     """
     if not 0 <= min_share < 1:
         raise ValueError("min_share must be at least 0 and below 1")
     vectors = unit_vectors(counts)
     weights = vectors.weights.where("is_shared").drop("is_shared")
-
-    audited = _ids(vectors.documents.frame.orderBy(F.xxhash64("doc")), _AUDITED_DOCUMENTS)
-    exact = _best(_similarities_to(weights, audited), "other_id", "doc_id", k)
-    attainable = exact.agg(sum_or_zero("similarity")).first()[0]
-    central = materialize(_similarities_to(weights, _most_central(weights)))
-
-    audited_sum = sum_or_zero(F.when(F.col("doc_id").isin(audited), F.col("similarity")))
+    audit = _Audit(vectors, weights, k)
+    scored, searching = materialize(_similarities_to(weights, _most_central(weights))), weights
     while True:
-        scored = _cosines(_candidate_pairs(weights, breadth), vectors, weights).union(central)
+        pairs, bounds = _candidate_pairs(searching, weights, breadth)
+        fresh = pairs.join(scored, ["doc_id", "other_id"], "left_anti")
+        scored = scored.union(materialize(_cosines(fresh, vectors, weights)))
         distinct = scored.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
-        best = measure(_best(distinct, "doc_id", "other_id", k), audited_sum=audited_sum)
-        share = best.totals.audited_sum / attainable if attainable else 1.0
-        logger.info("breadth %d reaches %.3f of the attainable similarity", breadth, share)
-        if share >= min_share:
+        best = materialize(_best(distinct, "doc_id", "other_id", k))
+        if audit.confirms(best, min_share):
             break
-        breadth *= 2
-    named = vectors.named(vectors.named(best.frame, "doc_id", "doc"), "other_id", "other_doc")
+        last = best.where(F.col("place") == k).join(bounds, "doc_id")
+        settled = last.where(F.col("similarity") >= F.col("unseen")).select("doc_id")
+        searching, breadth = lookup_join(searching, settled, "doc_id", "left_anti"), 2 * breadth
+    named = vectors.named(vectors.named(best, "doc_id", "doc"), "other_id", "other_doc")
     return named.select("doc", "place", "other_doc", "similarity")
 
 
+class _Audit:
+    """The best attainable sums of a sample that grows until it can tell, whatever the corpus."""
+
+    def __init__(self, vectors: UnitVectors, weights: DataFrame, k: int) -> None:
+        self._documents, self._weights, self._k = vectors.documents, weights, k
+        self._attainable: dict[int, float] = {}
+        self._grow_to(_FIRST_AUDIT)
+
+    def confirms(self, best: DataFrame, min_share: float) -> bool:
+        while True:
+            share, error = self._estimate(best)
+            logger.info("%d documents reach %.3f +- %.3f", len(self._attainable), share, error)
+            if share - _STANDARD_ERRORS * error >= min_share:
+                return True
+            if share < min_share + _PROMISING:
+                return False
+            self._grow_to(4 * len(self._attainable))
+
+    def _grow_to(self, size: int) -> None:
+        sample = _ids(self._documents.frame.orderBy(F.xxhash64("doc")), size)
+        added = [doc_id for doc_id in sample if doc_id not in self._attainable]
+        exact = _best(_similarities_to(self._weights, added), "other_id", "doc_id", self._k)
+        sums = dict(exact.groupBy("other_id").sum("similarity").collect())
+        self._attainable |= {doc_id: sums.get(doc_id, 0.0) for doc_id in added}
+
+    def _estimate(self, best: DataFrame) -> tuple[float, float]:
+        """The share reached and its standard error, which is 0 once all documents are audited."""
+        attainable = np.array(list(self._attainable.values()))
+        if not attainable.any():
+            return 1.0, float(len(attainable) < self._documents.rows)
+        audited = best.where(f"doc_id IN ({', '.join(map(str, self._attainable))})")
+        sums = dict(audited.groupBy("doc_id").sum("similarity").collect())
+        reached = np.array([sums.get(doc_id, 0.0) for doc_id in self._attainable])
+        share, unaudited = reached.sum() / attainable.sum(), 1 - len(reached) / self._documents.rows
+        spread = np.linalg.norm(reached - share * attainable)
+        return share, spread * np.sqrt(unaudited) / attainable.sum()
+
+
 def _best(pairs: DataFrame, per: str, partner: str, k: int) -> DataFrame:
     return top_k(pairs, [per], [F.desc("similarity"), partner], k)
 
@@ -95,12 +134,29 @@ def _most_central(weights: DataFrame) -> list[int]:
     return _ids(scores.orderBy(F.desc("closeness")), _CENTRAL_DOCUMENTS)
 
 
-def _candidate_pairs(weights: DataFrame, breadth: int) -> DataFrame:
-    """Up to `breadth` partners per document, judged by the best words that they share."""
-    keywords = top_k(weights, ["doc_id"], [F.desc("weight"), "word_id"], breadth).drop("place")
-    champions = top_k(weights, ["word_id"], [F.desc("weight"), "doc_id"], breadth)
-    partial = _dot_products(lookup_join(keywords, _as_other(champions), "word_id"))
-    return _best(partial, "doc_id", "other_id", breadth).select("doc_id", "other_id")
+def _candidate_pairs(
+    searching: DataFrame, weights: DataFrame, breadth: int
+) -> tuple[DataFrame, DataFrame]:
+    """Up to `breadth` partners per document, judged by the best words that they share.
+
+    Also returns, as `unseen`, a similarity that no other partner can exceed: the partial score
+    of the last candidate, plus the length of the weights whose users were not all looked at.
+    """
+    keywords = top_k(searching, ["doc_id"], [F.desc("weight"), "word_id"], breadth).drop("place")
+    champions = measure(top_k(weights, ["word_id"], [F.desc("weight"), "doc_id"], breadth))
+    users = champions.narrowed_to(_as_other(champions.frame))
+    partial = _dot_products(lookup_join(keywords, users, "word_id"))
+    candidates = materialize(_best(partial, "doc_id", "other_id", breadth))
+
+    is_last = F.col("place") == breadth
+    cut_lists = champions.narrowed_to(champions.frame.where(is_last))
+    exhausted = lookup_join(keywords, cut_lists, "word_id", "left_anti")
+    squares = searching.select("doc_id", F.col("weight") ** 2, F.lit(0.0))
+    squares = squares.union(exhausted.select("doc_id", -(F.col("weight") ** 2), F.lit(0.0)))
+    parts = squares.union(candidates.where(is_last).select("doc_id", F.lit(0.0), "similarity"))
+    unseen = (F.sqrt(F.abs(F.sum("square"))) + F.sum("partial")).alias("unseen")
+    bounds = parts.toDF("doc_id", "square", "partial").groupBy("doc_id").agg(unseen)
+    return candidates.select("doc_id", "other_id"), bounds
 
 
 def _cosines(pairs: DataFrame, vectors: UnitVectors, weights: DataFrame) -> DataFrame:
