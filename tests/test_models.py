@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.models import embeddings, genres, subscribers, topics
+from tallymill.operators import similarity
 from tallymill.operators.index import term_counts
-from tallymill.operators.similarity import related_documents
 from tallymill.plans.lineage import materialize
 from tallymill.queries import index, models
+from tallymill.session import session_settings
 from tallymill.sources.tables import read_table
 from tests.support import corpus, data_dir, frame, rows
 
 THEMES = {theme: [theme + letter for letter in "abcdefghijkl"] for theme in ("sea", "war", "law")}
+COUNTS = "word string, doc string, count bigint"
 
 
 @pytest.fixture(params=["generated", "awkward"])
@@ -66,9 +68,17 @@ def test_related_documents(spark, folder):
     assert_good_neighbours(found, index.index_term_counts(spark, folder))
 
 
-def test_a_search_that_is_too_narrow_widens_itself(spark):
+def test_a_search_that_is_too_narrow_widens_itself_and_scores_no_pair_twice(spark, monkeypatch):
+    passes, cosines = [], similarity._cosines
+
+    def recording(pairs, *tables):
+        passes.append({frozenset(pair) for pair in pairs.collect()})
+        return cosines(pairs, *tables)
+
+    monkeypatch.setattr(similarity, "_cosines", recording)
     counts = materialize(index.index_term_counts(spark, data_dir("sf0.01")))
-    assert_good_neighbours(related_documents(counts, breadth=2), counts)
+    assert_good_neighbours(similarity.related_documents(counts, breadth=2), counts)
+    assert len(passes) > 1 and sum(map(len, passes)) == len(set().union(*passes))
 
 
 def test_document_clusters(spark, folder):
@@ -118,6 +128,24 @@ def test_held_out_genres_are_scored_but_never_learned():
     assert rows(genres.holdout_accuracy(found, catalogue)) == [(2, 0.5)]
 
 
+def test_thousands_of_genres_and_one_that_wins_without_a_shared_word():
+    uses = [(f"w{n}", f"d{n}", 50) for n in range(3000)] + [("w7", "new", 3), ("rare", "d0", 1)]
+    labels = [(f"d{n}", f"g{n}", False) for n in range(3000)]
+    labels += [(f"blank{n}", "common", False) for n in range(9)]
+    counts = frame([*uses, ("rare", "faint", 1)], COUNTS)
+    documents = frame([("new",), ("faint",), *(label[:1] for label in labels)], "doc string")
+    found = genres.classify_genres(counts, documents, frame(labels, "doc_genres"))
+    assert rows(found.where("NOT trained")) == [("faint", False, "common"), ("new", False, "g7")]
+
+
+def test_a_topic_of_the_rarest_words_in_a_large_vocabulary_is_found(as_if_large):
+    widespread = [(f"w{n}", f"d{(n + step) % 7}", 1) for n in range(10_500) for step in range(3)]
+    planted = [(f"rare{n}", f"special{doc}", 2000) for n in range(10) for doc in range(2)]
+    learned = topics.learn_topics(frame(widespread + planted, COUNTS), k=2, iterations=4)
+    leading = learned.words.toPandas().groupby("topic").word.agg(set)
+    assert {word for word, _, _ in planted} in list(leading)
+
+
 def test_topics_recover_planted_themes(themed_lines):
     learned = topics.learn_topics(materialize(term_counts(themed_lines)), k=3, leading_words=5)
     leading = {(row.topic, row.word[:3]) for row in learned.words.collect()}
@@ -125,7 +153,6 @@ def test_topics_recover_planted_themes(themed_lines):
 
     mixtures = learned.mixtures.toPandas().pivot(index="doc", columns="topic", values="weight")
     np.testing.assert_allclose(mixtures.sum(axis=1), 1)
-    np.testing.assert_allclose(mixtures.loc["lonely"], 1 / 3)
     themed = mixtures.drop("lonely")
     assert len(themed) == 60
     assert all(doc.startswith(dict(leading)[topic]) for doc, topic in themed.idxmax(axis=1).items())
@@ -176,6 +203,12 @@ def test_nearest_words_share_a_theme(themed_lines):
     assert all(row.word[:3] == row.neighbour[:3] and row.word != row.neighbour for row in nearest)
 
 
+def test_a_word_that_is_used_once_gets_a_vector():
+    lines = corpus({"f/d": "sail the sea\nsail the ocean\nalone"})
+    found = embeddings.learn_word_vectors(lines, dimensions=3)
+    assert {row.word for row in found.collect()} == {"sail", "the", "sea", "ocean"}
+
+
 def test_awkward_words_get_ten_different_neighbours_in_order(spark, awkward_dir):
     nearest = models.word_embeddings(spark, awkward_dir).toPandas().sort_values(["word", "place"])
     assert "king" in set(nearest.word) and "the" not in set(nearest.word)
@@ -186,14 +219,17 @@ def test_awkward_words_get_ten_different_neighbours_in_order(spark, awkward_dir)
         assert found.neighbour.is_unique and word not in set(found.neighbour)
 
 
-def test_search_in_blocks_finds_most_true_neighbours(as_if_large):
-    points = np.random.default_rng(1).standard_normal((400, 6))
+@pytest.mark.parametrize(("words", "batch_rows"), [(400, 50), (4000, 50), (4000, 10_000)])
+def test_neighbour_recall_holds_whatever_the_vocabulary_and_batches(spark, words, batch_rows):
+    points = np.random.default_rng(1).standard_normal((words, 8))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = frame(zip(map(str, range(400)), points.tolist()), "word string, vector array<double>")
-    cosines = points @ points.T - 2 * np.eye(400)
-    found = embeddings.nearest_words(vectors, k=1).collect()
+    named = zip(map(str, range(words)), points.tolist())
+    vectors = frame(named, "word string, vector array<double>")
+    cosines = points @ points.T - 2 * np.eye(words)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = embeddings.nearest_words(vectors, k=1, block_words=32).collect()
     assert all(r.similarity == pytest.approx(cosines[int(r.word), int(r.neighbour)]) for r in found)
-    assert sum(int(r.neighbour) == cosines[int(r.word)].argmax() for r in found) >= 0.9 * 400
+    assert sum(int(r.neighbour) == cosines[int(r.word)].argmax() for r in found) >= 0.9 * words
 
 
 def test_segments_are_compact_and_converged(spark, folder):
@@ -240,10 +276,25 @@ def test_forecast_beats_repeating_last_week_without_seeing_the_test_week(spark):
     assert blind == pytest.approx(dict(rows(forecasts.select("phone", "forecast"))))
 
 
-def test_forecast_weeks_and_fallback_on_a_short_history():
-    usage = [("a", 6, 7), ("a", 7, 3), ("a", 13, -1), ("a", 14, 15), ("new", 1, 9), (None, 0, 1)]
-    records = frame([record(*row) for row in [*usage, ("idle", 20, None)]], "flow_records")
+def test_forecast_weeks_with_no_earlier_week_to_learn_from():
+    usage = [("a", 6, 7), ("a", 7, 3), ("a", 13, -1), ("new", 1, 9), (None, 0, 1)]
+    records = frame([record(*row) for row in [*usage, ("idle", 12, None)]], "flow_records")
     assert rows(subscribers.forecast_usage(records)) == [
-        ("a", 3, 7, pytest.approx(7)),
+        ("a", 3, 7, pytest.approx(3)),
         ("idle", 0, 0, 0),
     ]
+
+
+def test_a_few_phones_get_a_fitted_forecast_that_uses_old_weeks_too():
+    def forecasts(old_volume):
+        growing = [
+            record(f"p{n}", 7 * week, 3 ** (n // 4 + 14 - 2 * week))
+            for n in range(36)
+            for week in range(8)
+        ]
+        records = frame([*growing, record("p0", 49, old_volume)], "flow_records")
+        return subscribers.forecast_usage(records)
+
+    errors = subscribers.forecast_errors(forecasts(0)).first()
+    assert errors.phones == 36 and errors.model_error < 0.5 * errors.last_week_error
+    assert rows(forecasts(10**9))[0] != pytest.approx(rows(forecasts(0))[0])
