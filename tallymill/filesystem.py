@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 PathLike = str | os.PathLike
 Paths = PathLike | Sequence[PathLike]
 
+# The JVM class by which Spark resolves a path.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several, as a list of strings."""
@@ -25,20 +28,17 @@ def path_list(paths: Paths) -> list[str]:
 
 
 def scanned_files(frame: DataFrame) -> list[str]:
-    """`inputFiles`, percent-decoded and fetched in one call rather than one per file."""
-    join = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
-    return [unquote(uri) for uri in join("\n", frame._jdf.inputFiles()).split("\n") if uri]
+    """The paths that `frame` reads, not percent-encoded."""
+    return [unquote(uri) for uri in frame.inputFiles()]
 
 
 class Location:
     """A path or glob on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: PathLike) -> None:
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._new_path = getattr(spark._jvm, _PATH_CLASS)
         given = self._new_path(os.fspath(path))
-        self._system = given.getFileSystem(self._settings)
+        self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(given)
 
     def __str__(self) -> str:
@@ -60,17 +60,6 @@ class Location:
         statuses = self._system.globStatus(self._path) or []
         return [status.getPath().toString() for status in statuses]
 
-    def last_match(self) -> str | None:
-        """The last of `matches`, without fetching the others from the JVM."""
-        statuses = self._system.globStatus(self._path)
-        return statuses[-1].getPath().toString() if statuses else None
-
-    def parquet_row_groups(self) -> int:
-        parquet = self._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._settings)
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
-
     def remove(self) -> None:
         """Delete a file or a whole folder. Only for paths that the running job made up itself."""
         self._system.delete(self._path, True)

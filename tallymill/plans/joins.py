@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.lineage import Measured, measure
 from tallymill.plans.tasks import merge_group, shuffle_partitions
+from tallymill.session import byte_setting
 
 _DEFAULT_LIMIT = "48m"
 _SALT = "_salt"
 _MAX_HOT_KEYS = 2000
 _SKETCH_COUNTERS = 20_000
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -26,9 +25,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     This is `spark.sql.autoBroadcastJoinThreshold` if the session sets it. Spark's own default
     is low because it must allow for wrong estimates, which a measured table need not.
     """
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_LIMIT).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(number) * _BYTE_UNITS[unit]
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold", _DEFAULT_LIMIT)
 
 
 def fits_broadcast(table: Measured) -> bool:

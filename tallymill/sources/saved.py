@@ -5,33 +5,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.filesystem import Paths, path_list
+from tallymill.filesystem import PathLike, Paths, path_list
 from tallymill.functions.columns import evaluated_once
-from tallymill.functions.layouts import TAB, after_first, after_last, before_first, before_last
+from tallymill.functions.layouts import (
+    ARROW,
+    TAB,
+    after_first,
+    after_last,
+    before_first,
+    before_last,
+)
 from tallymill.functions.numbers import parse_long
 from tallymill.operators.saved_counts import parse_term_lines
 from tallymill.operators.validation import keep_good
 from tallymill.sources.text import lines_of_text_scan, number_lines, scan_text
+from tallymill.sources.trees import read_tree_lines
 
 
-def read_word_counts(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`(word, count)`. A word may hold tabs, so each line divides at its last one."""
-    return _lines(spark, paths).select(
+def read_word_counts(spark: SparkSession, path: PathLike) -> DataFrame:
+    """`(word, count)`. A word may hold tabs, so each line divides at its last one.
+
+    It may also start with U+FEFF, which Spark's text reader would drop from a file's first line.
+    """
+    return read_tree_lines(spark, path, numbered=False, keep_mark=True).select(
         before_last("text", TAB).alias("word"), _number(after_last("text", TAB)).alias("count")
     )
 
 
 def read_ranking(spark: SparkSession, paths: Paths) -> DataFrame:
     """`(place, count, word)`, where `place` is the line's number in the whole ranking."""
-    return number_lines(scan_text(spark, paths), per_folder=True).select(
+    return number_lines(scan_text(spark, paths)).select(
         F.col("line_no").alias("place"),
         _number(before_first("text", TAB)).alias("count"),
         after_first("text", TAB).alias("word"),
     )
 
 
-def read_term_counts(spark: SparkSession, paths: Paths, *, lenient: bool = False) -> DataFrame:
-    """`(word, doc, count)`. A bad line fails the job, or is dropped if `lenient`."""
+def read_term_counts(spark: SparkSession, paths: Paths) -> DataFrame:
+    """`(word, doc, count)` as this library writes them. A name may hold tabs and arrows."""
+    key = before_last("text", TAB)
+    return _lines(spark, paths).select(
+        before_first(key, ARROW).alias("word"),
+        after_first(key, ARROW).alias("doc"),
+        _number(after_last("text", TAB)).alias("count"),
+    )
+
+
+def read_saved_runs(spark: SparkSession, paths: Paths, *, lenient: bool = False) -> DataFrame:
+    """`(word, doc, count)` from any earlier run, whose lines may have further fields.
+
+    A bad line fails the job, or is dropped if `lenient`.
+    """
     lines = _lines(spark, paths).select(F.col("text").alias("line"))
     return keep_good(parse_term_lines(lines), lenient=lenient).select("word", "doc", "count")
 

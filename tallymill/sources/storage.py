@@ -8,13 +8,17 @@ from __future__ import annotations
 import gzip
 import io
 import posixpath
+import re
 import uuid
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 from tallymill.plans.tasks import ship_with_tasks
@@ -37,6 +41,7 @@ LINE_SCHEMA = pa.schema({"path": pa.string(), "line_no": pa.int64(), "text": pa.
 
 _BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LINE_END = re.compile(rb"\r\n?|\n")
 _BATCH_ROWS = 10_000
 _BUFFER_BYTES = 1 << 20
 _BATCH_CHARACTERS = 16 << 20
@@ -67,26 +72,47 @@ def publish_file(root: str, path: str, pieces: Iterable[bytes]) -> None:
     folder = posixpath.dirname(prefix + path)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        for piece in pieces:
-            stream.write(piece)
+    stream = system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            for piece in pieces:
+                stream.write(piece)
+    except BaseException:
+        system.delete_file(draft)
+        raise
     system.move(draft, prefix + path)
 
 
+def read_parts(root: str) -> Iterator[bytes]:
+    """Stream the part files of one output in order; their numbers grow a digit at 100,000."""
+    system, prefix = open_storage(root)
+    names = [info.base_name for info in system.get_file_info(fs.FileSelector(prefix))]
+    for name in sorted(sorted(name for name in names if name.startswith("part-")), key=len):
+        with system.open_input_stream(prefix + name, compression=None) as stream:
+            while piece := stream.read(_BUFFER_BYTES):
+                yield piece
+
+
 def walk_folders(root: str, budget: int, folders: Batches) -> Batches:
-    """List up to `budget` folders from each given one down; mark the rest as `unlisted`."""
+    """List up to `budget` folders from each given one down; mark the rest as `unlisted`.
+
+    A given path that is a file is listed as itself.
+    """
     system, prefix = open_storage(root)
 
+    def children(folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        for info in system.get_file_info(fs.FileSelector(prefix + folder)):
+            yield f"{folder}/{info.base_name}" if folder else info.base_name, info
+
     def entries_below(start: str) -> Iterator[dict]:
-        queue, queued = deque([start]), 1
+        itself = system.get_file_info(prefix + start)
+        queue, queued = deque([[(start, itself)] if itself.is_file else children(start)]), 1
         while queue:
-            folder = queue.popleft()
-            for info in system.get_file_info(fs.FileSelector(prefix + folder)):
-                path = f"{folder}/{info.base_name}" if folder else info.base_name
+            for path, info in queue.popleft():
                 is_folder = info.type == fs.FileType.Directory
                 descend = is_folder and queued < budget
                 if descend:
-                    queue.append(path)
+                    queue.append(children(path))
                     queued += 1
                 if is_folder or info.is_file:
                     yield {
@@ -118,28 +144,69 @@ def read_texts(root: str, files: Batches) -> Batches:
     return _in_batches(texts(), TEXT_SCHEMA)
 
 
-def unpack_lines(archives: Batches) -> Batches:
-    """Stream the numbered lines of `(path, content)` gzip files; a broken file gives none."""
+def count_lines(root: str, splits: Batches) -> Batches:
+    """Add to each `(path, start, end)` the number of `lines` that start in that range."""
+    system, prefix = open_storage(root)
+    for batch in splits:
+        counts = [
+            sum(map(len, _lines(system, prefix + split["path"], split["start"], split["end"])))
+            for split in batch.to_pylist()
+        ]
+        yield batch.append_column("lines", pa.array(counts, pa.int64()))
+
+
+def read_splits(root: str, keep_mark: bool, splits: Batches) -> Batches:
+    """Stream the numbered lines that start in each `(path, start, end, lines_before)`.
+
+    A gzip file must come as one split, and gives no lines if it is broken.
+    """
+    system, prefix = open_storage(root)
+
+    def numbered(path: str, start: int, end: int, lines_before: int) -> Batches:
+        for lines in _lines(system, prefix + path, start, end, keep_mark):
+            numbers = lines_before + 1 + np.arange(len(lines))
+            yield pa.record_batch([pa.repeat(path, len(lines)), numbers, lines], LINE_SCHEMA)
+            lines_before += len(lines)
+
+    return (lines for batch in splits for split in batch.to_pylist() for lines in numbered(**split))
+
+
+def _lines(
+    system: fs.FileSystem, path: str, start: int, end: int, keep_mark: bool = False
+) -> Iterator[pa.Array]:
+    dropped = "" if start or keep_mark else _BYTE_ORDER_MARK
+    with system.open_input_file(path) as file:
+        if not path.endswith(GZIP_SUFFIX):
+            first = _next_line_start(file, start)
+            stream = file.get_stream(first, _next_line_start(file, end) - first)
+            yield from _decoded_lines(stream, dropped)
+        elif _is_intact(file.get_stream(0, end)):
+            yield from _decoded_lines(gzip.open(file.get_stream(0, end)), dropped)
+
+
+def _next_line_start(file: pa.NativeFile, position: int) -> int:
+    """The first place from `position` on where a line starts or the file ends."""
+    while 0 < position < file.size():
+        ahead = file.read_at(io.DEFAULT_BUFFER_SIZE + 1, position - 1)
+        found = _LINE_END.search(ahead)
+        # The extra byte shows whether a line feed follows a carriage return at the very end.
+        if found and found.start() < io.DEFAULT_BUFFER_SIZE:
+            return position - 1 + found.end()
+        position += io.DEFAULT_BUFFER_SIZE
+    return min(position, file.size())
 
-    def lines() -> Iterator[dict]:
-        for archive in (row for batch in archives for row in batch.to_pylist()):
-            if not _is_intact(archive["content"]):
-                continue
-            packed = io.BytesIO(archive["content"])
-            with gzip.open(packed, "rt", encoding="utf-8", errors="replace") as reader:
-                for line_no, line in enumerate(reader, start=1):
-                    line = line.removeprefix(_BYTE_ORDER_MARK) if line_no == 1 else line
-                    if line:
-                        text = line.removesuffix("\n")
-                        yield {"path": archive["path"], "line_no": line_no, "text": text}
 
-    return _in_batches(lines(), LINE_SCHEMA)
+def _decoded_lines(stream: BinaryIO, dropped: str) -> Iterator[pa.Array]:
+    reader = io.TextIOWrapper(io.BufferedReader(stream), encoding="utf-8", errors="replace")
+    while text := (reader.read(_BUFFER_BYTES) + reader.readline()).removeprefix(dropped):
+        yield pc.split_pattern(pa.array([text.removesuffix("\n")]), "\n").flatten()
+        dropped = ""
 
 
-def _is_intact(archive: bytes) -> bool:
+def _is_intact(archive: BinaryIO) -> bool:
     try:
-        with gzip.open(io.BytesIO(archive)) as reader:
-            while reader.read(1 << 20):
+        with gzip.open(archive) as reader:
+            while reader.read(_BUFFER_BYTES):
                 pass
     except _BROKEN_GZIP:
         return False

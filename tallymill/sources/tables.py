@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.filesystem import Location, PathLike
+from tallymill.filesystem import PathLike
 
 SCHEMAS = {
     "corpus_lines": "line_id bigint, folder string, doc string, text string",
@@ -31,31 +31,10 @@ SCHEMAS = {
 # The list in `stop_lists` that applies to the inverted index.
 INDEX_STOP_LIST = "stopword.txt"
 
-# Tables whose rows are costly to tokenize, and the id by which to spread each over the cores.
-_TEXT_TABLE_IDS = {"corpus_lines": "line_id", "documents": "doc_id"}
-# Rows stay together in runs of 2**7 ids, so that counts still combine before a shuffle.
-_RUN_BITS = 7
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files.
-
-    A text table in one file too small or too coarse to occupy every core is spread first.
-    Larger tables are read as they lie, without a shuffle.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_TABLE_IDS and _leaves_cores_idle(Location(spark, path), cores):
-        return table.repartition(cores, F.shiftright(_TEXT_TABLE_IDS[name], _RUN_BITS))
-    return table
-
-
-def _leaves_cores_idle(table: Location, cores: int) -> bool:
-    if not table.is_file():
-        return False
-    return table.size() < cores * _SMALLEST_SPLIT_BYTES or table.parquet_row_groups() < cores
+    """Read `<data_dir>/<name>.parquet`, a file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_stop_list(

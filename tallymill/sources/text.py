@@ -20,8 +20,8 @@ STRICT_RECURSIVE_READ = {
 # Spark's text reader takes longer to set up than to read a file below this size, and its tasks
 # queue for that step. Reading such files whole is several times faster.
 _SMALL_FILE_BYTES = 256 << 10
-# The suffixes by which Spark and Hadoop recognize compressed text.
-_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)$"
+# The suffixes by which Spark recognizes compressed text.
+COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)$"
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n?|\n)?"
 
 
@@ -51,7 +51,7 @@ def without_hidden_files(scan: DataFrame) -> DataFrame:
 def is_small_plain_file() -> Column:
     """A filter for either scan, which Spark applies to the listing before opening any file."""
     is_small = F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
-    return is_small & ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    return is_small & ~F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
 
 
 def lines_of_text_scan(scan: DataFrame) -> DataFrame:
@@ -60,14 +60,10 @@ def lines_of_text_scan(scan: DataFrame) -> DataFrame:
 
 
 def lines_of_file_scan(scan: DataFrame) -> DataFrame:
-    """`(path, doc, line_no, text)` from whole files, split just as Spark's text reader would."""
+    """`(path, doc, text)` from whole files, split just as Spark's text reader would."""
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\x{FEFF}", "")
-    lines = F.posexplode(F.regexp_extract_all("whole", F.lit(_LINE), 1)).alias("at", "text")
-    return (
-        scan.select(*_file_columns(), text.alias("whole"))
-        .select("path", "doc", lines)
-        .select("path", "doc", (F.col("at") + 1).cast("long").alias("line_no"), "text")
-    )
+    lines = F.explode(F.regexp_extract_all("whole", F.lit(_LINE), 1)).alias("text")
+    return scan.select(*_file_columns(), text.alias("whole")).select("path", "doc", lines)
 
 
 def _file_columns() -> list[Column]:
@@ -85,7 +81,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """
     large = lines_of_text_scan(scan_text(spark, paths).where(~is_small_plain_file()))
     small = lines_of_file_scan(scan_files(spark, paths).where(is_small_plain_file()))
-    return large.union(small.drop("line_no"))
+    return large.union(small)
 
 
 def read_log_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -107,10 +103,9 @@ def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame | None:
     return scan_text(spark, paths).select(F.make_valid_utf8("value").alias("word"))
 
 
-def number_lines(scan: DataFrame, *, per_folder: bool = False) -> DataFrame:
-    """Number the lines of `scan_text` from 1 in each file, as `(path, line_no, text)`.
+def number_lines(scan: DataFrame) -> DataFrame:
+    """Number the lines of `scan_text` from 1 through each folder's part files: `(line_no, text)`.
 
-    With `per_folder` the numbers run on through the part files of a sorted output.
     Tasks number their own splits; only one row per split is needed to line those numbers up,
     so a huge file is never gathered in one task.
     """
@@ -125,15 +120,10 @@ def number_lines(scan: DataFrame, *, per_folder: bool = False) -> DataFrame:
     splits = lines.groupBy("uri", "split").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
-    unit = before_last("uri", "/") if per_folder else "uri"
     # Part numbers grow a digit at 100,000, so shorter names come first.
-    in_order = Window.partitionBy(unit).orderBy(F.length("uri"), "uri", "split")
-    shifts = splits.select(
-        "uri",
-        "split",
-        percent_decode("uri").alias("path"),
-        (F.sum("lines").over(in_order) - F.col("last_serial")).alias("shift"),
-    )
+    in_order = Window.partitionBy(before_last("uri", "/")).orderBy(F.length("uri"), "uri", "split")
+    shift = F.sum("lines").over(in_order) - F.col("last_serial")
+    shifts = splits.select("uri", "split", shift.alias("shift"))
     return lookup_join(lines, shifts, ["uri", "split"]).select(
-        "path", (F.col("serial") + F.col("shift")).alias("line_no"), "text"
+        (F.col("serial") + F.col("shift")).alias("line_no"), "text"
     )

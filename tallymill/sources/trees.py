@@ -7,18 +7,20 @@ skipped whole instead of failing the job. Paths in the results are relative to t
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.filesystem import Location, PathLike
-from tallymill.functions.paths import base_name, is_hidden, percent_decode
+from tallymill.functions.paths import base_name, is_hidden
 from tallymill.plans.lineage import measure
 from tallymill.plans.tasks import fan_out, task_count
-from tallymill.sources import storage, text
+from tallymill.session import byte_setting
+from tallymill.sources import storage
 
 _GLOB_CHARACTER = re.compile(r"(?<!\\)[*?\[{]")
 
@@ -33,8 +35,16 @@ def list_entries(spark: SparkSession, root: PathLike, *, folders_per_step: int =
     location = Location(spark, root)
     if not location.exists() or location.is_file():
         raise NotADirectoryError(f"not a folder: {location}")
-    walk = partial(storage.walk_folders, str(location), folders_per_step)
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    return _walk(spark, str(location), [""], folders_per_step)
+
+
+def _walk(
+    spark: SparkSession, root: str, starts: Sequence[str], folders_per_step: int = 64
+) -> DataFrame:
+    walk = partial(storage.walk_folders, root, folders_per_step)
+    given = F.explode(F.split(F.lit("\0".join(starts)), "\0")).alias("path")
+    folders = spark.range(1, numPartitions=1).select(given)
+    folders = fan_out(folders, "path") if len(starts) > 1 else folders
     steps = []
     while True:
         entries = folders.mapInArrow(walk, from_arrow_schema(storage.ENTRY_SCHEMA, True))
@@ -66,38 +76,56 @@ def read_whole_files(spark: SparkSession, root: PathLike) -> DataFrame:
     return texts.select("path", base_name("path").alias("doc"), "text")
 
 
-def read_tree_lines(spark: SparkSession, source: PathLike, *, numbered: bool = True) -> DataFrame:
+def read_tree_lines(
+    spark: SparkSession, source: PathLike, *, numbered: bool = True, keep_mark: bool = False
+) -> DataFrame:
     """The lines of a file, folder or glob, as `(path, doc, line_no, text)`.
 
-    Paths are relative to the last folder that `source` names without a wildcard. Numbering the
-    lines of large files costs a checkpoint, so pass `numbered=False` where it is not needed.
+    Every visible file is read, and only a name that ends in `.gz` is unpacked. Plain files are
+    split among tasks by byte range. Paths are relative to the last folder that `source` names
+    without a wildcard. Numbering reads the files that are split twice, so pass `numbered=False`
+    where it is not needed. A byte-order mark that opens a file is dropped, unless `keep_mark`.
     """
-    root_pattern = f"^(?:[^/]+/+){{{_root_depth(Location(spark, source))}}}"
-    uri = F.col("_metadata.file_path")
-    # Spark hides most such names itself, but lets through some, like `_tmp=1`.
-    maybe_hidden = uri.contains("/_") | uri.contains("/.")
-    visible = ~(maybe_hidden & is_hidden(F.regexp_replace(uri, root_pattern, "")))
-    is_gzip = uri.endswith(storage.GZIP_SUFFIX)
-    is_small = text.is_small_plain_file()
-
-    files = text.scan_files(spark, source).where(visible)
-    large = text.scan_text(spark, source).where(visible & ~is_gzip & ~is_small)
-    archives = files.where(is_gzip).select(percent_decode(uri).alias("path"), "content")
-    parts = [
-        text.lines_of_file_scan(files.where(is_small)),
-        text.number_lines(large) if numbered else text.lines_of_text_scan(large),
-        archives.mapInArrow(storage.unpack_lines, from_arrow_schema(storage.LINE_SCHEMA)),
-    ]
+    root, starts = _root_and_starts(Location(spark, source))
+    files = _walk(spark, root, starts).where(~F.col("is_folder") & ~is_hidden("path"))
+    length, start = F.col("length"), F.col("start")
+    split_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    step = F.when(F.col("path").endswith(storage.GZIP_SUFFIX), length).otherwise(split_bytes)
+    splits = (
+        files.where(length > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, step)))
+        .withColumns({"end": start + step, "lines_before": F.lit(0)})
+    )
+    columns = ["path", "start", "end", "lines_before"]
+    if numbered:
+        divided = _with_lines_before(splits.where(length > step).select(columns[:3]), root)
+        splits = splits.where(length <= step).select(columns).union(divided)
+    lines = fan_out(splits.select(columns), "path", "start").mapInArrow(
+        partial(storage.read_splits, root, keep_mark), from_arrow_schema(storage.LINE_SCHEMA)
+    )
     contents = ["line_no", "text"] if numbered else ["text"]
-    return reduce(DataFrame.union, (part.select("path", *contents) for part in parts)).select(
-        F.regexp_replace("path", root_pattern, "").alias("path"),
-        base_name("path").alias("doc"),
-        *contents,
+    return lines.select("path", base_name("path").alias("doc"), *contents)
+
+
+def _with_lines_before(splits: DataFrame, root: str) -> DataFrame:
+    counted = fan_out(splits, "path", "start").mapInArrow(
+        partial(storage.count_lines, root), "path string, start bigint, end bigint, lines bigint"
     )
+    through = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
+    return counted.withColumn("lines_before", through - F.col("lines")).drop("lines")
 
 
-def _root_depth(source: Location) -> int:
-    """How many segments, scheme and host included, precede the relative part of a path."""
-    segments = [segment for segment in str(source).split("/") if segment]
+def _root_and_starts(source: Location) -> tuple[str, list[str]]:
+    """The folder that paths are relative to, and what `source` names within it."""
+    segments = str(source).split("/")
     literal = list(takewhile(lambda segment: not _GLOB_CHARACTER.search(segment), segments))
-    return len(literal) - 1 if literal == segments and source.is_file() else len(literal)
+    if source.is_file():
+        if segments[-1].startswith(("_", ".")):
+            raise ValueError(f"the hidden file {source} would be skipped; rename it")
+        return "/".join(segments[:-1]) + "/", segments[-1:]
+    if source.exists():
+        return str(source), [""]
+    root = "/".join(literal) + "/"
+    if not (matches := source.matches()):
+        raise FileNotFoundError(f"nothing matches {source}")
+    return root, [match.removeprefix(root) for match in matches]

@@ -9,7 +9,7 @@ from os import utime
 import pytest
 
 from tallymill.errors import OutputExistsError, OverlappingPathsError
-from tallymill.jobs import files
+from tallymill.jobs import files, index
 from tallymill.session import session_settings
 from tallymill.sources.text import read_lines, read_stop_words
 from tallymill.sources.trees import list_entries, read_tree_lines
@@ -54,7 +54,7 @@ def test_a_hidden_file_that_is_asked_for_by_name_is_not_skipped_silently(spark,
         read_stop_words(spark, tmp_path / ".stopwords")
 
 
-def test_tree_lines(spark, tree, contents, either_reader):
+def test_tree_lines(spark, tree, contents):
     expected = expected_lines(contents)
     assert rows(read_tree_lines(spark, tree)) == expected
     unnumbered = sorted((path, doc, text) for path, doc, _, text in expected)
@@ -68,10 +68,29 @@ def test_tree_lines_of_a_file_or_a_glob(spark, tree, contents):
     assert rows(read_tree_lines(spark, tree / "l?b/bom*")) == expected_lines(matched)
 
 
-def test_line_numbers_run_on_through_a_long_file(spark, tmp_path, as_if_large, either_reader):
+def test_no_name_makes_a_visible_file_vanish_or_get_unpacked(spark, tmp_path):
+    names = ["b.bz2", "b.deflate", "c.GZ", "c.txt._COPYING_", "12:30.txt", "a:b/[x]*.zst"]
+    contents = dict.fromkeys(names, b"plain\ntext") | {"real.gz": gzip.compress(b"plain")}
+    tree = write_files(tmp_path / "tree", contents)
+    assert rows(read_tree_lines(spark, tree)) == expected_lines(contents)
+
+    index.index_folder(spark, tree, tmp_path / "direct", tmp_path / "work")
+    table = files.ingest_files(spark, tree, tmp_path / "table")
+    index.inverted_index(spark, table, tmp_path / "loaded")
+    assert written_lines(tmp_path / "direct") == written_lines(tmp_path / "loaded")
+    assert written_lines(tmp_path / "direct")[0].count("-->1 ") == len(contents)
+
+
+def test_a_missing_tree_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_tree_lines(spark, tmp_path / "missing*")
+
+
+def test_line_numbers_run_on_through_a_long_file(spark, tmp_path, as_if_large):
     # Random bytes, made up for the test, are rich in line ends and invalid UTF-8.
     alphabet = b"ab\r\n\n\xc3\xa9\xe2\x82\xed\xa0\xf0\x9f\xf4\x90\xff"
     contents = {name: bytes(random.Random(name).choices(alphabet, k=30_000)) for name in "ab"}
+    contents["long lines"] = b"x" * 9214 + b"\r\n" + b"y" * 20_000
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         lines = read_tree_lines(spark, write_files(tmp_path, contents))
         assert rows(lines) == expected_lines(contents)
