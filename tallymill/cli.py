@@ -24,6 +24,7 @@ from tallymill.session import build_session
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "word-count": words.word_count,
     "rank-words": words.rank_words,
+    "propose-stop-words": words.propose_stop_words,
     "save-sequence-counts": words.save_sequence_counts,
     "rank-sequence-counts": words.rank_sequence_counts,
     "count-terms": index.count_terms,
@@ -63,7 +64,7 @@ _OPTIONS = {
         {"action": "append", "default": [], "help": "words to leave out, one per line; repeatable"},
     ),
     "min_count": (["--min-count", "-greater"], {"type": int, "help": "lowest count to keep"}),
-    "single_file": (["--single-file"], {"action": _SWITCH, "help": "write one file, in one task"}),
+    "single_file": (["--single-file"], {"action": _SWITCH, "help": "join the parts into one file"}),
     "ordered": (["--ordered"], {"action": _SWITCH, "help": "sort the lines by key"}),
     "lenient": (["--lenient"], {"action": _SWITCH, "help": "drop bad lines instead of failing"}),
     "keep_empty": (["--keep-empty"], {"action": _SWITCH, "help": "leave empty fields in place"}),

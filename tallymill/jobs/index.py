@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.filesystem import Location, PathLike, Paths, path_list
 from tallymill.jobs.inputs import Corpus, corpus_lines
-from tallymill.operators.index import build_postings, posting_blocks, term_counts
+from tallymill.operators.index import term_counts
 from tallymill.operators.saved_counts import compact_term_counts, parse_term_lines
 from tallymill.operators.validation import keep_bad, keep_good
 from tallymill.sinks.destinations import check_destination, refuse_overlap
 from tallymill.sinks.tables import write_table
-from tallymill.sinks.text import write_index, write_term_counts
-from tallymill.sources.saved import read_term_counts
+from tallymill.sinks.text import write_index, write_index_blocks, write_term_counts
+from tallymill.sources.saved import read_saved_runs
 from tallymill.sources.text import read_stop_words
 from tallymill.sources.trees import read_tree_lines
 
@@ -49,8 +49,8 @@ def inverted_index(
     """Write, for each word, the documents that hold it and how often.
 
     Files with the same base name are one document. An earlier index is replaced only after
-    counting has succeeded. With `postings_per_line` a long list continues on further lines of
-    the same word, which a corpus needs once one word's list nears 2 GB.
+    counting has succeeded, and the counts are removed afterwards. With `postings_per_line` a long
+    list continues on further lines of the same word, for readers that cannot stream a line.
     """
     check_destination(spark, output, [corpus, stop_files], overwrite=True)
     counts = term_counts(corpus_lines(spark, corpus), read_stop_words(spark, stop_files))
@@ -70,7 +70,7 @@ def index_saved_counts(
     A bad line fails the job and leaves an earlier index in place, unless `lenient`.
     """
     check_destination(spark, output, [inputs], overwrite=True)
-    _replace_index(read_term_counts(spark, inputs, lenient=lenient), output, postings_per_line)
+    _replace_index(read_saved_runs(spark, inputs, lenient=lenient), output, postings_per_line)
 
 
 def index_folder(
@@ -126,7 +126,6 @@ def compact_saved_counts(lines: DataFrame, output: PathLike, quarantine: PathLik
 
 def _replace_index(counts: DataFrame, output: PathLike, postings_per_line: int | None) -> None:
     if postings_per_line is None:
-        index = build_postings(counts)
+        write_index(counts, output, overwrite=True)
     else:
-        index = posting_blocks(counts, postings_per_line)
-    write_index(index, output, overwrite=True)
+        write_index_blocks(counts, output, postings_per_line, overwrite=True)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.filesystem import PathLike, Paths
 from tallymill.jobs.inputs import Corpus, corpus_lines
+from tallymill.operators.index import term_counts
+from tallymill.operators.stop_words import stop_word_candidates
 from tallymill.operators.words import count_words, word_frequencies
+from tallymill.plans.lineage import materialize
 from tallymill.sinks.destinations import check_destination
 from tallymill.sinks.sequence import write_sequence_counts
-from tallymill.sinks.text import write_ranking, write_word_counts
+from tallymill.sinks.text import write_ranking, write_stop_words, write_word_counts
 from tallymill.sources.saved import read_sequence_counts
 from tallymill.sources.text import read_stop_words
 
@@ -40,6 +43,18 @@ def rank_words(
     write_ranking(counts, output, single_file=single_file, overwrite=True)
 
 
+def propose_stop_words(
+    spark: SparkSession, corpus: Corpus, output: PathLike, stop_files: Paths | DataFrame = ()
+) -> DataFrame:
+    """Write the unlisted words that half of the documents hold, as a stop list in a new folder."""
+    check_destination(spark, output, [corpus, stop_files], overwrite=False)
+    listed = stop_files if isinstance(stop_files, DataFrame) else read_stop_words(spark, stop_files)
+    counts = materialize(term_counts(corpus_lines(spark, corpus)))
+    proposed = materialize(stop_word_candidates(counts, listed))
+    write_stop_words(proposed, output)
+    return proposed
+
+
 def save_sequence_counts(
     spark: SparkSession,
     corpus: Corpus,

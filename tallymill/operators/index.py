@@ -17,37 +17,42 @@ from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize, measure
 from tallymill.plans.ordering import number_rows, top_k
 
+PIECE_SIZE = 50_000
+
 
 def term_counts(lines: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     """Count the letters-only words of `(doc, text)` rows as `(word, doc, count)`."""
     return count_words(lines, Tokenizer.ALPHA, stop_words, by=["doc"])
 
 
-def build_postings(counts: DataFrame, *, piece_size: int = 50_000) -> DataFrame:
-    """Turn term counts into `(word, postings)`, ordered by document and then by count.
+def posting_pieces(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """`(word, doc, count, text)` in ranges of words; a word's texts in that order are its list.
 
     Repeated pairs of word and document stay separate postings. A list longer than `piece_size`
-    is sorted and rendered in pieces by many tasks, and only the finished text is joined. That
-    text is one value and so cannot pass 2 GB; `posting_blocks` has no such limit.
+    is sorted and rendered in blocks by many tasks, and only the finished text moves on.
     """
     counts = materialize(counts.select("word", "doc", "count"))
     lengths = counts.groupBy("word").agg(F.count("*").alias("postings"))
     long_lists = measure(lengths.where(F.col("postings") > piece_size).select("word"))
 
-    pieces = counts.withColumn("rendered", F.lit(None).cast("string"))
+    pieces = counts.withColumn("text", F.lit(None).cast("string"))
     if long_lists.rows:
         blocks = posting_blocks(lookup_join(counts, long_lists, "word", "left_semi"), piece_size)
         # A block sorts like a posting whose count is the block's number.
         pieces = lookup_join(pieces, long_lists, "word", "left_anti").union(
             blocks.select("word", "first_doc", "block_no", "postings")
         )
-    text = F.coalesce("rendered", posting_text())
     # Partitioning by range costs the same shuffle as by hash, and spares the sink its own.
-    return (
-        pieces.repartitionByRange("word")
-        .groupBy("word")
-        .agg(concat_in_order(text, "doc", "count").alias("postings"))
-    )
+    return pieces.repartitionByRange("word").withColumn("text", F.coalesce("text", posting_text()))
+
+
+def build_postings(counts: DataFrame, *, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """Turn term counts into `(word, postings)`, ordered by document and then by count.
+
+    A list is one value and so cannot pass 2 GB; `posting_pieces` has no such limit.
+    """
+    pieces = posting_pieces(counts, piece_size)
+    return pieces.groupBy("word").agg(concat_in_order("text", "doc", "count").alias("postings"))
 
 
 def posting_blocks(counts: DataFrame, block_size: int = 128) -> DataFrame:

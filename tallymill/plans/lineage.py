@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,6 +20,9 @@ from tallymill.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FIELD_BYTES = 8
 
+# What `materialize` saves a table with, where a job has its own place for them.
+table_saver: ContextVar[Callable[[DataFrame], DataFrame]] = ContextVar("table_saver")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without naming one."""
@@ -44,6 +49,8 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and cut its lineage; the result outlives any executor."""
+    if save := table_saver.get(None):
+        return save(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

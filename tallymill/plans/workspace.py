@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.filesystem import Location
-from tallymill.plans.lineage import new_work_folder
+from tallymill.plans.lineage import new_work_folder, table_saver
 from tallymill.session import session_settings
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -41,3 +43,14 @@ class Workspace:
         with session_settings(self._spark, _DROP_SHUFFLE_FILES):
             rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession, name: str) -> Iterator[None]:
+    """Keep whatever the block materializes in a `Workspace`, so that nothing of it stays."""
+    with Workspace(spark, name) as work:
+        token = table_saver.set(work.table)
+        try:
+            yield
+        finally:
+            table_saver.reset(token)

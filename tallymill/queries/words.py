@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.text import Tokenizer
 from tallymill.incremental import word_counts
-from tallymill.jobs.words import save_sequence_counts
+from tallymill.jobs.words import propose_stop_words, save_sequence_counts
 from tallymill.operators import keywords, profiles, spelling, stop_words, words
-from tallymill.operators.index import term_counts
 from tallymill.plans.lineage import materialize, new_work_folder
 from tallymill.queries import sql
-from tallymill.sinks.text import write_stop_words
 from tallymill.sources.saved import read_sequence_counts
 from tallymill.sources.tables import read_index_stop_list, read_stop_list, read_table
 
+logger = logging.getLogger(__name__)
+
 
 def word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that occur at least five times and are in no stop list, ranked in parallel."""
@@ -134,10 +136,9 @@ GROUP BY entry
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted words that half of the documents hold, also saved as a stop file."""
-    counts = materialize(term_counts(read_table(spark, data_dir, "corpus_lines")))
-    proposed = materialize(stop_words.stop_word_candidates(counts, read_stop_list(spark, data_dir)))
-    write_stop_words(proposed, new_work_folder(spark, "stop-word-candidates"))
-    return proposed
+    lines, output = read_table(spark, data_dir, "corpus_lines"), new_work_folder(spark, "stop-list")
+    logger.info("saving the proposed stop words in %s", output)
+    return propose_stop_words(spark, lines, output, read_stop_list(spark, data_dir))
 
 
 STOP_WORD_CANDIDATES_SQL = f"""

@@ -13,6 +13,8 @@ from tallymill.filesystem import Location, PathLike, Paths, path_list, scanned_f
 # Paths, globs and DataFrames, which stand for the files that they scan.
 Inputs = Iterable[Paths | DataFrame]
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def guarded_writer(rows: DataFrame, path: PathLike, *, overwrite: bool) -> DataFrameWriter:
     """A writer that fails on an existing `path`, or replaces it unless `rows` are read from it."""
@@ -39,7 +41,7 @@ def refuse_overlap(spark: SparkSession, destination: PathLike, inputs: Inputs) -
     target = str(Location(spark, destination))
     target_spellings = _spellings(target)
     for path in _input_paths(spark, inputs):
-        if any(_nested(ours, theirs) for ours in target_spellings for theirs in _spellings(path)):
+        if any(_nested(ours, theirs) for theirs in _spellings(path) for ours in target_spellings):
             raise OverlappingPathsError(f"the output {target} overlaps the input {path}")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.errors import CountOverflowError
-from tallymill.filesystem import PathLike
+from tallymill.filesystem import Location, PathLike
 from tallymill.plans.lineage import measure
-from tallymill.sinks.destinations import check_destination
+from tallymill.sinks.destinations import SUCCESS_MARKER, check_destination
 
 
 def write_sequence_counts(counts: DataFrame, path: PathLike) -> None:
@@ -22,9 +22,8 @@ def write_sequence_counts(counts: DataFrame, path: PathLike) -> None:
     if checked.totals.misfit is not None:
         count, word = checked.totals.misfit
         raise CountOverflowError(f"the count {count} of {word!r} is not a 32-bit integer")
-    checked.frame.rdd.map(tuple).saveAsNewAPIHadoopFile(
-        str(path),
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.Text",
-        valueClass="org.apache.hadoop.io.IntWritable",
-    )
+    if checked.rows:
+        checked.frame.rdd.map(tuple).saveAsSequenceFile(str(path))
+    else:
+        # Spark infers the record types from the first row, so it cannot write none.
+        Location(counts.sparkSession, f"{path}/{SUCCESS_MARKER}").publish_text("")

@@ -6,13 +6,18 @@ sequence in UTF-8 byte order.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.filesystem import PathLike
 from tallymill.functions.layouts import tab_separated, term_key
-from tallymill.operators.words import rank_order, sort_by_frequency
-from tallymill.sinks.destinations import guarded_writer
+from tallymill.operators.index import PIECE_SIZE, posting_blocks, posting_pieces
+from tallymill.operators.words import sort_by_frequency
+from tallymill.plans.workspace import Workspace, temporary_checkpoints
+from tallymill.sinks.destinations import check_destination, guarded_writer
+from tallymill.sinks.streamed import joined_by_key, parts_of, write_streamed
 
 
 def write_lines(rows: DataFrame, line: Column, path: PathLike, *, overwrite: bool = False) -> None:
@@ -29,14 +34,19 @@ def write_ranking(
 ) -> None:
     """Write counts from the highest down.
 
-    One file can only be written by one task, which then sorts and writes the whole ranking,
-    spilling as needed. Without `single_file` the same lines are written in parallel.
+    The lines are always sorted in parallel. For a `single_file`, one task then copies the
+    sorted parts end to end.
     """
-    if single_file:
-        ranked = counts.repartition(1).sortWithinPartitions(*rank_order())
-    else:
-        ranked = sort_by_frequency(counts)
-    write_lines(ranked, tab_separated("count", "word"), path, overwrite=overwrite)
+    ranked, line = sort_by_frequency(counts), tab_separated("count", "word")
+    if not single_file:
+        write_lines(ranked, line, path, overwrite=overwrite)
+        return
+    spark = counts.sparkSession
+    check_destination(spark, path, [counts], overwrite=overwrite)
+    with Workspace(spark, "ranking") as work:
+        parts = work.new_path()
+        write_lines(ranked, line, parts)
+        write_streamed(spark.range(1, numPartitions=1), partial(parts_of, parts), path)
 
 
 def write_term_counts(
@@ -48,10 +58,28 @@ def write_term_counts(
     write_lines(keyed, tab_separated("key", "count"), path, overwrite=overwrite)
 
 
-def write_index(index: DataFrame, path: PathLike, *, overwrite: bool = False) -> None:
-    """Write whole postings lists by word, or posting blocks as consecutive lines of a word."""
-    order = ["word", "block_no"] if "block_no" in index.columns else ["word"]
-    write_lines(index.orderBy(*order), tab_separated("word", "postings"), path, overwrite=overwrite)
+def write_index(
+    counts: DataFrame, path: PathLike, *, overwrite: bool = False, piece_size: int = PIECE_SIZE
+) -> None:
+    """Write each word's postings as one line, once all term counts have been computed.
+
+    A long list is sorted and rendered in pieces by many tasks. The task that writes its line
+    streams them, so no list is ever whole in memory and a line may be of any length.
+    """
+    check_destination(counts.sparkSession, path, [counts], overwrite=overwrite)
+    with temporary_checkpoints(counts.sparkSession, "index"):
+        pieces = posting_pieces(counts, piece_size).sortWithinPartitions("word", "doc", "count")
+        write_streamed(pieces.select("word", "text"), joined_by_key, path)
+
+
+def write_index_blocks(
+    counts: DataFrame, path: PathLike, block_size: int, *, overwrite: bool = False
+) -> None:
+    """Write each word's postings on consecutive lines of at most `block_size`."""
+    check_destination(counts.sparkSession, path, [counts], overwrite=overwrite)
+    with temporary_checkpoints(counts.sparkSession, "index"):
+        blocks = posting_blocks(counts, block_size).orderBy("word", "block_no")
+        write_lines(blocks, tab_separated("word", "postings"), path, overwrite=overwrite)
 
 
 def write_flow_summary(summary: DataFrame, path: PathLike, *, overwrite: bool = False) -> None:

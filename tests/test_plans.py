@@ -14,6 +14,7 @@ from tallymill.plans.graphs import connected_components, follow_to_roots, weight
 from tallymill.plans.joins import Salting, broadcast_limit, lookup_join
 from tallymill.plans.lineage import materialize, measure, new_work_folder, shared_folder
 from tallymill.plans.ordering import number_rows, running_totals, top_k
+from tallymill.plans.workspace import Workspace
 from tallymill.session import session_settings
 from tests.support import frame, in_order, plan_of, rows
 
@@ -84,6 +85,27 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large, co
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
+def test_hot_keys_are_found_across_groups_of_tasks(skewed, monkeypatch):
+    monkeypatch.setattr("tallymill.plans.tasks._TASKS_PER_MERGE", 5)
+    plans, take = [], type(skewed).take
+
+    def recording(result, count):
+        plans.append(plan_of(result))
+        return take(result, count)
+
+    monkeypatch.setattr(type(skewed), "take", recording)
+    salting = Salting.for_facts(skewed, ["key"])
+    assert (len(salting.hot_hashes), salting.salts) == (1, 16)
+    assert "hashpartitioning(group" in plans[0] and "SinglePartition" not in plans[0]
+
+
+def test_a_workspace_is_removed_even_if_the_job_fails(spark):
+    with pytest.raises(InterruptedError), Workspace(spark, "doomed") as work:
+        assert rows(work.table(spark.range(2))) == [(0,), (1,)]
+        raise InterruptedError
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/doomed-*"))
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, skewed, "key", "full")

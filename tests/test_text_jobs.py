@@ -1,16 +1,18 @@
 """The word and index jobs, from input files to output files."""
 
 import gzip
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tallymill.errors import CountOverflowError, OutputExistsError, OverlappingPathsError
 from tallymill.jobs import index, words
-from tallymill.operators.index import explode_postings
+from tallymill.operators.index import build_postings, explode_postings
 from tallymill.operators.words import count_words
 from tallymill.sinks.sequence import write_sequence_counts
-from tallymill.sinks.text import write_word_counts
+from tallymill.sinks.text import write_index, write_word_counts
 from tallymill.sources import saved
 from tallymill.sources.text import read_lines
 from tests.support import frame, rows, write_files, written_lines
@@ -174,6 +176,45 @@ def test_index_can_continue_long_lists_on_further_lines(spark, texts, stop_files
     assert written_lines(output)[:2] == ["be\ta.txt-->2 b.txt-->1 ", "be\thenry-v.txt-->2 "]
 
 
+def test_a_long_list_is_streamed_into_one_line(output, as_if_large):
+    postings = [("hot", f"d{n % 900}", n) for n in range(1000)] + [(w, "d", 1) for w in "az"]
+    counts = frame(postings, "word string, doc string, count bigint")
+    write_index(counts, output, piece_size=7)
+    assert written_lines(output) == ["\t".join(row) for row in rows(build_postings(counts))]
+
+
+@pytest.mark.parametrize("job", [words.rank_words, index.inverted_index])
+def test_neither_a_stopped_run_nor_its_rerun_leaves_temporary_data(spark, texts, output, job):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    with patch("tallymill.sinks.text.write_streamed", side_effect=KeyboardInterrupt):
+        with pytest.raises(KeyboardInterrupt):
+            job(spark, texts, output)
+    for _ in range(2):
+        job(spark, texts, output)
+    assert set(scratch.glob("*/*")) <= before
+    assert {path.name for path in output.glob("[!.]*")} == {"_SUCCESS", "part-00000.txt"}
+
+
+def test_names_with_tabs_and_arrows_are_read_back(spark, output):
+    names = ["a\t7", "b-->c\t", "\td"]
+    lines = frame([(doc, "x") for doc in names], "doc string, text string")
+    index.count_terms(spark, lines, output)
+    assert rows(saved.read_term_counts(spark, output)) == [("x", doc, 1) for doc in sorted(names)]
+
+
+def test_a_word_that_opens_a_part_file_keeps_its_byte_order_mark(spark, output):
+    word = "\N{BYTE ORDER MARK}marked"
+    words.word_count(spark, frame([("d", word)], "doc string, text string"), output)
+    assert rows(saved.read_word_counts(spark, output)) == [(word, 1)]
+
+
+def test_proposed_stop_words_can_be_used_as_a_list(spark, tmp_path, texts, stop_files, output):
+    words.propose_stop_words(spark, texts, output, stop_files)
+    assert written_lines(output) == ["be", "to"]
+    assert rows(words.propose_stop_words(spark, texts, tmp_path / "next", [output])) == []
+
+
 def test_saved_counts_keep_repeats_and_are_validated(spark, tmp_path, output):
     lines = ["red-->b.txt\t1", "red-->a.txt\t+10", "red-->a.txt\t\t02\tmore", "blue-->x-y-->z\t-4"]
     counts = write_files(tmp_path / "counts", {"run": "\n".join([*lines, "broken"])})
