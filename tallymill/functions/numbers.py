@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.columns import ColumnOrName, as_column, sum_or_zero
 
 SIGNED_INTEGER = "[+-]?[0-9]+"
 
@@ -20,8 +20,11 @@ def parse_long(text: ColumnOrName, pattern: str = SIGNED_INTEGER) -> Column:
 
 
 def checked_sum(column: ColumnOrName) -> Column:
-    """Aggregate: a group's sum, nulls as 0, raising beyond 64 bits even with ANSI mode off."""
-    return _or_overflow(F.try_sum(F.coalesce(column, F.lit(0))))
+    """Aggregate: a group's sum, nulls as 0, raising beyond 64 bits even with ANSI mode off.
+
+    Only the final sum must fit, so the order of the rows never matters.
+    """
+    return _or_overflow(sum_or_zero(as_column(column).cast("decimal(38,0)")).try_cast("long"))
 
 
 def checked_add(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -73,6 +73,7 @@ def test_parse_long_is_strict():
 def test_checked_sum_raises_instead_of_wrapping(spark, ansi):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(checked_sum("value"), 2**62, None, 1, kind="bigint") == [2**62 + 1]
+        assert evaluate(checked_sum("value"), 2**63 - 1, 5, -5, kind="bigint") == [2**63 - 1]
         with pytest.raises(PySparkException, match="overflow"):
             evaluate(checked_sum("value"), 2**62, 2**62, kind="bigint")
 
