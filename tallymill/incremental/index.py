@@ -60,7 +60,7 @@ def apply_changes(changes: DataFrame, root: PathLike, stop_words: DataFrame | No
 def merge_changes(store: Store, changes: DataFrame, stop_words: DataFrame | None) -> None:
     """`apply_changes` up to, but without, the commit."""
     is_known = F.coalesce(F.col("action").isin(PUT, DELETE), F.lit(False))
-    store.upsert(SET_ASIDE, changes.where(~is_known).distinct(), defer=True)
+    store.upsert(SET_ASIDE, changes.where(~is_known).distinct())
 
     latest = materialize(_latest_per_file(changes.where(is_known)))
     version = F.struct("changed_at", "change_id")
@@ -70,7 +70,7 @@ def merge_changes(store: Store, changes: DataFrame, stop_words: DataFrame | None
     )
     uploads = deciding.where(F.col("action") == PUT).withColumnRenamed("content", "text")
     store.append(TERMS, count_words(uploads, Tokenizer.ALPHA, stop_words, by=[*FILE, "change_id"]))
-    store.upsert(DECISIONS, deciding.select(*FILE, "changed_at", "change_id"), defer=True)
+    store.upsert(DECISIONS, deciding.select(*FILE, "changed_at", "change_id"))
     store.compact(TERMS, partial(_still_current, store))
 
 

@@ -1,6 +1,6 @@
 """The record of log files that a table has taken in, which makes each one count once.
 
-A file is known by its name, so offer only complete files and never reuse a name.
+A file is known by its whole path, so offer only complete files and do not move them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from tallymill.functions.paths import percent_decode
 from tallymill.incremental.store import Store, Table
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
-from tallymill.sources.text import read_log_lines, scan_files
+from tallymill.sources.text import lines_of_text_scan, scan_files, scan_text
 
 
 def _files_of(table: Table) -> Table:
@@ -21,14 +21,18 @@ def _files_of(table: Table) -> Table:
 
 
 def read_new_logs(spark: SparkSession, logs: Paths, root: PathLike, table: Table) -> DataFrame:
-    """`read_log_lines`, but without opening the files that a stored table has taken in.
+    """`(log_file, line)` with each file's path, skipping files older than any that is new.
 
-    Only the new files' names are fetched, which Spark's own listing holds already.
+    Spark applies that bound to its listing, so those files are never opened. Known files that are
+    younger are left to `claim_new_lines`.
     """
-    names = scan_files(spark, logs).select(percent_decode("_metadata.file_name").alias("log_file"))
-    new_files = names.join(Store(spark, root).read(_files_of(table)), "log_file", "left_anti")
-    is_new = F.col("log_file").isin([row.log_file for row in new_files.collect()])
-    return read_log_lines(spark, logs).where(is_new)
+    modified = F.unix_micros("_metadata.file_modification_time")
+    listed = scan_files(spark, logs).select(
+        percent_decode("_metadata.file_path").alias("log_file"), modified.alias("modified")
+    )
+    new_files = listed.join(Store(spark, root).read(_files_of(table)), "log_file", "left_anti")
+    recent = scan_text(spark, logs).where(modified >= new_files.agg(F.min("modified")).first()[0])
+    return lines_of_text_scan(recent).select("path", "text").toDF("log_file", "line")
 
 
 def claim_new_lines(store: Store, table: Table, lines: DataFrame) -> DataFrame | None:

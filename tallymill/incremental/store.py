@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -44,6 +45,8 @@ class State:
     folders: dict[str, list[str]] = field(default_factory=dict)
     # The names of the batch loads that each table has taken in.
     loads: dict[str, list[str]] = field(default_factory=dict)
+    # Parameters of the writer that readers need too.
+    settings: dict[str, float] = field(default_factory=dict)
     # The stream that writes here, its last batch, and its writes that a crash made void.
     stream_id: str | None = None
     last_batch: int = -1
@@ -56,8 +59,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: PathLike) -> None:
         self.spark = spark
         self.root = str(Location(spark, root))
-        latest = Location(spark, f"{self.root}/commits/*.json").last_match()
-        self.state = State(**json.loads(Location(spark, latest).read_text())) if latest else State()
+        latest = self._latest_version()
+        self.state = State(**json.loads(self._record(latest).read_text())) if latest else State()
 
     def folders(self, table: Table, days: Iterable[date] | None = None) -> list[str]:
         """The folders that make up the table, or some of its days."""
@@ -67,11 +70,6 @@ class Store:
         wanted = {day.isoformat() for day in days}
         return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
-    def days(self, table: Table) -> list[date]:
-        """The days that a divided table holds, not counting the null day."""
-        values = {folder.rpartition("=")[2] for folder in self.folders(table)}
-        return sorted(date.fromisoformat(value) for value in values if value[0].isdigit())
-
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table's rows, or those of some days; no rows before its first write."""
         folders = self.folders(table, days)
@@ -85,17 +83,14 @@ class Store:
         """Put `rows` in place of the whole table, or of some of its days."""
         self._exchange(table, self.folders(table, days), rows)
 
-    def upsert(self, table: Table, rows: DataFrame, *, defer: bool = False) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge `rows`, one per key, into the table by its `fold`.
 
-        With `defer` the rows are only appended, and folded by readers until the next compaction,
-        so that a small change does not cost a rewrite of the table.
+        The rows are only appended, and folded by readers until the next compaction, so that a
+        small change does not cost a rewrite of the table.
         """
-        if defer or not self.folders(table):
-            self.append(table, rows)
-            self.compact(table, table.fold)
-        else:
-            self.replace(table, table.fold(self.read(table).unionByName(rows)))
+        self.append(table, rows)
+        self.compact(table, table.fold)
 
     def compact(self, table: Table, rewrite: Rewrite) -> None:
         """Once the table has too many folders, `rewrite` the recent ones as one.
@@ -132,7 +127,7 @@ class Store:
     def commit(self) -> None:
         """Publish all changes and claims at once."""
         self.state.version += 1
-        record = Location(self.spark, f"{self.root}/commits/{self.state.version:012}.json")
+        record = self._record(self.state.version)
         if not record.publish_text(json.dumps(asdict(self.state))):
             raise ConcurrentCommitError(f"another writer committed {record} first")
 
@@ -145,6 +140,17 @@ class Store:
         written = self._leaf_folders(table, "write=*")
         return [self._path(table, folder) for folder in written if folder not in live]
 
+    def _record(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/commits/{version:012}.json")
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        beyond = 1
+        while self._record(beyond).exists():
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda n: not self._record(n).exists())
+
     def _path(self, table: Table, folder: str = "") -> str:
         return f"{self.root}/{table.name}/{folder}"
 

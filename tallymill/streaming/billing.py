@@ -76,6 +76,6 @@ def start_quota_alerts(
         active = lookup_join(stored, added, ACCOUNT, "left_semi")
         opening = active.withColumnRenamed("volume", "opening")
         QUOTA_ALERTS.add(store, batch_id, limits_reached(usage, opening, limits))
-        store.upsert(MONTHLY_VOLUMES, added.frame, defer=True)
+        store.upsert(MONTHLY_VOLUMES, added.frame)
 
     return start_stream(records, root, add_batch, every)

@@ -6,24 +6,26 @@ happened to share its batch, and one clock running ahead would make every other
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.filesystem import PathLike
-from tallymill.functions.times import day_of, interval, period_start
+from tallymill.functions.times import interval, period_start
 from tallymill.functions.traffic import flow_sums, record_volume
 from tallymill.incremental.store import Store, Table
 from tallymill.operators.logs import STANDARD_LAYOUT, LogLayout, parse_flows, with_total_flow
-from tallymill.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from tallymill.operators.sessions import SESSION_GAP, merge_spans, sessionize
 from tallymill.operators.validation import keep_bad, keep_good
-from tallymill.plans.lineage import measure
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming.runner import Journal, start_stream
 
 MAX_DELAY = timedelta(hours=2)
+_GAP_SETTING = "session_gap_seconds"
 
 
 def _per_phone(rows: DataFrame) -> DataFrame:
@@ -46,8 +48,7 @@ HOURLY = Table(
 SESSIONS = Table(
     "sessions",
     "phone string, session_start timestamp_ntz, session_end timestamp_ntz, record_count bigint, "
-    "up_flow bigint, down_flow bigint, end_day date",
-    day_column="end_day",
+    "up_flow bigint, down_flow bigint",
 )
 BAD_LINES = Journal("bad_lines", "log_file string, line string, reason string")
 LATE_RECORDS = Journal("late_records", SCHEMAS["flow_records"])
@@ -66,7 +67,7 @@ def start_flow_summary(
         parsed = parse_flows(batch, layout)
         BAD_LINES.add(store, batch_id, keep_bad(parsed).select("log_file", "line", "reason"))
         flows = keep_good(parsed, lenient=True).withColumn("line_count", F.lit(1))
-        store.upsert(SUMMARY, _per_phone(flows), defer=True)
+        store.upsert(SUMMARY, _per_phone(flows))
 
     return start_stream(lines, root, add_batch, every)
 
@@ -95,7 +96,7 @@ def start_hourly_traffic(
         LATE_RECORDS.add(store, batch_id, batch.where(~on_time))
         hour = period_start("event_time", timedelta(hours=1))
         counted = batch.where(on_time).withColumns({"hour_start": hour, "record_count": F.lit(1)})
-        store.upsert(HOURLY, _per_hour_and_cell(counted), defer=True)
+        store.upsert(HOURLY, _per_hour_and_cell(counted))
 
     return start_stream(records, root, add_batch, every)
 
@@ -114,25 +115,23 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep all sessions, open ones included, merging two when a delayed record bridges them.
 
-    Sessions are stored by the day on which they end, so a batch reads and rewrites only the
-    days from just before its earliest record on.
+    A batch only appends its own sessions. Merging gives the same result in any grouping, so
+    readers and the occasional compaction do it.
     """
 
     def add_batch(store: Store, batch: DataFrame, _: int) -> None:
-        spans = measure(
-            activity_spans(batch.where(_is_on_time(max_delay)), gap),
-            first_day=day_of(F.min("session_start") - interval(gap)),
-        )
-        if not spans.rows:
-            return
-        days = [day for day in store.days(SESSIONS) if day >= spans.totals.first_day]
-        recent = store.read(SESSIONS, days).drop("end_day")
-        merged = merge_spans(recent.unionByName(spans.frame), gap)
-        store.replace(SESSIONS, merged.withColumn("end_day", day_of("session_end")), days)
+        store.state.settings[_GAP_SETTING] = gap.total_seconds()
+        store.upsert(_sessions_table(store), sessionize(batch.where(_is_on_time(max_delay)), gap))
 
     return start_stream(records, root, add_batch, every)
 
 
 def read_sessions(spark: SparkSession, root: PathLike) -> DataFrame:
-    sessions = Store(spark, root).read(SESSIONS)
-    return sessions.withColumn("volume", record_volume()).drop("up_flow", "down_flow", "end_day")
+    store = Store(spark, root)
+    sessions = store.read(_sessions_table(store))
+    return sessions.withColumn("volume", record_volume()).drop("up_flow", "down_flow")
+
+
+def _sessions_table(store: Store) -> Table:
+    gap = timedelta(seconds=store.state.settings.get(_GAP_SETTING, 0))
+    return replace(SESSIONS, fold=partial(merge_spans, gap=gap))

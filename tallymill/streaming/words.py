@@ -12,7 +12,7 @@ from tallymill.filesystem import PathLike
 from tallymill.functions.text import Tokenizer
 from tallymill.functions.times import day_of
 from tallymill.incremental.index import PUT, merge_changes
-from tallymill.incremental.store import Store, Table, days_in
+from tallymill.incremental.store import Store, Table
 from tallymill.operators.keywords import rising_words
 from tallymill.operators.words import count_words
 from tallymill.plans.joins import lookup_join
@@ -26,8 +26,7 @@ def _sum_counts(rows: DataFrame) -> DataFrame:
 
 FREQUENCIES = Table("frequencies", "word string, count bigint", fold=_sum_counts)
 COUNTED_UPLOADS = Table("counted_uploads", "change_id bigint")
-DAILY_COUNTS = Table("daily_counts", "day date, word string, count bigint", day_column="day")
-TRENDS = Table("trends", "day date, place int, word string, count bigint, previous_count bigint")
+DAILY_COUNTS = Table("daily_counts", "day date, word string, count bigint", fold=_sum_counts)
 
 
 def start_word_frequency(
@@ -40,7 +39,7 @@ def start_word_frequency(
     """Keep word frequencies for a stream of `text`. The stored table is the only state."""
 
     def add_batch(store: Store, batch: DataFrame, _: int) -> None:
-        store.upsert(FREQUENCIES, count_words(batch, Tokenizer.PUNCT, stop_words), defer=True)
+        store.upsert(FREQUENCIES, count_words(batch, Tokenizer.PUNCT, stop_words))
 
     return start_stream(lines, root, add_batch, every)
 
@@ -69,26 +68,16 @@ def start_trending_words(
     root: PathLike,
     stop_words: DataFrame | None = None,
     *,
-    per_day: int = 10,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each day's most risen words in uploaded text, counting every upload once.
+    """Keep the daily word counts behind `read_trending_words`, counting every upload once.
 
-    An upload may be repeated or late by any amount. A batch recomputes only the days that it
-    touches and the day after each.
+    An upload may be repeated or late by any amount. A batch only appends its own counts.
     """
 
     def add_batch(store: Store, batch: DataFrame, _: int) -> None:
         uploads = _claim_new_uploads(store, batch)
-        added = materialize(count_words(uploads, Tokenizer.ALPHA, stop_words, by=["day"]))
-        touched = days_in(added)
-        merged = _sum_counts(store.read(DAILY_COUNTS, touched).unionByName(added))
-        store.replace(DAILY_COUNTS, merged, touched)
-
-        is_affected = F.col("day").isin(_shifted(touched, 0, 1))
-        renewed = rising_words(store.read(DAILY_COUNTS, _shifted(touched, -1, 0, 1)), per_day)
-        unchanged = store.read(TRENDS).where(~is_affected)
-        store.replace(TRENDS, unchanged.union(renewed.where(is_affected)))
+        store.upsert(DAILY_COUNTS, count_words(uploads, Tokenizer.ALPHA, stop_words, by=["day"]))
 
     return start_stream(changes.where(F.col("action") == PUT), root, add_batch, every)
 
@@ -112,9 +101,12 @@ def _claim_new_uploads(store: Store, puts: DataFrame) -> DataFrame:
     )
 
 
-def _shifted(days: list[date], *shifts: int) -> list[date]:
-    return sorted({day + timedelta(shift) for day in days for shift in shifts})
-
-
-def read_trending_words(spark: SparkSession, root: PathLike) -> DataFrame:
-    return Store(spark, root).read(TRENDS)
+def read_trending_words(
+    spark: SparkSession, root: PathLike, per_day: int = 10, since: date | None = None
+) -> DataFrame:
+    """Each day's most risen words. With `since`, the scan skips the counts of older days."""
+    counts = Store(spark, root).read(DAILY_COUNTS)
+    if since is None:
+        return rising_words(counts, per_day)
+    recent = counts.where(F.col("day") >= since - timedelta(1))
+    return rising_words(recent, per_day).where(F.col("day") >= since)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallymill.errors import ConcurrentCommitError
 from tallymill.incremental import daily_totals, flow_table, flow_totals, index, store, word_counts
 from tallymill.incremental.store import Store, Table
-from tests.support import corpus, frame, rows, word_list
+from tallymill.jobs import stores
+from tests.support import corpus, frame, rows, word_list, write_files
 
 COUNTS = Table(
     "counts",
@@ -40,7 +41,7 @@ def test_deferred_changes_show_at_once_and_are_compacted_without_the_large_base(
     [base] = writer.folders(COUNTS)
     folder_counts = []
     for total in range(2, 7):
-        writer.upsert(COUNTS, frame([("A", 1)], COUNTS.schema), defer=True)
+        writer.upsert(COUNTS, frame([("A", 1)], COUNTS.schema))
         writer.commit()
         assert rows(Store(spark, tmp_path).read(COUNTS).where("word = 'A'")) == [("A", total)]
         folder_counts.append(len(writer.folders(COUNTS)))
@@ -75,6 +76,28 @@ def test_lifetime_totals_count_each_file_once_and_survive_a_stop(spark, tmp_path
     assert rows(flow_totals.read_totals(spark, tmp_path)) == [*earlier, ("3", -1, 4, 3, "inserted")]
 
 
+@pytest.mark.parametrize("loads", [[["gw1", "gw2"]], [["gw1"], ["gw2"]]], ids=len)
+def test_logs_with_one_name_in_two_folders_both_count_once(spark, tmp_path, loads):
+    logs, root = tmp_path / "logs", tmp_path / "root"
+    for gateways in [*loads, []]:
+        line = "1709251200000\t{}\td\tc\th\t1\t1\t1\t2\t200\n"
+        write_files(logs, {f"{name}/day 1.log": line.format(name) for name in gateways})
+        stores.load_logs(spark, logs, root)
+        stores.add_logs_to_totals(spark, logs, root)
+    assert rows(flow_table.read_records(spark, root).select("phone")) == [("gw1",), ("gw2",)]
+    totals = flow_totals.read_totals(spark, root)
+    assert rows(totals.select("phone", "total_flow")) == [("gw1", 3), ("gw2", 3)]
+    assert len(Store(spark, root).folders(flow_totals.TOTALS)) == len(loads)
+    assert Store(spark, root).unused_folders(flow_totals.TOTALS) == []
+
+
+def test_the_latest_commit_is_found_whatever_its_number(spark, tmp_path):
+    for version in range(20):
+        opened = Store(spark, tmp_path)
+        assert opened.state.version == version
+        opened.commit()
+
+
 def test_results_that_share_a_folder_each_take_in_the_same_file(spark, tmp_path):
     flow_table.load_logs(log("mon", ("1", 1, 2)), tmp_path)
     flow_totals.add_logs(log("mon", ("1", 1, 2)), tmp_path)

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from shutil import copytree, ignore_patterns
 from unittest.mock import patch
@@ -185,6 +185,23 @@ def test_trending_words(spark, changes, replay):
     assert rows(words.read_trending_words(spark, root)) == sorted(expected)
 
 
+def test_a_batch_of_one_key_rewrites_nothing_that_is_stored(spark, tmp_path):
+    time = datetime(2024, 3, 1)
+    streams = {
+        "flow_records": (traffic.start_sessions, traffic.SESSIONS),
+        "corpus_changes": (words.start_trending_words, words.DAILY_COUNTS),
+    }
+    for number, key in enumerate(["first", "second"]):
+        arrivals = [(number, time, time, key), (number, time, "put", "f", "d", key)]
+        for (feed, (start, table)), row in zip(streams.items(), arrivals):
+            inbox, root = tmp_path / feed, tmp_path / table.name
+            inbox.mkdir(exist_ok=True)
+            pq.write_table(arrow_table([row], SCHEMAS[feed]), inbox / f"{number}.parquet")
+            start(sources.stream_table(spark, inbox, table=feed), root).awaitTermination()
+            assert spark.read.parquet(str(root / table.name)).count() == number + 1
+    assert words.read_trending_words(spark, root, since=time.date()).count() == 2
+
+
 def test_a_running_stream_shows_new_files_without_a_restart(spark, tmp_path):
     inbox, root = write_files(tmp_path / "inbox", {"1.txt": "red"}), tmp_path / "root"
     query = words.start_word_frequency(sources.stream_lines(spark, inbox), root, every="0 seconds")
