@@ -1,6 +1,7 @@
 """Where words stand in their files.
 
 Input rows are `(line_id, folder, doc, text)`, with unique ids; only `text` may be null.
+The searches shuffle no text: only their hits, and each line's word count and edge words.
 """
 
 from __future__ import annotations
@@ -15,45 +16,60 @@ from tallymill.functions.text import words_of
 from tallymill.operators.search import request_words
 from tallymill.operators.words import remove_stop_words
 from tallymill.plans.joins import lookup_join
+from tallymill.plans.lineage import measure
+from tallymill.sinks.tables import write_work_table
 
 FILE = ("folder", "doc")
 SECTION_LINES = 32_768
 
 
 def place_lines(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataFrame:
-    """Give each line with words its `words`, the count before them and the word before them.
+    """Add `section`, `words_before` and `word_before` to lines with a `length` and `last` word.
 
     A file is divided by `line_id` into sections of at most `section_lines` lines. Sections are
     numbered through on their own, and only their totals meet in one task, so a huge file is
-    shared among tasks. Returns `(folder, doc, section, is_divided, words, words_before,
-    word_before)`, where `is_divided` tells whether the file has words in another section too.
+    shared among tasks. The lines are saved first, so that they are tokenized once.
     """
     section = [*FILE, "section"]
     lines = lines.withColumn("section", floor_div("line_id", section_lines))
+    lines = write_work_table(lines, "tokenized-lines")
     in_file, last_in_file = _preceding(FILE, "section")
     openings = (
-        _with_words(lines)
-        .groupBy(*section)
+        lines.groupBy(*section)
         .agg(F.sum("length").alias("length"), F.max_by("last", "line_id").alias("last"))
-        .withColumn("sections", F.count("*").over(Window.partitionBy(*FILE)))
-        .where(F.col("sections") > 1)
         .select(*section, in_file.alias("opening_count"), last_in_file.alias("opening_word"))
+        .where(F.col("opening_count") > 0)
     )
-    opened = (
+    in_section, last_in_section = _preceding(section, "line_id")
+    return (
         lines.repartition(*section)
         .join(openings, section, "left")
-        .withColumn("is_divided", F.col("opening_count").isNotNull())
-    )
-    in_section, last_in_section = _preceding([*section, "is_divided"], "line_id")
-    return _with_words(opened).select(
-        *section,
-        "is_divided",
-        "words",
-        (in_section + F.coalesce("opening_count", F.lit(0))).alias("words_before"),
-        F.coalesce(last_in_section, "opening_word").alias("word_before"),
+        .select(
+            *lines.columns,
+            (in_section + F.coalesce("opening_count", F.lit(0))).alias("words_before"),
+            F.coalesce(last_in_section, "opening_word").alias("word_before"),
+        )
     )
 
 
+def _line_edges(lines: DataFrame, section_lines: int) -> DataFrame:
+    """`place_lines` for only the number of each line's words and the `first` and last of them."""
+    first = F.get("words", 0).alias("first")
+    edges = _with_words(lines).select(*FILE, "line_id", "length", first, "last")
+    return place_lines(edges, section_lines)
+
+
+def _located(hits: DataFrame, edges: DataFrame) -> DataFrame:
+    """Replace each hit's `line_id` and index `at` in that line by its file and `position`."""
+    starts = edges.select(*FILE, "line_id", "words_before")
+    located = hits.join(starts, "line_id").withColumn("position", _position())
+    return located.drop("line_id", "at", "words_before")
+
+
+def _position() -> Column:
+    return F.col("words_before") + F.col("at") + 1
+
+
 def _with_words(lines: DataFrame) -> DataFrame:
     """The lines that have `words`, with their number (`length`) and the `last` of them."""
     return (
@@ -71,15 +87,15 @@ def _preceding(per: Sequence[str], order: str) -> tuple[Column, Column]:
 
 
 def word_positions(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataFrame:
-    """One `(folder, doc, section, is_divided, word, position)` row per word of every file.
+    """One `(folder, doc, section, word, position)` row per word of every file.
 
     Positions count from 1 and run on across line ends.
     """
-    place = [*FILE, "section", "is_divided"]
+    tokenized = _with_words(lines).select(*FILE, "line_id", "words", "length", "last")
     return (
-        place_lines(lines, section_lines)
-        .select(*place, "words_before", F.posexplode("words").alias("at", "word"))
-        .select(*place, "word", (F.col("words_before") + F.col("at") + 1).alias("position"))
+        place_lines(tokenized, section_lines)
+        .select(*FILE, "section", "words_before", F.posexplode("words").alias("at", "word"))
+        .select(*FILE, "section", "word", _position().alias("position"))
     )
 
 
@@ -89,24 +105,22 @@ def positional_index(
     """List each word's positions per file, as `(word, folder, doc, count, positions)`.
 
     Stop words get no rows but use up their positions. Lists are sorted and rendered section by
-    section; only those of divided files are shuffled again, as finished text.
+    section, and meet only as finished text.
     """
     positions = F.sort_array(F.collect_list("position")).cast("array<string>")
-    pieces = remove_stop_words(
+    pieces = (
         word_positions(lines, section_lines)
-        .groupBy("word", *FILE, "section", "is_divided")
-        .agg(F.count("*").alias("count"), F.array_join(positions, ",").alias("positions")),
-        stop_words,
+        .groupBy("word", *FILE, "section")
+        .agg(F.count("*").alias("count"), F.array_join(positions, ",").alias("positions"))
     )
-    rejoined = (
-        pieces.where("is_divided")
+    return (
+        remove_stop_words(pieces, stop_words)
         .groupBy("word", *FILE)
         .agg(
             F.sum("count").alias("count"),
             concat_in_order("positions", "section", separator=",").alias("positions"),
         )
     )
-    return rejoined.union(pieces.where(~F.col("is_divided")).select(rejoined.columns))
 
 
 def phrase_search(
@@ -128,15 +142,19 @@ def phrase_search(
         F.get("words", F.col("offset") - 1).alias("previous"),
         "word",
     )
-    shifted = F.slice(F.concat(F.array("word_before"), "words"), 1, F.size("words"))
-    adjacent = F.arrays_zip(shifted.alias("previous"), F.col("words").alias("word"))
-    pairs = (
-        place_lines(lines, section_lines)
-        .select(*FILE, "words_before", F.posexplode(adjacent).alias("at", "pair"))
-        .select(*FILE, (F.col("words_before") + F.col("at") + 1).alias("position"), "pair.*")
+    wanted = measure(wanted.where(F.col("offset") > 0))
+    edges = _line_edges(lines, section_lines)
+    within_lines = (
+        _with_words(lines)
+        .select("line_id", "words", F.posexplode("words").alias("at", "word"))
+        .select("line_id", "at", F.get("words", F.col("at") - 1).alias("previous"), "word")
+    )
+    across_lines = edges.select(*FILE, F.col("words_before") + 1, "word_before", "first").toDF(
+        *FILE, "position", "previous", "word"
     )
     return (
-        lookup_join(pairs, wanted.where(F.col("offset") > 0), ["previous", "word"])
+        _located(lookup_join(within_lines, wanted, ["previous", "word"]), edges)
+        .unionByName(lookup_join(across_lines, wanted, ["previous", "word"]))
         .withColumn("start", F.col("position") - F.col("offset"))
         .groupBy("request_id", *FILE, "start", "votes_needed")
         .count()
@@ -161,9 +179,9 @@ def proximity_search(
         .where(F.col("needed").between(2, max_span))
     )
     position, own_block = F.col("position"), floor_div("position", max_span)
-    hits = lookup_join(word_positions(lines), wanted, "word").withColumn(
-        "block", F.stack(F.lit(2), own_block, own_block - 1)
-    )
+    words = lines.select("line_id", F.posexplode(words_of("text")).alias("at", "word"))
+    hits = _located(lookup_join(words, wanted, "word"), _line_edges(lines, SECTION_LINES))
+    hits = hits.withColumn("block", F.stack(F.lit(2), own_block, own_block - 1))
     block = Window.partitionBy("request_id", *FILE, "block").orderBy(position)
     ahead = F.collect_list(F.struct(position, "word")).over(block.rangeBetween(0, max_span - 1))
     # A passage ends where the last of the different words first appears.

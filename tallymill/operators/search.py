@@ -72,21 +72,21 @@ def bm25_search(
     )
     doc_count = F.col("doc_count")
     idf = F.ln(1 + (lengths.rows - doc_count + 0.5) / (doc_count + 0.5))
-    wanted = request_words(requests)
+    wanted = measure(request_words(requests))
     terms = (
-        counts.groupBy("word")
+        lookup_join(counts, wanted, "word", "left_semi")
+        .groupBy("word")
         .agg(F.count("*").alias("doc_count"))
-        .join(wanted, "word", "left_semi")
         .select("word", idf.alias("idf"))
-        .join(wanted, "word")
     )
     count = F.col("count")
     saturation = k1 * (1 - b + b * F.col("length") / (lengths.totals.mean or 1))
-    scores = (
-        lookup_join(lookup_join(counts, terms, "word"), lengths, "doc")
-        .groupBy("request_id", "doc")
-        .agg(F.sum(F.col("idf") * (k1 + 1) * count / (count + saturation)).alias("score"))
+    # Each posting is scored once, before the requests multiply it.
+    postings = lookup_join(lookup_join(counts, terms, "word"), lengths, "doc").select(
+        "word", "doc", (F.col("idf") * (k1 + 1) * count / (count + saturation)).alias("score")
     )
+    matches = lookup_join(postings, wanted, "word")
+    scores = matches.groupBy("request_id", "doc").agg(F.sum("score").alias("score"))
     best = top_k(scores, ["request_id"], [at_precision("score", 9).desc(), "doc"], k)
     return best.select("request_id", "place", "doc", "score")
 

@@ -79,6 +79,17 @@ def test_blocks_hold_exactly_the_term_counts(lines):
     assert blocks.agg(F.max("doc_count")).first()[0] == 5
 
 
+def test_the_positional_index_reads_only_lines_that_were_tokenized_before(lines):
+    assert "regexp_extract_all" not in plan_of(positions.positional_index(lines))
+
+
+@pytest.mark.parametrize("search", [positions.phrase_search, positions.proximity_search])
+def test_searches_shuffle_no_text(lines, search, as_if_large, capsys):
+    search(lines, frame([(1, "king queen", None)], "search_requests")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(text|words)#", "".join(shuffled))
+
+
 @pytest.mark.parametrize("section_lines", [1, 2, 1000])
 def test_positions_and_phrases_run_on_across_lines_and_sections(section_lines):
     texts = corpus({"one/d": "la la\n\n42\nLa, di\nla", "two/d": "di la", "two/e": None})
