@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -25,12 +26,13 @@ from tallymill.llm.frames import map_batches
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize
 from tallymill.plans.tasks import fan_out
-from tallymill.sinks.destinations import check_destination
+from tallymill.sinks.destinations import SUCCESS_MARKER, check_destination
 from tallymill.sources.storage import open_storage, publish_file
 from tallymill.sources.trees import list_files
 
 _ARC_NAME = r"(?i)\.arc(\.gz)?$"
 _WARC_NAME = r"(?i)\.warc(\.gz)?$"
+_BASE32_SHA1 = re.compile("sha1:[A-Z2-7]{32}")
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 20
@@ -99,7 +101,7 @@ def convert_archives(
     work = fan_out(files.unionByName(revisits, allowMissingColumns=True), "path")
     work = work.sortWithinPartitions("path", F.asc_nulls_last("offset"))
     report = materialize(map_batches(work, partial(_convert_files, root, output), _REPORT))
-    Location(spark, f"{output}/_SUCCESS").publish_text("")
+    Location(spark, f"{output}/{SUCCESS_MARKER}").publish_text("")
     return report
 
 
@@ -204,8 +206,8 @@ def _read_records(root: str, files: Batches) -> Batches:
     def records(path: str) -> Iterator[dict]:
         with _open_archive(root, path) as stream:
             for fields, http_headers, payload in parse_warc(stream):
-                declared, found = fields.get("warc-block-digest", ""), digest(http_headers + payload)
-                if declared.startswith("sha1:") and len(declared) == len(found) and declared != found:
+                declared = fields.get("warc-block-digest", "")
+                if _BASE32_SHA1.fullmatch(declared) and declared != digest(http_headers + payload):
                     raise ValueError(f"{path}: {fields.get('warc-record-id')} fails its digest")
                 yield {
                     "path": path,
@@ -222,6 +224,4 @@ def _open_archive(root: str, path: str) -> Iterator[BinaryIO]:
     system, prefix = open_storage(root)
     with system.open_input_stream(prefix + path, compression=None) as raw:
         stream = io.BufferedReader(raw, _BUFFER_BYTES)
-        if stream.peek(2).startswith(_GZIP_MAGIC):
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
-        yield stream
+        yield gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
