@@ -36,7 +36,7 @@ class Forest:
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 0 < self.trees <= _MOST_TREES):
-            raise ValueError(f"threshold and recall must be shares, and trees at most {_MOST_TREES}")
+            raise ValueError(f"threshold and recall must be shares, trees at most {_MOST_TREES}")
         if self.chance(self.threshold, 1) < self.recall:
             raise ValueError("these trees cannot reach this recall at so low a threshold")
 

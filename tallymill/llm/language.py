@@ -139,8 +139,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _training_sample(labelled: DataFrame, training_bytes: int, seed: int) -> DataFrame:
     """Thin each language to about twice its share, so that the window below stays small."""
-    texts = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select(
-        "lang", "text", F.octet_length("text").alias("size"), uniform_draw(seed, "text").alias("draw")
+    texts = (
+        labelled.select("lang", "text")
+        .where(F.col("lang").isNotNull() & (F.col("text") != ""))
+        .withColumns({"size": F.octet_length("text"), "draw": uniform_draw(seed, "text")})
     )
     languages = measure(
         texts.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("first_draw"))

@@ -99,10 +99,10 @@ def _decide(
     sources = draws.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = water_fill(sources.join(weights, "key", "left").fillna(0), budget, max_epochs)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    sources = sources.withColumn("epochs", epochs)
+    sources = sources.withColumn("epochs", epochs.cast("int"))
     plan = sources.join(_last_extra_draws(draws, sources), "key", "left")
     extra = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    return lookup_join(rows, plan, "key").withColumn("repeats", (F.col("epochs") + extra).cast("int"))
+    return lookup_join(rows, plan, "key").withColumn("repeats", F.col("epochs") + extra)
 
 
 def _last_extra_draws(draws: DataFrame, sources: DataFrame) -> DataFrame:

@@ -55,9 +55,8 @@ def similarity_join(
         return forest.labels(texts)
 
     with Workspace(documents.sparkSession, "similarity") as work:
-        rows = work.table(
-            documents.select("doc_id", text_digest().alias("digest"), labels_of("text").alias("labels"))
-        )
+        digested = documents.select("doc_id", text_digest().alias("digest"), "text")
+        rows = work.table(digested.withColumn("labels", labels_of("text")).drop("text"))
         texts = work.table(
             rows.where(F.col("labels").isNotNull())
             .groupBy("digest", "labels")
@@ -65,7 +64,7 @@ def similarity_join(
             .withColumn("id", F.monotonically_increasing_id())
         )
         leaves = work.table(_branching_leaves(texts, forest))
-        contents = documents.select(text_digest().alias("digest"), "text").dropDuplicates(["digest"])
+        contents = digested.drop("doc_id").dropDuplicates(["digest"])
         wanted = texts.join(leaves.select("id").distinct(), "id", "left_semi")
         candidates = work.table(
             wanted.join(contents, "digest").withColumn("size", F.octet_length("text"))
@@ -106,7 +105,7 @@ def _search(
 
 
 def _groups(leaves: DataFrame, forest: Forest, depth: int) -> DataFrame:
-    """`(leader, id, led_trees)`, with a bit for each tree in which `leader` leads the text's node."""
+    """`(leader, id, led_trees)`, with a bit for each tree where that is the text's leader."""
     node = F.shiftright("label", forest.ignored_bits(depth))
     below = leaves.where(F.col("depth") >= depth).select("id", "tree", node.alias("node"))
     leaders = below.groupBy("node").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
@@ -135,7 +134,7 @@ def _tiles(groups: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFr
 
 
 def _classes(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """For each text with a copy or a link: its `links`, `class_size` and the class's `first` row."""
+    """For each text with a copy or a link: `links`, `class_size` and the class's `first` row."""
     ends = (F.col(name).cast("string") for name in ("id", "root"))
     components = connected_components(findings.select(*ends).toDF("source", "target"))
     components = components.select(*(F.col(name).cast("long") for name in components.columns))
@@ -150,7 +149,8 @@ def _classes(texts: DataFrame, findings: DataFrame) -> DataFrame:
     classes = members.groupBy("component").agg(
         F.min(first).alias("first"), F.sum("copies").alias("class_size")
     )
-    return lookup_join(members, classes, "component").select("digest", "links", "class_size", "first")
+    members = members.select("digest", "links", "component")
+    return lookup_join(members, classes, "component").drop("component")
 
 
 def _per_row(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -51,9 +51,10 @@ def pack_sequences(
         raise ValueError("costs must name at least one length, and only positive ones")
     costs, longest = dict(costs), max(costs)
     tokens = F.greatest(as_column(length).cast("long"), F.lit(0)).alias("tokens")
+    cuts = F.greatest(F.ceil(F.col("tokens") / longest), F.lit(1))
     counted = measure(
         documents.select("doc_id", tokens).groupBy("doc_id", "tokens").count(),
-        pieces=sum_or_zero(F.col("count") * F.greatest(F.ceil(F.col("tokens") / longest), F.lit(1))),
+        pieces=sum_or_zero(F.col("count") * cuts),
     )
     pools = max(math.ceil(counted.totals.pieces / pool_pieces), 1)
     pieces = (
