@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 
+Columns = tuple[np.ndarray, ...]
+
+
+def concatenated(blocks: Iterable[Sequence[np.ndarray]]) -> Columns:
+    """Each column of the blocks end to end; no blocks give no columns."""
+    return tuple(np.concatenate(pieces) for pieces in zip(*blocks))
+
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The index at which each run of equal rows begins."""

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.llm.arrays import Columns
 from tallymill.llm.batches import Batches, joined_bytes
 from tallymill.llm.frames import ROW, map_batches, unwrap, wrap
 from tallymill.llm.segments import SEGMENTS, cut_segments
-from tallymill.llm.spill import Columns, Memory
+from tallymill.llm.spill import Memory
 from tallymill.llm.suffix_sort import LONGEST_LIMIT, sorted_suffixes
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize, measure

@@ -17,9 +17,7 @@ from typing import BinaryIO
 
 import numpy as np
 
-from tallymill.llm.arrays import stable_order
-
-Columns = tuple[np.ndarray, ...]
+from tallymill.llm.arrays import Columns, concatenated, stable_order
 
 _RUNS_IN_MEMORY = 128
 
@@ -91,10 +89,6 @@ class PriorityQueue:
         return heads
 
 
-def concatenated(blocks: Iterable[Columns]) -> Columns:
-    return tuple(np.concatenate(pieces) for pieces in zip(*blocks))
-
-
 def _count_below(keys: np.ndarray, bound: int) -> int:
     """`searchsorted` would copy a reversed view, and with it read a whole file into memory."""
     return bisect_left(keys, bound) if len(keys) and keys[0] < bound else 0

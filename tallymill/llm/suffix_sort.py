@@ -18,8 +18,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallymill.llm.arrays import run_starts, stable_order
-from tallymill.llm.spill import Columns, Memory, PriorityQueue, concatenated
+from tallymill.llm.arrays import Columns, concatenated, run_starts, stable_order
+from tallymill.llm.spill import Memory, PriorityQueue
 
 LONGEST_LIMIT = (1 << 15) - 2
 
