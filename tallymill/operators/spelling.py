@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column, floor_div
+from tallymill.functions.columns import evaluated_once, floor_div
 from tallymill.plans.graphs import follow_to_roots
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize
-from tallymill.plans.ordering import top_k
+from tallymill.plans.ordering import number_rows, top_k
 from tallymill.plans.tasks import fan_out
 
 MAX_DISTANCE = 2
-# A word's deletions and wildcard patterns grow with the square of its length, so words beyond
-# these lengths are keyed by their segments instead.
+# A word's deletions grow with the square of its length, so longer words are keyed by segments.
 _SHORT_WORD = 8
-_LONGEST_PATTERN = 48
 _SEGMENTS = MAX_DISTANCE + 1
 
 
@@ -52,9 +50,9 @@ def spelling_suggestions(words: DataFrame, word_counts: DataFrame, k: int = 3) -
     return best.select("word", "place", "suggestion", "distance", "count")
 
 
-def _splice(word: str, at: ColumnOrName, removed: Column | int, inserted: str = "") -> Column:
-    """`word` with `removed` letters at the 0-based index `at` replaced by `inserted`."""
-    return F.concat(F.left(word, at), F.lit(inserted), F.substr(word, as_column(at) + removed + 1))
+def _without_letter(word: str, at: str) -> Column:
+    """`word` less its letter at the 0-based index `at`."""
+    return F.concat(F.left(word, at), F.substr(word, F.col(at) + 2))
 
 
 def _numbers(first: Column | int, last: Column | int) -> Column:
@@ -68,9 +66,9 @@ def _deletion_keys(words: DataFrame) -> DataFrame:
     """
     return (
         words.withColumn("first", _numbers(0, F.length("word")))
-        .withColumn("shorter", _splice("word", "first", 1))
+        .withColumn("shorter", _without_letter("word", "first"))
         .withColumn("second", _numbers(F.col("first"), F.length("shorter")))
-        .select(*words.columns, F.xxhash64(_splice("shorter", "second", 1)).alias("key"))
+        .select(*words.columns, F.xxhash64(_without_letter("shorter", "second")).alias("key"))
     )
 
 
@@ -123,41 +121,46 @@ def fold_variants(word_counts: DataFrame, min_length: int = 5, min_ratio: int =
 
 def _parents(words: DataFrame, min_ratio: int) -> DataFrame:
     """`(node, parent)` rows. A pattern offers only its best word, so it lists no pairs."""
-    count, length = F.col("count"), F.length("word")
-    offer = F.struct((-count).alias("rank"), "word")
-    common = words.where(count >= min_ratio)
-
-    best_per_pattern = (
-        _wildcard_patterns(common.where(length <= _LONGEST_PATTERN + 1))
-        .groupBy("pattern")
-        .agg(F.min(offer).alias("offer"))
-    )
-    short = _wildcard_patterns(words.where(length <= _LONGEST_PATTERN)).join(
-        best_per_pattern, "pattern"
-    )
-    long_offers = _segment_keys(common.where(length >= _LONGEST_PATTERN), slack=1)
-    long = (
-        _segment_keys(words.where(length > _LONGEST_PATTERN), slack=0)
-        .join(long_offers.select("key", offer.alias("offer")), "key")
-        .where(F.levenshtein("word", "offer.word", 1) == 1)
+    ranked = number_rows(words, [F.desc("count"), "word"], "rank").select("rank", "word", "count")
+    best = (
+        _wildcard_patterns(ranked)
+        .withColumn("offer", F.min("rank").over(Window.partitionBy("before", "after")))
+        .where(F.col("offer") < F.col("rank"))
+        .groupBy("rank")
+        .agg(F.min("offer").alias("offer"))
     )
+    offers = ranked.toDF("offer", "parent", "parent_count")
     return (
-        short.drop("pattern")
-        .unionByName(long.drop("key"))
-        .where(-F.col("offer.rank") >= count * min_ratio)
-        .groupBy(F.col("word").alias("node"))
-        .agg(F.min("offer")["word"].alias("parent"))
+        lookup_join(ranked.join(best, "rank"), offers, "offer")
+        .where(F.col("parent_count") >= F.col("count") * min_ratio)
+        .where(F.levenshtein("word", "parent", 1) == 1)
+        .select(F.col("word").alias("node"), "parent")
     )
 
 
 def _wildcard_patterns(words: DataFrame) -> DataFrame:
-    """Put `*` over each letter and into each gap; words one edit apart share a pattern.
+    """Put a wildcard over each letter and into each gap; words one edit apart share a pattern.
 
-    A pattern fits at most one word per letter of the alphabet, plus one, so none is hot.
+    A pattern fits at most one word per letter of the alphabet, plus one, so none is hot. It is
+    given as running hashes of the letters `before` and `after` the wildcard, so that the work is
+    linear in a word's length.
     """
-    return (
-        fan_out(words.select("word", "count"), "word")
-        .withColumn("removed", _numbers(0, 1))
-        .withColumn("at", _numbers(0, F.length("word") - F.col("removed")))
-        .select("word", "count", _splice("word", "at", F.col("removed"), "*").alias("pattern"))
+    at, letter = F.col("at"), F.col("letter")
+    letters = F.posexplode(F.array_append(F.split("word", ""), "")).alias("at", "letter")
+    hashed = (
+        fan_out(words, "rank")
+        .select("rank", evaluated_once(F.length("word")).alias("length"), "word")
+        .select("rank", "length", letters)
+        .withColumn("from_start", F.xxhash64(at, letter))
+        .withColumn("from_end", F.xxhash64(F.col("length") - at, letter))
+    )
+    word = Window.partitionBy("rank")
+    so_far, ends = word.orderBy(at), F.bit_xor("from_end")
+    sides = hashed.select(
+        "rank",
+        F.bit_xor("from_start").over(so_far).bitwiseXOR(F.col("from_start")).alias("before"),
+        ends.over(word).bitwiseXOR(ends.over(so_far)).alias("rest"),
+        "from_end",
     )
+    both = F.array("rest", F.col("rest").bitwiseXOR(F.col("from_end")))
+    return sides.select("rank", "before", F.explode(both).alias("after"))

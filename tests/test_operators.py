@@ -177,6 +177,14 @@ def test_long_words_fold_too(length):
     assert {row.word for row in folded.collect() if row.root == word} == {word, *variants}
 
 
+def test_many_long_words_with_one_prefix_are_not_compared_in_pairs(spark):
+    word = F.concat(F.repeat(F.lit("x"), 60), F.md5(F.col("id").cast("string")))
+    common = spark.range(5000).select(word.alias("word"), F.lit(5).alias("count"))
+    variants = common.select(F.concat("word", F.lit("s")), F.lit(1))
+    folded = spelling.fold_variants(common.union(variants))
+    assert rows(folded.groupBy("folded_count").count()) == [(6, 10_000)]
+
+
 def brute_force_phrases(texts, min_docs):
     holders = {}
     for doc, text in texts.items():
