@@ -15,7 +15,7 @@ from tallymill.operators.saved_counts import compact_term_counts, parse_term_lin
 from tallymill.operators.validation import keep_bad, keep_good
 from tallymill.sinks.destinations import check_destination, refuse_overlap
 from tallymill.sinks.tables import write_table
-from tallymill.sinks.text import write_index, write_index_blocks, write_term_counts
+from tallymill.sinks.text import write_index, write_term_counts
 from tallymill.sources.saved import read_saved_runs
 from tallymill.sources.text import read_stop_words
 from tallymill.sources.trees import read_tree_lines
@@ -125,7 +125,4 @@ def compact_saved_counts(lines: DataFrame, output: PathLike, quarantine: PathLik
 
 
 def _replace_index(counts: DataFrame, output: PathLike, postings_per_line: int | None) -> None:
-    if postings_per_line is None:
-        write_index(counts, output, overwrite=True)
-    else:
-        write_index_blocks(counts, output, postings_per_line, overwrite=True)
+    write_index(counts, output, postings_per_line=postings_per_line, overwrite=True, checked=True)

@@ -40,7 +40,7 @@ def rank_words(
     check_destination(spark, output, [corpus, stop_files], overwrite=True)
     stop_words = read_stop_words(spark, stop_files)
     counts = word_frequencies(corpus_lines(spark, corpus), stop_words, min_count)
-    write_ranking(counts, output, single_file=single_file, overwrite=True)
+    write_ranking(counts, output, single_file=single_file, overwrite=True, checked=True)
 
 
 def propose_stop_words(
@@ -75,4 +75,4 @@ def rank_sequence_counts(
     """Rank saved SequenceFile records as they are, replacing any earlier ranking."""
     check_destination(spark, output, [inputs], overwrite=True)
     records = read_sequence_counts(spark, inputs)
-    write_ranking(records, output, single_file=single_file, overwrite=True)
+    write_ranking(records, output, single_file=single_file, overwrite=True, checked=True)

@@ -38,9 +38,11 @@ def refuse_overlap(spark: SparkSession, destination: PathLike, inputs: Inputs) -
 
     Spark would empty the first while it is still being read; a rerun would read the second.
     """
-    target = str(Location(spark, destination))
-    target_spellings = _spellings(target)
-    for path in _input_paths(spark, inputs):
+    target = Location(spark, destination)
+    target_spellings = _spellings(str(target))
+    # A DataFrame stands for files, and no file can clash with a destination that does not exist.
+    at_risk = [it for it in inputs if not isinstance(it, DataFrame) or target.exists()]
+    for path in _input_paths(spark, at_risk):
         if any(_nested(ours, theirs) for theirs in _spellings(path) for ours in target_spellings):
             raise OverlappingPathsError(f"the output {target} overlaps the input {path}")
 

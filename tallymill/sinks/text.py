@@ -1,7 +1,8 @@
 """Saving results as text; `functions.layouts` shows their lines.
 
 Sorted output is range-partitioned: the part files, taken in the order of their names, form one
-sequence in UTF-8 byte order.
+sequence in UTF-8 byte order. A writer compares an output that it replaces with every file that its
+rows are read from, unless the caller has `checked` it against the input paths already.
 """
 
 from __future__ import annotations
@@ -30,7 +31,12 @@ def write_word_counts(counts: DataFrame, path: PathLike, *, overwrite: bool = Fa
 
 
 def write_ranking(
-    counts: DataFrame, path: PathLike, *, single_file: bool = False, overwrite: bool = False
+    counts: DataFrame,
+    path: PathLike,
+    *,
+    single_file: bool = False,
+    overwrite: bool = False,
+    checked: bool = False,
 ) -> None:
     """Write counts from the highest down.
 
@@ -38,11 +44,11 @@ def write_ranking(
     sorted parts end to end.
     """
     ranked, line = sort_by_frequency(counts), tab_separated("count", "word")
+    spark = counts.sparkSession
+    check_destination(spark, path, [] if checked else [counts], overwrite=overwrite)
     if not single_file:
-        write_lines(ranked, line, path, overwrite=overwrite)
+        ranked.select(line).write.mode("overwrite").text(str(path), compression="none")
         return
-    spark = counts.sparkSession
-    check_destination(spark, path, [counts], overwrite=overwrite)
     with Workspace(spark, "ranking") as work:
         parts = work.new_path()
         write_lines(ranked, line, parts)
@@ -59,27 +65,29 @@ def write_term_counts(
 
 
 def write_index(
-    counts: DataFrame, path: PathLike, *, overwrite: bool = False, piece_size: int = PIECE_SIZE
+    counts: DataFrame,
+    path: PathLike,
+    *,
+    postings_per_line: int | None = None,
+    piece_size: int = PIECE_SIZE,
+    overwrite: bool = False,
+    checked: bool = False,
 ) -> None:
     """Write each word's postings as one line, once all term counts have been computed.
 
     A long list is sorted and rendered in pieces by many tasks. The task that writes its line
-    streams them, so no list is ever whole in memory and a line may be of any length.
+    streams them, so no list is ever whole in memory and a line may be of any length. With
+    `postings_per_line`, a list instead continues on further lines of the same word.
     """
-    check_destination(counts.sparkSession, path, [counts], overwrite=overwrite)
-    with temporary_checkpoints(counts.sparkSession, "index"):
-        pieces = posting_pieces(counts, piece_size).sortWithinPartitions("word", "doc", "count")
-        write_streamed(pieces.select("word", "text"), joined_by_key, path)
-
-
-def write_index_blocks(
-    counts: DataFrame, path: PathLike, block_size: int, *, overwrite: bool = False
-) -> None:
-    """Write each word's postings on consecutive lines of at most `block_size`."""
-    check_destination(counts.sparkSession, path, [counts], overwrite=overwrite)
-    with temporary_checkpoints(counts.sparkSession, "index"):
-        blocks = posting_blocks(counts, block_size).orderBy("word", "block_no")
-        write_lines(blocks, tab_separated("word", "postings"), path, overwrite=overwrite)
+    spark = counts.sparkSession
+    check_destination(spark, path, [] if checked else [counts], overwrite=overwrite)
+    with temporary_checkpoints(spark, "index"):
+        if postings_per_line is None:
+            pieces = posting_pieces(counts, piece_size).sortWithinPartitions("word", "doc", "count")
+            write_streamed(pieces.select("word", "text"), joined_by_key, path)
+        else:
+            blocks = posting_blocks(counts, postings_per_line).orderBy("word", "block_no")
+            write_lines(blocks, tab_separated("word", "postings"), path, overwrite=overwrite)
 
 
 def write_flow_summary(summary: DataFrame, path: PathLike, *, overwrite: bool = False) -> None:
