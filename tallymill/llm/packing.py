@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import ColumnOrName, as_column, sum_or_zero
+from tallymill.llm.frames import nullable_key
 from tallymill.plans.lineage import measure
 from tallymill.plans.tasks import fan_out
 
@@ -72,6 +73,39 @@ def pack_sequences(
     )
 
 
+def assemble_sequences(
+    placements: DataFrame, documents: DataFrame, tokens: ColumnOrName
+) -> DataFrame:
+    """Carry out `pack_sequences`: `(sequence_id, capacity, tokens, doc_ids, lengths)`, unpadded.
+
+    `tokens` is each document's array of tokens; rows that share an id must hold the same ones.
+    `doc_ids` and `lengths` list a sequence's pieces in order, for masking attention between them.
+    """
+    distinct = documents.select(nullable_key("doc_id").alias("key"), as_column(tokens).alias("all"))
+    longest = placements.agg(F.max("length")).first()[0] or 1
+    starts = F.sequence(F.lit(0), F.array_size("all"), F.lit(longest))
+    cuts = F.transform(starts, lambda start: F.slice("all", start + 1, longest))
+    pieces = (
+        distinct.dropDuplicates(["key"])
+        .select("key", F.posexplode(cuts).alias("number", "piece"))
+        .select("key", (F.col("number").cast("long") * longest).alias("start"), "piece")
+    )
+    placed = placements.where(F.col("length") > 0).withColumn("key", nullable_key("doc_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "piece")))
+    return (
+        placed.join(pieces, ["key", "start"])
+        .groupBy("sequence_id", "capacity")
+        .agg(in_order.alias("pieces"))
+        .select(
+            "sequence_id",
+            "capacity",
+            F.flatten("pieces.piece").alias("tokens"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("lengths"),
+        )
+    )
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> np.ndarray:
     """Rows of `(bin, capacity, offset)` for items that come longest first.
 

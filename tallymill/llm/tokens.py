@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tallymill.filesystem import PathLike
 from tallymill.functions.columns import ColumnOrName
 from tallymill.llm.arrays import offsets_of
-from tallymill.llm.batches import joined_bytes, text_blocks
+from tallymill.llm.batches import as_bytes, joined_bytes, text_blocks
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The pieces within which these vocabularies merge bytes.
@@ -27,6 +29,7 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The tokenizer's pattern matcher overflows its stack on far longer runs of white space.
 _LONGEST_RUN = 1 << 16
 _REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_BYTES = 64
 _BLOCK_BYTES = 8 << 20
 
 
@@ -37,24 +40,33 @@ def read_ranks(vocabulary: PathLike | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def token_count(text: ColumnOrName, vocabulary: PathLike | None = None) -> Column:
-    """The number of tokens in a whole text; a null text has none.
+def token_ids(text: ColumnOrName, vocabulary: PathLike | None = None) -> Column:
+    """The tokens of a whole text; a null text has none. The vocabulary travels with the tasks.
 
-    The vocabulary travels with the tasks. The count is exact, except that a stretch of over
-    65,536 characters without a word break is encoded in pieces of that length.
+    A run of over 65,536 white-space characters is encoded in pieces of that length.
     """
     ranks = read_ranks(vocabulary)
 
+    @F.arrow_udf("array<int>")
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _encoder(ranks)
+        for texts in map(as_bytes, batches):
+            tokens = [np.array(encode(text.as_py()), np.int32) for text in texts]
+            yield pa.array(tokens, pa.list_(pa.int32()))
+
+    return tokenize(text)
+
+
+def token_count(text: ColumnOrName, vocabulary: PathLike | None = None) -> Column:
+    """The size of `token_ids`, found faster by encoding each distinct word only once."""
+    ranks = read_ranks(vocabulary)
+
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tiktoken.Encoding(
-            "vocabulary", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        encode = _encoder(ranks)
 
         def tokens_in(word: bytes) -> int:
-            decoded = word.decode(errors="replace")
-            starts = range(0, len(decoded), _LONGEST_RUN)
-            return sum([len(encode(decoded[start : start + _LONGEST_RUN])) for start in starts])
+            return len(encode(word))
 
         remembered = lru_cache(_REMEMBERED_WORDS)(tokens_in)
         for texts in batches:
@@ -65,10 +77,27 @@ def token_count(text: ColumnOrName, vocabulary: PathLike | None = None) -> Colum
     return count_tokens(text)
 
 
+def _encoder(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
+    encoding = tiktoken.Encoding(
+        "vocabulary", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+
+    def encode(content: bytes) -> list[int]:
+        text = content.decode(errors="replace")
+        if len(text) <= _LONGEST_RUN:
+            return encoding.encode_ordinary(text)
+        runs = re.finditer(r"\s{64,}", text)
+        cuts = [at for run in runs for at in range(*run.span(), _LONGEST_RUN)[1:]]
+        pieces = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return [token for piece in pieces for token in encoding.encode_ordinary(piece)]
+
+    return encode
+
+
 def _count_by_word(
     texts: pa.Array, count_short: Callable[[bytes], int], count_long: Callable[[bytes], int]
 ) -> np.ndarray:
-    """Encode each distinct word once. A space beside a visible character always opens a piece."""
+    """Add up the counts of words. A space beside a visible character always opens a piece."""
     data, offsets = joined_bytes(texts)
     visible = (data > ord(" ")) & (data <= ord("~"))
     opens = np.zeros(len(data) + 1, bool)
@@ -78,7 +107,7 @@ def _count_by_word(
     bounds = np.flatnonzero(opens)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     words = pc.dictionary_encode(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    counts = [count_short(word) if len(word) <= 64 else count_long(word) for word in distinct]
+    known = words.dictionary.to_numpy(zero_copy_only=False)
+    counts = [count_short(it) if len(it) <= _REMEMBERED_BYTES else count_long(it) for it in known]
     running = offsets_of(np.array(counts, np.int64)[words.indices.to_numpy()])
     return np.diff(running[np.searchsorted(bounds, offsets)])

@@ -8,9 +8,9 @@ import tiktoken
 
 from tallymill.llm import queries
 from tallymill.llm.frames import read_table
-from tallymill.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
-from tallymill.llm.tokens import PIECE_PATTERN, read_ranks, token_count
-from tests.llm.samples import documents, odd_rows
+from tallymill.llm.packing import SEQUENCE_COSTS, assemble_sequences, best_fit, pack_sequences
+from tallymill.llm.tokens import PIECE_PATTERN, read_ranks, token_count, token_ids
+from tests.llm.samples import documents, odd_rows, prose
 from tests.support import data_dir, frame, in_order, rows
 
 COSTS = {4: 6, 10: 11, 16: 24}
@@ -85,6 +85,19 @@ def test_many_pools_repeated_rows_and_odd_lengths(as_if_large):
     assert rows(again) == in_order(map(tuple, found))
 
 
+def test_assembled_sequences_hold_every_token_in_order(encode):
+    rng = random.Random(17)
+    texts = {n: prose(rng, rng.randint(0, 25)) for n in range(40)} | {None: "no id", 40: None}
+    table = documents((doc_id, text, None, None) for doc_id, text in [*texts.items()] * 2)
+    placements = pack_sequences(table, token_count("text"), costs=COSTS)
+    expected = defaultdict(list)
+    for piece in placements.dropna(subset="offset").orderBy("offset").collect():
+        expected[piece.sequence_id] += encode(texts[piece.doc_id])[piece.start :][: piece.length]
+    found = assemble_sequences(placements, table, token_ids("text")).collect()
+    assert {row.sequence_id: row.tokens for row in found} == expected
+    assert all(sum(row.lengths) == len(row.tokens) <= row.capacity for row in found)
+
+
 def test_empty_table():
     assert pack_sequences(documents([]), token_count("text")).collect() == []
 
@@ -101,4 +114,5 @@ def test_token_counts_equal_those_of_whole_texts(encode, as_if_large):
 
 def test_a_huge_run_of_white_space_is_counted_in_pieces():
     table = documents([(1, " " * 1_500_000 + "x", None, None)])
-    assert 0 < table.select(token_count("text")).first()[0] <= 1_500_001
+    count, tokens = table.select(token_count("text"), token_ids("text")).first()
+    assert 0 < count == len(tokens) <= 1_500_001
