@@ -14,8 +14,12 @@ from tallymill.plans.ordering import running_totals
 
 
 def word_count(text: ColumnOrName = "text") -> Column:
-    """The number of words between ASCII white space; a null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    """The number of words between ASCII white space; a null text has none.
+
+    Each word shrinks to one byte, since `regexp_count` would list all words of a long text.
+    """
+    marks = F.octet_length(F.regexp_replace(text, rf"\s*+{WORD_PATTERN}\s*+", "w"))
+    return F.when(as_column(text).rlike(WORD_PATTERN), marks).otherwise(0).cast("long")
 
 
 def water_fill(sources: DataFrame, budget: float | None, max_epochs: float) -> DataFrame:

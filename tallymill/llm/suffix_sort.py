@@ -221,7 +221,7 @@ def _classified(symbols: np.ndarray, memory: Memory) -> np.ndarray:
 def _chain_order(
     keys: np.ndarray, new_keys: np.ndarray, sources: np.ndarray, heads: np.ndarray
 ) -> np.ndarray:
-    """Order chained suffixes by key and then by source, looking twice as far in each round.
+    """Order chained suffixes by key and then by source, looking twice as far in each step.
 
     `sources` numbers the block's rows first and the new ones after them; `heads` are the rows
     of the block that start chains.
