@@ -6,6 +6,8 @@ but the last return the columns of `documents`. `run` applies them in order.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from tallymill.llm.quality import classify_quality, drop_rejected
 from tallymill.llm.queries import rotating_weights, trusted_documents
 from tallymill.llm.repeats import remove_repeats
 from tallymill.llm.tokens import token_count
-from tallymill.plans.workspace import Workspace
-from tallymill.sinks.tables import write_work_table
+from tallymill.plans.lineage import new_work_folder
+from tallymill.plans.workspace import temporary_checkpoints
+from tallymill.session import build_session
+from tallymill.sinks.tables import write_table
 
 # Short enough that a passage of fifty words hardly ever falls below it.
 PASSAGE_BYTES = 250
@@ -63,11 +67,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the table `documents`, through Parquet tables in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the table `documents`, and return the last stage's result.
+
+    Each stage's table is saved under its name in `output`, by default a new shared work folder.
+    The token places of the last stage refer to the texts of the one before it.
+    """
+    output = output or new_work_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
-    with Workspace(spark, "pipeline") as work:
-        for _, stage in filters:
-            docs = work.table(stage(spark, docs, sf_dir))
-        return write_work_table(last_stage(spark, docs, sf_dir), last_name)
+    for name, stage in STAGES:
+        with temporary_checkpoints(spark, name):
+            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training data.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
