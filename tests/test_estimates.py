@@ -47,7 +47,7 @@ def test_frequent_words(spark, folder):
 
 
 def test_frequent_words_among_far_more_words_than_counters(spark, monkeypatch):
-    monkeypatch.setattr(operators, "_TASKS_PER_MERGE", 3)
+    monkeypatch.setattr("tallymill.plans.tasks._TASKS_PER_MERGE", 3)
     number = F.col("id")
     text = F.when(number % 100 == 0, "at").when(number % 130 == 1, "below").otherwise(F.hex(number))
     lines = spark.range(260_000, numPartitions=8).select(text.alias("text"))
