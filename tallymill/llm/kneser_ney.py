@@ -4,7 +4,7 @@ The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Te
 Language Modeling" (1998), over every n-gram of the training text, unpruned. N-grams are sharded
 by their own hash, so a frequent word or context burdens no shard. Counts flow down the orders,
 each shard sending one sum per distinct context and suffix to the shard that owns it. Probabilities
-flow back up the same routes. The driver sees only the counts of counts.
+flow back up the same routes. Only the counts of counts are ever fetched.
 
 Each n-gram ends up with one weight: what it gains over backing off, plus what it costs to back
 off from it (Heafield et al., "Language Model Rest Costs and Space-Efficient Storage", 2012). A
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from tallymill.filesystem import Location, PathLike
 from tallymill.functions.columns import sum_or_zero
+from tallymill.llm.arrays import concatenated
 from tallymill.llm.batches import Batches, batches_of, rows_of, text_blocks
 from tallymill.llm.frames import map_batches
-from tallymill.llm.ngrams import GramTable, Tokens, gram_keys, shard_bounds, tally
+from tallymill.llm.ngrams import GramTable, Tokens, decoded, gram_keys, shard_bounds, tally
 from tallymill.llm.parcels import gaps, pack, unpack
 from tallymill.plans.tasks import task_count
 from tallymill.plans.workspace import Workspace
@@ -43,6 +44,8 @@ SPARE_BITS = 12
 TEXT_BLOCK_BYTES = 4 << 20
 
 _SETTINGS_FILE = "model.json"
+_FIGURES = 5
+_LEAST_SHARD_BYTES = 1 << 18
 # The discounts where counts of counts are too scarce to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _PARCELS = pa.schema({"shard": pa.int32(), "origin": pa.int32(), "parcel": pa.binary()})
@@ -80,12 +83,14 @@ def train_ngram_model(
     with Workspace(spark, "ngram-counts") as work:
         texts = work.table(texts.select("text", F.octet_length("text").alias("size")))
         size = texts.agg(sum_or_zero("size")).first()[0]
-        shards = max(math.ceil(size / shard_bytes), min(task_count(spark), 1 + size // 100_000))
+        busy_tasks = min(task_count(spark), 1 + size // _LEAST_SHARD_BYTES)
+        shards = max(math.ceil(size / shard_bytes), busy_tasks)
         model = NgramModel(str(Location(spark, path)), order, shards)
         trainer = _Trainer(model, str(Location(spark, work.new_path())))
 
         def on_shards(step: Callable, parcels: DataFrame | None, schema: pa.Schema) -> DataFrame:
-            return map_batches(_delivered(spark, shards, parcels), partial(_run, step, schema), schema)
+            delivered = _delivered(spark, shards, parcels)
+            return map_batches(delivered, partial(_run, step, schema), schema)
 
         spectra = {}
         parcels = map_batches(texts.select("text"), trainer.count_texts, _PARCELS)
@@ -141,13 +146,13 @@ class _Trainer:
 
     def merge(self, length: int, shard: int, parcels: list[tuple[int, list]]) -> Iterator[dict]:
         """Save the shard's sums and the routes by which they came; report the counts of counts."""
-        columns = [np.concatenate(pieces) for pieces in zip(*(arrays for _, arrays in parcels))]
-        columns = columns or [np.empty(0, np.uint8)] * (length + 5)
-        table, places = tally([it.view(np.uint32) for it in columns[:length]], columns[length:])
+        columns = concatenated(decoded(arrays, length) for _, arrays in parcels)
+        columns = columns or [np.empty(0, np.uint32)] * (length + _FIGURES)
+        table, places = tally(columns[:length], columns[length:])
         askers = parcels if length < self.model.order else []
         origins = np.array([origin for origin, _ in askers], np.int32)
         sizes = np.array([len(arrays[-1]) for _, arrays in askers], np.int64)
-        saved = pack([origins, sizes, places[: sizes.sum()].astype(np.int32), *_columns(table)])
+        saved = pack([origins, sizes, gaps(places[: sizes.sum()]), *table.encoded()])
         publish_file(self.counts_folder, _file_name(length, shard), [saved])
         counts = table.figures[0].astype(np.int64)
         spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
@@ -167,7 +172,7 @@ class _Trainer:
             lower, total, mass = _empty_context(spectra[1])
         else:
             contexts, suffixes = np.split(_shortened(table)[1], 2)
-            lower, total, *followers = map(np.concatenate, zip(*(it for _, it in replies)))
+            lower, total, *followers = concatenated(arrays for _, arrays in replies)
             lower, total = lower[suffixes], total[contexts]
             mass = _mass(spectra[length], followers)[contexts]
         kept = counts[seen] - np.array(_discounts(spectra[length]))[np.minimum(counts[seen], 3) - 1]
@@ -186,16 +191,16 @@ class _Trainer:
 
     def _load(self, length: int, shard: int) -> tuple[GramTable, Iterable[tuple[int, np.ndarray]]]:
         saved = read_file(self.counts_folder, _file_name(length, shard))
-        origins, sizes, places, *columns = unpack(saved)
-        words = [column.view(np.uint32) for column in columns[:length]]
-        routes = zip(origins.tolist(), np.split(places, np.cumsum(sizes)))
-        return GramTable(gram_keys(words), words, columns[length:]), routes
+        origins, sizes, place_gaps, *arrays = unpack(saved)
+        columns = decoded(arrays, length)
+        routes = zip(origins.tolist(), np.split(np.cumsum(place_gaps), np.cumsum(sizes)))
+        return GramTable(gram_keys(columns[:length]), columns[:length], columns[length:]), routes
 
     def _to_owners(self, table: GramTable, origin: int) -> Iterator[dict]:
         bounds = shard_bounds(table.keys, self.model.shards)
         for shard in np.flatnonzero(np.diff(bounds)).tolist():
             own = slice(bounds[shard], bounds[shard + 1])
-            yield {"shard": shard, "origin": origin, "parcel": pack(_columns(table, own))}
+            yield {"shard": shard, "origin": origin, "parcel": pack(table.encoded(own))}
 
 
 def _shortened(table: GramTable) -> tuple[GramTable, np.ndarray]:
@@ -209,12 +214,6 @@ def _shortened(table: GramTable) -> tuple[GramTable, np.ndarray]:
     return tally(columns[: len(words) - 1], columns[len(words) - 1 :])
 
 
-def _columns(table: GramTable, rows: slice = slice(None)) -> list[np.ndarray]:
-    """Words go as plain bytes, since they repeat whole rather than being small."""
-    words = [column[rows].view(np.uint8) for column in table.words]
-    return [*words, *(column[rows] for column in table.figures)]
-
-
 def _discounts(spectrum: tuple) -> tuple[float, ...]:
     return discounts(spectrum[1:5])
 

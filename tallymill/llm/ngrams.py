@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallymill.llm.arrays import offsets_of, ragged_range, run_starts
 from tallymill.llm.hashing import GOLDEN, mix, sequence_hashes, word_hashes
@@ -60,12 +61,26 @@ class GramTable(NamedTuple):
     words: list[np.ndarray]
     figures: list[np.ndarray]
 
+    def encoded(self, rows: slice = slice(None)) -> list[np.ndarray]:
+        """Some rows as arrays that pack well: frequent words get small numbers in a dictionary."""
+        words = pc.dictionary_encode(np.concatenate([column[rows] for column in self.words]))
+        figures = (column[rows] for column in self.figures)
+        return [words.dictionary.to_numpy(), words.indices.to_numpy(), *figures]
+
+
+def decoded(arrays: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
+    """Undo `GramTable.encoded`: `length` columns of words, and then the figures."""
+    dictionary, numbers, *figures = arrays
+    return [*np.split(dictionary[numbers], length), *figures]
+
 
 def gram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
     return sequence_hashes(column.astype(np.uint64) for column in words)
 
 
-def tally(words: Sequence[np.ndarray], figures: Sequence[np.ndarray]) -> tuple[GramTable, np.ndarray]:
+def tally(
+    words: Sequence[np.ndarray], figures: Sequence[np.ndarray]
+) -> tuple[GramTable, np.ndarray]:
     """Add up the figures of equal n-grams. Also returns where each input row went."""
     keys = gram_keys(words)
     order = np.argsort(keys)

@@ -2,37 +2,46 @@
 
 from __future__ import annotations
 
+import io
 import struct
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 
-# An array's NumPy type, its length and its compressed size.
-_HEADER = "<3sqq"
-_HEADER_BYTES = struct.calcsize(_HEADER)
+# An array's NumPy type and its length; the compressed size of each of its planes follows.
+_HEADER = "<3sq"
 _CODEC = "zstd"
 
 
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
-    """Pack flat arrays. Bytes of equal significance lie together, so small numbers shrink."""
-    pieces = []
+    """Pack flat arrays.
+
+    The bytes of each significance form a plane with a code of its own, so small numbers shrink.
+    """
+    codec, pieces = pa.Codec(_CODEC), []
     for array in arrays:
-        planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-        packed = pa.compress(planes.copy().ravel(), _CODEC, asbytes=True)
-        pieces += [struct.pack(_HEADER, array.dtype.str.encode(), len(array), len(packed)), packed]
+        planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.copy()
+        packed = [codec.compress(plane, asbytes=True) if plane.any() else b"" for plane in planes]
+        layout = f"{_HEADER}{array.itemsize}I"
+        pieces += [struct.pack(layout, array.dtype.str.encode(), len(array), *map(len, packed))]
+        pieces += packed
     return b"".join(pieces)
 
 
 def unpack(parcel: bytes) -> list[np.ndarray]:
-    arrays, rest = [], memoryview(parcel)
-    while rest:
-        kind, length, size = struct.unpack_from(_HEADER, rest)
-        packed, rest = rest[_HEADER_BYTES : _HEADER_BYTES + size], rest[_HEADER_BYTES + size :]
-        array = np.empty(length, kind.decode())
-        planes = np.frombuffer(pa.decompress(packed, array.nbytes, _CODEC), np.uint8)
-        for number, plane in enumerate(planes.reshape(array.itemsize, length)):
-            array.view(np.uint8)[number :: array.itemsize] = plane
+    codec, stream, arrays = pa.Codec(_CODEC), io.BytesIO(parcel), []
+
+    def read(layout: str) -> tuple:
+        return struct.unpack(layout, stream.read(struct.calcsize(layout)))
+
+    while stream.tell() < len(parcel):
+        kind, length = read(_HEADER)
+        array = np.zeros(length, kind.decode())
+        for number, size in enumerate(read(f"<{array.itemsize}I")):
+            if size:
+                plane = codec.decompress(stream.read(size), length, asbytes=True)
+                array.view(np.uint8)[number :: array.itemsize] = np.frombuffer(plane, np.uint8)
         arrays.append(array)
     return arrays
 

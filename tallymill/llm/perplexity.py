@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, partial, reduce
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.llm.arrays import look_up
+from tallymill.llm.arrays import look_up, run_starts
 from tallymill.llm.batches import Batches, batches_of, rows_of, sorted_groups, text_blocks
 from tallymill.llm.frames import ROW, map_batches, unwrap
 from tallymill.llm.kneser_ney import SPARE_BITS, TEXT_BLOCK_BYTES, WEIGHT_UNIT, NgramModel
@@ -75,11 +75,12 @@ def _block_requests(model: NgramModel, number: int, block: pa.RecordBatch) -> It
     tokens, lookups = Tokens.of(block["text"], model.order), []
     for length in range(1, model.order + 1):
         words, texts = tokens.grams(length)
-        lookups.append(np.sort(gram_keys(words) >> SPARE_BITS << SPARE_BITS | texts.view(np.uint64)))
+        keys = gram_keys(words) >> SPARE_BITS
+        lookups.append(np.sort(keys << SPARE_BITS | texts.view(np.uint64)))
     bounds = np.array([shard_bounds(keys, model.shards) for keys in lookups])
     for shard in np.flatnonzero(np.diff(bounds).any(axis=0)).tolist():
         own = (keys[start:end] for keys, (start, end) in zip(lookups, bounds[:, shard : shard + 2]))
-        yield {"shard": shard, "block": number, "parcel": pack(map(gaps, own))}
+        yield {"shard": shard, "block": number, "parcel": pack(chain(*map(_postings, own)))}
     rows = pa.record_batch({ROW: block[ROW], "words": tokens.word_counts()})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
@@ -88,17 +89,25 @@ def _block_requests(model: NgramModel, number: int, block: pa.RecordBatch) -> It
     yield {"shard": by_way_of, "block": number, "rows": sink.getvalue().to_pybytes()}
 
 
+def _postings(lookups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted lookups as their distinct keys, how often each occurs, and in which texts."""
+    keys = lookups >> SPARE_BITS
+    starts = run_starts(keys)
+    texts = (lookups & (_TEXTS_PER_BLOCK - 1)).astype(np.uint16)
+    return gaps(keys[starts]), np.diff(starts, append=len(keys)).astype(np.int32), texts
+
+
 def _replies(model: NgramModel, requests: Batches) -> Batches:
     weights_of = cache(model.weights)
 
     def reply(request: dict) -> dict:
         if request["parcel"] is None:
             return request
-        sums = np.zeros(_TEXTS_PER_BLOCK)
-        for length, lookups in enumerate(map(np.cumsum, unpack(request["parcel"])), start=1):
-            weights = look_up(*weights_of(length, request["shard"]), lookups >> SPARE_BITS)
-            texts = (lookups & (_TEXTS_PER_BLOCK - 1)).view(np.int64)
-            sums += np.bincount(texts, weights, _TEXTS_PER_BLOCK)
+        sums, arrays = np.zeros(_TEXTS_PER_BLOCK), unpack(request["parcel"])
+        for length in range(1, model.order + 1):
+            key_gaps, occurrences, texts, *arrays = arrays
+            weights = look_up(*weights_of(length, request["shard"]), np.cumsum(key_gaps))
+            sums += np.bincount(texts, np.repeat(weights, occurrences), _TEXTS_PER_BLOCK)
         texts = np.flatnonzero(sums)
         return {**request, "parcel": pack([gaps(texts), sums[texts].astype(np.int64)])}
 
