@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.frames import nullable_key, unwrap, wrap
@@ -12,7 +12,7 @@ from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
 from tallymill.plans.workspace import Workspace
 
-_STEPS_PER_NAT = 1000
+_STEPS_PER_NAT = 100
 
 
 def classify_quality(
@@ -50,28 +50,23 @@ def classify_quality(
     return lookup_join(scored, thresholds, "key", "left").drop("key").withColumn("keep", keep)
 
 
-def drop_rejected(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def drop_rejected(documents: DataFrame, classified: DataFrame) -> DataFrame:
     """The rows of `documents`, unchanged, that `classify_quality` did not reject."""
     keys = {"id": nullable_key("doc_id"), "checksum": F.xxhash64("text")}
-    rejected = verdicts.where(~F.col("keep")).select(keys["id"].alias("id"), "checksum").distinct()
+    rejected = classified.where(~F.col("keep")).select(keys["id"].alias("id"), "checksum").distinct()
     return unwrap(wrap(documents, **keys).join(rejected, list(keys), "left_anti"))
 
 
 def _quantiles(scored: DataFrame, calibrates: Column, quantile: float) -> DataFrame:
-    """Each language's quantile, rounded up by at most 0.1%, from a histogram of all its rows."""
-    histogram = (
-        scored.where(F.col("perplexity").isNotNull())
-        .groupBy("key", F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step"))
-        .agg(F.count_if(calibrates).alias("calibrating"), F.count("*").alias("documents"))
-    )
-    language = Window.partitionBy("key")
-    has_own = F.sum("calibrating").over(language) > 0
-    counted = F.when(has_own, F.col("calibrating")).otherwise(F.col("documents"))
-    share = F.sum("counted").over(language.orderBy("step")) / F.sum("counted").over(language)
-    return (
-        histogram.withColumn("counted", counted)
-        .withColumn("share", share)
-        .where(F.col("share") >= quantile)
-        .groupBy("key")
-        .agg(F.exp(F.min("step") / _STEPS_PER_NAT).alias("quantile"))
+    """Each language's quantile over all its rows.
+
+    Rounding up, by at most 1%, leaves few distinct values, so tasks pass on short histograms.
+    """
+    step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
+    steps = scored.select("key", F.when(calibrates, step).alias("own"), step.alias("any"))
+    of_own, of_any = (
+        F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY {name})")
+        for name in ("own", "any")
     )
+    found = F.exp(F.coalesce(of_own, of_any) / _STEPS_PER_NAT)
+    return steps.groupBy("key").agg(found.alias("quantile"))

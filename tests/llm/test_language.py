@@ -105,5 +105,5 @@ def test_held_out_accuracy(spark):
     found = queries.document_languages(spark, folder).collect()
     assert sorted(row.doc_id for row in found) == sorted(labels)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
-    verdicts = [row.lang_pred == labels[row.doc_id] for row in found if row.held_out]
-    assert sum(verdicts) >= 0.95 * len(verdicts)
+    correct = [row.lang_pred == labels[row.doc_id] for row in found if row.held_out]
+    assert sum(correct) >= 0.95 * len(correct)

@@ -93,18 +93,18 @@ def test_each_language_has_its_own_threshold(as_if_large):
         [*clean, *unlabelled, (400, long_clean, "en", "web"), *odd_rows(600)]
         + [(500 + n, text, "en", "web") for n, text in enumerate(junk)]
     )
-    verdicts = classify_quality(table, ids(None, 0, *range(120))).persist()
-    found = verdicts.collect()
+    classified = classify_quality(table, ids(None, 0, *range(120))).persist()
+    found = classified.collect()
     assert len(found) == table.count()
     rejected = {row.doc_id for row in found if not row.keep}
     assert rejected >= {500, 501, 502, 600, 601, 602} and not rejected & set(range(500))
     thresholds = {(row.lang, row.threshold) for row in found}
     assert len(thresholds) == len({threshold for _, threshold in thresholds}) == 4
 
-    kept = drop_rejected(table, verdicts)
+    kept = drop_rejected(table, classified)
     assert kept.columns == table.columns
     assert rows(kept.select("doc_id")) == in_order((row.doc_id,) for row in found if row.keep)
-    verdicts.unpersist()
+    classified.unpersist()
 
 
 def test_nothing_trusted_keeps_every_text_with_words():
