@@ -32,8 +32,8 @@ def similarity_join(
     *,
     threshold: float = 0.8,
     shingle_words: int = SHINGLE_WORDS,
-    recall: float = 0.99999,
-    trees: int = 32,
+    recall: float = 1 - 1e-8,
+    trees: int = 48,
     block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """`(doc_id, class_id, links, class_size, keep, digest)` for each `(doc_id, text)` row.
