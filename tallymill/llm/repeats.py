@@ -112,7 +112,8 @@ def _repeated_ranges(
     ranges = _sort_shards(distinct_segments("left_anti"), window, memory).union(ranges)
     if crowded.rows:
         again = distinct_segments("left_semi").drop("periodic").toDF(*_TEXT_KEY, "content")
-        ranges = ranges.union(_repeated_ranges(work.table(again), window, window, memory, work))
+        by_window = _repeated_ranges(work.table(again), window, window, memory, work)
+        ranges = ranges.union(_merged_spans(by_window).select(*_TEXT_KEY, F.inline("spans")))
     places = cuts.select(*_TEXT_KEY, *_SEGMENT_KEY, "start")
     return lookup_join(places, work.table(ranges), _SEGMENT_KEY).select(
         *_TEXT_KEY,
