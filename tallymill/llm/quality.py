@@ -53,8 +53,8 @@ def classify_quality(
 def drop_rejected(documents: DataFrame, classified: DataFrame) -> DataFrame:
     """The rows of `documents`, unchanged, that `classify_quality` did not reject."""
     keys = {"id": nullable_key("doc_id"), "checksum": F.xxhash64("text")}
-    rejected = classified.where(~F.col("keep")).select(keys["id"].alias("id"), "checksum").distinct()
-    return unwrap(wrap(documents, **keys).join(rejected, list(keys), "left_anti"))
+    rejected = classified.where(~F.col("keep")).select(keys["id"].alias("id"), "checksum")
+    return unwrap(wrap(documents, **keys).join(rejected.distinct(), list(keys), "left_anti"))
 
 
 def _quantiles(scored: DataFrame, calibrates: Column, quantile: float) -> DataFrame:
