@@ -40,6 +40,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "start-index": stores.start_index,
     "apply-index-changes": stores.apply_index_changes,
     "file-inventory": files.save_inventory,
+    "copy-files": files.copy_files,
     "ingest-files": files.ingest_files,
     "export-table": files.export_table,
     "query": named.run_query,

@@ -13,6 +13,10 @@ class OverlappingPathsError(TallymillError):
     """Writing the destination would destroy an input, or add to it."""
 
 
+class CopyMismatchError(TallymillError):
+    """A copy, read back, differs from its source."""
+
+
 class CountOverflowError(TallymillError):
     """A count does not fit the file format that should hold it."""
 

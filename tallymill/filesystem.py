@@ -60,6 +60,10 @@ class Location:
         statuses = self._system.globStatus(self._path) or []
         return [status.getPath().toString() for status in statuses]
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path)
+
     def remove(self) -> None:
         """Delete a file or a whole folder. Only for paths that the running job made up itself."""
         self._system.delete(self._path, True)

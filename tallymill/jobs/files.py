@@ -1,17 +1,29 @@
-"""Jobs that list, load and export files in bulk."""
+"""Jobs that list, copy, load and export files in bulk."""
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.filesystem import PathLike
+from tallymill.errors import CopyMismatchError
+from tallymill.filesystem import Location, PathLike
 from tallymill.operators import files
+from tallymill.plans.lineage import measure
+from tallymill.plans.ordering import spread_by_cost
+from tallymill.plans.workspace import temporary_checkpoints
+from tallymill.session import byte_setting
+from tallymill.sinks.copies import COPY_SCHEMA, copy_entries
 from tallymill.sinks.destinations import check_destination
 from tallymill.sinks.tables import write_table
 from tallymill.sinks.text import write_text_by_key
-from tallymill.sources.trees import list_files, read_whole_files
+from tallymill.sources.trees import list_entries, list_files, read_whole_files
+
+_log = logging.getLogger(__name__)
 
 
 def file_inventory(spark: SparkSession, root: PathLike) -> DataFrame:
@@ -25,6 +37,34 @@ def save_inventory(spark: SparkSession, root: PathLike, output: PathLike) -> Dat
     return write_table(file_inventory(spark, root), output)
 
 
+def copy_files(spark: SparkSession, source: PathLike, destination: PathLike) -> DataFrame:
+    """Copy a folder tree byte for byte, verify every copy, and resume where a run stopped.
+
+    Empty and hidden files and empty folders are copied too. A file at the destination is replaced
+    only if its bytes differ, and files that the source lacks stay. Tasks get equal shares of the
+    bytes. A copy that reads back wrong fails the job, once all other files have been copied.
+
+    Returns `(path, length, sha256, rewritten)` for each source file, measured on its copy.
+    """
+    check_destination(spark, destination, [source], overwrite=True)
+    copy = partial(copy_entries, str(Location(spark, source)), str(Location(spark, destination)))
+    cost = F.coalesce("length", F.lit(0)) + byte_setting(spark, "spark.sql.files.openCostInBytes")
+    with temporary_checkpoints(spark, "copy"):
+        entries = spread_by_cost(list_entries(spark, source), ["path"], cost)
+        Location(spark, destination).make_folder()
+        work = entries.select("path", "is_folder")
+        copies = work.mapInArrow(copy, from_arrow_schema(COPY_SCHEMA)).checkpoint()
+
+    failed = F.when(~F.col("verified"), F.col("path"))
+    total, rewritten, failures, first_failure = copies.agg(
+        F.count("*"), F.count_if("rewritten"), F.count(failed), F.min(failed)
+    ).first()
+    if failures:
+        raise CopyMismatchError(f"{failures} of {total} copies differ, such as {first_failure}")
+    _log.info("verified %d files, of which %d had to be written", total, rewritten)
+    return copies.drop("verified")
+
+
 def ingest_files(spark: SparkSession, root: PathLike, output: PathLike) -> DataFrame:
     """Load a tree of text files into a `(path, doc, text)` table, replacing an earlier load."""
     check_destination(spark, output, [root], overwrite=True)

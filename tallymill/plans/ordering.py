@@ -8,11 +8,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, sum_or_zero
+from tallymill.functions.columns import ColumnOrName, floor_div, sum_or_zero
 from tallymill.plans.lineage import materialize
+from tallymill.plans.tasks import task_count
 
 _SLICE = "_slice"
 _INDEX = "_index"
+_SPENT = "_spent"
 # `monotonically_increasing_id` keeps a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
@@ -49,6 +51,18 @@ def running_totals(
     return one_per_task.withColumns(sums).drop(_SLICE, _INDEX)
 
 
+def spread_by_cost(rows: DataFrame, order: Sequence[ColumnOrName], cost: Column) -> DataFrame:
+    """Give each task a run of consecutive rows, with an equal share of the integer `cost`.
+
+    No share is exceeded by more than one row's cost. `rows` is read more than once.
+    """
+    tasks = task_count(rows.sparkSession)
+    share = rows.agg(sum_or_zero(cost)).first()[0] // tasks + 1
+    lined_up = running_totals(rows, order, {_SPENT: cost})
+    task = floor_div(F.col(_SPENT) - cost, share).cast("int")
+    return lined_up.repartitionById(tasks, task).drop(_SPENT)
+
+
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort into consecutive slices. Range bounds are sampled, so the result must be pinned."""
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)

@@ -69,18 +69,30 @@ def read_file(root: str, path: str) -> bytes:
 def publish_file(root: str, path: str, pieces: Iterable[bytes]) -> None:
     """Write a file that appears only when it is whole, replacing that of an earlier attempt."""
     system, prefix = open_storage(root)
-    folder = posixpath.dirname(prefix + path)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    publish_at(system, prefix + path, pieces, uuid.uuid4().hex)
+
+
+def publish_at(system: fs.FileSystem, path: str, pieces: Iterable[bytes], draft_id: str) -> None:
+    """Write a hidden draft beside `path` and move it there; a failure removes the draft."""
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/_draft-{draft_id}"
     system.create_dir(folder)
     stream = system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
     try:
         with stream:
             for piece in pieces:
                 stream.write(piece)
+        system.move(draft, path)
     except BaseException:
         system.delete_file(draft)
         raise
-    system.move(draft, prefix + path)
+
+
+def stream_file(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    """A file's bytes as they are stored, a buffer at a time."""
+    with system.open_input_stream(path, compression=None) as stream:
+        while piece := stream.read(_BUFFER_BYTES):
+            yield piece
 
 
 def read_parts(root: str) -> Iterator[bytes]:
@@ -88,9 +100,7 @@ def read_parts(root: str) -> Iterator[bytes]:
     system, prefix = open_storage(root)
     names = [info.base_name for info in system.get_file_info(fs.FileSelector(prefix))]
     for name in sorted(sorted(name for name in names if name.startswith("part-")), key=len):
-        with system.open_input_stream(prefix + name, compression=None) as stream:
-            while piece := stream.read(_BUFFER_BYTES):
-                yield piece
+        yield from stream_file(system, prefix + name)
 
 
 def walk_folders(root: str, budget: int, folders: Batches) -> Batches:
