@@ -38,8 +38,11 @@ def nullable_key(column: ColumnOrName) -> Column:
 
 
 def text_digest() -> Column:
-    """128 bits that stand for a text in joins; null counts as empty."""
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    """128 bits of SHA-256 that stand for a text in joins; null counts as empty.
+
+    MD5 would not do: different texts with one MD5 are published, so a crawl may hold them.
+    """
+    return F.unhex(F.left(F.sha2(F.coalesce("text", F.lit("")), 256), F.lit(32)))
 
 
 def uniform_draw(seed: int, *columns: ColumnOrName) -> Column:

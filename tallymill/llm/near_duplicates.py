@@ -40,7 +40,7 @@ def similarity_join(
 
     Two rows are linked if their similarity is `threshold` or more, and `links` counts a row's
     partners. A class is what links connect; it is named after its least id, whose row has `keep`.
-    No link is false, and the expected share found is `recall` or more. `digest` is the text's MD5.
+    No link is false, and the expected share found is `recall` or more. `digest` names the text.
 
     Equal texts are searched once, however many. No task holds more than two blocks of about
     `block_bytes` of a large group of near copies, and no pairs are shuffled.

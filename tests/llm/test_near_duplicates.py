@@ -98,3 +98,10 @@ def test_the_prefix_shortens_only_as_far_as_the_links_found_demand():
 def test_an_unreachable_recall_is_refused():
     with pytest.raises(ValueError, match="cannot reach"):
         similarity_join(documents([]), threshold=0.1)
+
+
+def test_different_texts_with_one_md5_are_no_copies():
+    # A published pair of strings with equal MD5, which differ in one letter.
+    colliding = "TEXTCOLLBYfGiJUETHQ4h{}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    table = [(number, colliding.format(it), "en", "web") for number, it in enumerate("AEE")]
+    assert [row[:4] for row in rows(similarity_join(documents(table)))] == plain_join(table)
