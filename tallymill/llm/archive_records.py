@@ -12,8 +12,12 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 # A header line has URL, IP address, date, content type and length. Version 2 puts the result
-# code, checksum, location, offset and file name before the length. Old URLs may hold spaces.
-_ARC_START = rb"(?P<url>.+?) (?P<address>\S+) (?P<date>\d{12}(?:\d\d)?)\d* (?P<content_type>\S+) "
+# code, checksum, location, offset and file name before the length. Old URLs may hold spaces,
+# and a content type may have one before each of its parameters.
+_ARC_START = (
+    rb"(?P<url>.+?) (?P<address>\S+) (?P<date>\d{12}(?:\d\d)?)\d* "
+    rb"(?P<content_type>\S+(?:(?<=;) [\w-]+=\S+)*) "
+)
 _ARC_END = rb"(?P<length>\d{1,18})\r?\n"
 _ARC_HEADERS = {
     1: re.compile(_ARC_START + _ARC_END),
@@ -110,7 +114,7 @@ def to_warc(record: ArcRecord, archive: str) -> WarcRecord:
         "WARC-Type": "response" if is_http or scheme == "dns" else "resource",
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, origin)}>",
         "WARC-Date": date,
-        "Content-Type": _HTTP_RESPONSE if is_http else quote(record.content_type, "/;=+"),
+        "Content-Type": _HTTP_RESPONSE if is_http else quote(record.content_type, '/;=+ "'),
     }
     if record.url.startswith(_VERSION_BLOCK):
         return WarcRecord({**fields, "WARC-Type": "warcinfo"}, b"", record.block)
@@ -128,10 +132,7 @@ def parse_warc(stream: BinaryIO) -> Iterator[WarcRecord]:
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"a WARC record cannot start with {line[:40]!r}")
-        fields = {}
-        while line := stream.readline(_LONGEST_LINE).strip():
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip()
+        fields = _parse_fields(stream)
         length = int(fields.get("content-length", -1))
         block = _read_up_to(stream, length)
         if len(block) != length:
@@ -140,6 +141,19 @@ def parse_warc(stream: BinaryIO) -> Iterator[WarcRecord]:
         yield WarcRecord(fields, *(_split_http(block) if is_http else (b"", block)))
 
 
+def _parse_fields(stream: BinaryIO) -> dict[str, str]:
+    """Named fields up to the empty line. One that starts with white space continues a value."""
+    fields, name = {}, None
+    while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip():
+        if name is not None and line[0] in " \t":
+            fields[name] = f"{fields[name]} {line.lstrip()}".lstrip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.lower()
+            fields[name] = value.lstrip()
+    return fields
+
+
 def _parse_header(line: bytes, versions: tuple[int | None, ...]) -> tuple | None:
     for version in versions:
         if version in _ARC_HEADERS and (found := _ARC_HEADERS[version].fullmatch(line)):

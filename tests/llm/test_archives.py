@@ -50,6 +50,22 @@ def test_each_version_block_sets_the_layout_of_what_follows():
     ]
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_content_type_may_have_spaced_parameters(version):
+    content_type = 'text/plain; charset="utf-8"; format=flowed'
+    opening, capture = arc(version, (b"ftp://a.example/f", b"x"))
+    found = parsed(opening, capture.replace(b"text/html", content_type.encode()))[1]
+    assert (found.url, found.block) == (b"ftp://a.example/f", b"x")
+    assert to_warc(found, "old.arc").fields["Content-Type"] == content_type
+
+
+def test_a_folded_warc_field_is_one_value():
+    header = b"WARC/1.0\r\nWARC-Type:\r\n resource\r\nContent-Length: 1\r\nX-Note: a\r\n\tb: c\r\n"
+    (found,) = parse_warc(io.BytesIO(header + b"\r\nx\r\n\r\n"))
+    assert found.fields == {"warc-type": "resource", "content-length": "1", "x-note": "a b: c"}
+    assert found.payload == b"x"
+
+
 def test_a_converted_record_byte_for_byte():
     converted = to_warc(parsed(*arc(1, (b"http://a.example/caf\xe9 1", OK + b"hi")))[1], "old.arc")
     record_id = converted.fields["WARC-Record-ID"]
