@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import concat_in_order, sum_or_zero
-from tallymill.plans.joins import lookup_join
-from tallymill.plans.lineage import Measured, materialize, measure
+from tallymill.plans.joins import fits_broadcast, lookup_join
+from tallymill.plans.lineage import Measured, measure
 from tallymill.plans.ordering import top_k
 from tallymill.plans.tasks import fan_out, ship_with_tasks
 
@@ -57,7 +57,8 @@ def learn_topics(
     bags = measure(counts.groupBy("doc").agg(F.ceil(F.count("*") / _WORDS_PER_BAG).alias("bags")))
     term = F.xxhash64("word").alias("term")
     bag = F.xxhash64("doc", F.pmod(F.xxhash64("word"), "bags")).alias("bag")
-    entries = materialize(lookup_join(counts, bags, "doc").select(bag, term, "count"))
+    # Unlike a saved table, a checkpoint keeps every row in its partition and its place.
+    entries = _in_bags(lookup_join(counts, bags, "doc").select(bag, term, "count")).checkpoint()
 
     def at_random(topic: str) -> Column:
         return (1 + F.xxhash64(F.lit(seed), F.lit(topic), "term") / 2.0**63) / k
@@ -90,9 +91,17 @@ def _word_probabilities(shares: DataFrame, topics: Sequence[str]) -> Measured:
 
 
 def _shares(entries: DataFrame, model: Measured) -> DataFrame:
-    """Each `(bag, term, count)` with the part of that count which each topic explains."""
+    """Each `(bag, term, count)` with the part of that count which each topic explains.
+
+    The entries come in their bags, and stay there if the model is small enough to broadcast.
+    """
     joined = lookup_join(entries, model, "term").select("bag", "count", *model.frame.columns)
-    return fan_out(joined, "bag").sortWithinPartitions("bag").mapInArrow(_divide, joined.schema)
+    bagged = joined if fits_broadcast(model) else _in_bags(joined)
+    return bagged.mapInArrow(_divide, joined.schema)
+
+
+def _in_bags(entries: DataFrame) -> DataFrame:
+    return fan_out(entries, "bag").sortWithinPartitions("bag")
 
 
 def _divide(batches: Batches) -> Batches:
