@@ -15,23 +15,27 @@ from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
 from tallymill.sources.text import lines_of_text_scan, scan_files, scan_text
 
+_SKIPPED_BY_NAME = 10_000
+
 
 def _files_of(table: Table) -> Table:
     return Table(f"{table.name}_log_files", "log_file string")
 
 
 def read_new_logs(spark: SparkSession, logs: Paths, root: PathLike, table: Table) -> DataFrame:
-    """`(log_file, line)` with each file's path, skipping files older than any that is new.
+    """`(log_file, line)` with each file's path, without opening the files that are known.
 
-    Spark applies that bound to its listing, so those files are never opened. Known files that are
-    younger are left to `claim_new_lines`.
+    Spark drops from its listing the files that are older than any new one, and by name a bounded
+    number of younger known ones. Any beyond that are read, and left out by `claim_new_lines`.
     """
+    path = percent_decode("_metadata.file_path")
     modified = F.unix_micros("_metadata.file_modification_time")
-    listed = scan_files(spark, logs).select(
-        percent_decode("_metadata.file_path").alias("log_file"), modified.alias("modified")
-    )
-    new_files = listed.join(Store(spark, root).read(_files_of(table)), "log_file", "left_anti")
-    recent = scan_text(spark, logs).where(modified >= new_files.agg(F.min("modified")).first()[0])
+    known = Store(spark, root).read(_files_of(table))
+    listed = scan_files(spark, logs).select(path.alias("log_file"), modified.alias("modified"))
+    oldest_new = listed.join(known, "log_file", "left_anti").agg(F.min("modified")).first()[0]
+    younger = listed.where(F.col("modified") >= oldest_new).join(known, "log_file", "left_semi")
+    skipped = [row.log_file for row in younger.take(_SKIPPED_BY_NAME)]
+    recent = scan_text(spark, logs).where((modified >= oldest_new) & ~path.isin(skipped))
     return lines_of_text_scan(recent).select("path", "text").toDF("log_file", "line")
 
 

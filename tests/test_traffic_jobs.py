@@ -1,6 +1,7 @@
 """The jobs on raw traffic logs. All log lines are made up for the tests."""
 
 import gzip
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -73,13 +74,16 @@ def test_lenient_mode_drops_exactly_the_quarantined_lines(spark, tmp_path):
     assert dict(rows(quarantined.select("line", "reason"))) == BAD
 
 
-def test_a_load_does_not_open_files_that_it_already_took_in(spark, tmp_path):
+@pytest.mark.parametrize("modified", [999, 1000, 1001], ids=["older", "as old", "younger"])
+def test_a_load_does_not_open_files_that_it_already_took_in(spark, tmp_path, modified):
     logs = write_files(tmp_path / "logs", {"old log.gz": gzip.compress(GOOD[0].encode())})
     stores.load_logs(spark, logs, tmp_path / "root")
     write_files(logs, {"old log.gz": "no longer readable", "new": GOOD[1]})
+    os.utime(logs / "new", (0, 1000))
+    os.utime(logs / "old log.gz", (0, modified))
     stores.load_logs(spark, logs, tmp_path / "root")
     loaded = read_records(spark, tmp_path / "root").select("log_file", "up_flow")
-    assert rows(loaded) == [("new", 5), ("old log.gz", 10)]
+    assert rows(loaded) == [(f"file:{logs}/new", 5), (f"file:{logs}/old log.gz", 10)]
 
 
 @pytest.mark.parametrize("flows", [[(2**62, 0), (2**62, 0)], [(2**62, 2**62)]])
