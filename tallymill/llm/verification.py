@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tallymill.llm.arrays import offsets_of, run_starts, sorted_distinct
+from tallymill.llm.arrays import offsets_of, ragged_range, run_starts, sorted_distinct
 from tallymill.llm.batches import Batches, batches_of, sorted_groups, text_blocks
 from tallymill.llm.forest import Forest
 from tallymill.llm.hashing import shingle_hashes
@@ -61,25 +61,48 @@ class Verifier:
         ]
 
     def _similarities(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Mark each left text's shingles in a table, and count the marks under its partners'."""
         sets = [
             sorted_distinct(hashes)
             for block in text_blocks(texts)
             for hashes in shingle_hashes(texts[block], self.forest.shingle_words).per_text()
         ]
         sizes = np.array([len(hashes) for hashes in sets])
-        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        sets = [numbers[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
-        marks, shared = np.zeros(len(distinct), np.int32), np.empty(len(left), np.int64)
-        for start, end in pairwise([*run_starts(left).tolist(), len(left)]):
-            own, partners = sets[left[start]], right[start:end]
-            marks[own] = 1
-            hits = marks[np.concatenate([sets[partner] for partner in partners.tolist()])]
-            shared[start:end] = np.add.reduceat(hits, offsets_of(sizes[partners])[:-1], dtype="i4")
-            marks[own] = 0
+        shared = intersection_sizes(sets, left, right)
         return shared / (sizes[left] + sizes[right] - shared)
 
 
+def intersection_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many members each pair of sets shares, exactly; pairs come in order of `left`.
+
+    A member is usual if most sets have it. A set departs from that by the usual members that it
+    lacks and the others that it has. Near copies have few departures, and only those are compared.
+    """
+    _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_usual = 2 * holders > len(sets)
+    recurs = np.where(is_usual, len(sets) - holders, holders) > 1
+    usual, marks = np.flatnonzero(is_usual), np.zeros(len(holders), bool)
+    lacking, departures = np.empty(len(sets), np.int64), []
+    for row, own in enumerate(np.split(numbers, np.cumsum([len(it) for it in sets[:-1]]))):
+        marks[own] = True
+        absent = usual[~marks[usual]]
+        marks[own] = False
+        departing = np.concatenate([absent, own[~is_usual[own]]])
+        departures.append(departing[recurs[departing]])
+        lacking[row] = len(absent)
+
+    shared = len(usual) - lacking[left] - lacking[right]
+    sizes, joined = np.array([len(it) for it in departures]), np.concatenate(departures)
+    starts = offsets_of(sizes)
+    for first, end in pairwise([*run_starts(left).tolist(), len(left)]):
+        own, partners = departures[left[first]], right[first:end]
+        if len(own):
+            marks[own] = True
+            hits = np.flatnonzero(marks[joined[ragged_range(starts[partners], sizes[partners])]])
+            shared[first:end] += np.diff(np.searchsorted(hits, offsets_of(sizes[partners])))
+            marks[own] = False
+    return shared
+
+
 def _own_pairs(
     tile: pa.RecordBatch, low: int, high: int, shift: int, searched_shift: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,16 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallymill.llm import queries
 from tallymill.llm.forest import Forest
 from tallymill.llm.frames import read_table
 from tallymill.llm.near_duplicates import drop_near_duplicates, similarity_join
+from tallymill.llm.verification import intersection_sizes
 from tests.llm.samples import documents, odd_rows, prose, words_of
 from tests.support import data_dir, in_order, rows
 
@@ -81,6 +85,14 @@ def test_no_link_is_lost_or_counted_twice_when_groups_are_split(planted, as_if_l
     assert rows(kept.select("doc_id")) == in_order((class_id,) for class_id, _ in leaders)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=9))
+def test_departures_give_exact_intersections(sets):
+    left, right = np.triu_indices(len(sets), 1)
+    found = intersection_sizes([np.array(sorted(members)) for members in sets], left, right)
+    assert found.tolist() == [len(sets[ours] & sets[theirs]) for ours, theirs in zip(left, right)]
+
+
 def test_empty_table():
     classes = similarity_join(documents([]))
     assert classes.collect() == drop_near_duplicates(documents([]), classes).collect() == []
