@@ -1,14 +1,15 @@
 """Topics of a corpus: latent Dirichlet allocation, fitted by expectation maximization.
 
 The model is a table with one row per word, so no process holds the vocabulary. Every iteration
-joins it to all term counts, divides each count among the topics, and adds the shares up by word
-(Asuncion et al., "On Smoothing and Inference for Topic Models", 2009).
+sends each block of term counts its words' rows, divides each count among the topics, and adds the
+shares up by word (Asuncion et al., "On Smoothing and Inference for Topic Models", 2009).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import concat_in_order, sum_or_zero
-from tallymill.plans.joins import fits_broadcast, lookup_join
-from tallymill.plans.lineage import Measured, measure
+from tallymill.plans.blocks import Block, RowBlocks, as_lists, runs, sum_vectors
+from tallymill.plans.joins import lookup_join
+from tallymill.plans.lineage import materialize, measure
 from tallymill.plans.ordering import top_k
-from tallymill.plans.tasks import fan_out, ship_with_tasks
+from tallymill.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # The pseudo-count of every topic in a document, and of every word in a topic.
 _PRIOR = 0.1
 # A document with more distinct words is dealt into several bags, whose shares add up again.
+# A bag is short enough to lie whole in one block.
 _WORDS_PER_BAG = 50_000
 _MIXTURE_STEPS = 10
-
-Batches = Iterator[pa.RecordBatch]
+_COUNTS_AT_ONCE = 5_000
+_SHARES = "id bigint, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -52,79 +55,71 @@ def learn_topics(
     counts: DataFrame, k: int = 10, *, iterations: int = 10, leading_words: int = 10, seed: int = 0
 ) -> Topics:
     """Learn `k` topics from all words of all documents. Scans the term counts several times."""
-    topics = [f"topic_{number}" for number in range(k)]
-    sums = [F.sum(topic).alias(topic) for topic in topics]
+    counts = counts.where(F.col("doc").isNotNull())
     bags = measure(counts.groupBy("doc").agg(F.ceil(F.count("*") / _WORDS_PER_BAG).alias("bags")))
-    term = F.xxhash64("word").alias("term")
-    bag = F.xxhash64("doc", F.pmod(F.xxhash64("word"), "bags")).alias("bag")
-    # Unlike a saved table, a checkpoint keeps every row in its partition and its place.
-    entries = _in_bags(lookup_join(counts, bags, "doc").select(bag, term, "count")).checkpoint()
+    term = F.xxhash64("word").alias("id")
+    bag = F.xxhash64("doc", F.pmod(F.xxhash64("word"), F.coalesce("bags", F.lit(1))))
+    bagged = lookup_join(counts, bags.frame.where(F.col("bags") > 1), "doc", "left")
+    entries = RowBlocks.of(bagged.select(bag, term, "count"))
 
-    def at_random(topic: str) -> Column:
-        return (1 + F.xxhash64(F.lit(seed), F.lit(topic), "term") / 2.0**63) / k
+    def at_random(topic: int) -> Column:
+        return (1 + F.xxhash64(F.lit(seed), F.lit(f"topic_{topic}"), "id") / 2.0**63) / k
 
-    first_shares = ((F.sum("count") * at_random(topic)).alias(topic) for topic in topics)
-    model = _word_probabilities(entries.groupBy("term").agg(*first_shares), topics)
+    words = materialize(counts.groupBy("word", term).agg(F.sum("count").alias("count")))
+    first_shares = F.array(*(F.col("count") * at_random(topic) for topic in range(k)))
+    model = _word_probabilities(entries, words.select("id", first_shares.alias("vector")), k)
     for _ in range(iterations):
-        model = _word_probabilities(_shares(entries, model).groupBy("term").agg(*sums), topics)
+        by_term = entries.apply(model, partial(_shares_by_term, k), _SHARES)
+        model = _word_probabilities(entries, by_term, k)
 
     parts = bags.frame.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("bags") - 1)))
-    owners = parts.select("doc", F.xxhash64("doc", "part").alias("bag"))
-    by_bag = _shares(entries, model).groupBy("bag").agg(*sums)
-    by_doc = by_bag.join(owners, "bag").groupBy("doc").agg(*sums)
-    length = sum(map(F.col, topics)) + k * _PRIOR
-    weights = F.array(*((F.col(topic) + _PRIOR) / length for topic in topics))
-    mixtures = by_doc.select("doc", F.posexplode(weights).alias("topic", "weight"))
-
-    named = lookup_join(counts.select("word", term).distinct(), model, "term")
-    per_topic = named.select("word", F.posexplode(F.array(*topics)).alias("topic", "probability"))
+    owners = parts.select("doc", F.xxhash64("doc", "part").alias("id"))
+    by_bag = entries.apply(model, partial(_shares_by_bag, k), _SHARES)
+    owned = by_bag.join(owners.hint("merge"), "id").select(F.col("doc").alias("id"), "vector")
+    by_doc = sum_vectors(owned, k)
+    shares = [F.col("vector")[topic] for topic in range(k)]
+    length = sum(shares) + k * _PRIOR
+    weights = F.array(*((share + _PRIOR) / length for share in shares))
+    mixtures = by_doc.select("id", F.posexplode(weights)).toDF("doc", "topic", "weight")
+
+    named = words.withColumnRenamed("id", "column").join(model.hint("merge"), "column")
+    per_topic = named.select("word", F.posexplode("vector").alias("topic", "probability"))
     leading = top_k(per_topic, ["topic"], [F.desc("probability"), "word"], leading_words)
     return Topics(leading.select("topic", "place", "word", "probability"), mixtures)
 
 
-def _word_probabilities(shares: DataFrame, topics: Sequence[str]) -> Measured:
-    """Smooth each word's counts per topic, and scale every topic's to add up to 1."""
-    model = measure(shares, **{topic: sum_or_zero(topic) for topic in topics})
-    sizes = {topic: model.totals[topic] + _PRIOR * model.rows for topic in topics}
-    smoothed = {topic: (F.col(topic) + _PRIOR) / size for topic, size in sizes.items()}
-    return model.narrowed_to(model.frame.withColumns(smoothed))
-
+def _word_probabilities(entries: RowBlocks, shares: DataFrame, k: int) -> DataFrame:
+    """`(column, vector)`: each term's smoothed counts, with every topic's scaled to add up to 1."""
+    counts = [F.col("vector")[topic] for topic in range(k)]
+    model = entries.column_sums(shares, k)
+    sizes = model.agg(*(sum_or_zero(count) + _PRIOR * F.count("*") for count in counts)).first()
+    smoothed = F.array(*((count + _PRIOR) / size for count, size in zip(counts, sizes)))
+    return model.select("id", smoothed).toDF("column", "vector")
 
-def _shares(entries: DataFrame, model: Measured) -> DataFrame:
-    """Each `(bag, term, count)` with the part of that count which each topic explains.
 
-    The entries come in their bags, and stay there if the model is small enough to broadcast.
-    """
-    joined = lookup_join(entries, model, "term").select("bag", "count", *model.frame.columns)
-    bagged = joined if fits_broadcast(model) else _in_bags(joined)
-    return bagged.mapInArrow(_divide, joined.schema)
+def _shares_by_term(k: int, block: Block, model: pa.Table) -> pa.Table:
+    sums = np.zeros((k, len(block.columns)))
+    for places, _, shares in _divide(block, block.dense(model, k)):
+        for topic in range(k):
+            np.add.at(sums[topic], places, shares[topic])
+    return pa.table({"id": block.columns, "vector": as_lists(sums.T)})
 
 
-def _in_bags(entries: DataFrame) -> DataFrame:
-    return fan_out(entries, "bag").sortWithinPartitions("bag")
+def _shares_by_bag(k: int, block: Block, model: pa.Table) -> pa.Table:
+    divided = _divide(block, block.dense(model, k))
+    sums = np.hstack([np.add.reduceat(shares, starts, axis=1) for _, starts, shares in divided])
+    return pa.table({"id": block.rows, "vector": as_lists(sums.T)})
 
 
-def _divide(batches: Batches) -> Batches:
-    for batch in _whole_bags(batches):
-        bags, counts, _, *probabilities = (column.to_numpy() for column in batch.columns)
-        starts = np.flatnonzero(np.append(True, bags[1:] != bags[:-1]))
-        sizes = np.diff(starts, append=len(bags))
-        probabilities, mixtures = np.array(probabilities), np.ones((1, len(starts)))
+def _divide(block: Block, model: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few bags at a time: their terms, their starts, and each topic's part of each count."""
+    lengths = np.diff(block.offsets)
+    for bags in runs(lengths, _COUNTS_AT_ONCE):
+        entries = slice(block.offsets[bags.start], block.offsets[bags.stop])
+        places, starts = block.places[entries], block.offsets[bags] - entries.start
+        probabilities, mixtures = model.take(places, axis=1), np.ones((1, len(starts)))
         for _ in range(_MIXTURE_STEPS):
-            shares = probabilities * np.repeat(mixtures, sizes, axis=1)
-            shares *= counts / shares.sum(axis=0)
+            shares = probabilities * np.repeat(mixtures, lengths[bags], axis=1)
+            shares *= block.values[entries] / shares.sum(axis=0)
             mixtures = np.add.reduceat(shares, starts, axis=1) + _PRIOR
-        yield pa.record_batch([*batch.columns[:3], *shares], batch.schema)
-
-
-def _whole_bags(batches: Batches) -> Batches:
-    """Move each batch's last bag on to the next batch, which may hold more of it."""
-    held = []
-    for batch in batches:
-        bags = batch["bag"].to_numpy()
-        if last_start := int(np.searchsorted(bags, bags[-1])):
-            yield pa.concat_batches([*held, batch[:last_start]])
-            held = []
-        held.append(batch[last_start:])
-    if held:
-        yield pa.concat_batches(held)
+        yield places, starts, shares
