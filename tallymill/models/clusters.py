@@ -7,71 +7,84 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import sum_or_zero
 from tallymill.operators.vectors import UnitVectors, unit_vectors
+from tallymill.plans.blocks import RowBlocks
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.lineage import Measured, measure
+from tallymill.plans.lineage import Measured, materialize, measure
 
 
 def cluster_documents(counts: DataFrame, k: int = 12, epochs: int = 4, seed: int = 0) -> DataFrame:
     """Give each document with a non-zero TF-IDF vector a cluster: `(doc, cluster, similarity)`.
 
     `similarity` is the exact cosine to the mean of the cluster's vectors. The centres are a table
-    with a row per word and a column per cluster, so they grow with the vocabulary.
+    with a row per word, so they grow with the vocabulary; a step moves them, not the documents.
 
     Plain k-means stalls on sparse text: a document is held in its cluster by its own weight in
     the centre, and large clusters attract everything through common words. So the documents are
     halved, each half is assigned by the centres of the other, and the direction that all
     centres share is removed from them.
     """
-    vectors, names = unit_vectors(counts), [f"cluster_{number}" for number in range(k)]
+    vectors = unit_vectors(counts)
     halves = [vectors.weights.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == n) for n in (0, 1)]
-    at_random = {name: F.xxhash64(F.lit(seed), F.lit(name), "word_id") / 2.0**63 for name in names}
-    assigned = {0: _nearest(halves[0].withColumns(at_random), names)}
+    matrices = [RowBlocks.of(half.select("doc_id", "word_id", "weight")) for half in halves]
+    assigned = {0: _nearest(_random_scores(halves[0], k, seed))}
     for step in range(2 * epochs):
         known, other = step % 2, 1 - step % 2
-        directions = _directions(lookup_join(halves[known], assigned[known], "doc_id"), names)
-        assigned[other] = _nearest(lookup_join(halves[other], directions, "word_id", "left"), names)
-    return _with_similarity(assigned[0].frame.union(assigned[1].frame), vectors, k)
+        members = lookup_join(halves[known].where("is_shared"), assigned[known], "doc_id")
+        assigned[other] = _nearest(_scores(matrices[other], _centres(members, k), k))
+    return _with_similarity(assigned[0].frame.union(assigned[1].frame), vectors, matrices, k)
 
 
-def _nearest(weights: DataFrame, directions: list[str]) -> Measured:
-    """`(doc_id, cluster)` from weights beside their words' directions. Unshared words link none."""
+def _nearest(scores: DataFrame) -> Measured:
+    """`(doc_id, cluster)` from each document's `scores`."""
+    cluster = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+    return measure(scores.select("doc_id", cluster.alias("cluster")))
+
+
+def _random_scores(weights: DataFrame, k: int, seed: int) -> DataFrame:
+    """`(doc_id, scores)` along `k` random directions. Unshared words link no documents."""
     weight = F.when(F.col("is_shared"), F.col("weight"))
-    scores = F.array(*(sum_or_zero(weight * F.col(name)) for name in directions))
-    cluster = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-    return measure(weights.groupBy("doc_id").agg(cluster.alias("cluster")))
-
-
-def _directions(members: DataFrame, names: list[str]) -> Measured:
-    """Each cluster's centre at length 1, less its part along the sum of all centres."""
-    weight, common = F.col("weight"), F.col("common")
-    sums = (sum_or_zero(F.when(F.col("cluster") == n, weight)) for n in range(len(names)))
-    centres = measure(
-        members.where("is_shared")
-        .groupBy("word_id")
-        .agg(F.sum(weight).alias("common"), *(it.alias(name) for it, name in zip(sums, names))),
-        **{f"{name}_squared": sum_or_zero(F.col(name) ** 2) for name in ["common", *names]},
-        **{f"{name}_along": sum_or_zero(F.col(name) * common) for name in names},
-    )
+    hashes = (F.xxhash64(F.lit(seed), F.lit(f"cluster_{n}"), "word_id") for n in range(k))
+    scores = F.array(*(sum_or_zero(weight * (value / 2.0**63)) for value in hashes))
+    return weights.groupBy("doc_id").agg(scores.alias("scores"))
 
-    def direction(name: str) -> Column:
-        along = centres.totals[f"{name}_along"] / (centres.totals.common_squared or 1)
-        return (F.col(name) - along * common) / (centres.totals[f"{name}_squared"] or 1) ** 0.5
 
-    directions = centres.frame.select("word_id", *(direction(name).alias(name) for name in names))
-    return centres.narrowed_to(directions)
+def _centres(members: DataFrame, k: int) -> Measured:
+    """`(word_id, vector)` of the clusters' summed weights, with the centres' inner products."""
+    sums = (sum_or_zero(F.when(F.col("cluster") == n, F.col("weight"))) for n in range(k))
+    parts = _parts(k)
+    common = sum(parts)
+    return measure(
+        members.groupBy("word_id").agg(F.array(*sums).alias("vector")),
+        squared=F.array(*(sum_or_zero(part**2) for part in parts)),
+        along=F.array(*(sum_or_zero(part * common) for part in parts)),
+        common_squared=sum_or_zero(common**2),
+    )
 
 
-def _with_similarity(assignments: DataFrame, vectors: UnitVectors, k: int) -> DataFrame:
-    members = lookup_join(vectors.weights, assignments, "doc_id")
-    cluster, centre = F.col("cluster"), F.col("centre")
-    centres = measure(
-        members.groupBy("cluster", "word_id").agg(F.sum("weight").alias("centre")),
-        norms=F.array(*(F.sqrt(F.sum(F.when(cluster == n, centre**2))) for n in range(k))),
+def _scores(documents: RowBlocks, centres: Measured, k: int) -> DataFrame:
+    """`(doc_id, scores)` along each centre at length 1, less its part along the sum of all."""
+    parts, totals = _parts(k), centres.totals
+    common = sum(parts)
+    scores = (
+        (part - along / (totals.common_squared or 1) * common) / (squared or 1) ** 0.5
+        for part, along, squared in zip(parts, totals.along, totals.squared)
     )
-    norm = F.get(F.lit(centres.totals.norms), cluster)
-    similarities = (
-        lookup_join(members, centres, ["cluster", "word_id"])
-        .groupBy("doc_id", "cluster")
-        .agg((F.sum(F.col("weight") * centre) / norm).alias("similarity"))
+    return documents.times(centres.frame, k).select("id", F.array(*scores)).toDF("doc_id", "scores")
+
+
+def _parts(k: int) -> list[Column]:
+    return [F.col("vector")[n] for n in range(k)]
+
+
+def _with_similarity(
+    assignments: DataFrame, vectors: UnitVectors, matrices: list[RowBlocks], k: int
+) -> DataFrame:
+    assigned = measure(assignments)
+    centres = _centres(lookup_join(vectors.weights, assigned, "doc_id"), k)
+    first, second = (matrix.times(centres.frame, k) for matrix in matrices)
+    products = materialize(first.union(second).toDF("doc_id", "vector"))
+    norm = F.sqrt(F.get(F.lit(centres.totals.squared), "cluster"))
+    similarities = lookup_join(products, assigned, "doc_id").select(
+        "doc_id", "cluster", (F.get("vector", "cluster") / norm).alias("similarity")
     )
     return vectors.named(similarities, "doc_id", "doc").select("doc", "cluster", "similarity")

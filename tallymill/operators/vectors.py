@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import Measured, materialize, measure
 from tallymill.plans.tasks import fan_out
+from tallymill.sinks.tables import write_work_table
 
 _WORDS_PER_PIECE = 10_000
 
@@ -47,6 +48,8 @@ class UnitVectors:
 def unit_vectors(counts: DataFrame) -> UnitVectors:
     """Scale each document's TF-IDF scores to length 1. Scans the term counts several times."""
     scored = with_tfidf(counts).where(F.col("score") > 0)
+    is_shared = (F.col("doc_count") > 1).alias("is_shared")
+    scored = write_work_table(scored.select("doc", "word_id", "score", is_shared), "tfidf")
     documents = measure(
         scored.groupBy("doc")
         .agg(F.count("*").alias("words"), F.sqrt(F.sum(F.col("score") ** 2)).alias("norm"))
@@ -56,7 +59,7 @@ def unit_vectors(counts: DataFrame) -> UnitVectors:
         "doc_id",
         "word_id",
         (F.col("score") / F.col("norm")).alias("weight"),
-        (F.col("doc_count") > 1).alias("is_shared"),
+        "is_shared",
         F.pmod(F.hash("word_id"), F.ceil(F.col("words") / _WORDS_PER_PIECE)).alias("piece"),
     )
     # With a document's weights side by side, later sums per document finish before a shuffle.
