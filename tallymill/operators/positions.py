@@ -15,12 +15,14 @@ from tallymill.functions.columns import concat_in_order, evaluated_once, floor_d
 from tallymill.functions.text import words_of
 from tallymill.operators.search import request_words
 from tallymill.operators.words import remove_stop_words
+from tallymill.plans.groups import split_by_size
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
 from tallymill.sinks.tables import write_work_table
 
 FILE = ("folder", "doc")
 SECTION_LINES = 32_768
+_WORDS_PER_TASK = 1_000_000
 
 
 def place_lines(lines: DataFrame, section_lines: int = SECTION_LINES) -> DataFrame:
@@ -104,25 +106,46 @@ def positional_index(
 ) -> DataFrame:
     """List each word's positions per file, as `(word, folder, doc, count, positions)`.
 
-    Stop words get no rows but use up their positions. Lists are sorted and rendered section by
-    section, and meet only as finished text.
+    Stop words get no rows but use up their positions. A file of at most `section_lines` words is
+    indexed by one task, so only its lines are shuffled. A longer file's lists are sorted and
+    rendered section by section, and meet only as finished text.
     """
-    positions = F.sort_array(F.collect_list("position")).cast("array<string>")
-    pieces = (
-        word_positions(lines, section_lines)
-        .groupBy("word", *FILE, "section")
-        .agg(F.count("*").alias("count"), F.array_join(positions, ",").alias("positions"))
+    spaced = F.array_join("words", " ").alias("text")
+    tokenized = _with_words(lines).select(*FILE, "line_id", "length", spaced)
+    short, long = split_by_size(
+        write_work_table(tokenized, "tokenized-lines"),
+        FILE,
+        F.col("length"),
+        largest=section_lines,
+        per_task=_WORDS_PER_TASK,
     )
-    return (
-        remove_stop_words(pieces, stop_words)
-        .groupBy("word", *FILE)
-        .agg(
+    placed = (
+        short.withColumn("words_before", _preceding(FILE, "line_id")[0])
+        .select(*FILE, "words_before", F.posexplode(F.split("text", " ")).alias("at", "word"))
+        .withColumn("position", _position())
+    )
+    index = _position_lists(placed, FILE, stop_words)
+    if long is None:
+        return index
+    pieces = _position_lists(word_positions(long, section_lines), [*FILE, "section"], stop_words)
+    return index.union(
+        pieces.groupBy("word", *FILE).agg(
             F.sum("count").alias("count"),
             concat_in_order("positions", "section", separator=",").alias("positions"),
         )
     )
 
 
+def _position_lists(
+    placed: DataFrame, per: Sequence[str], stop_words: DataFrame | None
+) -> DataFrame:
+    positions = F.sort_array(F.collect_list("position")).cast("array<string>")
+    lists = placed.groupBy(*per, "word").agg(
+        F.count("*").alias("count"), F.array_join(positions, ",").alias("positions")
+    )
+    return remove_stop_words(lists, stop_words).select("word", *per, "count", "positions")
+
+
 def phrase_search(
     lines: DataFrame, requests: DataFrame, *, section_lines: int = SECTION_LINES
 ) -> DataFrame:
