@@ -9,27 +9,74 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import floor_div
 from tallymill.functions.text import word_windows, words_of
-from tallymill.plans.joins import lookup_join
+from tallymill.plans.joins import fits_broadcast, lookup_join
 from tallymill.plans.lineage import materialize, measure
+from tallymill.plans.rare_keys import Step, aggregate_rare_keys
 from tallymill.plans.tasks import fan_out
 
 MIN_WORDS = 3
+# Phrases of up to so many words are all counted; longer ones are searched for.
+_COUNTED_WORDS = 12
 # How many longer lengths a starting point tries in one pass.
 _PROBES = 16
 _LONGEST_PLAIN_KEY = 128
+_WINDOW = [f"w{n}" for n in range(MIN_WORDS)]
 
 
 def recurring_phrases(lines: DataFrame, min_docs: int = 5) -> DataFrame:
     """Phrases of three or more words that `min_docs` documents hold and no longer one contains.
 
-    Returns `(phrase, word_count, doc_count)` from `(line_id, doc, text)` rows, in three steps:
+    Returns `(phrase, word_count, doc_count)` from `(line_id, doc, text)` rows, in four steps:
 
     1. Keep only the stretches of lines in which every three adjacent words recur.
-    2. From each word of a stretch, search for the longest recurring phrase. Strides grow and
+    2. Count their short phrases outright, which settles nearly all stretches in one shuffle.
+    3. From each word of a long stretch, search for the longest recurring phrase. Strides grow and
        shrink sixteenfold, so the passes are logarithmic in the length of the longest phrase.
-    3. Drop the phrases that another one contains.
+    4. Drop the phrases that another one contains.
     """
-    stretches = materialize(_stretches(lines, min_docs))
+    is_long = F.size("from_bytes") + MIN_WORDS - 1 >= _COUNTED_WORDS
+    stretches = measure(_stretches(lines, min_docs), long=F.count_if(is_long))
+    short = _counted_phrases(stretches.frame, min_docs)
+    if not stretches.totals.long:
+        return short
+    searched = _searched_phrases(materialize(stretches.frame.where(is_long)), min_docs)
+    return short.union(searched.where(F.col("word_count") >= _COUNTED_WORDS))
+
+
+def _counted_phrases(stretches: DataFrame, min_docs: int) -> DataFrame:
+    """The recurring phrases of under `_COUNTED_WORDS` words that no word extends at either end."""
+    start, length = F.col("start"), F.col("word_count")
+    longest = F.least(F.size("from_bytes") + MIN_WORDS - 1 - start, F.lit(_COUNTED_WORDS))
+
+    def occurrences(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("from_bytes") - 1)))
+            .withColumn("word_count", F.explode(F.sequence(F.lit(MIN_WORDS), longest)))
+            .select("doc", _phrase(start, length).cast("string").alias("phrase"))
+        )
+
+    recurring = materialize(_recurring(stretches, occurrences, "phrase", min_docs))
+    ends = (F.regexp_replace("phrase", word, "") for word in ("^[a-z]+ ", " [a-z]+$"))
+    contained = recurring.select(F.stack(F.lit(2), *ends).alias("phrase")).distinct()
+    return (
+        recurring.join(contained.hint("merge"), "phrase", "left_anti")
+        .select("phrase", F.size(F.split("phrase", " ")).alias("word_count"), "doc_count")
+        .where(length < _COUNTED_WORDS)
+    )
+
+
+def _recurring(source: DataFrame, occurrences: Step, key: str, min_docs: int) -> DataFrame:
+    """`(key, doc_count)` for the keys that occur in `min_docs` documents."""
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.count_distinct("doc").alias("doc_count"))
+
+    counts = aggregate_rare_keys(source, occurrences, key, count)
+    return counts.where(F.col("doc_count") >= min_docs)
+
+
+def _searched_phrases(stretches: DataFrame, min_docs: int) -> DataFrame:
+    """The phrases, of any length, that recur in these stretches and that no other contains."""
     starts = stretches.select(
         "stretch_id",
         F.explode(F.sequence(F.lit(0), F.size("from_bytes") - 1)).alias("start"),
@@ -57,38 +104,56 @@ def recurring_phrases(lines: DataFrame, min_docs: int = 5) -> DataFrame:
     )
 
 
-def _stretches(lines: DataFrame, min_docs: int) -> DataFrame:
-    """One row for each run of recurring three-word windows.
-
-    `text` is the run as bytes. `from_bytes` and `to_bytes` say where each window lies, so that a
-    phrase can be cut out without scanning for its words.
-    """
-    windows = (
+def _windows(lines: DataFrame) -> DataFrame:
+    """Every three adjacent words, with their place `at` in the line and their `hash`."""
+    return (
         lines.select("line_id", "doc", words_of("text").alias("words"))
         .select("line_id", "doc", F.posexplode(word_windows("words", MIN_WORDS)).alias("at", "w"))
         .select("line_id", "doc", "at", "w.*")
+        .where(F.col(_WINDOW[-1]).isNotNull())
+        .withColumn("hash", F.xxhash64(*_WINDOW))
     )
-    words = windows.columns[-MIN_WORDS:]
-    # A hash collision only lets a stretch run on; the search itself compares text.
-    windows = windows.where(F.col(words[-1]).isNotNull()).withColumn("hash", F.xxhash64(*words))
-    recurring = (
-        windows.groupBy("hash")
-        .agg(F.count_distinct("doc").alias("doc_count"))
-        .where(F.col("doc_count") >= min_docs)
-        .select("hash")
+
+
+def _recurring_windows(lines: DataFrame, min_docs: int) -> DataFrame:
+    """The windows that `min_docs` documents hold, partitioned by line.
+
+    A hash collision only lets a stretch run on; the search itself compares text.
+    """
+    recurring = measure(_recurring(lines, _windows, "hash", min_docs).select("hash"))
+    hits = lookup_join(_windows(lines), recurring, "hash", "left_semi")
+    if fits_broadcast(recurring):
+        return fan_out(hits, "line_id")
+    # Fetching the words from their lines again is cheaper than shuffling those of all windows.
+    places = fan_out(hits.select("line_id", "at"), "line_id")
+    places = places.groupBy("line_id").agg(F.collect_set("at").alias("places"))
+    words = (F.get("words", F.col("at") + n).alias(name) for n, name in enumerate(_WINDOW))
+    return (
+        fan_out(lines, "line_id")
+        .join(places.hint("merge"), "line_id")
+        .withColumn("words", words_of("text"))
+        .withColumn("at", F.explode("places"))
+        .select("line_id", "doc", "at", *words)
     )
 
+
+def _stretches(lines: DataFrame, min_docs: int) -> DataFrame:
+    """One row for each run of recurring three-word windows.
+
+    `text` is the run as bytes. `from_bytes` and `to_bytes` say where each window lies, so that a
+    phrase can be cut out without scanning for its words.
+    """
     in_line = Window.partitionBy("line_id").orderBy("at")
-    whole, step = F.concat_ws(" ", *words), F.length(words[0]) + 1
+    whole, step = F.concat_ws(" ", *_WINDOW), F.length(_WINDOW[0]) + 1
     continues = F.lag("at").over(in_line) == F.col("at") - 1
     offset = (F.sum(step).over(in_line) - step).cast("int")
     piece = F.struct(
         offset.alias("from"),
         (offset + F.length(whole)).alias("to"),
-        F.when(continues, F.col(words[-1])).otherwise(whole).alias("new_words"),
+        F.when(continues, F.col(_WINDOW[-1])).otherwise(whole).alias("new_words"),
     )
     return (
-        fan_out(lookup_join(windows, recurring, "hash", "left_semi"), "line_id")
+        _recurring_windows(lines, min_docs)
         .withColumns({"run": F.col("at") - F.row_number().over(in_line), "piece": piece})
         .groupBy("line_id", "doc", "run")
         .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
