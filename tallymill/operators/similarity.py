@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.vectors import UnitVectors, unit_vectors
+from tallymill.plans.blocks import Block, deal_rows, places_among, ranges, runs
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize, measure
 from tallymill.plans.ordering import top_k
+from tallymill.plans.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +27,10 @@ _STANDARD_ERRORS = 3
 # An estimate this far above the bound is worth a larger audit rather than a wider search.
 _PROMISING = 0.02
 _CENTRAL_DOCUMENTS = 6
+_WEIGHTS_PER_BLOCK = 2_000_000
+_LOOKUPS_AT_ONCE = 1_000_000
+_BAGS = "doc_id bigint, words array<bigint>, counts array<bigint>"
+_PRODUCTS = "doc_id bigint, other_id bigint, similarity double"
 
 
 def related_documents(
@@ -39,13 +50,14 @@ def related_documents(
     if not 0 <= min_share < 1:
         raise ValueError("min_share must be at least 0 and below 1")
     vectors = unit_vectors(counts)
-    weights = vectors.weights.where("is_shared").drop("is_shared")
+    shared = vectors.weights.where("is_shared")
+    weights = shared.select("doc_id", "word_id", "weight")
     audit = _Audit(vectors, weights, k)
     scored, searching = materialize(_similarities_to(weights, _most_central(weights))), weights
     while True:
         pairs, bounds = _candidate_pairs(searching, weights, breadth)
         fresh = pairs.join(scored, ["doc_id", "other_id"], "left_anti")
-        scored = scored.union(materialize(_cosines(fresh, vectors, weights)))
+        scored = scored.union(materialize(_cosines(fresh, vectors, shared)))
         distinct = scored.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
         best = materialize(_best(distinct, "doc_id", "other_id", k))
         if audit.confirms(best, min_share):
@@ -160,18 +172,71 @@ def _candidate_pairs(
 
 
 def _cosines(pairs: DataFrame, vectors: UnitVectors, weights: DataFrame) -> DataFrame:
-    """The exact cosine of each pair, in both directions, at the cost of its shorter document."""
+    """The exact cosine of each pair, in both directions, at the cost of its shorter document.
+
+    That one goes as a bag of counts, once to each block of documents that holds partners of it.
+    Its weight for a word is the partner's times the ratio of their counts over that of their norms.
+    """
+    pairs = materialize(pairs)
     for end in ("doc_id", "other_id"):
-        sizes = vectors.documents.frame.select("doc_id", "words").toDF(end, f"{end}_words")
-        pairs = lookup_join(pairs, vectors.documents.narrowed_to(sizes), end)
-    ends = [
-        F.struct(F.col(f"{end}_words").alias("words"), F.col(end).alias("id"))
-        for end in ("doc_id", "other_id")
-    ]
-    oriented = pairs.select(
-        F.least(*ends)["id"].alias("doc_id"), F.greatest(*ends)["id"].alias("other_id")
-    ).distinct()
-    probes = lookup_join(weights, oriented, "doc_id")
-    cosines = _dot_products(probes.join(_as_other(weights), ["other_id", "word_id"]))
+        facts = F.struct("words", F.col("doc_id").alias("id"), "norm")
+        described = vectors.documents.frame.select("doc_id", facts).toDF(end, f"{end}_facts")
+        pairs = lookup_join(pairs, vectors.documents.narrowed_to(described), end)
+    shorter, longer = (pick("doc_id_facts", "other_id_facts") for pick in (F.least, F.greatest))
+    oriented = pairs.select(shorter["id"], longer["id"], longer["norm"] / shorter["norm"])
+
+    per_use = F.col("weight") * F.col("weight") / F.col("count")
+    entries, blocks = deal_rows(weights.select("doc_id", "word_id", per_use), _WEIGHTS_PER_BLOCK)
+    homes = entries.select("row", F.col("block").alias("destination")).distinct()
+    visits = (
+        lookup_join(materialize(oriented.toDF("doc_id", "row", "scale").distinct()), homes, "row")
+        .groupBy("doc_id", "destination")
+        .agg(F.collect_list(F.struct("row", "scale")).alias("partners"))
+    )
+    bags = weights.select("doc_id", "word_id", F.col("count").cast("long")).mapInArrow(_bags, _BAGS)
+    visitors = bags.join(visits.hint("merge"), "doc_id").repartitionById(blocks, "destination")
+    cosines = (
+        entries.repartitionById(blocks, "block")
+        .groupBy("block")
+        .cogroup(visitors.groupBy("destination"))
+        .applyInArrow(_visitors_products, _PRODUCTS)
+        .groupBy("doc_id", "other_id")
+        .agg(F.sum("similarity").alias("similarity"))
+    )
     both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id")
     return cosines.select(both_ways.alias("doc_id", "other_id"), "similarity")
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of each run of a document's words; the runs' products add up again."""
+    for batch in batches:
+        docs = batch["doc_id"].to_numpy()
+        starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        offsets = np.append(starts, len(docs)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, column) for column in batch.columns[1:])
+        yield pa.record_batch([docs[starts], *lists], ["doc_id", "words", "counts"])
+
+
+def _visitors_products(entries: pa.Table, visitors: pa.Table) -> pa.Table:
+    """Look up the words of each visiting bag in each of its partners."""
+    block = Block.of(entries)
+    cells = np.arange(len(block.rows)).repeat(np.diff(block.offsets)) << 32 | block.places
+    others, scales = (part.to_numpy() for part in pc.list_flatten(visitors["partners"]).flatten())
+    hosts = places_among(pa.array(others), block.rows).astype(np.int64)
+    lengths, partners = (
+        pc.list_value_length(visitors[name]).to_numpy().astype(np.int64)
+        for name in ("words", "partners")
+    )
+    products, first_pairs = np.zeros(len(others)), np.append(0, partners.cumsum())
+    for run in runs(lengths * partners, _LOOKUPS_AT_ONCE):
+        bags, pairs = visitors[run], slice(first_pairs[run.start], first_pairs[run.stop])
+        sizes = lengths[run].repeat(partners[run])
+        uses = ranges((lengths[run].cumsum() - lengths[run]).repeat(partners[run]), sizes)
+        # A word that the block lacks has the place -1, and so matches no cell.
+        places = places_among(pc.list_flatten(bags["words"]), block.columns)[uses]
+        wanted = hosts[pairs].repeat(sizes) << 32 | places
+        found = np.searchsorted(cells, wanted).clip(max=len(cells) - 1)
+        counts = pc.list_flatten(bags["counts"]).to_numpy()[uses] * (cells[found] == wanted)
+        products[pairs] = np.add.reduceat(counts * block.values[found], sizes.cumsum() - sizes)
+    docs = visitors["doc_id"].to_numpy().repeat(partners)
+    return pa.table({"doc_id": docs, "other_id": others, "similarity": products * scales})

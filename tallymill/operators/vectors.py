@@ -34,7 +34,7 @@ class UnitVectors:
 
     # (doc, doc_id, words, norm) for each document whose vector is not zero.
     documents: Measured
-    # (doc_id, word_id, weight, is_shared); a shared word occurs in another document too.
+    # (doc_id, word_id, weight, count, is_shared); a shared word occurs in another document too.
     weights: DataFrame
 
     def named(self, rows: DataFrame, id_column: str, name_column: str) -> DataFrame:
@@ -49,7 +49,7 @@ def unit_vectors(counts: DataFrame) -> UnitVectors:
     """Scale each document's TF-IDF scores to length 1. Scans the term counts several times."""
     scored = with_tfidf(counts).where(F.col("score") > 0)
     is_shared = (F.col("doc_count") > 1).alias("is_shared")
-    scored = write_work_table(scored.select("doc", "word_id", "score", is_shared), "tfidf")
+    scored = write_work_table(scored.select("doc", "word_id", "count", "score", is_shared), "tfidf")
     documents = measure(
         scored.groupBy("doc")
         .agg(F.count("*").alias("words"), F.sqrt(F.sum(F.col("score") ** 2)).alias("norm"))
@@ -59,6 +59,7 @@ def unit_vectors(counts: DataFrame) -> UnitVectors:
         "doc_id",
         "word_id",
         (F.col("score") / F.col("norm")).alias("weight"),
+        "count",
         "is_shared",
         F.pmod(F.hash("word_id"), F.ceil(F.col("words") / _WORDS_PER_PIECE)).alias("piece"),
     )
