@@ -9,11 +9,13 @@ from tallymill.functions.columns import sum_or_zero
 from tallymill.functions.text import Tokenizer, letters_only, strip_punctuation
 from tallymill.operators.index import term_counts
 from tallymill.operators.words import count_words_each_way, merge_stop_words
+from tallymill.plans.groups import split_by_size
 from tallymill.plans.lineage import measure
 from tallymill.plans.ordering import running_totals
 from tallymill.plans.tasks import fan_out
 
 _RANKS_PER_PIECE = 50_000
+_TEXT_BYTES_PER_TASK = 4_000_000
 
 
 def normalize_lines(lines: DataFrame) -> DataFrame:
@@ -24,7 +26,10 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
 
 
 def compare_tokenizers(lines: DataFrame) -> DataFrame:
-    """Per document and tokenizer: its words, its distinct words and its longest word's length."""
+    """Per document and tokenizer: its words, its distinct words and its longest word's length.
+
+    A task counts a bounded amount of text, so its table of words does not grow with the corpus.
+    """
 
     def figures(tokenizer: Tokenizer) -> Column:
         count = F.col(tokenizer.value)
@@ -35,12 +40,22 @@ def compare_tokenizers(lines: DataFrame) -> DataFrame:
             F.max(F.when(count > 0, F.length("word")).otherwise(0)).alias("longest_word"),
         )
 
-    return (
-        count_words_each_way(lines, list(Tokenizer), by=["doc"])
-        .groupBy("doc")
-        .agg(F.array(*map(figures, Tokenizer)).alias("figures"))
-        .select("doc", F.inline("figures"))
+    def compare(rows: DataFrame) -> DataFrame:
+        return (
+            count_words_each_way(rows, list(Tokenizer), by=["doc"])
+            .groupBy("doc")
+            .agg(F.array(*map(figures, Tokenizer)).alias("figures"))
+            .select("doc", F.inline("figures"))
+        )
+
+    short, long = split_by_size(
+        lines.select("doc", "text"),
+        ["doc"],
+        F.coalesce(F.octet_length("text"), F.lit(0)) + 1,
+        largest=_TEXT_BYTES_PER_TASK // 8,
+        per_task=_TEXT_BYTES_PER_TASK,
     )
+    return compare(short) if long is None else compare(short).union(compare(long))
 
 
 def document_statistics(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
