@@ -5,11 +5,19 @@ The model is a table with one row per word and genre that uses it, so neither ne
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.plans.blocks import Block, RowBlocks, places_among, ranges
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.lineage import measure
+from tallymill.plans.lineage import materialize, measure
+from tallymill.plans.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_COUNTS_PER_BLOCK = 2_000_000
 
 
 def classify_genres(counts: DataFrame, documents: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -37,15 +45,17 @@ def classify_genres(counts: DataFrame, documents: DataFrame, catalogue: DataFram
         .join(model.frame.groupBy("genre").agg(F.sum("uses").alias("uses")), "genre", "left")
         .select("genre", F.struct(word_cost, "prior", "genre").alias("terms"))
     )
-    known = lookup_join(counts, model, "word", "left_semi").groupBy("doc")
-    lengths = measure(known.agg(F.sum("count").alias("length")))
-    evidence = (
-        lookup_join(counts, model, "word")
+    kinds = dict(counts.dtypes) | dict(model.frame.dtypes)
+    schema = f"doc {kinds['doc']}, genre {kinds['genre']}, evidence double"
+    sums = materialize(
+        RowBlocks.of(counts.select("doc", "word", "count"), _COUNTS_PER_BLOCK)
+        .apply(model.frame.withColumnRenamed("word", "column"), _evidence, schema)
         .groupBy("doc", "genre")
-        .agg(F.sum(F.col("count") * F.log1p("uses")).alias("evidence"))
+        .agg(F.sum("evidence").alias("evidence"))
     )
+    lengths = sums.where(F.col("genre").isNull()).select("doc", F.col("evidence").alias("length"))
     matched = (
-        lookup_join(lookup_join(evidence, genres, "genre"), lengths, "doc")
+        lookup_join(lookup_join(sums, genres, "genre"), lengths, "doc")
         .groupBy("doc", "length")
         .agg(F.max(_posterior(F.col("terms"), F.col("evidence"))).alias("matched"))
     )
@@ -57,6 +67,34 @@ def classify_genres(counts: DataFrame, documents: DataFrame, catalogue: DataFram
     )
 
 
+def _evidence(block: Block, model: pa.Table) -> pa.Table:
+    """Each document's sum of `count * ln(1 + uses)` for the genres that share a word with it.
+
+    The row of the null genre has the number of its words that any genre knows.
+    """
+    by_word = np.argsort(block.places, kind="stable")
+    docs = np.arange(len(block.rows)).repeat(np.diff(block.offsets))[by_word]
+    counts, users = block.values[by_word], np.bincount(block.places)
+    firsts = users.cumsum() - users
+
+    def sums(genre: pa.Scalar, words: np.ndarray, weights: np.ndarray) -> pa.Table:
+        entries = ranges(firsts[words], users[words])
+        totals = np.bincount(docs[entries], counts[entries] * weights.repeat(users[words]))
+        sharing = np.flatnonzero(totals)
+        columns = [block.rows.take(sharing), pa.repeat(genre, len(sharing))]
+        return pa.table([*columns, totals[sharing].astype(float)], ["doc", "genre", "evidence"])
+
+    words = places_among(model["column"], block.columns)
+    known = np.unique(words)
+    parts = [sums(pa.scalar(None, model["genre"].type), known, np.ones(len(known)))]
+    uses = pa.table({"genre": model["genre"], "word": words, "uses": model["uses"]})
+    by_genre = uses.group_by("genre", use_threads=False)
+    lists = by_genre.aggregate([("word", "list"), ("uses", "list")])
+    for genre, used, times in zip(lists["genre"], lists["word_list"], lists["uses_list"]):
+        parts.append(sums(genre, used.values.to_numpy(), np.log1p(times.values.to_numpy())))
+    return pa.concat_tables(parts)
+
+
 def _posterior(terms: Column, evidence: Column | int) -> Column:
     score = terms["prior"] - F.coalesce("length", F.lit(0)) * terms["word_cost"] + evidence
     return F.struct(score.alias("score"), terms["genre"].alias("genre"))
