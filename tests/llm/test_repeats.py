@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -31,6 +32,13 @@ def plain_repeats(texts, window):
         yield [run.span() for run in re.finditer(b"\1+", covered)], kept
 
 
+def plain_text(text, spans):
+    """The characters of which no byte lies in a span."""
+    covered = {at for start, end in spans for at in range(start, end)}
+    bounds = pairwise(accumulate((len(char.encode()) for char in text), initial=0))
+    return "".join(char for char, own in zip(text, bounds) if covered.isdisjoint(range(*own)))
+
+
 def assert_like_plain(table, window, **options):
     found = find_repeats(documents(table), window, **options).collect()
     plain = plain_repeats([row[1] for row in table], window)
@@ -49,11 +57,25 @@ def test_the_table(spark):
     ids, texts = zip(*rows(read_table(spark, folder, "documents").select("doc_id", "text")))
     expected = [
         (n, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
+        + (plain_text(text, spans),)
         for n, text, (spans, kept) in zip(ids, texts, plain_repeats(texts, 400))
     ]
     assert rows(queries.repeated_passages(spark, folder)) == expected
 
 
+def test_the_query_returns_the_texts_without_their_repeats(spark, tmp_path):
+    rng = random.Random(9)
+    passage, short = (prose(rng, 200)[:size] for size in (400, 399))
+    cut = {f"1 <{passage}> 2": "1 <> 2", f"3 é{passage}é 4": "3  4", f"5 ©{passage}è 6": "5  6"}
+    untouched = [f"({short})", f"[{short}]", prose(rng, 200, "ru"), "", None]
+    documents(numbered([*cut, passage, *untouched])).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    _, removed, texts = zip(*rows(found.select("doc_id", "n_removed", "text")))
+    assert removed == (400, 402, 402, 400, 0, 0, 0, 0, 0)
+    assert texts == (*cut.values(), "", *untouched)
+
+
 def test_edges_overlaps_and_odd_rows_with_little_memory(as_if_large):
     rng = random.Random(7)
     exact, short, split, inner = (prose(rng, 200)[:size] for size in (400, 399, 600, 450))
