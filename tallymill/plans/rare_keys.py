ngram_counts: count by one sort instead of four hash tables

Symptom: Each counting task of ngram_counts held nearly its whole share of an executor's memory, so a slightly fuller one would spill.
Evidence: On 1.5 million lines a task held 403 MB. The distinct count of documents kept every n-gram in four hash tables, although most are too rare to be returned.
Fix: Sort a task's n-grams once and number them, so that only frequent ones reach a hash table. Very common word pairs are still combined before their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 921 s, shuffle 3.68 -> 3.74 GB, spill 2.57 -> 0.00 GB, read 0.77 -> 1.16 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 1074 -> 236 MB; at 6 GB of input CPU 4292 -> 4432 s, shuffle 25.94 -> 26.22 GB, spill 23.79 -> 0.00 GB, read 6.97 -> 6.97 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 1040 -> 403 MB; with hot keys, at 1 GB of input CPU 869 -> 917 s, shuffle 3.73 -> 3.64 GB, spill 2.61 -> 0.00 GB, read 0.78 -> 1.17 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 1074 -> 269 MB.

@@ -18,15 +18,25 @@ _PLANNING_SHARE = 0.01
 Step = Callable[[DataFrame], DataFrame]
 
 
-def aggregate_rare_keys(source: DataFrame, expand: Step, key: str, aggregate: Step) -> DataFrame:
+def aggregate_rare_keys(
+    source: DataFrame,
+    expand: Step,
+    key: str,
+    aggregate: Step,
+    *,
+    aggregate_rare: Step | None = None,
+) -> DataFrame:
     """`aggregate(expand(source))`, where `expand` works row by row and every grouping has `key`.
 
     Combining rare keys before a shuffle saves nothing and spills, and a distinct count shuffles
     them twice. So their rows are shuffled once as they are, into tasks of bounded size. Only the
     keys that would crowd such a task are combined first. A sample chooses those keys and the
     number of tasks; it affects balance, never results.
+
+    `aggregate_rare` stands in for `aggregate` where one task has all rows of a key anyway, so it
+    may use windows.
     """
-    rows = expand(source)
+    rows, aggregate_rare = expand(source), aggregate_rare or aggregate
     expected = F.col("count") / _PLANNING_SHARE
     is_common = expected > ROWS_PER_TASK / 2
     seen = measure(
@@ -36,7 +46,7 @@ def aggregate_rare_keys(source: DataFrame, expand: Step, key: str, aggregate: St
     )
     tasks = tasks_for(source.sparkSession, seen.totals.rows, ROWS_PER_TASK)
     if not seen.totals.common:
-        return aggregate(rows.repartition(tasks, key))
+        return aggregate_rare(rows.repartition(tasks, key))
     common = measure(seen.frame.where(is_common).select(key))
     rare = lookup_join(rows, common, key, "left_anti").repartition(tasks, key)
-    return aggregate(rare).unionByName(aggregate(lookup_join(rows, common, key, "left_semi")))
+    return aggregate_rare(rare).unionByName(aggregate(lookup_join(rows, common, key, "left_semi")))
