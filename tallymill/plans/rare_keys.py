ngram_counts: bound what a task buffers for the shuffle

Symptom: On a large corpus ngram_counts spilled almost all of its shuffle to disk before writing it.
Evidence: 1.5 million lines expand to 10.3 million shuffled rows. Beyond 200 partitions Spark buffers all that a task sends, and on a tenfold corpus the event log put all spill in that stage.
Fix: Send each word's n-grams as one string, and divide the lines among more tasks first where a partition would overfill that buffer. The narrower rows pay for writing the lines once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 921 s, shuffle 3.68 -> 3.74 GB, spill 2.57 -> 0.00 GB, read 0.77 -> 1.16 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 1074 -> 236 MB; at 6 GB of input CPU 4292 -> 4432 s, shuffle 25.94 -> 26.22 GB, spill 23.79 -> 0.00 GB, read 6.97 -> 6.97 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 1040 -> 403 MB; with hot keys, at 1 GB of input CPU 869 -> 917 s, shuffle 3.73 -> 3.64 GB, spill 2.61 -> 0.00 GB, read 0.78 -> 1.17 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 1074 -> 269 MB.

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import sum_or_zero
+from tallymill.functions.columns import ColumnOrName, as_column, sum_or_zero
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import measure
 from tallymill.plans.tasks import tasks_for
 
 ROWS_PER_TASK = 500_000
+ROWS_PER_SENDER = 1_500_000
 _PLANNING_SHARE = 0.01
+_KEY = "_key"
+# `monotonically_increasing_id` sets aside so many numbers for each partition.
+_IDS_PER_PARTITION = 1 << 33
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -21,10 +25,11 @@ Step = Callable[[DataFrame], DataFrame]
 def aggregate_rare_keys(
     source: DataFrame,
     expand: Step,
-    key: str,
+    key: ColumnOrName,
     aggregate: Step,
     *,
     aggregate_rare: Step | None = None,
+    divide_by: str | None = None,
 ) -> DataFrame:
     """`aggregate(expand(source))`, where `expand` works row by row and every grouping has `key`.
 
@@ -34,19 +39,39 @@ def aggregate_rare_keys(
     number of tasks; it affects balance, never results.
 
     `aggregate_rare` stands in for `aggregate` where one task has all rows of a key anyway, so it
-    may use windows.
+    may use windows. With `divide_by`, a source whose partitions expand to more than a task should
+    buffer is first divided into ranges of that column.
     """
-    rows, aggregate_rare = expand(source), aggregate_rare or aggregate
+    spark, aggregate_rare = source.sparkSession, aggregate_rare or aggregate
+    sampled = expand(source.sample(_PLANNING_SHARE, seed=0)).withColumns(
+        {_KEY: as_column(key), "place": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    )
     expected = F.col("count") / _PLANNING_SHARE
     is_common = expected > ROWS_PER_TASK / 2
     seen = measure(
-        expand(source.sample(_PLANNING_SHARE, seed=0)).groupBy(key).count(),
+        sampled.groupBy(_KEY).agg(F.count("*").alias("count"), F.max("place").alias("place")),
         rows=sum_or_zero(expected),
         common=F.count_if(is_common),
+        # Shuffling the source pays only where it at least halves the fullest task.
+        overfull=F.bool_or(F.col("place") / _PLANNING_SHARE > 2 * ROWS_PER_SENDER),
     )
-    tasks = tasks_for(source.sparkSession, seen.totals.rows, ROWS_PER_TASK)
+    tasks = tasks_for(spark, seen.totals.rows, ROWS_PER_TASK)
+    if divide_by and seen.totals.overfull and _is_buffered(spark, tasks):
+        # The hash lets the rows of one large value divide among tasks.
+        order = divide_by, F.hash(*source.columns, F.spark_partition_id())
+        senders = tasks_for(spark, seen.totals.rows, ROWS_PER_SENDER)
+        source = source.repartitionByRange(senders, *order)
+
+    rows = expand(source)
     if not seen.totals.common:
         return aggregate_rare(rows.repartition(tasks, key))
-    common = measure(seen.frame.where(is_common).select(key))
-    rare = lookup_join(rows, common, key, "left_anti").repartition(tasks, key)
-    return aggregate_rare(rare).unionByName(aggregate(lookup_join(rows, common, key, "left_semi")))
+    common = measure(seen.frame.where(is_common).select(_KEY))
+    rows = rows.withColumn(_KEY, as_column(key))
+    rare = lookup_join(rows, common, _KEY, "left_anti").repartition(tasks, key)
+    return aggregate_rare(rare).unionByName(aggregate(lookup_join(rows, common, _KEY, "left_semi")))
+
+
+def _is_buffered(spark: SparkSession, partitions: int) -> bool:
+    """Whether a task holds all its rows for such a shuffle, instead of writing them as it goes."""
+    limit = spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    return partitions > int(limit)
