@@ -54,7 +54,7 @@ def inverted_index(
     """
     check_destination(spark, output, [corpus, stop_files], overwrite=True)
     counts = term_counts(corpus_lines(spark, corpus), read_stop_words(spark, stop_files))
-    _replace_index(counts, output, postings_per_line)
+    _replace_index(counts, output, postings_per_line, distinct=True)
 
 
 def index_saved_counts(
@@ -124,5 +124,14 @@ def compact_saved_counts(lines: DataFrame, output: PathLike, quarantine: PathLik
     return write_table(compact_term_counts(keep_good(parsed, lenient=True)), output)
 
 
-def _replace_index(counts: DataFrame, output: PathLike, postings_per_line: int | None) -> None:
-    write_index(counts, output, postings_per_line=postings_per_line, overwrite=True, checked=True)
+def _replace_index(
+    counts: DataFrame, output: PathLike, postings_per_line: int | None, *, distinct: bool = False
+) -> None:
+    write_index(
+        counts,
+        output,
+        postings_per_line=postings_per_line,
+        distinct=distinct,
+        overwrite=True,
+        checked=True,
+    )

@@ -6,7 +6,7 @@ the corpus, and every search in this library reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import concat_in_order, floor_div
@@ -16,6 +16,7 @@ from tallymill.operators.words import count_words, rank_order
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.lineage import materialize, measure
 from tallymill.plans.ordering import number_rows, top_k
+from tallymill.plans.tasks import shuffle_partitions
 
 PIECE_SIZE = 50_000
 
@@ -25,25 +26,45 @@ def term_counts(lines: DataFrame, stop_words: DataFrame | None = None) -> DataFr
     return count_words(lines, Tokenizer.ALPHA, stop_words, by=["doc"])
 
 
-def posting_pieces(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+def posting_pieces(
+    counts: DataFrame,
+    piece_size: int = PIECE_SIZE,
+    *,
+    streamed: bool = False,
+    distinct: bool = False,
+) -> DataFrame:
     """`(word, doc, count, text)` in ranges of words; a word's texts in that order are its list.
 
     Repeated pairs of word and document stay separate postings. A list longer than `piece_size`
     is sorted and rendered in blocks by many tasks, and only the finished text moves on.
+
+    Pieces that will be `streamed` come sorted. Their lists are never whole in memory, so only
+    those that would also crowd a task go into blocks. Where the pairs are `distinct`, no list
+    outnumbers the documents, which can spare the search for long ones. Neither changes a list.
     """
-    counts = materialize(counts.select("word", "doc", "count"))
-    lengths = counts.groupBy("word").agg(F.count("*").alias("postings"))
-    long_lists = measure(lengths.where(F.col("postings") > piece_size).select("word"))
+    seen = Observation()
+    totals = F.count("*").alias("postings"), F.approx_count_distinct("doc").alias("docs")
+    counts = materialize(counts.select("word", "doc", "count").observe(seen, *totals))
+    per_task = seen.get["postings"] // shuffle_partitions(counts.sparkSession)
+    longest_whole = max(piece_size, per_task // 2) if streamed else piece_size
 
     pieces = counts.withColumn("text", F.lit(None).cast("string"))
-    if long_lists.rows:
-        blocks = posting_blocks(lookup_join(counts, long_lists, "word", "left_semi"), piece_size)
-        # A block sorts like a posting whose count is the block's number.
-        pieces = lookup_join(pieces, long_lists, "word", "left_anti").union(
-            blocks.select("word", "first_doc", "block_no", "postings")
-        )
+    if not distinct or seen.get["docs"] > longest_whole:
+        lengths = counts.groupBy("word").agg(F.count("*").alias("postings"))
+        long_lists = measure(lengths.where(F.col("postings") > longest_whole).select("word"))
+        if long_lists.rows:
+            in_long_lists = lookup_join(counts, long_lists, "word", "left_semi")
+            blocks = posting_blocks(in_long_lists, piece_size)
+            # A block sorts like a posting whose count is the block's number.
+            pieces = lookup_join(pieces, long_lists, "word", "left_anti").union(
+                blocks.select("word", "first_doc", "block_no", "postings")
+            )
     # Partitioning by range costs the same shuffle as by hash, and spares the sink its own.
-    return pieces.repartitionByRange("word").withColumn("text", F.coalesce("text", posting_text()))
+    pieces = pieces.repartitionByRange("word")
+    if streamed:
+        # Sorted before they are rendered, the rows hold each name once instead of twice.
+        pieces = pieces.sortWithinPartitions("word", "doc", "count")
+    return pieces.withColumn("text", F.coalesce("text", posting_text()))
 
 
 def build_postings(counts: DataFrame, *, piece_size: int = PIECE_SIZE) -> DataFrame:

@@ -70,6 +70,7 @@ def write_index(
     *,
     postings_per_line: int | None = None,
     piece_size: int = PIECE_SIZE,
+    distinct: bool = False,
     overwrite: bool = False,
     checked: bool = False,
 ) -> None:
@@ -77,13 +78,14 @@ def write_index(
 
     A long list is sorted and rendered in pieces by many tasks. The task that writes its line
     streams them, so no list is ever whole in memory and a line may be of any length. With
-    `postings_per_line`, a list instead continues on further lines of the same word.
+    `postings_per_line`, a list instead continues on further lines of the same word. Counts that
+    are `distinct`, with each pair of word and document once, may take one scan less.
     """
     spark = counts.sparkSession
     check_destination(spark, path, [] if checked else [counts], overwrite=overwrite)
     with temporary_checkpoints(spark, "index"):
         if postings_per_line is None:
-            pieces = posting_pieces(counts, piece_size).sortWithinPartitions("word", "doc", "count")
+            pieces = posting_pieces(counts, piece_size, streamed=True, distinct=distinct)
             write_streamed(pieces.select("word", "text"), joined_by_key, path)
         else:
             blocks = posting_blocks(counts, postings_per_line).orderBy("word", "block_no")

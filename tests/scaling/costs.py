@@ -12,6 +12,7 @@ from tests.support import corpus
 
 @dataclass
 class Costs:
+    rows_read: int = 0
     shuffled_rows: int = 0
     most_rows_from_a_task: int = 0
 
@@ -42,6 +43,7 @@ def recorded_costs(spark, folder):
     for line in (folder / "costs").read_text().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
             written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            costs.rows_read += metrics["Input Metrics"]["Records Read"]
             costs.shuffled_rows += written
             costs.most_rows_from_a_task = max(costs.most_rows_from_a_task, written)
 
